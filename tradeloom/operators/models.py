@@ -149,7 +149,7 @@ def segment_customers(trades: DataFrame, segments: int = 5, seed: int = 42) -> D
     # The seeding samples by position, so the layout of the rows is made to depend on the customers alone.
     partitions = 1 + count // _CUSTOMERS_PER_PARTITION
     laid_out = points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(laid_out)
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="cluster").fit(laid_out)
 
     assigned = model.transform(points)
     sizes = assigned.groupBy("cluster").agg(F.expr("-count(*)"), F.min("customer_id")).collect()

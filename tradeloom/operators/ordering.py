@@ -13,8 +13,8 @@ from tradeloom.sources.scratch import materialize
 _TOP_K_LIMIT = 10_000
 
 
-def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, name: str) -> DataFrame:
-    """Add the sum of ``weight`` up to and including each row of its group, for groups of any size.
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str, name: str) -> DataFrame:
+    """Add the sum of the expression ``weight`` up to and including each row of its group, for groups of any size.
 
     A plain window sorts a whole group in one task. Here the rows are cut into ranges of even size, each range is
     summed alone, and a group that continues from earlier ranges gets their total as an offset. ``order`` should be
@@ -27,21 +27,21 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], weig
     # Only the first group of a range can have started earlier, so there are fewer offsets than ranges.
     offsets = (
         ranged.groupBy(*part)
-        .agg(F.sum(weight).alias("_weight"))
+        .agg(F.sum(F.expr(weight)).alias("_weight"))
         .select(*part, F.sum("_weight").over(earlier_ranges).alias("_offset"))
         .where("_offset IS NOT NULL")
     )
     so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         join_on(ranged, F.broadcast(offsets), part, "left", null_safe=True)
-        .withColumn(name, F.sum(weight).over(so_far) + F.expr("coalesce(_offset, 0)"))
+        .withColumn(name, F.sum(F.expr(weight)).over(so_far) + F.expr("coalesce(_offset, 0)"))
         .drop("_range", "_offset")
     )
 
 
 def number_rows(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (), name: str = "sort_position") -> DataFrame:
     """Number the rows of each group, or of the whole table, from 1 and without gaps, at any size."""
-    return running_total(df, keys, order, F.lit(1), name)
+    return running_total(df, keys, order, "1", name)
 
 
 def rank_report(report: DataFrame, *order: Column | str) -> DataFrame:

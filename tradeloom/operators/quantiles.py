@@ -90,7 +90,7 @@ def group_quantiles(
 def rank_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and distinct ``_value``: its number of ``_rows``, and the number of rows ``_up_to`` and with it."""
     histogram = values.groupBy(*keys, "_value").agg(F.count("*").alias("_rows"))
-    return running_total(histogram, keys, ["_value"], F.col("_rows"), "_up_to")
+    return running_total(histogram, keys, ["_value"], "_rows", "_up_to")
 
 
 def _rank_in_task(values: DataFrame, keys: Sequence[str]) -> DataFrame:

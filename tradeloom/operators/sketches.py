@@ -95,7 +95,10 @@ def approx_heavy_keys(df: DataFrame, column: str, share: float = 0.001) -> DataF
         .groupBy("merge_group")
         .agg(F.expr("count(*) AS rows"), F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"))
     )
-    merged = partial.selectExpr("sum(rows) AS total_count", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    # Grouping by a constant spares the combiner from empty partitions, on which it fails.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.expr("sum(rows) AS total_count"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    )
     items = f"inline(approx_top_k_estimate(sketch, {round(2 / share)})) AS ({column}, estimated_count)"
-    candidates = merged.where("total_count > 0").selectExpr(items, "total_count")
+    candidates = merged.selectExpr(items, "total_count")
     return candidates.where(f"estimated_count >= {literal(0.75 * share)} * total_count")

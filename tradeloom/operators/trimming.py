@@ -77,7 +77,7 @@ def _trim_in_tasks(histogram: DataFrame, key: str, factor: float) -> DataFrame:
 
 def _trim_across_tasks(histogram: DataFrame, key: str, factor: float) -> DataFrame:
     """The values are ranked once. What a group keeps is always a run of ranks, so a pass only moves that run's ends."""
-    ranked = materialize(running_total(histogram, [key], ["_value"], F.col("_rows"), "_up_to"), "ranked")
+    ranked = materialize(running_total(histogram, [key], ["_value"], "_rows", "_up_to"), "ranked")
     totals = histogram.groupBy(key).agg(F.expr("sum(_rows) AS total"))
     runs = totals.selectExpr("*", "0 AS round_count", "0L AS skipped", "total AS kept_count")
     runs = materialize(runs, "kept-ranks")

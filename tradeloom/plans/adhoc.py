@@ -41,7 +41,7 @@ _SETTINGS = {
 }
 _INHERITED_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
 
-_CLOSING_SEMICOLON = re.compile(r";(?:\s|--[^\n]*|/\*.*?\*/)*+\Z", re.DOTALL)
+_CLOSING_SEMICOLON = re.compile(r";(?=(?:\s|--[^\n]*|/\*.*?\*/)*+\Z)", re.DOTALL)
 # The sources of rows that a query can make up by itself.
 _INLINE_SOURCES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
 # The ways in which a query can run code of its own choosing.
@@ -122,7 +122,8 @@ class SqlDesk:
         """``spark.sql`` would run a command on the spot, so the text is first parsed by the grammar of queries."""
         parser = self._session._jsparkSession.sessionState().sqlParser()
         parser.parsePlan(sql_text)
-        for candidate in (sql_text, _CLOSING_SEMICOLON.sub("", sql_text)):
+        ends = [semicolon.start() for semicolon in _CLOSING_SEMICOLON.finditer(sql_text)]
+        for candidate in (sql_text[:end] for end in [len(sql_text), *reversed(ends)]):
             try:
                 parser.parseQuery(candidate)
             except ParseException:

@@ -39,7 +39,7 @@ class DailyRun:
     source: FolderStore
     output: FolderStore
     target: TableStore | None = None
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    run_id: str | None = None
     dampen: bool = True
     stream_fraction: float = STREAM_FRACTION
     seed: int = SEED
@@ -48,6 +48,7 @@ class DailyRun:
     def __post_init__(self) -> None:
         self.spark = self.output.spark
         self.target = self.target or self.output
+        self.run_id = self.run_id or uuid.uuid4().hex
         self.topic = FolderTopic(self.spark, f"{self.output.root}/trade_messages.parquet")
 
     def run(self) -> dict[str, DataFrame]:

@@ -132,11 +132,12 @@ def iqr_outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 IQR_OUTLIER_PROFILE_SQL = f"""
-SELECT 'trades' AS table_name, series AS column_name, * EXCLUDE (series, scale)
-FROM ({_OUTLIERS_PER_SERIES_SQL.format(cells=_TRADE_MEASURE_CELLS_SQL)})
-UNION ALL
-SELECT 'daily_trade_prices', lower(series), * EXCLUDE (series, scale)
-FROM ({_OUTLIERS_PER_SERIES_SQL.format(cells=f"FROM ({PRICE_CELLS_SQL}) AS cells (price_date, series, x)")})
+WITH cells AS ({_TRADE_MEASURE_CELLS_SQL} UNION ALL SELECT lower(stock_ticker), stock_price FROM ({PRICE_CELLS_SQL}))
+SELECT table_name, series AS column_name, q1, q3, lower_fence, upper_fence,
+       coalesce(outlier_count, 0) AS outlier_count, outlier_percent
+FROM (SELECT 'trades' AS table_name, unnest({list(schemas.TRADE_MEASURES)}) AS series
+      UNION ALL SELECT 'daily_trade_prices', unnest({_PRICE_COLUMNS}))
+LEFT JOIN ({_OUTLIERS_PER_SERIES_SQL.format(cells="FROM cells")}) USING (series)
 """
 
 

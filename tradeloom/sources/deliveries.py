@@ -25,7 +25,7 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     # The serial numbers depend on how the files were divided, so they are fixed before being used twice.
     lines = materialize(lines, "file-lines")
     blocks = lines.groupBy(*block).agg(F.expr("count(*) AS lines"), F.expr("min(serial) AS first_serial"))
-    offsets = running_total(blocks, [], block, F.col("lines"), "up_to").selectExpr(
+    offsets = running_total(blocks, [], block, "lines", "up_to").selectExpr(
         *block,
         "up_to - lines - first_serial + 1 AS id_shift",
         "min(up_to - lines) OVER (PARTITION BY file_path) AS before_file",

@@ -169,7 +169,7 @@ class ActiveCustomers(MicroBatchJob):
             self.table.merge(load, merged)
 
     def read(self) -> DataFrame:
-        crossing = f"earliest[{self.more_than}]"
+        crossing = f"get(earliest, {self.more_than})"
         return (
             self.table.read()
             .where(f"transaction_count > {self.more_than}")
