@@ -51,3 +51,13 @@ def with_expressions(df: DataFrame, expressions: Mapping[str, str], drop: Iterab
     kept = {name: quote(name) for name in df.columns if name not in dropped}
     computed = {name: f"{expression} AS {quote(name)}" for name, expression in expressions.items()}
     return df.selectExpr(*(kept | computed).values())
+
+
+def computed_once(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Append columns that are costly to compute.
+
+    Catalyst copies a projected expression into every filter that uses it. It can't look through a generator, so
+    passing the values through one that yields a single row has them computed just once.
+    """
+    members = ", ".join(f"{expression} AS {quote(name)}" for name, expression in expressions.items())
+    return df.selectExpr("*", f"inline(array(struct({members})))")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from tradeloom import schemas
 from tradeloom.functions.missing import present
 from tradeloom.functions.sql_text import literal, quote, with_expressions
-from tradeloom.operators.joins import SMALL_TABLE_BYTES, lookup_join
+from tradeloom.operators.joins import lookup_join
+from tradeloom.sources.sizing import SMALL_TABLE_BYTES
 from tradeloom.sources.tables import RawTables
 
 PRICE_KEYS = ("trade_date", "stock_ticker")

@@ -9,19 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom import schemas
+from tradeloom.sources.sizing import auto_broadcast_bytes, estimated_bytes
 from tradeloom.sources.small import local_frame
 
-# Calendars, stock lists and price tables up to this size are broadcast whatever the session's threshold is.
-SMALL_TABLE_BYTES = 32 * 1024 * 1024
-
 _SAMPLED_ROWS_PER_PARTITION = 200
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate, which comes from file sizes and runs no job."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:
     """An equi-join that keeps the left key columns. With ``null_safe``, null keys match each other."""
     if not null_safe:
@@ -50,7 +43,7 @@ def lookup_join(
     size = estimated_bytes(dimension)
     if size <= broadcast_bytes:
         return join_on(facts, F.broadcast(dimension), keys, how, null_safe)
-    if size <= facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    if size <= auto_broadcast_bytes(facts):
         return join_on(facts, dimension, keys, how, null_safe)
     hot = None if facts.isStreaming else hot_keys(facts if key_source is None else key_source, keys)
     if hot is None:

@@ -1,18 +1,23 @@
 """Trades as JSON messages. Writing and parsing are plain projections, so they serve tables and streams alike."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from tradeloom import schemas
 from tradeloom.functions.parsing import parse_as
-from tradeloom.functions.sql_text import case, literal, quote
-from tradeloom.operators.joins import SMALL_TABLE_BYTES, lookup_join
+from tradeloom.functions.sql_text import case, computed_once, literal, literals, quote, with_expressions
+from tradeloom.operators.joins import lookup_join
+from tradeloom.sources.sizing import SMALL_TABLE_BYTES
 
 # The message that closes a run on a shard: the JSON string "EOS".
 END_MARKER = '"EOS"'
 
 IS_MARKER = rf"btrim(payload, ' \t\r\n') = {literal(END_MARKER)}"
 
+_JSON_OPENERS = ('"', "[", "{")
+
 
 def _key(column: str) -> str:
     return quote(schemas.EXTERNAL_NAMES.get(column, column))
@@ -29,42 +34,48 @@ def payload_of(schema: StructType = schemas.MERGED_TRADES) -> str:
     return f"to_json(struct({', '.join(members)}), map('ignoreNullFields', 'false'))"
 
 
-def parse_messages(messages: DataFrame, strict: bool = False, schema: StructType = schemas.MERGED_TRADES) -> DataFrame:
+def parse_messages(messages: DataFrame, strict: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
     """Add each message's ``kind`` (``trade``, ``marker`` or ``malformed``) and, for a trade, its typed values.
 
     Producers are careless with types, so a value counts, quoted or not, if it reads as its column's type: ``77.0``
     is an id, ``"True"`` and ``1`` are flags. Anything else is null, as is a bare ``NaN``. With ``strict``, a
-    malformed message fails the job.
+    malformed message fails the job. Naming the ``columns`` that are needed lets the parser skip the other keys.
     """
-    # Variants keep what was written: all digits of a long id, and the difference between NaN and "NaN".
-    members = ", ".join(f"{_key(column.name)}: VARIANT" for column in schema)
+    wanted = [schemas.MERGED_TRADES[name] for name in columns or schemas.MERGED_TRADES.names]
+    members = ", ".join(f"{_key(column.name)}: STRING" for column in wanted)
     envelope = f"items ARRAY<STRUCT<{members}>>, closed BOOLEAN, damage STRING"
     # from_json ignores whatever follows the first value. Inside an envelope, such a tail breaks the envelope.
     wrapped = """concat('{"items":[', payload, '],"closed":true}')"""
     options = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damage')"
-    own = [quote(name) for name in messages.columns]
-    # Passing through a generator keeps Catalyst from repeating the parse in every filter and column that follows.
-    opened = messages.selectExpr(*own, f"inline(array(from_json({wrapped}, {literal(envelope)}, {options})))")
-    objects = opened.selectExpr(*own, "if(damage IS NULL AND closed AND size(items) = 1, items[0], NULL) AS trade")
+    opened = computed_once(messages, {"opened": f"from_json({wrapped}, {literal(envelope)}, {options})"})
+    intact = "opened.damage IS NULL AND opened.closed AND size(opened.items) = 1"
+    objects = computed_once(opened, {"trade": f"if({intact}, get(opened.items, 0), NULL)"})
 
-    malformed = "'malformed'"
-    if strict:
-        malformed = "raise_error(concat('malformed message: ', coalesce(payload, 'null')))"
+    malformed = "raise_error(concat('malformed message: ', coalesce(payload, 'null')))" if strict else "'malformed'"
     kind = case([("trade IS NOT NULL", "'trade'"), (IS_MARKER, "'marker'")], malformed)
     if strict:
         # As a filter, the check runs even where the caller doesn't use the kind.
         objects = objects.where(f"length({kind}) > 0")
-    return objects.selectExpr(*own, f"{kind} AS kind", *(f"{_typed(column)} AS {column.name}" for column in schema))
+    texts = computed_once(objects, {"kind": kind} | {column.name: _text_of(column) for column in wanted})
+    typed = {column.name: parse_as(column.name, column.dataType.simpleString()) for column in wanted}
+    return with_expressions(texts, typed, drop=["opened", "trade"])
 
 
-def _typed(column: StructField) -> str:
-    value = f"trade.{_key(column.name)}"
-    text = f"try_cast({value} AS STRING)"
-    if column.dataType != schemas.STRING:
-        return parse_as(text, column.dataType.simpleString())
-    # NaN, arrays and objects cast to text as well. Only text that looks like them needs its type looked up.
-    doubtful = f"{text} RLIKE {literal(r'^([\[{]|NaN\z)')}"
-    return f"if({text} IS NULL OR ({doubtful} AND schema_of_variant({value}) != 'STRING'), NULL, {text})"
+def _text_of(column: StructField) -> str:
+    """A member's text, or null if it is no scalar.
+
+    Parsing to text is fastest, but blurs two rare cases, for which the one member is parsed again as a variant.
+    """
+    key = _key(column.name)
+    text, exact = f"trade.{key}", f"from_json(payload, {literal(f'{key} VARIANT')}).{key}"
+    if column.dataType == schemas.BIGINT:
+        # A long id that ends in .0 has passed through a double, and may have lost digits.
+        return f"if(contains({text}, 'E'), try_cast({exact} AS STRING), {text})"
+    if column.dataType == schemas.STRING:
+        # NaN, arrays and objects arrive as JSON text, which a real string might resemble.
+        looks_like_json = f"substring({text}, 1, 1) IN ({literals(_JSON_OPENERS)})"
+        return f"if({looks_like_json}, if(schema_of_variant({exact}) = 'STRING', {text}, NULL), {text})"
+    return text
 
 
 def trades_of(parsed: DataFrame) -> DataFrame:

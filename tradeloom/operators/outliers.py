@@ -119,10 +119,11 @@ def group_fences(df: DataFrame, key: str, column: str, factor: float = FENCE_FAC
     return quartiles.selectExpr(key, *fence_columns(factor))
 
 
-def outside_fences(df: DataFrame, fences: DataFrame, key: str, column: str) -> DataFrame:
+def outside_fences(df: DataFrame, fences: DataFrame, key: str, column: str, broadcast_bytes: int = 0) -> DataFrame:
     """The rows whose value lies strictly outside their group's fences, with those fences."""
     candidates = df.where(f"{key} IS NOT NULL AND {present(column)} IS NOT NULL")
-    return lookup_join(candidates, fences, [key], "inner").where(f"{column} < lower_fence OR {column} > upper_fence")
+    fenced = lookup_join(candidates, fences, [key], "inner", broadcast_bytes=broadcast_bytes)
+    return fenced.where(f"{column} < lower_fence OR {column} > upper_fence")
 
 
 def group_outliers(df: DataFrame, key: str, column: str, factor: float = FENCE_FACTOR) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.missing import present
 from tradeloom.functions.sql_text import case, literal, literals, quote
-from tradeloom.operators.joins import SMALL_TABLE_BYTES, lookup_join
+from tradeloom.operators.joins import lookup_join
 from tradeloom.operators.ordering import running_total
 from tradeloom.sources.scratch import materialize
+from tradeloom.sources.sizing import SMALL_TABLE_BYTES
 
 # The most values of one group that a single task is asked to order.
 TASK_VALUES = 50_000

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tradeloom import schemas
 from tradeloom.functions.parsing import parse_as, to_date, to_double, to_integer
-from tradeloom.functions.sql_text import case, literal, literals
+from tradeloom.functions.sql_text import case, computed_once, literal, literals
 
 _LINE_KEYS = ("line_id", "file_name", "line_no")
 
@@ -19,52 +19,40 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^",]++|"[^",]*+")*+)'
 
 
 def split_fields(lines: DataFrame, width: int) -> DataFrame:
-    """Drop headers and empty lines, and add ``fields``: null unless quotes close and there are ``width`` fields."""
+    """Drop headers and empty lines, and add the unquoted ``fields``: null unless quotes close and there are ``width``."""
     text = r"if(endswith(line_text, '\r'), substring(line_text, 1, length(line_text) - 1), line_text)"
     records = lines.where(r"line_no != 1 AND line_text NOT IN ('', '\r')").selectExpr("*", f"{text} AS record")
     well_formed = literal(rf"^{_FIELD}(?:,{_FIELD})*+\z")
-    quoted_split = f"regexp_extract_all(concat(record, ','), {literal(f'({_FIELD}),')}, 1)"
-    pieces = case(
-        [("NOT contains(record, '\"')", "split(record, ',')"), (f"record RLIKE {well_formed}", quoted_split)], "NULL"
-    )
-    # Passing through a generator keeps Catalyst from repeating the split in every filter and column that follows.
-    split = records.selectExpr(*lines.columns, f"explode(array({pieces})) AS pieces")
-    fields = ", ".join(_field_text(f"pieces[{position}]") for position in range(width))
-    return split.selectExpr(*lines.columns, f"explode(array(if(size(pieces) = {width}, array({fields}), NULL))) AS fields")
-
-
-def _field_text(piece: str) -> str:
-    """A field without its quotes; null if it is empty, quoted or not."""
-    unquoted = f"""replace(substring({piece}, 2, length({piece}) - 2), '""', '"')"""
-    return case([(f"""{piece} IN ('', '""')""", "NULL"), (f"""startswith({piece}, '"')""", unquoted)], piece)
+    unquoted = """if(startswith(f, '"'), replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""
+    quoted_split = f"transform(regexp_extract_all(concat(record, ','), {literal(f'({_FIELD}),')}, 1), f -> {unquoted})"
+    ways = [("NOT contains(record, '\"')", "split(record, ',')"), (f"record RLIKE {well_formed}", quoted_split)]
+    split = computed_once(records, {"pieces": case(ways, "NULL")})
+    return split.selectExpr(*lines.columns, f"if(size(pieces) = {width}, pieces, NULL) AS fields")
 
 
 def validate_lines(lines: DataFrame, schema: StructType = schemas.TRADES, required: str = "transaction_id") -> DataFrame:
     """Give each line a ``status`` (``ok``, ``bad_shape`` or ``bad_value``) and, if it is ok, its typed values.
 
-    Fields bind by position. A rejected line keeps its ``line_text`` and gets a ``reason`` that names the bad fields.
+    Fields bind by position, and an empty one is null. A rejected line keeps its ``line_text`` and gets a ``reason``
+    that names the bad fields.
     """
-    typed = split_fields(lines, len(schema)).selectExpr(
-        "*", *(f"{parse_as(f'fields[{at}]', c.dataType.simpleString())} AS {c.name}" for at, c in enumerate(schema))
-    )
+    texts = {f"_{name}": f"nullif(get(fields, {position}), '')" for position, name in enumerate(schema.names)}
+    values = {column.name: parse_as(f"_{column.name}", column.dataType.simpleString()) for column in schema}
+    typed = computed_once(computed_once(split_fields(lines, len(schema)), texts), values)
+
     faults = []
-    for position, column in enumerate(schema):
-        stated = f"fields[{position}] != 'NaN'" if column.dataType == schemas.DOUBLE else f"fields[{position}] IS NOT NULL"
+    for column in schema:
+        stated = f"_{column.name} != 'NaN'" if column.dataType == schemas.DOUBLE else f"_{column.name} IS NOT NULL"
         expected = "true" if column.name == required else stated
         faults.append(f"if({column.name} IS NULL AND {expected}, {literal(column.name)}, NULL)")
-    judged = typed.selectExpr("*", f"explode(array(concat_ws(', ', {', '.join(faults)}))) AS faults").selectExpr(
-        "*", case([("fields IS NULL", "'bad_shape'"), ("faults != ''", "'bad_value'")], "'ok'") + " AS status"
-    )
-    reasons = [
-        ("status = 'bad_shape'", literal(f"not {len(schema)} well-formed fields")),
-        ("status = 'bad_value'", "concat('invalid ', faults)"),
-    ]
+    judged = computed_once(typed, {"faults": f"if(fields IS NULL, NULL, concat_ws(', ', {', '.join(faults)}))"})
+    misshapen = literal(f"not {len(schema)} well-formed fields")
     return judged.selectExpr(
         *_LINE_KEYS,
-        "status",
-        *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in schema.names),
-        "if(status = 'ok', NULL, line_text) AS line_text",
-        f"{case(reasons, 'NULL')} AS reason",
+        "CASE WHEN faults IS NULL THEN 'bad_shape' WHEN faults = '' THEN 'ok' ELSE 'bad_value' END AS status",
+        *(f"if(faults = '', {name}, NULL) AS {name}" for name in schema.names),
+        "if(faults = '', NULL, line_text) AS line_text",
+        f"CASE WHEN faults IS NULL THEN {misshapen} WHEN faults != '' THEN concat('invalid ', faults) END AS reason",
     )
 
 
@@ -83,7 +71,7 @@ def infer_column_types(lines: DataFrame, schema: StructType = schemas.TRADES) ->
     fields = split_fields(lines, len(schema)).selectExpr("file_name", "posexplode(fields) AS (position, field)")
     candidates = {"bigint": to_integer, "double": to_double, "date": to_date}
     fits = fields.groupBy("file_name", "position").agg(
-        F.expr("count_if(field != 'NaN') AS value_count"),
+        F.expr("count_if(field NOT IN ('', 'NaN')) AS value_count"),
         *(F.expr(f"count({parse('field')}) AS fits_{kind}") for kind, parse in candidates.items()),
     )
     narrowest = case(((f"value_count > 0 AND fits_{kind} = value_count", literal(kind)) for kind in candidates), "'string'")
@@ -98,6 +86,6 @@ def infer_column_types(lines: DataFrame, schema: StructType = schemas.TRADES) ->
 
 def count_field_values(lines: DataFrame, column: str, schema: StructType = schemas.TRADES) -> DataFrame:
     """Per file, how many well-formed lines hold each text in one column. Empty fields are left out."""
-    field = f"fields[{schema.names.index(column)}] AS {column}"
-    values = split_fields(lines, len(schema)).selectExpr("file_name", field).where(f"{column} IS NOT NULL")
+    field = f"get(fields, {schema.names.index(column)}) AS {column}"
+    values = split_fields(lines, len(schema)).selectExpr("file_name", field).where(f"{column} != ''")
     return values.groupBy("file_name", column).count()

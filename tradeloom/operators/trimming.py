@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tradeloom import schemas
 from tradeloom.functions.missing import present
-from tradeloom.operators.joins import SMALL_TABLE_BYTES, lookup_join
+from tradeloom.operators.joins import lookup_join
 from tradeloom.operators.ordering import running_total
 from tradeloom.operators.outliers import FENCE_FACTOR, fence_columns
 from tradeloom.operators.quantiles import value_at_rank
 from tradeloom.sources.scratch import materialize
+from tradeloom.sources.sizing import SMALL_TABLE_BYTES
 
 # The most distinct values of one group that are trimmed inside a single task.
 TASK_VALUES = 500_000

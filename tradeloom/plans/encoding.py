@@ -60,17 +60,20 @@ def final_table_path(output: FolderStore) -> str:
 def encode_batch(
     rows: DataFrame, output: FolderStore, orders: Mapping[str, Sequence[str]] = STANDARD_ORDERS
 ) -> tuple[DataFrame, Vocabulary]:
-    """Fit and save the vocabulary, write ``encoded_batch``, and start the final table afresh with its rows."""
-    spark = output.spark
-    vocabulary = fit_vocabulary(rows, orders)
+    """Fit and save the vocabulary, and start the final table afresh with the encoded rows.
 
-    def write_rows() -> DataFrame:
-        encoded = publish(output, "encoded_batch", encode(rows, vocabulary))
-        FinalTable(spark, final_table_path(output), vocabulary).start_afresh(encoded)
-        return encoded
-
-    encoded, _ = run_together(spark, [write_rows, lambda: save_vocabulary(spark, output.as_csv(), vocabulary)])
-    return encoded, vocabulary
+    The encoded table is the final table's first load, so its rows are written only once.
+    """
+    spark, vocabulary = output.spark, fit_vocabulary(rows, orders)
+    table = FinalTable(spark, final_table_path(output), vocabulary)
+    run_together(
+        spark,
+        [
+            lambda: table.start_afresh(encode(rows, vocabulary)),
+            lambda: save_vocabulary(spark, output.as_csv(), vocabulary),
+        ],
+    )
+    return table.read().drop("origin", "origin_seq"), vocabulary
 
 
 def fit_observed_labels(trades: DataFrame, dates: DataFrame, output: FolderStore) -> dict[str, list[Label]]:

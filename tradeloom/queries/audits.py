@@ -15,6 +15,7 @@ from tradeloom.queries.encoding import ENCODED_WITHOUT_NAN_SQL
 from tradeloom.queries.inputs import message_topic, saved_vocabulary
 from tradeloom.queries.messages import APPEND_STREAM_SQL, STREAMED_TRADES_SQL
 from tradeloom.sources.scratch import materialize
+from tradeloom.sources.sizing import spread
 from tradeloom.sources.tables import load_table
 
 
@@ -33,7 +34,7 @@ FROM ({ENCODED_WITHOUT_NAN_SQL}) WHERE transaction_id IS NOT NULL GROUP BY trans
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns, transactions and missing tickers of the streamed trades, the batch rows and the two together."""
     batch = load_table(spark, data_dir, "encoded_trades").drop("row_seq")
-    trades = trades_of(parse_messages(message_topic(spark, data_dir).read()))
+    trades = trades_of(parse_messages(spread(message_topic(spark, data_dir).read())))
     streamed = materialize(trades.selectExpr(*schemas.MERGED_TRADES.names), "streamed-trades")
     encoded = encode(streamed, saved_vocabulary(spark, data_dir), unknown=None, columns=indicator_columns(batch))
     return audits.stage_counts({"streamed": streamed, "batch": batch, "final": union_batch_stream(batch, encoded)})

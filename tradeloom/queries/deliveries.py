@@ -7,6 +7,7 @@ from tradeloom.operators import trade_lines
 from tradeloom.operators.ordering import sort_numeric_ids
 from tradeloom.plans.ledger import Ledger, ingest_lines
 from tradeloom.sources.deliveries import read_file_lines
+from tradeloom.sources.sizing import spread
 from tradeloom.sources.stores import FolderStore
 from tradeloom.sources.tables import load_table, output_folder
 
@@ -36,7 +37,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``trade_file_lines``, or failing that the lines of the files in the folder ``trade_files``."""
     store = FolderStore(spark, data_dir)
     if store.exists("trade_file_lines"):
-        return store.read("trade_file_lines")
+        return spread(store.read("trade_file_lines"))
     return read_file_lines(spark, f"{data_dir}/trade_files")
 
 

@@ -1,11 +1,14 @@
 """The views of a data folder that several queries start from."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom import schemas
 from tradeloom.operators.integration import integrate_trades
 from tradeloom.operators.lookups import load_vocabulary
 from tradeloom.operators.vocabulary import Vocabulary
+from tradeloom.sources.sizing import spread
 from tradeloom.sources.stores import FolderStore
 from tradeloom.sources.tables import load_raw_tables, load_table
 from tradeloom.streaming.topics import FolderTopic
@@ -19,7 +22,8 @@ _STANDARD_INDICATORS = {
 
 def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five inputs joined as they are, without being written."""
-    return integrate_trades(load_raw_tables(spark, data_dir))
+    tables = load_raw_tables(spark, data_dir)
+    return integrate_trades(replace(tables, trades=spread(tables.trades)))
 
 
 def standard_encoded(spark: SparkSession, data_dir: str, with_position: bool = False) -> DataFrame:

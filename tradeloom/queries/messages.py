@@ -21,6 +21,7 @@ from tradeloom.queries.inputs import merged_rows, message_topic, saved_vocabular
 from tradeloom.queries.merging import MERGED_ROWS_SQL
 from tradeloom.sources.loads import FIRST_ROWS
 from tradeloom.sources.scratch import materialize
+from tradeloom.sources.sizing import spread
 from tradeloom.sources.stores import FolderStore, TableStore, publish
 from tradeloom.sources.tables import load_raw_tables, load_table, output_folder
 from tradeloom.streaming import consumers, producer
@@ -42,7 +43,7 @@ def parse_trade_messages(spark: SparkSession, data_dir: str, strict: bool = Fals
     With ``strict``, a malformed message fails the job.
     """
     messages = message_topic(spark, data_dir).read()
-    flagged = flag_before_marker(messages, materialize(first_markers(messages), "markers"))
+    flagged = flag_before_marker(spread(messages), materialize(first_markers(messages), "markers"))
     return parse_messages(flagged, strict).selectExpr("message_id", "kind", "before_marker", *_TRADE)
 
 

@@ -18,6 +18,7 @@ from tradeloom.operators.outliers import group_fences, outside_fences
 from tradeloom.operators.vocabulary import Vocabulary
 from tradeloom.sources.loads import FIRST_ROWS, KeyedTable, LoadFolder
 from tradeloom.sources.scratch import cached
+from tradeloom.sources.sizing import SMALL_TABLE_BYTES
 from tradeloom.streaming.jobs import MicroBatchJob, StreamJob
 
 
@@ -26,6 +27,7 @@ class RunningAggregate(StreamJob):
     """A grouping that Spark keeps as stream state. Each micro-batch stores just the groups that it changed."""
 
     keys: ClassVar[tuple[str, ...]]
+    parsed_columns: ClassVar[tuple[str, ...]]
 
     @abstractmethod
     def aggregate(self, trades: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ class RunningAggregate(StreamJob):
         return KeyedTable(self.spark, self.path, self.keys)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        groups = self.aggregate(trades_of(parse_messages(source)))
+        groups = self.aggregate(trades_of(parse_messages(source, columns=self.parsed_columns)))
         return groups.writeStream.outputMode("update").foreachBatch(lambda changed, load: self.table.merge(load, changed))
 
     def read(self) -> DataFrame:
@@ -48,6 +50,7 @@ class LiquidityTiers(RunningAggregate):
     """The number of trades per ticker and quantity tier."""
 
     keys = ("stock_ticker", "tier")
+    parsed_columns = ("stock_ticker", "quantity")
 
     def aggregate(self, trades: DataFrame) -> DataFrame:
         tiers = trades.selectExpr("stock_ticker", f"{liquidity_bucket('quantity')} AS tier")
@@ -63,6 +66,7 @@ class HourlyVolume(RunningAggregate):
     """
 
     keys = ("window_start", "stock_ticker")
+    parsed_columns = ("stock_ticker", "quantity", "total_trade_amount")
 
     def aggregate(self, trades: DataFrame) -> DataFrame:
         hours = trades.where("stock_ticker IS NOT NULL").groupBy(F.window("sent_at", "1 hour"), "stock_ticker")
@@ -80,6 +84,7 @@ class UnseenCategories(RunningAggregate):
 
     vocabulary: Vocabulary
     keys = ("column_name", "unseen_value")
+    parsed_columns = ("stock_ticker", "day_name", *schemas.ONE_HOT_COLUMNS)
 
     def aggregate(self, trades: DataFrame) -> DataFrame:
         listed = {
@@ -150,7 +155,8 @@ class ActiveCustomers(MicroBatchJob):
 
     def process(self, batch: DataFrame, load: int) -> None:
         kept = self.more_than + 1
-        counted = parse_messages(batch).where("customer_id IS NOT NULL AND transaction_id IS NOT NULL")
+        ids = ["customer_id", "transaction_id"]
+        counted = parse_messages(batch, columns=ids).dropna(subset=ids)
         with cached(counted.select("customer_id", "message_id", "sent_at")) as trades:
             counts = trades.groupBy("customer_id").agg(F.expr("count(*) AS transaction_count"))
             earliest = (
@@ -196,9 +202,10 @@ class OutlierAlerts(StreamJob):
             self.fences.write(FIRST_ROWS, group_fences(trades, "stock_ticker", "quantity"))
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        columns = ["message_id", "transaction_id", "customer_id", "stock_ticker", "quantity"]
-        alerts = outside_fences(parse_messages(source), self.fences.read(), "stock_ticker", "quantity")
-        alerts = alerts.selectExpr(*columns, "lower_fence", "upper_fence")
+        columns = ["transaction_id", "customer_id", "stock_ticker", "quantity"]
+        trades = parse_messages(source, columns=columns)
+        alerts = outside_fences(trades, self.fences.read(), "stock_ticker", "quantity", SMALL_TABLE_BYTES)
+        alerts = alerts.selectExpr("message_id", *columns, "lower_fence", "upper_fence")
         return alerts.writeStream.format("parquet").option("path", f"{self.path}/alerts")
 
     def read(self) -> DataFrame:

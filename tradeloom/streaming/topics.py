@@ -14,6 +14,7 @@ from tradeloom import schemas
 from tradeloom.functions.sql_text import literal
 from tradeloom.operators.messages import END_MARKER
 from tradeloom.sources import csv_files, files
+from tradeloom.sources.sizing import spread
 
 # A backlog is worked off in micro-batches of about this much per core, so that a failure loses little work.
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -47,8 +48,12 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_b
     else:
         reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # The file source takes a folder or a pattern, so a single file is given as a pattern that matches only itself.
-    source = f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path
-    return csv_files.stream_csv(reader, source, schema) if path.endswith(".csv") else reader.schema(schema).parquet(source)
+    is_file = files.is_file(spark, path)
+    source = f"{path[:-1]}[{path[-1]}]" if is_file else path
+    if path.endswith(".csv"):
+        return csv_files.stream_csv(reader, source, schema)
+    rows = reader.schema(schema).parquet(source)
+    return spread(rows, spark.read.schema(schema).parquet(path)) if is_file else rows
 
 
 @dataclass(frozen=True)
