@@ -99,7 +99,8 @@ def small_vocabulary():
         "stock_sector": ["Consumer", "Energy"],
         "stock_industry": ["Oil & Gas"],
     }
-    indicators = {g: [Indicator(f"{g}_{v}", simplified_name(f"{g}_{v}")) for v in values] for g, values in groups.items()}
+    names = {group: [f"{group}_{value}" for value in values] for group, values in groups.items()}
+    indicators = {group: [Indicator(name, simplified_name(name)) for name in names[group]] for group in groups}
     return Vocabulary(labels_in_order(labels), indicators)
 
 

@@ -8,7 +8,7 @@ from tradeloom.plans.adhoc import REQUEST_LOG, SqlDesk
 from tradeloom.plans.questions import answer_questions, model_translator
 from tradeloom.queries import analyst
 from tradeloom.queries.encoding import ENCODED_WITHOUT_NAN_SQL
-from tradeloom.sources.csv_files import read_csv
+from tradeloom.sources.csv_files import exportable, read_csv
 from tradeloom.sources.tables import load_table
 
 
@@ -22,18 +22,24 @@ def desk(spark, tmp_path):
 def test_queries_run_and_are_exported(spark, desk, tmp_path):
     expected = {
         "select ID from Full_Stocks where `stock_industry_Oil_&_Gas` = 1; -- done": [(1,)],
-        '/* DROP VIEW full_stocks; */ SELECT count("quantity") FROM full_stocks -- NaN is null': [(2,)],
+        '/* DROP VIEW full_stocks; */ SELECT count("quantity") AS "a b" FROM full_stocks -- NaN is null': [(2,)],
         "SELECT 'delete; -- ${x}', 1 AS n, 2 AS n;": [("delete; -- ${x}", 1, 2)],
-        "WITH b AS (SELECT id FROM full_stocks WHERE id > 1) SELECT id FROM b WHERE id > (SELECT min(id) FROM b)": [(3,)],
+        """WITH later AS (SELECT id FROM full_stocks WHERE id > 1)
+        SELECT id FROM later WHERE id > (SELECT min(id) FROM later)""": [(3,)],
         "SELECT a.id FROM full_stocks a JOIN full_stocks b ON a.id = b.id + 2, VALUES (1) GROUP BY 1": [(3,)],
-        "SELECT NULL AS nothing": [(None,)],
+        "SELECT NULL AS nothing, 1": [(None, 1)],
+        "SELECT sum(quantity) FROM full_stocks WHERE id > 9": [(None,)],
         "SELECT * FROM full_stocks WHERE id > 9": [],
     }
     outcomes = desk.run_all(dict(enumerate(expected)))
     for outcome, rows in zip(outcomes.values(), expected.values()):
-        assert (outcome.error_message, outcome.status, outcome.row_count) == (None, "ok" if rows else "empty", len(rows))
+        assert outcome.error_message is None
+        assert (outcome.status, outcome.row_count) == ("ok" if rows else "empty", len(rows))
         assert [tuple(row) for row in outcome.rows.collect()] == rows
-        assert (rows_of(read_csv(spark, outcome.export_path)) if outcome.export_path else []) == rows
+        if rows:
+            assert rows_of(read_csv(spark, outcome.export_path, exportable(outcome.rows).schema)) == rows
+        else:
+            assert outcome.export_path is None
     assert len(list((tmp_path / "exports").glob("request_[0-9]*"))) == len(expected) - 1
     assert_same_rows(read_csv(spark, f"{tmp_path}/exports/request_log.csv", REQUEST_LOG), desk.log_of(outcomes))
 
@@ -48,6 +54,8 @@ def test_anything_but_a_query_of_the_view_is_refused(spark, desk, tmp_path):
         "BEGIN DROP TABLE stored; END",
         "EXECUTE IMMEDIATE 'DROP TABLE stored'",
         "SET spark.sql.ansi.enabled = false",
+        "RESET",
+        "FROM full_stocks INSERT INTO stored SELECT id",
         "SELECT * FROM stored",
         "SELECT * FROM callers_view",
         "SELECT (SELECT max(id) FROM IDENTIFIER('sto' || 'red')) FROM full_stocks",
@@ -72,7 +80,8 @@ def test_the_stored_requests_give_the_sizes_that_duckdb_gives(spark, small_dir):
     assert len(outcomes) == len(requests)
     for request_id, text in requests:
         try:
-            names, rows = run_sql(small_dir, f"WITH full_stocks AS ({ENCODED_WITHOUT_NAN_SQL}) FROM ({text.rstrip(';')}\n)")
+            as_subquery = f"WITH full_stocks AS ({ENCODED_WITHOUT_NAN_SQL}) FROM ({text.rstrip(';')}\n)"
+            names, rows = run_sql(small_dir, as_subquery)
             expected = ("ok" if rows else "empty", len(rows), len(names))
         except Exception:
             expected = ("error", None, None)

@@ -46,7 +46,8 @@ def test_a_run_that_stops_in_every_stage_still_gives_the_reports(spark, small_di
     assert_matches_sql(output.read("merged_trades"), small_dir, merging.LOAD_MERGED_TRADES_SQL)
     merged = output.read("merged_trades").count()
     assert sum(values_of(published["spark_sql_3"], "transaction_count")) == merged
-    assert output.read("display_trades").count() == output.read("encoded_trades").select("row_seq").distinct().count() == merged
+    assert output.read("display_trades").count() == merged
+    assert output.read("encoded_trades").select("row_seq").distinct().count() == merged
     assert output.read("trade_messages").where("payload LIKE '{%'").count() == round(merged / 20)
 
 

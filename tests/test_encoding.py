@@ -6,11 +6,28 @@ from tradeloom.operators import audits, encoding, lookups
 from tradeloom.operators.vocabulary import Label, fit_vocabulary, labels_in_order, vocab_first_seen, vocab_sorted
 from tradeloom.sources.stores import FolderStore
 
-TRADE = (1, day("2024-01-08"), 7, "STK002", "SELL", 5.0, 1.5, "Retail", "Monday", False, True, "Mid", "Energy", "Oil & Gas", 2.0, 10.0)
+TRADE = {
+    "transaction_id": 1,
+    "trade_date": day("2024-01-08"),
+    "customer_id": 7,
+    "stock_ticker": "STK002",
+    "transaction_type": "SELL",
+    "quantity": 5.0,
+    "average_trade_size": 1.5,
+    "customer_account_type": "Retail",
+    "day_name": "Monday",
+    "is_weekend": False,
+    "is_holiday": True,
+    "stock_liquidity_tier": "Mid",
+    "stock_sector": "Energy",
+    "stock_industry": "Oil & Gas",
+    "stock_price": 2.0,
+    "total_trade_amount": 10.0,
+}
 
 
 def trades(spark, *changes):
-    return frame(spark, schemas.MERGED_TRADES, [dict(zip(schemas.MERGED_TRADES.names, TRADE)) | c for c in changes])
+    return frame(spark, schemas.MERGED_TRADES, [TRADE | change for change in changes])
 
 
 @pytest.mark.parametrize("size", [3, 500], ids=["map literal", "join"])
@@ -70,7 +87,8 @@ def test_too_many_categories_fail_rather_than_get_lost(spark):
 def test_written_lookups_parse_back(spark):
     vocabulary = small_vocabulary()
     labels = vocabulary.labels | labels_in_order({"stock_ticker": ["it's", 'a, "b"]', "back\\slash", "", "two\nlines"]})
-    parsed = lookups.parse_lookups(lookups.label_lookup(spark, labels), lookups.one_hot_lookup(spark, vocabulary.indicators))
+    written = lookups.label_lookup(spark, labels), lookups.one_hot_lookup(spark, vocabulary.indicators)
+    parsed = lookups.parse_lookups(*written)
     assert (parsed.labels, parsed.indicators) == (labels, vocabulary.indicators)
 
 
@@ -107,4 +125,5 @@ def test_a_row_is_compared_with_its_own_decoding_only(spark):
 
 def test_reconciling_counts_copies(spark):
     before, after = column(spark, "int", [1, 1, 2, None, 3]), column(spark, "int", [1, 2, None, 4])
-    assert_same_rows(audits.reconcile_rows(before, after), [(1, 2, 1), (3, 1, 0), (4, 0, 1)])
+    expected = [(1, 2, 1, 1, 0), (2, 1, 1, 0, 0), (None, 1, 1, 0, 0), (3, 1, 0, 1, 0), (4, 0, 1, 0, 1)]
+    assert_same_rows(audits.reconcile_rows(before, after, ["x"]), expected)

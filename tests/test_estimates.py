@@ -21,7 +21,9 @@ def assert_rank_error(values, p, estimate):
 
 def test_estimated_fences(spark, medium_dir):
     trades = load_table(spark, medium_dir, "trades").toPandas()
-    for name, count, q1, median, q3, lower, upper, outliers, needs_log in rows_of(estimates.approx_outlier_fences(spark, medium_dir)):
+    fences = rows_of(estimates.approx_outlier_fences(spark, medium_dir))
+    assert [row[0] for row in fences] == list(schemas.TRADE_MEASURES)
+    for name, count, q1, median, q3, lower, upper, outliers, needs_log in fences:
         values = trades[name].dropna()
         for p, estimate in [(0.25, q1), (0.5, median), (0.75, q3)]:
             assert_rank_error(values, p, estimate)
@@ -99,14 +101,18 @@ def test_trade_size_model_copes_with_dependent_indicators(spark):
     assert_same_rows(models.fit_trade_size(frame(spark, schema, rows)), [("100", 1, 1.0, 1.0), ("010", 1, 3.0, 3.0)])
 
 
-def test_account_types_are_recognised_and_held_out_labels_play_no_part(spark, medium_dir):
-    scored = estimates.predict_account_type(spark, medium_dir)
-    held_out = scored.where("split_role = 'test'").toPandas()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_held_out_account_types_are_recognised(spark, data_root, scale):
+    held_out = estimates.predict_account_type(spark, f"{data_root}/{scale}").where("split_role = 'test'").toPandas()
     recalls = (held_out.predicted_type == held_out.known_type).groupby(held_out.known_type).mean()
     assert len(recalls) == 2 and recalls.mean() >= 0.7
 
+
+def test_scores_depend_neither_on_held_out_labels_nor_on_the_layout(spark, medium_dir):
+    scored = estimates.predict_account_type(spark, medium_dir)
     trades, customers = (load_table(spark, medium_dir, name) for name in ("trades", "dim_customer"))
-    relabelled = customers.selectExpr("customer_id", "if(customer_id % 5 = 0, 'Institutional', account_type) AS account_type")
+    other_label = "if(customer_id % 5 = 0, 'Institutional', account_type) AS account_type"
+    relabelled = customers.selectExpr("customer_id", other_label)
     again = models.predict_account_types(trades.repartition(7), relabelled)
     columns = ["customer_id", "institutional_score"]
     assert sorted(rows_of(again.select(columns))) == sorted(rows_of(scored.select(columns)))
@@ -114,7 +120,8 @@ def test_account_types_are_recognised_and_held_out_labels_play_no_part(spark, me
 
 @pytest.mark.parametrize("types", [[], ["Retail"], ["Retail", "Institutional"]])
 def test_every_customer_gets_a_score_however_little_is_known(spark, types):
-    rows = [{"customer_id": n, "quantity": q, "average_trade_size": NAN} for n, q in [(1, 5), (2, 900), (3, None), (None, 1)]]
+    quantities = {1: 5, 2: 900, 3: None, None: 1}
+    rows = [{"customer_id": n, "quantity": quantity, "average_trade_size": NAN} for n, quantity in quantities.items()]
     labels = [*enumerate(types, 1), (3, "Retail"), (3, "Institutional")]
     customers = frame(spark, "customer_id bigint, account_type string", labels)
     scored = sorted(rows_of(models.predict_account_types(frame(spark, schemas.TRADES, rows), customers)))
@@ -140,4 +147,5 @@ def test_segments_do_not_depend_on_the_layout_of_the_trades(spark, medium_dir):
 
 def test_identical_customers_share_one_segment(spark):
     rows = [{"customer_id": n, "quantity": 5} for n in (1, 2, None)] + [{"customer_id": 3, "quantity": 0}]
-    assert_same_rows(models.segment_customers(frame(spark, schemas.TRADES, rows)), [(n, 1, 5.0, 0.0, 1) for n in (1, 2)])
+    segmented = models.segment_customers(frame(spark, schemas.TRADES, rows))
+    assert_same_rows(segmented, [(n, 1, 5.0, 0.0, 1) for n in (1, 2)])

@@ -39,11 +39,10 @@ def test_ticker_code_inverts_the_format():
 
 
 def test_literals_come_back_unchanged(spark):
-    values = [
-        "it's", "back\\slash", "${env:HOME}", "two\nlines", "𝔈", "", None, True, -(2**63), 0.1, float("-inf"),
-        day("2024-02-29"), datetime.datetime(2024, 3, 10, 2, 30, 0, 5),
-    ]
-    assert rows_of(spark.range(1).selectExpr(*(f"{literal(v)} AS c{at}" for at, v in enumerate(values)))) == [tuple(values)]
+    values = ["it's", "back\\slash", "${env:HOME}", "two\nlines", "𝔈", "", None, True, -(2**63), 0.1, float("-inf")]
+    values += [day("2024-02-29"), datetime.datetime(2024, 3, 10, 2, 30, 0, 5)]
+    columns = [f"{literal(value)} AS c{at}" for at, value in enumerate(values)]
+    assert rows_of(spark.range(1).selectExpr(*columns)) == [tuple(values)]
 
 
 def test_expressions_replace_in_place_and_cope_with_odd_names(spark):

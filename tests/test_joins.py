@@ -80,7 +80,12 @@ def test_null_keys_match_only_on_request(tables):
 
 def test_coverage_accounts_for_every_trade(tables):
     twice = replace(tables, trades=tables.trades.union(tables.trades))
-    expected = [("customer", 2, 2, 0, 2, 2), ("date", 0, 2, 4, 0, 0), ("stock", 0, 2, 4, 0, 0), ("price", 0, 4, 2, 0, 0)]
+    expected = [
+        ("customer", 2, 2, 0, 2, 2),
+        ("date", 0, 2, 4, 0, 0),
+        ("stock", 0, 2, 4, 0, 0),
+        ("price", 0, 4, 2, 0, 0),
+    ]
     assert_same_rows(integration_coverage(twice), expected)
 
 

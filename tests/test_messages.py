@@ -35,8 +35,10 @@ def test_only_one_complete_object_is_a_trade(spark):
         ("quantity", {"5": 5.0, '"2.5"': 2.5, "1e3": 1000.0, "0.0000001": 1e-7, "1e999": None, "NaN": None}),
         ("quantity", {'"n/a"': None, '" 5"': None, "true": None, "[1]": None, "0.30000000000000004": 0.1 + 0.2}),
         ("trade_date", {'"2024-02-29"': day("2024-02-29"), '"2023-02-29"': None, '"1/2/2024"': None, "20240229": None}),
-        ("is_holiday", {"true": True, '"False"': False, "1": True, '"0"': False, "2": None, '"yes"': None, "NaN": None}),
-        ("stock_ticker", {'" a\\u00e9\\n"': " aé\n", '""': "", "7": "7", "true": "true", '"NaN"': "NaN", '"[1]"': "[1]"}),
+        ("is_holiday", {"true": True, '"False"': False, "1": True, '"0"': False}),
+        ("is_holiday", {"2": None, '"yes"': None, "NaN": None}),
+        ("stock_ticker", {'" a\\u00e9\\n"': " aé\n", '""': "", "7": "7", "true": "true"}),
+        ("stock_ticker", {'"NaN"': "NaN", '"\\"NaN\\""': '"NaN"', '"[1]"': "[1]"}),
         ("stock_ticker", {"NaN": None, "null": None, "[1]": None, '{"a": 1}': None, '"a", "stock_ticker": "b"': "b"}),
     ],
 )

@@ -1,0 +1,91 @@
+"""The physical plans have the shape that large tables need."""
+
+import re
+
+import pytest
+
+from tests.helpers import plan_of
+from tradeloom.cli import available_queries
+from tradeloom.operators.filters import Selection
+from tradeloom.operators.messages import parse_messages, trades_of
+from tradeloom.operators.trade_lines import accepted_lines, validate_lines
+from tradeloom.operators.upserts import latest_per_key
+from tradeloom.queries.inputs import merged_rows
+from tradeloom.sources.tables import load_table
+
+QUERIES = available_queries()
+
+
+@pytest.fixture(autouse=True)
+def whole_plans(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    yield
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def shuffles(plan):
+    return len(re.findall(r"\bExchange (?:hash|range)partitioning", plan))
+
+
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("volume_by_ticker", "stock_ticker:int,quantity:double"),
+        ("trades_by_holiday", "is_holiday:int"),
+        ("active_customers", "transaction_id:bigint,customer_id:bigint"),
+        ("approx_heavy_customers", "customer_id:bigint"),
+    ],
+)
+def test_a_query_reads_only_its_columns(spark, small_dir, name, columns):
+    assert f"ReadSchema: struct<{columns}>" in plan_of(QUERIES[name](spark, small_dir))
+
+
+def test_date_and_ticker_filters_reach_the_scan(spark, small_dir):
+    def pushed(df):
+        return re.search(r"PushedFilters: \[(.*)\]", plan_of(df))[1]
+
+    assert "GreaterThanOrEqual(trade_date,2023-01-01)" in pushed(QUERIES["amount_by_ticker"](spark, small_dir))
+    assert "GreaterThanOrEqual(trade_date,2023-01-01)" in pushed(QUERIES["latest_trades"](spark, small_dir))
+    two_tickers = Selection(tickers=["STK001", "STK003"])
+    assert "In(stock_ticker, [0,2])" in pushed(QUERIES["trades_by_side"](spark, small_dir, two_tickers))
+
+
+@pytest.mark.parametrize(
+    ("name", "most_shuffles"),
+    [
+        ("amount_by_liquidity_and_side", 1),
+        ("top_customers", 1),
+        ("latest_trades", 0),
+        ("dashboard_cube", 2),
+        ("reconcile_round_trip", 1),
+        ("price_trades_as_of", 1),
+        ("running_positions", 2),
+        ("realized_gains_fifo", 2),
+        ("quarter_end_portfolio_value", 4),
+        ("parse_trade_messages", 0),
+        ("infer_file_schemas", 1),
+    ],
+)
+def test_few_shuffles_no_pairing_and_no_python(spark, small_dir, name, most_shuffles):
+    plan = plan_of(QUERIES[name](spark, small_dir))
+    assert shuffles(plan) <= most_shuffles
+    assert not re.search("Cartesian|NestedLoop|Python", plan)
+
+
+def test_merging_shuffles_the_trades_once_at_most(spark, small_dir, as_if_large):
+    plan = plan_of(merged_rows(spark, small_dir))
+    assert (plan.count("SortMergeJoin"), shuffles(plan)) == (1, 2)
+
+
+def test_per_key_winners_are_cut_before_the_shuffle(spark, small_dir):
+    trades = load_table(spark, small_dir, "trades")
+    winners = latest_per_key(trades, ["customer_id"], ["quantity"])
+    for df in (QUERIES["top_customers_per_ticker"](spark, small_dir), winners):
+        assert re.search(r"WindowGroupLimit .*Partial", plan_of(df))
+
+
+def test_a_filter_does_not_repeat_the_parsing(spark, small_dir):
+    large = trades_of(parse_messages(load_table(spark, small_dir, "trade_messages"))).where("quantity > 5")
+    assert plan_of(large).count('{"items":[') == 1
+    accepted = accepted_lines(validate_lines(load_table(spark, small_dir, "trade_file_lines")))
+    assert plan_of(accepted).count("regexp_extract_all") == 1

@@ -46,9 +46,9 @@ def test_holdings_are_valued_in_quarters_without_trades_until_they_are_closed(sp
 def test_gains_equal_matching_share_by_share(spark):
     rng = random.Random(6)
     quotes = {day("2023-12-25") + datetime.timedelta(n): Decimal(rng.randint(0, 99_999)) / 10_000 for n in range(15)}
-    days = [*quotes, day("2024-06-01"), None]
+    days, customers = [*quotes, day("2024-06-01"), None], [1, 1, 2, 3, 4, None]
     rows = [
-        (rng.choice(days), rng.choice([1, 1, 2, 3, 4, None]), "A", rng.choice(["BUY", "SELL", "buy"]), rng.randint(-1, 4))
+        (rng.choice(days), rng.choice(customers), "A", rng.choice(["BUY", "SELL", "buy"]), rng.randint(-1, 4))
         for _ in range(400)
     ]
     shares = defaultdict(list)
@@ -58,7 +58,8 @@ def test_gains_equal_matching_share_by_share(spark):
     matches = defaultdict(list)
     for customer in range(1, 5):
         for bought, sold in zip(sorted(shares[customer, "BUY"]), sorted(shares[customer, "SELL"])):
-            matches[customer, "A", max(bought, sold).year].append((1, quotes[bought], quotes[sold], quotes[sold] - quotes[bought]))
+            paid, received = quotes[bought], quotes[sold]
+            matches[customer, "A", max(bought, sold).year].append((1, paid, received, received - paid))
 
     price_table = prices(spark, {str(when): float(price) for when, price in quotes.items()})
     expected = [(*key, *map(sum, zip(*pairs))) for key, pairs in matches.items()]

@@ -2,12 +2,13 @@
 
 import random
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_same_rows, run_sql
 from tradeloom import schemas
 from tradeloom.cli import available_queries
 
@@ -73,12 +74,26 @@ def tables_dir(request, small_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables_dir):
+    """The selected queries, running a few at a time, since each alone would leave most cores idle."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            name: pool.submit(lambda query=query: query(spark, tables_dir).toArrow())
+            for name, query in QUERIES.items()
+            if name in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, tables_dir, name):
-    assert_matches_sql(QUERIES[name](spark, tables_dir), tables_dir, STATEMENTS[name])
+def test_query_matches_its_sql(results, tables_dir, name):
+    result, (columns, rows) = results[name].result(), run_sql(tables_dir, STATEMENTS[name])
+    assert result.column_names == columns
+    assert_same_rows([tuple(row.values()) for row in result.to_pylist()], rows)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
-def test_query_without_sql_copes_with_the_tables(spark, tables_dir, small_dir, name):
-    rows = QUERIES[name](spark, tables_dir).toArrow().num_rows
-    assert rows > 0 or tables_dir != small_dir
+def test_query_without_sql_copes_with_the_tables(results, tables_dir, small_dir, name):
+    assert results[name].result().num_rows > 0 or tables_dir != small_dir

@@ -6,7 +6,7 @@ import pytest
 from tests.helpers import NAN, assert_matches_sql, assert_same_rows, day, frame, rows_of, values_of
 from tradeloom import schemas
 from tradeloom.operators import dashboard, reports
-from tradeloom.operators.filters import Selection
+from tradeloom.operators.filters import Selection, filter_equals
 from tradeloom.plans import reporting
 from tradeloom.queries import encoding as encoding_queries
 from tradeloom.queries import reports as report_queries
@@ -66,7 +66,14 @@ def test_a_trend_has_no_ratio_after_a_missing_month(encoded):
 )
 def test_selections(spark, selection, expected):
     rows = [(1, "A", "2024-03-14"), (2, "a", "2024-03-15 23:59:00"), (3, None, None), (4, "A", "not a day")]
-    assert values_of(selection.apply(frame(spark, "id int, stock_ticker string, trade_date string", rows)), "id") == expected
+    df = frame(spark, "id int, stock_ticker string, trade_date string", rows)
+    assert values_of(selection.apply(df), "id") == expected
+
+
+def test_rows_are_found_by_value_or_by_null(encoded):
+    df = encoded({"transaction_id": 1, "is_holiday": 1}, {"transaction_id": 1}, {"transaction_id": 2})
+    assert filter_equals(df, transaction_id=1).count() == 2
+    assert filter_equals(df, transaction_id=1, is_holiday=None).count() == 1
 
 
 def test_a_ticker_filter_finds_codes_and_ignores_unknown_names(encoded):

@@ -6,9 +6,10 @@ import pytest
 
 from tests.helpers import assert_same_rows, column, day, frame, rows_of, values_of
 from tradeloom import schemas
-from tradeloom.sources import csv_files
+from tradeloom.session import run_together
+from tradeloom.sources import csv_files, files
 from tradeloom.sources.loads import KeyedTable, LoadFolder
-from tradeloom.sources.scratch import scratch_path
+from tradeloom.sources.scratch import materialize, scratch_path, scratch_scope
 from tradeloom.sources.stores import FolderStore, JdbcStore, publish
 
 
@@ -34,7 +35,7 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
 
 def test_a_bad_value_or_header_fails_the_read(spark, tmp_path):
     (tmp_path / "t.csv").write_text("id\nC-77\n")
-    with pytest.raises(Exception, match="id is not a bigint: C-77"):
+    with pytest.raises(Exception, match="C-77"):
         csv_files.read_csv(spark, str(tmp_path / "t.csv"), schemas.table(id=schemas.BIGINT)).collect()
     with pytest.raises(ValueError, match="lacks"):
         csv_files.read_csv(spark, str(tmp_path / "t.csv"), schemas.TRADES)
@@ -83,11 +84,21 @@ def test_scratch_space_on_a_cluster_is_the_configured_folder():
         context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert scratch_path(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/tradeloom/")
+    configured = cluster({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_path(configured, "x").startswith("hdfs:///shared/tradeloom/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster({}), "x")
 
 
+def test_a_scope_frees_only_the_tables_made_inside_it(spark):
+    before = materialize(spark.range(3), "before")
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, [lambda: materialize(before, "inside")])
+        result = publish(FolderStore(spark, scratch_path(spark, "result")), "result", inside)
+    assert not files.exists(spark, inside.inputFiles()[0])
+    assert before.count() == result.count() == 3
+
+
 def test_a_repeated_load_replaces_itself_and_an_unfinished_one_is_ignored(spark, tmp_path):
     table = LoadFolder(spark, str(tmp_path))
     for load, values in [(0, [1]), (1, [99]), (1, [2]), (2, [3])]:

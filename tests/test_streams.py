@@ -94,7 +94,8 @@ def test_starting_afresh_replays_the_topic_after_the_new_batch_rows(spark, topic
     table = consumers.FinalTable(spark, str(tmp_path / "final"), small_vocabulary())
     deliver(topic, message(0, transaction_id=9))
     for batch_id in (1, 2):
-        table.start_afresh(encode(frame(spark, schemas.MERGED_TRADES, [{"transaction_id": batch_id}]), table.vocabulary))
+        batch_rows = frame(spark, schemas.MERGED_TRADES, [{"transaction_id": batch_id}])
+        table.start_afresh(encode(batch_rows, table.vocabulary))
         table.catch_up(topic.stream())
         assert values_of(table.read_in_sequence().orderBy("row_seq"), "transaction_id") == [batch_id, 9]
 
@@ -131,7 +132,8 @@ def test_a_file_with_an_old_timestamp_is_not_skipped(spark, topic, tmp_path):
 def test_the_crossing_message_moves_when_an_earlier_one_arrives_late(spark, topic, tmp_path):
     job = monitors.ActiveCustomers(spark, str(tmp_path / "active"), more_than=2)
     for ids, expected in [((5, 6), []), ((7,), [(1, 3, 7)]), ((1,), [(1, 4, 6)])]:
-        deliver(topic, *(message(n, customer_id=1, transaction_id=1) for n in ids), message(100 + ids[0], customer_id=1))
+        without_id = message(100 + ids[0], customer_id=1)
+        deliver(topic, *(message(n, customer_id=1, transaction_id=1) for n in ids), without_id)
         assert_same_rows(job.catch_up(topic.stream()).drop("crossing_sent_at"), expected)
 
 
@@ -154,4 +156,5 @@ def test_trade_files_can_arrive_as_csv(spark, tmp_path):
     arriving = stream_files(spark, str(tmp_path / "trades.csv"), schemas.TRADES)
     writer = arriving.writeStream.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True)
     writer.start(str(tmp_path / "out")).awaitTermination()
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")).drop("trade_date"), [(1, 7, "STK001", "BUY", 5, None, None)])
+    stored = spark.read.parquet(str(tmp_path / "out"))
+    assert_same_rows(stored.drop("trade_date"), [(1, 7, "STK001", "BUY", 5, None, None)])

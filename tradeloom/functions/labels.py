@@ -26,7 +26,7 @@ def ticker_code(ticker: str) -> int | None:
 
 def is_truthy(value: str) -> str:
     """True for 1 and for ``true`` in any case, as a number, boolean or text. All else, null included, is false."""
-    return f"coalesce(lower(string({value})) IN ('true', '1', '1.0'), false)"
+    return f"coalesce(array_contains(array('true', '1', '1.0'), lower(string({value}))), false)"
 
 
 def weekday_name(code: str) -> str:

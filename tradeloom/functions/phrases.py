@@ -44,13 +44,16 @@ _FILTERS = (
         r"institutions|institutional(?: accounts| investors)?": "customer_account_type_institutional = 1",
         r"retail(?: accounts| investors)?": "customer_account_type_retail = 1",
     },
-    {r"buys?|buying|bought|purchases": "transaction_type_buy = 1", r"sells?|selling|sold|sales": "transaction_type_sell = 1"},
+    {
+        r"buys?|buying|bought|purchases": "transaction_type_buy = 1",
+        r"sells?|selling|sold|sales": "transaction_type_sell = 1",
+    },
     {rf"{day.lower()}s?": f"day_name = {code}" for code, day in enumerate(schemas.DAY_NAMES)},
 )
 # A kind of day is a filter, but in a comparison it is the group: (filter, group).
 _KINDS_OF_DAY = {
     r"is_holiday (?:set to )?true|holidays?": ("is_holiday = 1", f"{day_type('is_holiday')} AS day_type"),
-    r"is_weekend (?:set to )?true|weekends?": ("is_weekend = 1", "if(is_weekend = 1, 'Weekend', 'Weekday') AS week_part"),
+    r"is_weekend (?:set to )?true|weekends?": ("is_weekend = 1", "if(is_weekend = 1, 'Weekend', 'Weekday') AS days"),
 }
 _FIRST_MONTH_OF_SEASON = {"spring": 3, "summer": 6, "autumn": 9, "fall": 9, "winter": 12}
 _NUMBER_WORDS = "one two three four five six seven eight nine ten".split()
@@ -92,7 +95,7 @@ def _periods(question: _Question, today: datetime.date) -> list[str]:
 
 
 def phrases_to_sql(text: str, table: str, today: datetime.date) -> str | None:
-    """The query for a question such as "Which weekday had the most selling in 2023?", or None if it isn't understood."""
+    """The query for a question such as "Which sector had the most buying in 2023?"; None if it isn't understood."""
     question = _Question(text)
     alternatives = [_periods(question, today), *(question.meanings(phrases) for phrases in _FILTERS)]
     if tickers := question.take(r"stk\d+"):

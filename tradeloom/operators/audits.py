@@ -66,18 +66,24 @@ def round_trip_changes(merged: DataFrame, vocabulary: Vocabulary, key: str = "tr
     )
 
 
-def reconcile_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows that two tables don't hold equally often, with ``before_count`` and ``after_count``.
+def reconcile_rows(expected: DataFrame, found: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per value of ``by``: the rows of either table, and how many whole rows ``found`` lacks or has too many.
 
-    Counting whole rows instead of joining on a key stays linear even where a key repeats.
+    An altered row is both missing and surplus. Counting whole rows, rather than joining on a key, stays linear even
+    where a key repeats.
     """
-    columns = [quote(name) for name in before.columns]
-    sides = nan_to_null(before).selectExpr(*columns, "true AS _before")
-    sides = sides.union(nan_to_null(after).selectExpr(*columns, "false AS _before"))
-    counts = sides.groupBy(*columns).agg(
-        F.expr("count_if(_before) AS before_count"), F.expr("count_if(NOT _before) AS after_count")
+    columns = [quote(name) for name in expected.columns]
+    sides = nan_to_null(expected).selectExpr(*columns, "true AS _expected")
+    sides = sides.union(nan_to_null(found).selectExpr(*columns, "false AS _expected"))
+    copies = sides.groupBy(*columns).agg(
+        F.expr("count_if(_expected) AS _wanted"), F.expr("count_if(NOT _expected) AS _held")
+    )
+    return copies.groupBy(*by).agg(
+        F.expr("sum(_wanted) AS expected_rows"),
+        F.expr("sum(_held) AS found_rows"),
+        F.expr("sum(greatest(_wanted - _held, 0)) AS missing_rows"),
+        F.expr("sum(greatest(_held - _wanted, 0)) AS surplus_rows"),
     )
-    return counts.where("before_count != after_count")
 
 
 def join_coverage(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -31,7 +31,8 @@ def _translate(df: DataFrame, column: str, table: Mapping, kind: DataType) -> tu
         entries = literals(item for pair in table.items() for item in pair)
         return df, f"try_element_at(map({entries}), {quote(column)})"
     key, found = f"_key_{column}", f"_found_{column}"
-    lookup = local_frame(df.sparkSession, table.items(), schemas.table(**{key: df.schema[column].dataType, found: kind}))
+    schema = schemas.table(**{key: df.schema[column].dataType, found: kind})
+    lookup = local_frame(df.sparkSession, table.items(), schema)
     return df.join(F.broadcast(lookup), F.col(column) == F.col(key), "left").drop(key), found
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tradeloom.functions.sql_text import literal, literals
+from tradeloom.functions.sql_text import literal, literals, quote
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,11 @@ class Selection:
         return df.where(self.condition(df.columns))
 
 
+def filter_equals(df: DataFrame, **values: object) -> DataFrame:
+    """The rows in which each named column has the given value. None finds the nulls."""
+    return df.where(" AND ".join(f"{quote(name)} <=> {literal(value)}" for name, value in values.items()) or "true")
+
+
 def count_selections(df: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
     """How many rows pass each of several named selections, from one scan."""
     counts = ", ".join(f"{literal(name)}, count_if({s.condition(df.columns)})" for name, s in selections.items())

@@ -15,7 +15,8 @@ from tradeloom.functions.sql_text import literal, literals, quote
 from tradeloom.operators.encoding import indicator_columns
 from tradeloom.sources.scratch import materialize
 
-_CUSTOMERS_PER_PARTITION = 100_000
+_CUSTOMERS_PER_PARTITION = 25_000
+_MAX_PARTITIONS = 20_000
 
 # What is known of how a customer trades. Sizes are compared on a logarithmic scale.
 _TRADING_FEATURES = {
@@ -147,7 +148,7 @@ def segment_customers(trades: DataFrame, segments: int = 5, seed: int = 42) -> D
     points = _with_vector(customers, _standardised(customers, ["ln(trade_count)", "ln(mean_quantity)", "buy_share"]))
 
     # The seeding samples by position, so the layout of the rows is made to depend on the customers alone.
-    partitions = 1 + count // _CUSTOMERS_PER_PARTITION
+    partitions = min(1 + count // _CUSTOMERS_PER_PARTITION, _MAX_PARTITIONS)
     laid_out = points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="cluster").fit(laid_out)
 

@@ -23,25 +23,29 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], weig
     # Range bounds come from a sample, so they are fixed by writing the rows before these are read twice.
     ranged = materialize(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
     part = [*keys, "_range"]
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum(F.expr(weight))
+    if len(ranged.inputFiles()) == 1:
+        return ranged.withColumn(name, total.over(so_far)).drop("_range")
+
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a range can have started earlier, so there are fewer offsets than ranges.
     offsets = (
         ranged.groupBy(*part)
-        .agg(F.sum(F.expr(weight)).alias("_weight"))
+        .agg(total.alias("_weight"))
         .select(*part, F.sum("_weight").over(earlier_ranges).alias("_offset"))
         .where("_offset IS NOT NULL")
     )
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         join_on(ranged, F.broadcast(offsets), part, "left", null_safe=True)
-        .withColumn(name, F.sum(F.expr(weight)).over(so_far) + F.expr("coalesce(_offset, 0)"))
+        .withColumn(name, total.over(so_far) + F.expr("coalesce(_offset, 0)"))
         .drop("_range", "_offset")
     )
 
 
-def number_rows(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (), name: str = "sort_position") -> DataFrame:
-    """Number the rows of each group, or of the whole table, from 1 and without gaps, at any size."""
-    return running_total(df, keys, order, "1", name)
+def number_rows(df: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``sort_position``, which numbers each group or the whole table from 1 without gaps, at any size."""
+    return running_total(df, keys, order, "1", "sort_position")
 
 
 def rank_report(report: DataFrame, *order: Column | str) -> DataFrame:

@@ -43,7 +43,8 @@ def _number_copies(distinct: DataFrame) -> DataFrame:
     """Repeat each row ``_copies`` times, numbered by ``_copy``. Rows with very many copies are shared among tasks."""
     size = _COPIES_PER_BLOCK
     ordinary = distinct.where(f"_copies <= {size}").selectExpr("*", "0L AS _start")
-    blocks = distinct.where(f"_copies > {size}").selectExpr("*", f"explode(sequence(0L, _copies - 1, {size})) AS _start")
+    block_starts = f"explode(sequence(0L, _copies - 1, {size})) AS _start"
+    blocks = distinct.where(f"_copies > {size}").selectExpr("*", block_starts)
     return ordinary.unionByName(blocks.repartition("_first", "_start")).selectExpr(
         "*", f"explode(sequence(_start, least(_start + {size}, _copies) - 1)) AS _copy"
     )

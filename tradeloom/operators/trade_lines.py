@@ -19,7 +19,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^",]++|"[^",]*+")*+)'
 
 
 def split_fields(lines: DataFrame, width: int) -> DataFrame:
-    """Drop headers and empty lines, and add the unquoted ``fields``: null unless quotes close and there are ``width``."""
+    """Drop headers and empty lines, and add the unquoted ``fields``: null unless there are ``width`` intact ones."""
     text = r"if(endswith(line_text, '\r'), substring(line_text, 1, length(line_text) - 1), line_text)"
     records = lines.where(r"line_no != 1 AND line_text NOT IN ('', '\r')").selectExpr("*", f"{text} AS record")
     well_formed = literal(rf"^{_FIELD}(?:,{_FIELD})*+\z")
@@ -30,7 +30,9 @@ def split_fields(lines: DataFrame, width: int) -> DataFrame:
     return split.selectExpr(*lines.columns, f"if(size(pieces) = {width}, pieces, NULL) AS fields")
 
 
-def validate_lines(lines: DataFrame, schema: StructType = schemas.TRADES, required: str = "transaction_id") -> DataFrame:
+def validate_lines(
+    lines: DataFrame, schema: StructType = schemas.TRADES, required: str = "transaction_id"
+) -> DataFrame:
     """Give each line a ``status`` (``ok``, ``bad_shape`` or ``bad_value``) and, if it is ok, its typed values.
 
     Fields bind by position, and an empty one is null. A rejected line keeps its ``line_text`` and gets a ``reason``
@@ -74,7 +76,8 @@ def infer_column_types(lines: DataFrame, schema: StructType = schemas.TRADES) ->
         F.expr("count_if(field NOT IN ('', 'NaN')) AS value_count"),
         *(F.expr(f"count({parse('field')}) AS fits_{kind}") for kind, parse in candidates.items()),
     )
-    narrowest = case(((f"value_count > 0 AND fits_{kind} = value_count", literal(kind)) for kind in candidates), "'string'")
+    all_fit = [(f"value_count > 0 AND fits_{kind} = value_count", literal(kind)) for kind in candidates]
+    narrowest = case(all_fit, "'string'")
     return fits.selectExpr(
         "file_name",
         f"array({literals(schema.names)})[position] AS column_name",

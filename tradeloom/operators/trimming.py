@@ -5,7 +5,7 @@ Only the counts per distinct value matter, so the rows are scanned once however
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom import schemas
@@ -70,7 +70,8 @@ def _trim_in_tasks(histogram: DataFrame, key: str, factor: float) -> DataFrame:
             outside = (values < lower) | (values > upper)
             if not outside.any():
                 kept, mean = up_to[-1], np.average(values, weights=rows)
-                return pd.DataFrame([(group[key].iloc[0], passes, kept, total - kept, lower, upper, mean)], columns=names)
+                result = (group[key].iloc[0], passes, kept, total - kept, lower, upper, mean)
+                return pd.DataFrame([result], columns=names)
             values, rows, passes = values[~outside], rows[~outside], passes + 1
 
     return histogram.groupBy(key).applyInPandas(trim, schema)
@@ -83,11 +84,15 @@ def _trim_across_tasks(histogram: DataFrame, key: str, factor: float) -> DataFra
     runs = totals.selectExpr("*", "0 AS round_count", "0L AS skipped", "total AS kept_count")
     runs = materialize(runs, "kept-ranks")
     inside = "_value >= lower_fence AND _value <= upper_fence"
+
+    def kept_quantile(p: float) -> Column:
+        return value_at_rank(f"({p}D * (kept_count - 1))", "skipped")
+
     while True:
         quartiles = (
             _with_group(ranked, runs, key)
             .groupBy(key, "total", "round_count", "skipped", "kept_count")
-            .agg(*(value_at_rank(f"({p}D * (kept_count - 1))", "skipped").alias(q) for q, p in [("q1", 0.25), ("q3", 0.75)]))
+            .agg(kept_quantile(0.25).alias("q1"), kept_quantile(0.75).alias("q3"))
         )
         fenced = quartiles.selectExpr(
             key, "total", "round_count", "skipped AS first_rank", "kept_count AS had", *fence_columns(factor)
@@ -102,7 +107,8 @@ def _trim_across_tasks(histogram: DataFrame, key: str, factor: float) -> DataFra
                 F.expr(f"sum(if({inside}, _value * _rows, 0)) AS kept_sum"),
             )
         )
-        runs = materialize(trimmed.withColumn("round_count", F.expr("round_count + int(kept_count < had)")), "kept-ranks")
+        counted = trimmed.withColumn("round_count", F.expr("round_count + int(kept_count < had)"))
+        runs = materialize(counted, "kept-ranks")
         if runs.where("kept_count < had").isEmpty():
             stable = runs.selectExpr("*", "total - kept_count AS removed_count", "kept_sum / kept_count AS mean_value")
             return stable.selectExpr(key, *_RESULT)

@@ -83,7 +83,10 @@ def observed_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def name_indicators(
-    categories: DataFrame, groups: Sequence[str], always: Mapping[str, Sequence[str]] | None = None
+    categories: DataFrame,
+    groups: Sequence[str],
+    always: Mapping[str, Sequence[str]] | None = None,
+    limit: int = MAX_INDICATORS,
 ) -> dict[str, list[Indicator]]:
     """One indicator per observed value and per value in ``always``, sorted by value within each group.
 
@@ -91,7 +94,7 @@ def name_indicators(
     reserved for the standard spelling, which is the one that reports look for.
     """
     values = {group: set((always or {}).get(group, ())) for group in groups}
-    for group, value in collect_bounded(categories, MAX_INDICATORS, "categories to make indicator columns of"):
+    for group, value in collect_bounded(categories, limit, "categories to make indicator columns of"):
         values[group].add(value)
 
     standard = {f"{group}_{value}" for group, known in schemas.STANDARD_CATEGORIES.items() for value in known}

@@ -41,7 +41,6 @@ _SETTINGS = {
 }
 _INHERITED_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
 
-_CLOSING_SEMICOLON = re.compile(r";(?=(?:\s|--[^\n]*|/\*.*?\*/)*+\Z)", re.DOTALL)
 # The sources of rows that a query can make up by itself.
 _INLINE_SOURCES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
 # The ways in which a query can run code of its own choosing.
@@ -49,7 +48,7 @@ _RUNS_CODE = re.compile(r'"class":"[\w.]+\.(CallMethodViaReflection|TryReflect|S
 
 
 class RefusedQuery(ValueError):
-    """The text is valid SQL, but not a read-only query of ``full_stocks``."""
+    """The text is not a single read-only query of ``full_stocks``."""
 
 
 @dataclass(frozen=True)
@@ -76,6 +75,10 @@ def analyst_view(encoded: DataFrame) -> DataFrame:
     return normalize_columns(with_expressions(nan_to_null(encoded), flags))
 
 
+def _first_line(error: Exception) -> str:
+    return str(error).strip().partition("\n")[0] or type(error).__name__
+
+
 def _sources(plan) -> list:
     """The leaves of an analysed plan and of all its subqueries."""
 
@@ -109,28 +112,20 @@ class SqlDesk:
 
     def query(self, sql_text: str) -> DataFrame:
         """The lazy result of a text. Anything but one read-only query of ``full_stocks`` raises, and doesn't run."""
-        result = self._session.sql(self._single_query(sql_text))
+        try:
+            # A command would run as soon as it is submitted. DESCRIBE QUERY takes only a query, and runs nothing.
+            self._session.sql(f"DESCRIBE QUERY {sql_text}")
+        except ParseException as error:
+            raise RefusedQuery(f"not a single query: {_first_line(error)}") from None
+        result = self._session.sql(sql_text)
         plan = result._jdf.queryExecution().analyzed()
         for source in _sources(plan):
-            if source.nodeName() not in _INLINE_SOURCES and not any(source.sameResult(own) for own in self._own_sources):
+            if source.nodeName() not in _INLINE_SOURCES and not any(map(source.sameResult, self._own_sources)):
                 raise RefusedQuery(f"a query may read no table but {VIEW_NAME}")
         if _RUNS_CODE.search(plan.toJSON()):
             raise RefusedQuery("a query may not call scripts or Java methods")
         return result
 
-    def _single_query(self, sql_text: str) -> str:
-        """``spark.sql`` would run a command on the spot, so the text is first parsed by the grammar of queries."""
-        parser = self._session._jsparkSession.sessionState().sqlParser()
-        parser.parsePlan(sql_text)
-        ends = [semicolon.start() for semicolon in _CLOSING_SEMICOLON.finditer(sql_text)]
-        for candidate in (sql_text[:end] for end in [len(sql_text), *reversed(ends)]):
-            try:
-                parser.parseQuery(candidate)
-            except ParseException:
-                continue
-            return candidate
-        raise RefusedQuery("only queries are allowed, not commands")
-
     def run(self, sql_text: str, prefix: str = "result") -> Outcome:
         """Run a query once and export its rows, if it has any. A failure raises."""
         result = self.query(sql_text)
@@ -147,8 +142,7 @@ class SqlDesk:
             try:
                 return self.run(requests[request_id], f"request_{request_id}")
             except (RefusedQuery, PySparkException, Py4JJavaError) as error:
-                message = str(error).strip().partition("\n")[0] or type(error).__name__
-                return Outcome(requests[request_id], "error", error_message=message)
+                return Outcome(requests[request_id], "error", error_message=_first_line(error))
 
         outcomes = dict(zip(requests, run_together(self._spark, [lambda key=key: attempt(key) for key in requests])))
         write_csv(self.log_of(outcomes).coalesce(1), f"{self.export_dir}/request_log.csv", mode="append")

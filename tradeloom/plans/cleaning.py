@@ -9,6 +9,7 @@ from tradeloom.operators.imputation import fit_medians, imputation_lookup, imput
 from tradeloom.operators.integration import integrate_trades
 from tradeloom.operators.outliers import OutlierProfile, log_transform_outliers, outlier_report, profile_outliers
 from tradeloom.session import run_together
+from tradeloom.sources.scratch import scratch_scope
 from tradeloom.sources.stores import FolderStore, TableStore, publish
 from tradeloom.sources.tables import RawTables
 
@@ -37,8 +38,8 @@ def dampen_outliers(
 ) -> tuple[DataFrame, list[OutlierProfile]]:
     """Write table ``name`` with its outlier-ridden columns as logarithms, and the decisions as ``<name>_outliers``."""
     profiles = profile_outliers(df, columns)
-    for profile in profiles:
-        log.info("%s.%s: %s%% outliers, scale %s", name, profile.column_name, profile.outlier_percent, profile.applied_scale)
+    for found in profiles:
+        log.info("%s.%s: %s%% outliers, scale %s", name, found.column_name, found.outlier_percent, found.applied_scale)
     report = outlier_report(output.spark, profiles).coalesce(1)
     cleaned, _ = run_together(
         output.spark,
@@ -67,7 +68,8 @@ def clean_inputs(source: FolderStore, output: FolderStore, dampen: bool = True)
             return dampen_outliers(source.read_columnar(name), name, output, schemas.TRADE_MEASURES)[0]
         return publish(output, name, source.read(name))
 
-    return RawTables(*run_together(output.spark, [lambda name=name: clean(name) for name in RawTables.names()]))
+    with scratch_scope(output.spark):
+        return RawTables(*run_together(output.spark, [lambda name=name: clean(name) for name in RawTables.names()]))
 
 
 def merge_trades(tables: RawTables, output: FolderStore) -> DataFrame:

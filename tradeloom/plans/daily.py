@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tradeloom import schemas
+from tradeloom.operators.audits import reconcile_rows
 from tradeloom.operators.encoding import UNKNOWN_CODE, decode, encode
 from tradeloom.operators.lookups import load_vocabulary, save_vocabulary
 from tradeloom.operators.sampling import SEED, STREAM_FRACTION, split_exact
@@ -19,6 +20,7 @@ from tradeloom.plans.encoding import final_table_path
 from tradeloom.plans.reporting import publish_reports, read_reports
 from tradeloom.session import run_together
 from tradeloom.sources import files
+from tradeloom.sources.scratch import scratch_scope
 from tradeloom.sources.stores import FolderStore, TableStore
 from tradeloom.streaming.consumers import FinalTable
 from tradeloom.streaming.producer import to_messages
@@ -59,7 +61,8 @@ class DailyRun:
             if stage.__name__ in finished:
                 log.info("run %s has already finished the stage %s", self.run_id, stage.__name__)
                 continue
-            stage()
+            with scratch_scope(self.spark):
+                stage()
             finished.append(stage.__name__)
             self._note(finished)
         return read_reports(self.spark, self.target)
@@ -80,6 +83,9 @@ class DailyRun:
             ],
         )
 
+        # The split leaves the rows in no order. Sorting each file lets date filters skip most of its pages.
+        by_date = batch.sortWithinPartitions("trade_date")
+
         def produce() -> None:
             self.topic.send(to_messages(held_out), afresh=True)
             self.topic.send_end_marker()
@@ -87,7 +93,7 @@ class DailyRun:
         run_together(
             self.spark,
             [
-                lambda: self._final_table(vocabulary).start_afresh(encode(batch, vocabulary)),
+                lambda: self._final_table(vocabulary).start_afresh(encode(by_date, vocabulary)),
                 produce,
                 lambda: save_vocabulary(self.spark, self.output.as_csv(), vocabulary),
             ],
@@ -110,12 +116,18 @@ class DailyRun:
             ],
         )
 
+    def reconcile(self, by: Sequence[str] = ("stock_ticker",)) -> DataFrame:
+        """Compare the published encoded table, row by row, with what encoding all merged rows at once would give."""
+        expected = encode(self.output.read("merged_trades"), self._saved_vocabulary)
+        return reconcile_rows(expected, self.target.read("encoded_trades"), by)
+
     @cached_property
     def _saved_vocabulary(self) -> Vocabulary:
         return load_vocabulary(self.output.as_csv())
 
     def _final_table(self, vocabulary: Vocabulary) -> FinalTable:
-        return FinalTable(self.spark, final_table_path(self.output), vocabulary, until_marker=True, unknown=UNKNOWN_CODE)
+        path = final_table_path(self.output)
+        return FinalTable(self.spark, path, vocabulary, until_marker=True, unknown=UNKNOWN_CODE)
 
     def _finished_stages(self) -> list[str]:
         progress = json.loads(files.read_text(self.spark, f"{self.output.root}/progress.json") or "{}")

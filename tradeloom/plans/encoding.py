@@ -23,6 +23,7 @@ from tradeloom.operators.vocabulary import (
     vocab_sorted,
 )
 from tradeloom.session import run_together
+from tradeloom.sources.scratch import scratch_scope
 from tradeloom.sources.small import collect_bounded
 from tradeloom.sources.stores import FolderStore, publish
 from tradeloom.streaming.consumers import FinalTable
@@ -35,10 +36,11 @@ def split_routes(
 ) -> tuple[DataFrame, DataFrame]:
     """Write ``stream_rows`` and ``batch_rows``, and the day names and tickers that the batch rows hold."""
     spark, lists = output.spark, output.as_csv()
-    held_out, rest = split_exact(merged, fraction, seed)
-    stream, batch = run_together(
-        spark, [lambda: publish(output, "stream_rows", held_out), lambda: publish(output, "batch_rows", rest)]
-    )
+    with scratch_scope(spark):
+        held_out, rest = split_exact(merged, fraction, seed)
+        stream, batch = run_together(
+            spark, [lambda: publish(output, "stream_rows", held_out), lambda: publish(output, "batch_rows", rest)]
+        )
     streamed, batched, *_ = run_together(
         spark,
         [
@@ -97,7 +99,9 @@ def fit_observed_labels(trades: DataFrame, dates: DataFrame, output: FolderStore
     return labels
 
 
-def fit_observed_indicators(trades: DataFrame, customers: DataFrame, stocks: DataFrame, output: FolderStore) -> DataFrame:
+def fit_observed_indicators(
+    trades: DataFrame, customers: DataFrame, stocks: DataFrame, output: FolderStore
+) -> DataFrame:
     """Save the indicator lookup that the merged trades would give, without merging them."""
 
     def traded(dimension: DataFrame, key: str) -> DataFrame:
@@ -108,6 +112,6 @@ def fit_observed_indicators(trades: DataFrame, customers: DataFrame, stocks: Dat
     listings = traded(integration.stock_attributes(stocks), "stock_ticker")
     categories = sides.union(observed_categories(accounts, ["customer_account_type"]))
     categories = categories.union(observed_categories(listings, ["stock_sector", "stock_industry"]))
-    lookup = one_hot_lookup(output.spark, name_indicators(categories, schemas.ONE_HOT_COLUMNS))
+    lookup = one_hot_lookup(output.spark, name_indicators(categories, schemas.ONE_HOT_COLUMNS, limit=MAX_ITEMS))
     output.as_csv().replace("saved_one_hot_lookup", lookup.drop("indicator_count").coalesce(1))
     return lookup

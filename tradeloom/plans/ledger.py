@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom import schemas
 from tradeloom.functions.missing import nan_to_null
-from tradeloom.operators.joins import lookup_join
 from tradeloom.operators.trade_lines import accepted_lines, rejected_lines, validate_lines
-from tradeloom.sources.loads import KeyedTable, LoadFolder, latest_per_key
+from tradeloom.operators.upserts import latest_per_key, merge_outcome
+from tradeloom.sources.loads import KeyedTable, LoadFolder
 from tradeloom.sources.scratch import cached
 from tradeloom.sources.stores import TableStore, publish
 
@@ -63,17 +63,3 @@ class Ledger:
         """The trades as a delivery left them, with what it did to each as ``merge_action``."""
         delivered = self.table.changes.read([delivery]).selectExpr(*schemas.TRADES.names)
         return merge_outcome(self.table.read(before=delivery), delivered, "transaction_id")
-
-
-def merge_outcome(before: DataFrame, merged_rows: DataFrame, key: str) -> DataFrame:
-    """A table after rows with unique keys were merged into it, each marked ``kept``, ``updated`` or ``inserted``."""
-    keys = merged_rows.select(key)
-    kept = lookup_join(before, keys, [key], "left_anti").selectExpr("*", "'kept' AS merge_action")
-    return kept.unionByName(mark_updates(merged_rows, before, key))
-
-
-def mark_updates(merged_rows: DataFrame, before: DataFrame, key: str) -> DataFrame:
-    """Add ``merge_action``: ``updated`` where the key occurs in ``before``, else ``inserted``."""
-    replaced = lookup_join(before.select(key), merged_rows.select(key), [key], "left_semi").distinct()
-    marked = merged_rows.join(replaced.selectExpr(key, "'updated' AS merge_action"), key, "left")
-    return marked.fillna("inserted", ["merge_action"])

@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom import schemas
 from tradeloom.functions.missing import nan_to_null
 from tradeloom.operators import audits
-from tradeloom.operators.encoding import encode, indicator_columns
+from tradeloom.operators.encoding import decode, encode, indicator_columns
+from tradeloom.operators.filters import filter_equals
 from tradeloom.operators.messages import parse_messages, trades_of
 from tradeloom.operators.ordering import rows_at
 from tradeloom.operators.sampling import union_batch_stream
-from tradeloom.queries.encoding import ENCODED_WITHOUT_NAN_SQL
+from tradeloom.plans.daily import DailyRun
+from tradeloom.queries.encoding import DECODE_FOR_DISPLAY_SQL, ENCODED_WITHOUT_NAN_SQL, STANDARD_CODES_SQL
 from tradeloom.queries.inputs import message_topic, saved_vocabulary
+from tradeloom.queries.merging import LOAD_MERGED_TRADES_SQL
 from tradeloom.queries.messages import APPEND_STREAM_SQL, STREAMED_TRADES_SQL
 from tradeloom.sources.scratch import materialize
 from tradeloom.sources.sizing import spread
-from tradeloom.sources.tables import load_table
+from tradeloom.sources.stores import FolderStore
+from tradeloom.sources.tables import load_table, output_folder
 
 
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +29,8 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DUPLICATE_TRANSACTIONS_SQL = f"""
-SELECT transaction_id, count(*) AS row_count, count(DISTINCT struct_pack(*COLUMNS(* EXCLUDE (row_seq)))) AS version_count,
+SELECT transaction_id, count(*) AS row_count,
+       count(DISTINCT struct_pack(*COLUMNS(* EXCLUDE (row_seq)))) AS version_count,
        min(row_seq) AS first_row_seq, max(row_seq) AS last_row_seq
 FROM ({ENCODED_WITHOUT_NAN_SQL}) WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1
 """
@@ -43,7 +48,8 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 STAGE_COUNTS_SQL = " UNION ALL ".join(
     f"""
     SELECT '{stage}' AS stage, count(*) AS row_count, {columns} AS column_count,
-           count(DISTINCT transaction_id) AS transaction_count, count(*) FILTER (stock_ticker IS NULL) AS null_ticker_count
+           count(DISTINCT transaction_id) AS transaction_count,
+           count(*) FILTER (stock_ticker IS NULL) AS null_ticker_count
     FROM ({rows})
     """
     for stage, columns, rows in [
@@ -63,3 +69,25 @@ PREVIEW_ROWS_SQL = f"""
 SELECT row_number() OVER (ORDER BY row_seq) - 1 AS row_position, * FROM ({ENCODED_WITHOUT_NAN_SQL})
 QUALIFY row_position IN (0, 1, 2, 3, 4, 500)
 """
+
+
+def holiday_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that fell on a holiday, in readable form. The stored code is filtered, so the scan does the work."""
+    on_holidays = filter_equals(load_table(spark, data_dir, "encoded_trades"), is_holiday=1)
+    return decode(on_holidays, saved_vocabulary(spark, data_dir))
+
+
+HOLIDAY_TRADES_SQL = f"FROM ({DECODE_FOR_DISPLAY_SQL}) WHERE is_holiday"
+
+
+def reconcile_daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the daily job, then check per ticker code that splitting and streaming lost, doubled or altered no row."""
+    run = DailyRun(FolderStore(spark, data_dir), output_folder(spark, output_dir, "daily-run"))
+    run.run()
+    return run.reconcile()
+
+
+RECONCILE_DAILY_RUN_SQL = f"""
+SELECT stock_ticker, count(*) AS expected_rows, count(*) AS found_rows, 0 AS missing_rows, 0 AS surplus_rows
+FROM ({STANDARD_CODES_SQL.format(merged=LOAD_MERGED_TRADES_SQL)}) GROUP BY ALL
+"""

@@ -3,6 +3,7 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeloom import schemas
 from tradeloom.functions.sql_text import literal, literals
@@ -10,6 +11,7 @@ from tradeloom.operators import imputation, outliers, trimming
 from tradeloom.operators.integration import unpivot_prices
 from tradeloom.plans import cleaning
 from tradeloom.session import run_together
+from tradeloom.sources.scratch import scratch_scope
 from tradeloom.sources.stores import FolderStore, publish
 from tradeloom.sources.tables import RawTables, load_raw_tables, load_table, output_folder
 
@@ -27,7 +29,8 @@ FROM ({PRICE_CELLS_SQL})
 """
 
 _TRADE_MEASURE_CELLS_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS series, if(isnan({name}), NULL, {name}::DOUBLE) AS x FROM trades" for name in schemas.TRADE_MEASURES
+    f"SELECT '{name}' AS series, if(isnan({name}), NULL, {name}::DOUBLE) AS x FROM trades"
+    for name in schemas.TRADE_MEASURES
 )
 
 # Takes rows of (series, x).
@@ -40,7 +43,8 @@ _OUTLIERS_PER_SERIES_SQL = f"""
 SELECT series, q1, q3, lower_fence, upper_fence,
        count(*) FILTER (x < lower_fence OR x > upper_fence) AS outlier_count,
        100 * outlier_count / count(*) AS outlier_percent,
-       CASE WHEN 10 * outlier_count <= count(*) THEN 'none' WHEN bool_or(x = 0) THEN 'ln_plus_one' ELSE 'ln' END AS scale
+       CASE WHEN 10 * outlier_count <= count(*) THEN 'none' WHEN bool_or(x = 0) THEN 'ln_plus_one'
+            ELSE 'ln' END AS scale
 FROM ({{cells}}) JOIN ({FENCES_PER_SERIES_SQL}) USING (series)
 GROUP BY series, q1, q3, lower_fence, upper_fence
 """
@@ -77,9 +81,11 @@ def clean_missing_prices(spark: SparkSession, data_dir: str, output_dir: str | N
     return publish(output, "daily_trade_prices", filled)
 
 
-CLEAN_MISSING_PRICES_SQL = "SELECT price_date, {} FROM daily_trade_prices".format(
-    ", ".join(f"coalesce(if(isnan({c}), NULL, {c}), median(if(isnan({c}), NULL, {c})) OVER ()) AS {c}" for c in _PRICE_COLUMNS)
-)
+_FILLED_COLUMN_SQL = "coalesce(if(isnan({0}), NULL, {0}), median({0}) FILTER (NOT isnan({0})) OVER ()) AS {0}"
+
+CLEAN_MISSING_PRICES_SQL = f"""
+SELECT price_date, {", ".join(map(_FILLED_COLUMN_SQL.format, _PRICE_COLUMNS))} FROM daily_trade_prices
+"""
 
 
 def imputation_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,6 +101,17 @@ FROM ({PRICE_CELLS_SQL}) GROUP BY stock_ticker HAVING count(*) > count(stock_pri
 """
 
 
+def impute_trade_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the gaps in each trade measure with the exact median of the whole ledger."""
+    trades = load_table(spark, data_dir, "trades").withColumn("quantity", F.col("quantity").cast("double"))
+    return imputation.impute_median(trades, imputation.fit_medians(trades, schemas.TRADE_MEASURES))
+
+
+IMPUTE_TRADE_MEDIANS_SQL = f"""
+SELECT * REPLACE ({", ".join(map(_FILLED_COLUMN_SQL.format, schemas.TRADE_MEASURES))}) FROM trades
+"""
+
+
 def impute_by_customer_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing trade sizes with the customer's own median, or else the overall one, and say which was used."""
     sizes = ["quantity", "average_trade_size"]
@@ -115,7 +132,7 @@ FROM (
     SELECT *, median(q) OVER () AS all_q, median(s) OVER () AS all_s,
            if(customer_id IS NULL, NULL, median(q) OVER (PARTITION BY customer_id)) AS own_q,
            if(customer_id IS NULL, NULL, median(s) OVER (PARTITION BY customer_id)) AS own_s
-    FROM (SELECT transaction_id, customer_id, quantity::DOUBLE AS q, if(isnan(average_trade_size), NULL, average_trade_size) AS s FROM trades)
+    FROM (SELECT *, quantity::DOUBLE AS q, if(isnan(average_trade_size), NULL, average_trade_size) AS s FROM trades)
 )
 """
 
@@ -160,9 +177,10 @@ FROM filled JOIN ({_OUTLIERS_PER_SERIES_SQL.format(cells="FROM filled")}) USING
 
 def dampen_trade_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put each trade measure with over 10% outliers on a logarithmic scale, and write the trades and the decisions."""
-    trades = FolderStore(spark, data_dir).read_columnar("trades")
     output = output_folder(spark, output_dir, "cleaned-trades")
-    return cleaning.dampen_outliers(trades, "trades", output, schemas.TRADE_MEASURES)[0]
+    with scratch_scope(spark):
+        trades = FolderStore(spark, data_dir).read_columnar("trades")
+        return cleaning.dampen_outliers(trades, "trades", output, schemas.TRADE_MEASURES)[0]
 
 
 DAMPEN_TRADE_OUTLIERS_SQL = """

@@ -79,7 +79,9 @@ def sector_price_filtered(spark: SparkSession, data_dir: str, selection: Selecti
     return dashboard.avg_price_by_sector(_rows(spark, data_dir, selection))
 
 
-SECTOR_PRICE_FILTERED_SQL = f"SELECT stock_sector, avg(stock_price) AS average_price FROM ({_CHART_ROWS_SQL}) GROUP BY ALL"
+SECTOR_PRICE_FILTERED_SQL = f"""
+SELECT stock_sector, avg(stock_price) AS average_price FROM ({_CHART_ROWS_SQL}) GROUP BY ALL
+"""
 
 
 def trades_by_side(spark: SparkSession, data_dir: str, selection: Selection = CHARTS) -> DataFrame:
@@ -199,7 +201,8 @@ def amount_by_sector_and_day_type(spark: SparkSession, data_dir: str, selection:
 
 
 AMOUNT_BY_SECTOR_AND_DAY_TYPE_SQL = f"""
-SELECT stock_sector, day_type, coalesce(sum(total_trade_amount), 0) AS total_amount FROM ({_CHART_ROWS_SQL}) GROUP BY ALL
+SELECT stock_sector, day_type, coalesce(sum(total_trade_amount), 0) AS total_amount
+FROM ({_CHART_ROWS_SQL}) GROUP BY ALL
 """
 
 
@@ -283,7 +286,8 @@ def top_customers_per_ticker(
 TOP_CUSTOMERS_PER_TICKER_SQL = f"""
 SELECT *, total_amount / nullif(sum(total_amount) OVER (PARTITION BY stock_ticker), 0) AS amount_share,
        row_number() OVER (PARTITION BY stock_ticker ORDER BY total_amount DESC, customer_id)::INT AS sort_position
-FROM (SELECT stock_ticker, customer_id, sum(total_trade_amount) AS total_amount FROM ({_READABLE_ROWS_SQL}) GROUP BY ALL)
+FROM (SELECT stock_ticker, customer_id, sum(total_trade_amount) AS total_amount
+      FROM ({_READABLE_ROWS_SQL}) GROUP BY ALL)
 WHERE stock_ticker IS NOT NULL AND customer_id IS NOT NULL AND total_amount IS NOT NULL
 QUALIFY sort_position <= 10
 """

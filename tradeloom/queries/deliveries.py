@@ -42,7 +42,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_trade_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the delivered lines that fit the trade schema as a typed table and quarantine the rest. One row per line."""
+    """Write the delivered lines that fit the trade schema as a typed table, and quarantine the rest. A row per line."""
     accepted, rejected = ingest_lines(_lines(spark, data_dir), output_folder(spark, output_dir, "ingested"))
     verdicts = rejected.drop("line_text", "reason")
     return verdicts.unionByName(accepted.selectExpr("*", "'ok' AS status"), allowMissingColumns=True)
@@ -113,13 +113,15 @@ def upsert_trade_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 UPSERT_TRADE_FILES_SQL = f"""
 WITH winners AS (
-    FROM ({INGEST_TRADE_FILES_SQL}) WHERE status = 'ok' QUALIFY line_id = max(line_id) OVER (PARTITION BY transaction_id)
+    FROM ({INGEST_TRADE_FILES_SQL}) WHERE status = 'ok'
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY transaction_id)
 )
 SELECT {", ".join(schemas.TRADES.names)},
        if(transaction_id IN (SELECT transaction_id FROM trades), 'updated', 'inserted') AS merge_action
 FROM winners
 UNION ALL
 SELECT * REPLACE (if(isnan(average_trade_size), NULL, average_trade_size) AS average_trade_size,
-                  if(isnan(cumulative_portfolio_value), NULL, cumulative_portfolio_value) AS cumulative_portfolio_value), 'kept'
+                  if(isnan(cumulative_portfolio_value), NULL, cumulative_portfolio_value)
+                      AS cumulative_portfolio_value), 'kept'
 FROM trades ANTI JOIN winners USING (transaction_id)
 """

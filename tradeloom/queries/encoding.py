@@ -29,8 +29,10 @@ FROM ({{merged}})
 
 ENCODED_WITHOUT_NAN_SQL = """
 SELECT * REPLACE (
-    if(isnan(quantity), NULL, quantity) AS quantity, if(isnan(average_trade_size), NULL, average_trade_size) AS average_trade_size,
-    if(isnan(stock_price), NULL, stock_price) AS stock_price, if(isnan(total_trade_amount), NULL, total_trade_amount) AS total_trade_amount)
+    if(isnan(quantity), NULL, quantity) AS quantity,
+    if(isnan(average_trade_size), NULL, average_trade_size) AS average_trade_size,
+    if(isnan(stock_price), NULL, stock_price) AS stock_price,
+    if(isnan(total_trade_amount), NULL, total_trade_amount) AS total_trade_amount)
 FROM encoded_trades
 """
 
@@ -109,7 +111,8 @@ def expand_saved_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPAND_SAVED_LOOKUPS_SQL = r"""
 SELECT 'label' AS lookup_kind, label_column AS source_column, (place - 1)::INT AS item_position,
        original_value, code, NULL::VARCHAR AS sql_name
-FROM (SELECT label_column, unnest(items) AS original_value, unnest(codes) AS code, generate_subscripts(items, 1) AS place
+FROM (SELECT label_column, unnest(items) AS original_value, unnest(codes) AS code,
+             generate_subscripts(items, 1) AS place
       FROM (SELECT label_column, try_cast(original_values AS VARCHAR[]) AS items,
                    try_cast(encoded_values AS INT[]) AS codes FROM saved_label_lookup))
 WHERE original_value IS NOT NULL AND code IS NOT NULL
@@ -133,7 +136,9 @@ def decode_for_display(spark: SparkSession, data_dir: str, output_dir: str | Non
     return publish(output_folder(spark, output_dir, "display").as_csv(), "display_trades", readable)
 
 
-_LABEL_OF_CODE_SQL = "(SELECT arg_min(original_value, item_position) FROM items WHERE source_column = '{0}' AND code = e.{0})"
+_LABEL_OF_CODE_SQL = """
+(SELECT arg_min(original_value, item_position) FROM items WHERE source_column = '{0}' AND code = e.{0})
+"""
 _FIRST_LISTED_SQL = "(SELECT arg_min(original_value, item_position) FROM items WHERE source_column = '{0}')"
 _FIRST_TRUE_SQL = f"""
 coalesce((SELECT arg_min(original_value, item_position) FROM set_items

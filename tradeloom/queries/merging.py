@@ -14,7 +14,8 @@ from tradeloom.sources.tables import load_raw_tables, output_folder
 # Takes trades, and prices with one row per day and ticker.
 MERGED_ROWS_SQL = """
 SELECT t.transaction_id, t.trade_date, t.customer_id, t.stock_ticker, t.transaction_type,
-       t.quantity::DOUBLE AS quantity, if(isnan(t.average_trade_size), NULL, t.average_trade_size) AS average_trade_size,
+       t.quantity::DOUBLE AS quantity,
+       if(isnan(t.average_trade_size), NULL, t.average_trade_size) AS average_trade_size,
        c.account_type AS customer_account_type, d.day_name, d.is_weekend, d.is_holiday,
        s.liquidity_tier AS stock_liquidity_tier, s.sector AS stock_sector, s.industry AS stock_industry,
        p.stock_price, if(isnan(p.stock_price * t.quantity), NULL, p.stock_price * t.quantity) AS total_trade_amount

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom import schemas
 from tradeloom.functions.sql_text import quote
+from tradeloom.operators.encoding import indicator_columns
 from tradeloom.operators.messages import first_markers, flag_before_marker, parse_messages
+from tradeloom.operators.upserts import mark_updates
 from tradeloom.plans.cleaning import fill_price_gaps
 from tradeloom.plans.encoding import final_table_path
-from tradeloom.plans.ledger import mark_updates
 from tradeloom.queries.cleaning import FILLED_PRICE_CELLS_SQL
 from tradeloom.queries.deliveries import VALUE_OF_TEXT_SQL
 from tradeloom.queries.encoding import ENCODED_WITHOUT_NAN_SQL, LOOKUP_ITEMS_SQL
@@ -31,7 +32,7 @@ _TRADE = schemas.MERGED_TRADES.names
 
 
 def publish_trade_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the merged trades to a message folder, closed by an end marker, and return them as a consumer sees them."""
+    """Publish the merged trades to a message folder, closed by an end marker, and return what a consumer sees."""
     topic = message_topic(spark, output_folder(spark, output_dir, "topic").root)
     producer.publish_trades(merged_rows(spark, data_dir), topic)
     return producer.published_trades(topic)
@@ -74,13 +75,11 @@ _CODE_OF_VALUE_SQL = """
 _INDICATOR_OF_VALUE_SQL = """
 EXISTS (FROM items WHERE source_column = '{0}' AND indicator = '{0}_{1}' AND original_value = t.{0}) AS {0}_{1}
 """
-# SQL can't take its column names from a lookup, so this statement names the indicators of the sample tables.
+# SQL can't take its column names from a lookup, so the statements hold for a book with these industry indicators.
+_INDUSTRIES = "cloud_tools diagnostics food_drink grid_storage home_goods lending robotics tidal_power".split()
 _INDICATORS_SQL = ", ".join(
     _INDICATOR_OF_VALUE_SQL.format(group, value.lower())
-    for group, values in {
-        **schemas.STANDARD_CATEGORIES,
-        "stock_industry": "cloud_tools diagnostics food_drink grid_storage home_goods lending robotics tidal_power".split(),
-    }.items()
+    for group, values in (schemas.STANDARD_CATEGORIES | {"stock_industry": _INDUSTRIES}).items()
     for value in values
 )
 
@@ -97,7 +96,11 @@ FROM ({STREAMED_TRADES_SQL}) AS t
 
 
 def _final_table(spark: SparkSession, data_dir: str, output: FolderStore, until_marker: bool) -> consumers.FinalTable:
-    return consumers.FinalTable(spark, final_table_path(output), saved_vocabulary(spark, data_dir), until_marker)
+    """A table with the saved lookups and, where the folder has encoded trades, their indicator columns."""
+    source = FolderStore(spark, data_dir)
+    columns = indicator_columns(source.read("encoded_trades")) if source.exists("encoded_trades") else None
+    vocabulary = saved_vocabulary(spark, data_dir)
+    return consumers.FinalTable(spark, final_table_path(output), vocabulary, until_marker, indicators=columns)
 
 
 def _grown_from_batch_rows(table: consumers.FinalTable, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ FROM ({STREAMED_TRADES_SQL}) WHERE stock_ticker IS NOT NULL GROUP BY ALL
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The streamed trades whose quantity lies outside fences fitted beforehand on the ledger's trades of that ticker."""
+    """The streamed trades whose quantity lies outside their ticker's fences, fitted beforehand on the ledger."""
     job = monitors.OutlierAlerts(spark, output_folder(spark, output_dir, "outlier-alerts").root)
     job.fit(load_table(spark, data_dir, "trades"))
     return job.catch_up(message_topic(spark, data_dir).stream())

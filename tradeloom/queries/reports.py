@@ -19,7 +19,8 @@ TRANSACTIONS_SQL = f"""
 SELECT * REPLACE (if(stock_ticker >= 0, printf('STK%03d', stock_ticker::BIGINT + 1), NULL) AS stock_ticker),
        CASE WHEN transaction_type_buy THEN 'BUY' WHEN transaction_type_sell THEN 'SELL'
             ELSE 'Unknown' END AS transaction_type,
-       CASE WHEN customer_account_type_institutional THEN 'Institutional' WHEN customer_account_type_retail THEN 'Retail'
+       CASE WHEN customer_account_type_institutional THEN 'Institutional'
+            WHEN customer_account_type_retail THEN 'Retail'
             ELSE 'Unknown' END AS customer_account_type,
        CASE WHEN stock_sector_consumer THEN 'Consumer' WHEN stock_sector_energy THEN 'Energy'
             WHEN stock_sector_finance THEN 'Finance' WHEN stock_sector_healthcare THEN 'Healthcare'
@@ -49,7 +50,9 @@ def avg_price_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.avg_price_by_sector(_totals(spark, data_dir))
 
 
-AVG_PRICE_BY_SECTOR_SQL = f"SELECT stock_sector, avg(stock_price) AS average_price FROM ({TRANSACTIONS_SQL}) GROUP BY ALL"
+AVG_PRICE_BY_SECTOR_SQL = f"""
+SELECT stock_sector, avg(stock_price) AS average_price FROM ({TRANSACTIONS_SQL}) GROUP BY ALL
+"""
 
 
 def weekend_trades_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,8 @@ def active_customers(spark: SparkSession, data_dir: str, more_than: int = 10) ->
 
 
 ACTIVE_CUSTOMERS_SQL = """
-SELECT customer_id, count(transaction_id) AS transaction_count FROM encoded_trades GROUP BY ALL HAVING transaction_count > 10
+SELECT customer_id, count(transaction_id) AS transaction_count
+FROM encoded_trades GROUP BY ALL HAVING transaction_count > 10
 """
 
 
@@ -147,7 +151,8 @@ def publish_ten_reports(
 
 PUBLISH_TEN_REPORTS_SQL = " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS report_table, #1::VARCHAR AS group_key, {sub_key}::VARCHAR AS sub_key, {measure}::DOUBLE AS measure
+    SELECT '{table}' AS report_table, #1::VARCHAR AS group_key, {sub_key}::VARCHAR AS sub_key,
+           {measure}::DOUBLE AS measure
     FROM ({report})
     """
     for table, report, sub_key, measure in [
@@ -173,7 +178,8 @@ def filter_domains(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 FILTER_DOMAINS_SQL = f"""
-SELECT *, if(facet = 'stock_ticker', row_number() OVER (PARTITION BY facet ORDER BY facet_value), NULL)::INT AS sort_position
+SELECT *, if(facet = 'stock_ticker', row_number() OVER (PARTITION BY facet ORDER BY facet_value), NULL)::INT
+              AS sort_position
 FROM (SELECT DISTINCT facet, facet_value
       FROM ({TRANSACTIONS_SQL}) UNPIVOT (facet_value FOR facet IN (stock_ticker, stock_sector, customer_account_type)))
 """
@@ -188,7 +194,9 @@ def daily_run(
 
 
 _STANDARD_INDICATORS_SQL = ", ".join(
-    f"{group} = '{value}' AS {group}_{value}" for group, values in schemas.STANDARD_CATEGORIES.items() for value in values
+    f"{group} = '{value}' AS {group}_{value}"
+    for group, values in schemas.STANDARD_CATEGORIES.items()
+    for value in values
 )
 
 DAILY_RUN_SQL = f"""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a method of over 8000 bytes, so a wide stage is faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The daily job alone generates more classes than the default of 100, and would evict its own warm code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column operation takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,5 +39,5 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once:
     Results come back in the order of ``jobs``. If any job fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

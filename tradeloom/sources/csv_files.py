@@ -5,10 +5,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import ArrayType, BooleanType, IntegralType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tradeloom.functions.labels import is_truthy
-from tradeloom.functions.sql_text import literal, quote
+from tradeloom.functions.sql_text import quote
 from tradeloom.schemas import EXTERNAL_NAMES
 from tradeloom.sources import files
 from tradeloom.sources.small import local_frame
@@ -29,8 +38,9 @@ def read_csv(
 ) -> DataFrame:
     """Read a header CSV file or a folder of them.
 
-    With a ``schema``, only its columns are read, found by name, and a value that doesn't fit fails the job. Without
-    one, all columns are read and their types inferred. ``missing_ok`` turns a missing path into an empty table.
+    With a ``schema``, only its columns are read, found by name; in Spark's default ANSI mode, a value that doesn't
+    fit fails the job. Without one, all columns are read and their types inferred. ``missing_ok`` turns a missing
+    path into an empty table.
 
     By default each file is read by one task, as a quoted value may hold a line break. Where none does, ``splittable``
     lets many tasks share a large file.
@@ -66,25 +76,26 @@ def bind_columns(fields: DataFrame, schema: StructType) -> DataFrame:
     absent = [name for name, header in headers.items() if header is None]
     if absent:
         raise ValueError(f"the CSV header lacks {absent}; it has {fields.columns}")
-    return fields.selectExpr(*(f"{_typed(quote(headers[f.name]), f)} AS {quote(f.name)}" for f in schema))
+    return fields.selectExpr(*(f"{_typed(quote(headers[f.name]), f.dataType)} AS {quote(f.name)}" for f in schema))
 
 
-def _typed(text: str, field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
+def _typed(text: str, kind: DataType) -> str:
+    if isinstance(kind, StringType):
         return text
-    is_missing = f"{text} IS NULL OR {text} IN ('', 'NaN')"
-    if isinstance(field.dataType, BooleanType):
-        return f"if({is_missing}, NULL, {is_truthy(text)})"
-    spelled = text
-    if isinstance(field.dataType, IntegralType):
-        spelled = f"if(endswith({text}, '.0'), substring({text}, 1, length({text}) - 2), {text})"
-    type_name = field.dataType.simpleString()
-    failure = f"raise_error(concat({literal(f'{field.name} is not a {type_name}: ')}, {text}))"
-    return f"if({is_missing}, NULL, coalesce(try_cast({spelled} AS {type_name}), {failure}))"
+    if isinstance(kind, BooleanType):
+        value = is_truthy(text)
+    elif isinstance(kind, IntegralType):
+        value = f"CAST(if(endswith({text}, '.0'), substring_index({text}, '.', 1), {text}) AS {kind.simpleString()})"
+    else:
+        value = f"CAST({text} AS {kind.simpleString()})"
+    return f"if({text} != '' AND {text} != 'NaN', {value}, NULL)"
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write UTF-8 header CSV files into the folder ``path``, one per task."""
+    if len(df.columns) == 1:
+        # A lone null would make a blank line, which is skipped. Written as "", it stays a row.
+        df = df.toDF("only").selectExpr("coalesce(string(`only`), '')").toDF(*df.columns)
     df.write.csv(path, mode=mode, **_WRITE_OPTIONS)
 
 

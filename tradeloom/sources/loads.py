@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tradeloom.functions.sql_text import quote
 from tradeloom.operators.joins import lookup_join
+from tradeloom.operators.upserts import latest_per_key
 from tradeloom.sources import files
 
 # The number under which a table's starting rows are kept, ahead of load 0.
@@ -76,13 +76,6 @@ class LoadFolder:
         return LoadFolder(self.spark, f"{self.path}/_{name}")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row with the largest ``order`` of each key. Each task passes on only its own best row per key."""
-    by_age = ", ".join(f"{quote(name)} DESC" for name in order)
-    place = f"row_number() OVER (PARTITION BY {', '.join(map(quote, keys))} ORDER BY {by_age})"
-    return df.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which a merged row replaces all stored rows with its key.

@@ -1,17 +1,19 @@
 """Jobs that store arriving trades: appended, merged by id, freed of redeliveries, or joined to the dimensions."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from tradeloom import schemas
 from tradeloom.functions.missing import nan_to_null
-from tradeloom.functions.sql_text import literal, quote
+from tradeloom.functions.sql_text import literal, quote, with_expressions
 from tradeloom.operators.encoding import encode, indicator_columns
 from tradeloom.operators.integration import integrate_trades
 from tradeloom.operators.messages import first_markers, parse_messages, trades_of, until_end_marker
+from tradeloom.operators.upserts import latest_per_key
 from tradeloom.operators.vocabulary import Vocabulary
-from tradeloom.sources.loads import KeyedTable, LoadFolder, latest_per_key
+from tradeloom.sources.loads import KeyedTable, LoadFolder
 from tradeloom.sources.scratch import cached
 from tradeloom.sources.tables import RawTables
 from tradeloom.streaming.jobs import MicroBatchJob
@@ -23,15 +25,12 @@ _STREAMED_ROWS_START = 1 << 62
 
 
 def _parsed(batch: DataFrame) -> DataFrame:
-    """The typed messages. A trade's payload is not needed again, and would take most of the room in a cache."""
-    return parse_messages(batch).selectExpr(
-        "message_id", "shard_no", "sent_at", "if(kind = 'trade' AND transaction_id IS NOT NULL, NULL, payload) AS payload", "kind", *_TRADE
-    )
+    """The typed messages. Only a payload that may be quarantined is kept, as payloads would fill most of a cache."""
+    return with_expressions(parse_messages(batch), {"payload": "if(transaction_id IS NULL, payload, NULL)"})
 
 
-def _encoded_like(stored: DataFrame | None, trades: DataFrame, vocabulary: Vocabulary, unknown: int | None) -> DataFrame:
-    """Encode trades with the indicator columns of the rows that are stored already."""
-    return encode(trades, vocabulary, unknown, None if stored is None else indicator_columns(stored))
+def _stored_indicators(stored: DataFrame | None) -> list[str] | None:
+    return None if stored is None else indicator_columns(stored)
 
 
 @dataclass(frozen=True)
@@ -39,12 +38,14 @@ class FinalTable(MicroBatchJob):
     """The encoded table: batch rows, and every streamed trade encoded with the same vocabulary and appended once.
 
     Malformed messages are quarantined. With ``until_marker``, each shard ends at its first end marker; otherwise
-    markers are skipped. ``unknown`` is the code of a label that the vocabulary lacks.
+    markers are skipped. ``unknown`` is the code of a label that the vocabulary lacks. The indicator columns are
+    ``indicators``, or else those of the rows already stored, or else the vocabulary's.
     """
 
     vocabulary: Vocabulary
     until_marker: bool = False
     unknown: int | None = None
+    indicators: Sequence[str] | None = None
 
     @property
     def rows(self) -> LoadFolder:
@@ -73,7 +74,8 @@ class FinalTable(MicroBatchJob):
             batch = until_end_marker(batch, self._markers.write(load, markers))
         with cached(_parsed(batch)) as parsed:
             trades = trades_of(parsed).selectExpr("'stream' AS origin", "message_id AS origin_seq", "shard_no", *_TRADE)
-            self.rows.write(load, _encoded_like(self.rows.read_latest(load), trades, self.vocabulary, self.unknown))
+            columns = self.indicators or _stored_indicators(self.rows.read_latest(before=load))
+            self.rows.write(load, encode(trades, self.vocabulary, self.unknown, columns))
             self.quarantine.write(load, parsed.where("kind = 'malformed'").selectExpr(*schemas.TRADE_MESSAGES.names))
 
     def read(self) -> DataFrame:
@@ -121,7 +123,8 @@ class UpsertedTable(MicroBatchJob):
             trades = parsed.where("transaction_id IS NOT NULL").selectExpr("message_id", *_TRADE)
             winners = latest_per_key(trades, ["transaction_id"], ["message_id"])
             winners = winners.selectExpr("message_id", "bigint(NULL) AS row_seq", *_TRADE)
-            self.table.merge(load, _encoded_like(self.table.snapshots.read_latest(load), winners, self.vocabulary, None))
+            columns = _stored_indicators(self.table.snapshots.read_latest(before=load))
+            self.table.merge(load, encode(winners, self.vocabulary, unknown=None, columns=columns))
             rejected = parsed.where("kind != 'marker' AND transaction_id IS NULL")
             reason = "if(kind = 'trade', 'no transaction id', kind) AS reason"
             self.quarantine.write(load, rejected.selectExpr(*schemas.TRADE_MESSAGES.names, reason))

@@ -39,7 +39,7 @@ class RunningAggregate(StreamJob):
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         groups = self.aggregate(trades_of(parse_messages(source, columns=self.parsed_columns)))
-        return groups.writeStream.outputMode("update").foreachBatch(lambda changed, load: self.table.merge(load, changed))
+        return groups.writeStream.outputMode("update").foreachBatch(lambda rows, load: self.table.merge(load, rows))
 
     def read(self) -> DataFrame:
         return self.table.read()
