@@ -9,6 +9,7 @@ from tradeloom.functions.sql_text import literal, quote, with_expressions
 
 CASES = [
     (labels.format_ticker, "int", {0: "STK001", 19: "STK020", 999: "STK1000", 2**31 - 1: "STK2147483648", -1: None}),
+    (labels.format_ticker_text, "string", {"0": "STK001", "2.0": "STK003", "-1": None, "ABC": "ABC", None: None}),
     (labels.is_truthy, "string", {"TRUE": True, "true": True, "1": True, "1.0": True, "yes": False, None: False}),
     (labels.is_truthy, "int", {1: True, 0: False, -1: False, 2: False, None: False}),
     (labels.is_truthy, "boolean", {True: True, False: False, None: False}),

@@ -35,6 +35,11 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, skewed):
     assert max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 12_000 / 4
 
 
+def test_hot_keys_are_found_when_the_size_estimate_is_far_too_high(spark):
+    few = spark.range(2_000_000).where("id % 1000 = 0").selectExpr("if(id % 3 = 0, 77, id) AS k")
+    assert values_of(hot_keys(few, ["k"]), "k") == [77]
+
+
 def test_even_keys_are_not_salted(spark):
     assert hot_keys(spark.range(10_000), ["id"]) is None
 

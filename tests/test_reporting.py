@@ -10,7 +10,8 @@ from tradeloom.operators.filters import Selection, filter_equals
 from tradeloom.plans import reporting
 from tradeloom.queries import encoding as encoding_queries
 from tradeloom.queries import reports as report_queries
-from tradeloom.queries.inputs import standard_encoded
+from tradeloom.queries.dashboard import load_dashboard_table
+from tradeloom.queries.inputs import encoded_schema, standard_encoded
 from tradeloom.sources.stores import FolderStore, JdbcStore
 
 
@@ -82,6 +83,15 @@ def test_a_ticker_filter_finds_codes_and_ignores_unknown_names(encoded):
     assert values_of(selected, "stock_ticker") == ["STK001"]
 
 
+def test_the_dashboard_reads_ids_as_text_from_a_file_with_only_its_columns(spark, tmp_path):
+    row = dict.fromkeys(encoded_schema("row_seq", *dashboard.SOURCE_COLUMNS).names, "")
+    row |= {"row_seq": "1", "customer_id": "C-77", "stock_ticker": "2.0", "day_name": "6.0", "is_holiday": "1"}
+    row |= {"transaction_type_sell": "TRUE", "customer_account_type_retail": "1", "stock_sector_energy": "yes"}
+    (tmp_path / "encoded_trades.csv").write_text(f"{','.join(row)}\n{','.join(row.values())}\n")
+    expected = (1, None, "C-77", "STK003", "SELL", "Retail", "Unknown", "Sunday", "Holiday", None, None)
+    assert rows_of(load_dashboard_table(spark, str(tmp_path))) == [expected]
+
+
 def test_reports_replace_their_tables_in_a_database(spark, small_dir, encoded):
     # An embedded database inside the test's own JVM. It stores text as CLOB, which it can't filter on.
     target = JdbcStore(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", {"pushDownPredicate": "false"})

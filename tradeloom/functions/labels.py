@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable
 
+from tradeloom.functions.parsing import to_bigint
 from tradeloom.functions.sql_text import case, literal, quote
 from tradeloom.schemas import DAY_NAMES, STANDARD_CATEGORIES, TICKER_PREFIX
 
@@ -18,6 +19,12 @@ def format_ticker(code: str, offset: int = 1) -> str:
     return f"if({code} >= 0, concat('{TICKER_PREFIX}', {digits}), NULL)"
 
 
+def format_ticker_text(text: str) -> str:
+    """As :func:`format_ticker`, for a code that is given as text. Text that is no code passes through."""
+    code = to_bigint(text)
+    return f"if({code} IS NULL, {text}, {format_ticker(code)})"
+
+
 def ticker_code(ticker: str) -> int | None:
     """The code that :func:`format_ticker` spells as ``ticker``, if there is one."""
     match = re.fullmatch(rf"{TICKER_PREFIX}([0-9]{{3}}|[1-9][0-9]{{3,9}})", ticker)

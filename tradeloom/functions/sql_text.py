@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 def quote(name: str) -> str:
     """A column name as an identifier, whatever spaces, dots or backticks it holds."""
-    return "`" + name.replace("`", "``") + "`"
+    quoted = "`" + name.replace("`", "``") + "`"
+    return f"IDENTIFIER({literal(quoted)})" if "${" in name else quoted
 
 
 def literal(value: object) -> str:

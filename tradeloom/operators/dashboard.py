@@ -15,25 +15,42 @@ from tradeloom.operators.filters import Selection
 from tradeloom.operators.ordering import number_rows, rank_report, sort_by_category, top_k
 from tradeloom.operators.quantiles import column_quantiles
 
+# What the dashboard needs of the encoded trades, besides the indicators of side, account type and sector.
+SOURCE_COLUMNS = (
+    "trade_date",
+    "customer_id",
+    "stock_ticker",
+    "day_name",
+    "is_holiday",
+    "stock_price",
+    "total_trade_amount",
+)
+
 _CUBE_COLUMNS = ("trade_month", "stock_ticker", "stock_sector", "customer_account_type")
 
 
 def dashboard_table(encoded: DataFrame, selection: Selection = Selection(), no_sector: str = "Unknown") -> DataFrame:
-    """The selected trades with readable tickers, categories and days. ``no_sector`` names a trade without a sector."""
-    if selection.tickers:
+    """The selected trades with readable tickers, categories and days. ``no_sector`` names a trade without a sector.
+
+    ``row_seq`` and ``quantity`` are passed on if they are there. Ticker codes may be numbers or text.
+    """
+    codes_are_text = encoded.schema["stock_ticker"].dataType == schemas.STRING
+    if selection.tickers and not codes_are_text:
         # The same filter on the stored codes reaches the scan, where the one on formatted names can't.
         encoded = encoded.where(f"stock_ticker IN ({literals(map(labels.ticker_code, selection.tickers))})")
+    ticker = labels.format_ticker_text if codes_are_text else labels.format_ticker
+    measures = [name for name in ("stock_price", "total_trade_amount", "quantity") if name in encoded.columns]
     readable = encoded.selectExpr(
         *(["row_seq"] if "row_seq" in encoded.columns else []),
         "trade_date",
         "customer_id",
-        f"{labels.format_ticker('stock_ticker')} AS stock_ticker",
+        f"{ticker('stock_ticker')} AS stock_ticker",
         f"{labels.standard_category('transaction_type')} AS transaction_type",
         f"{labels.standard_category('customer_account_type')} AS customer_account_type",
         f"{labels.standard_category('stock_sector', no_sector)} AS stock_sector",
         f"{labels.weekday_name('day_name')} AS day_name_str",
         f"{labels.day_type('is_holiday')} AS day_type",
-        *(f"{present(name)} AS {name}" for name in ("stock_price", "total_trade_amount", "quantity")),
+        *(f"{present(name)} AS {name}" for name in measures),
     )
     return selection.apply(readable)
 

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom import schemas
+from tradeloom.sources.scratch import cached
 from tradeloom.sources.sizing import auto_broadcast_bytes, estimated_bytes
 from tradeloom.sources.small import local_frame
 
 _SAMPLED_ROWS_PER_PARTITION = 200
+_MOST_BYTES_PER_KEY = 20
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:
@@ -66,14 +68,18 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     It is estimated from a sample, which affects only the balance of a join and never its rows.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_columns = df.select(*keys)
-    row_count = key_columns.count()
-    if row_count == 0:
-        return None
-    sample_size = min(row_count, _SAMPLED_ROWS_PER_PARTITION * partitions)
-    fair_share = sample_size / partitions
-    counts = key_columns.sample(sample_size / row_count, seed=1).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    found = counts.where(F.col("_rows") > fair_share / 2).collect()
+    key_columns, wanted = df.select(*keys), _SAMPLED_ROWS_PER_PARTITION * partitions
+    # The sampling rate is guessed from the size, to save counting the rows, and raised if the guess was too low.
+    rate = wanted * _MOST_BYTES_PER_KEY / max(1, estimated_bytes(key_columns))
+    while True:
+        sample = key_columns.sample(min(1.0, rate), seed=1)
+        with cached(sample.groupBy(*keys).agg(F.expr("count(*) AS _rows"))) as counts:
+            sampled = counts.selectExpr("coalesce(sum(_rows), 0)").first()[0]
+            if rate >= 1 or 2 * sampled >= wanted:
+                fair_share = sampled / partitions
+                found = counts.where(F.col("_rows") > fair_share / 2).collect()
+                break
+        rate *= wanted / max(1, sampled)
     if not found:
         return None
     rows = [(*row[:-1], math.ceil(4 * row[-1] / fair_share)) for row in found]

@@ -14,7 +14,8 @@ from tradeloom.sources.sizing import SMALL_TABLE_BYTES
 # The message that closes a run on a shard: the JSON string "EOS".
 END_MARKER = '"EOS"'
 
-IS_MARKER = rf"btrim(payload, ' \t\r\n') = {literal(END_MARKER)}"
+# The first test is cheap and reaches the scan, and spares nearly all payloads the second.
+IS_MARKER = rf"contains(payload, {literal(END_MARKER)}) AND btrim(payload, ' \t\r\n') = {literal(END_MARKER)}"
 
 _JSON_OPENERS = ('"', "[", "{")
 

@@ -6,12 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom import schemas
-from tradeloom.functions.sql_text import with_expressions
 from tradeloom.operators import dashboard
 from tradeloom.operators.filters import Selection, count_selections
 from tradeloom.plans.reporting import display_table
 from tradeloom.queries.encoding import DECODE_FOR_DISPLAY_SQL
-from tradeloom.queries.inputs import standard_encoded
+from tradeloom.queries.inputs import encoded_schema, standard_encoded
 from tradeloom.queries.reports import TRANSACTIONS_SQL
 from tradeloom.sources.stores import FolderStore, publish
 from tradeloom.sources.tables import output_folder
@@ -52,8 +51,9 @@ def _rows(spark: SparkSession, data_dir: str, selection: Selection = Selection()
 
 def load_dashboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that the dashboard needs, with readable tickers, categories and days, and customer ids as text."""
-    rows = dashboard.dashboard_table(standard_encoded(spark, data_dir, with_position=True))
-    return with_expressions(rows, {"customer_id": "string(customer_id)"}, drop=["quantity"])
+    needed = encoded_schema("row_seq", *dashboard.SOURCE_COLUMNS)
+    encoded = FolderStore(spark, data_dir).read_with_text("encoded_trades", needed, ["customer_id", "stock_ticker"])
+    return dashboard.dashboard_table(encoded)
 
 
 LOAD_DASHBOARD_TABLE_SQL = f"""

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tradeloom import schemas
 from tradeloom.operators.integration import integrate_trades
@@ -26,11 +27,15 @@ def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrate_trades(replace(tables, trades=spread(tables.trades)))
 
 
-def standard_encoded(spark: SparkSession, data_dir: str, with_position: bool = False) -> DataFrame:
-    """The encoded trades with just the indicators that every such table has, so that no schema need be inferred."""
-    names = [name for name in schemas.ENCODED_TRADES.names if with_position or name != "row_seq"]
-    schema = schemas.table(**schemas.pick(schemas.ENCODED_TRADES, *names), **_STANDARD_INDICATORS)
-    return load_table(spark, data_dir, "encoded_trades", schema)
+def encoded_schema(*columns: str) -> StructType:
+    """Some columns of the encoded trades, and the indicators that every such table has."""
+    return schemas.table(**schemas.pick(schemas.ENCODED_TRADES, *columns), **_STANDARD_INDICATORS)
+
+
+def standard_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encoded trades without their position and industry. These columns are known, so none need be inferred."""
+    values = [name for name in schemas.ENCODED_TRADES.names if name != "row_seq"]
+    return load_table(spark, data_dir, "encoded_trades", encoded_schema(*values))
 
 
 def saved_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:

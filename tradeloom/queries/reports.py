@@ -186,10 +186,17 @@ FROM (SELECT DISTINCT facet, facet_value
 
 
 def daily_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: TableStore | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target: TableStore | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Run the whole daily job on the five raw inputs, and return the rows of its ten reports as one table."""
-    run = DailyRun(FolderStore(spark, data_dir), output_folder(spark, output_dir, "daily-run"), target)
+    """Run the whole daily job on the five raw inputs, and return the rows of its ten reports as one table.
+
+    Called again with the same ``output_dir`` and ``run_id``, it continues after the last stage that it finished.
+    """
+    run = DailyRun(FolderStore(spark, data_dir), output_folder(spark, output_dir, "daily-run"), target, run_id)
     return reports.stack_reports(run.run())
 
 

@@ -7,7 +7,7 @@ MIB = 1024 * 1024
 # Calendars, stock lists and price tables up to this size are broadcast whatever the session's threshold is.
 SMALL_TABLE_BYTES = 32 * MIB
 
-_ROW_GROUP_BYTES = 128 * MIB
+_LARGEST_SPREAD_FILE = 64 * MIB
 _LEAST_BYTES_PER_TASK = MIB // 4
 
 
@@ -22,7 +22,7 @@ def auto_broadcast_bytes(df: DataFrame) -> int:
 
 
 def spread(df: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Share a table among the cores if it is one file of about a row group or less, which only one task can read.
+    """Share a table among the cores if it is one small file, which has too few row groups to keep them busy.
 
     Any larger table is split by its scan and is returned as it is. For a stream, ``stored`` is the same file read
     as a table.
@@ -30,6 +30,6 @@ def spread(df: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     stored = df if stored is None else stored
     size = estimated_bytes(stored)
     tasks = min(df.sparkSession.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
-    if tasks > 1 and size <= _ROW_GROUP_BYTES and len(stored.inputFiles()) == 1:
+    if tasks > 1 and size <= _LARGEST_SPREAD_FILE and len(stored.inputFiles()) == 1:
         return df.repartition(tasks)
     return df

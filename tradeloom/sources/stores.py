@@ -1,16 +1,17 @@
 """Places that hold named tables: a folder on any file system, or a database reached over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tradeloom import schemas
+from tradeloom.functions.parsing import coerce_types
 from tradeloom.functions.sql_text import quote
 from tradeloom.sources import csv_files, files
 from tradeloom.sources.scratch import materialize
@@ -86,6 +87,12 @@ class FolderStore:
             return csv_files.bind_columns(fields, _schema_from_header(name, fields.columns))
         return csv_files.read_csv(self.spark, path, schema, splittable=self.splittable)
 
+    def read_with_text(self, name: str, schema: StructType, as_text: Sequence[str]) -> DataFrame:
+        """The columns of ``schema``, some of them as text. From CSV these are taken as written, whatever they hold."""
+        if (self.locate(name) or "").endswith(".csv"):
+            return self.read(name, schemas.table(**schemas.pick(schema) | dict.fromkeys(as_text, schemas.STRING)))
+        return coerce_types(self.read(name, schema), dict.fromkeys(as_text, "string"))
+
     def read_columnar(self, name: str) -> DataFrame:
         """A table that will be scanned several times. If it is CSV, it is parsed just once."""
         df = self.read(name)
@@ -133,7 +140,7 @@ class JdbcStore:
         """Databases word a missing table in their own ways, so any table that can't be opened counts as missing."""
         try:
             self._scan(name)
-        except (AnalysisException, PySparkException, Py4JJavaError):
+        except (PySparkException, Py4JJavaError):
             return False
         return True
 
