@@ -9,7 +9,6 @@ from tradeloom.session import build_session
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
@@ -40,11 +39,27 @@ def medium_dir(data_root):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Make small tables take the paths of large ones: nothing is broadcast unasked, and partitions stay apart."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
+def configure(spark):
+    """Change session settings for the length of one test."""
+    changed = []
+
+    def change(key, value):
+        changed.append(key)
         spark.conf.set(key, value)
-    yield
-    for key in settings:
+
+    yield change
+    for key in changed:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Make small tables take the paths of large ones: nothing is broadcast unasked, and partitions stay apart."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def tiny_tasks(configure):
+    """Make a file of a few kilobytes too large for one task."""
+    configure("spark.sql.files.maxPartitionBytes", "2000")

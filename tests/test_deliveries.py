@@ -63,15 +63,11 @@ def test_the_narrowest_fitting_type_is_inferred(spark):
     }
 
 
-def test_lines_are_numbered_through_files_that_many_tasks_read(spark, tmp_path):
+def test_lines_are_numbered_through_files_that_many_tasks_read(spark, tiny_tasks, tmp_path):
     texts = {"a b+c.csv": [f"{n}\r" if n % 7 else "" for n in range(3_000)], "z.csv": ["only"]}
     for name, content in texts.items():
         (tmp_path / name).write_bytes("".join(f"{line}\n" for line in content).encode())
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
-        found = read_file_lines(spark, str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = read_file_lines(spark, str(tmp_path))
     numbered = [(name, n, line) for name, content in texts.items() for n, line in enumerate(content, 1)]
     assert_same_rows(found, [(line_id, *row) for line_id, row in enumerate(numbered, 1)])
 

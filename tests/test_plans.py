@@ -17,10 +17,8 @@ QUERIES = available_queries()
 
 
 @pytest.fixture(autouse=True)
-def whole_plans(spark):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    yield
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+def whole_plans(configure):
+    configure("spark.sql.maxMetadataStringLength", "10000")
 
 
 def shuffles(plan):

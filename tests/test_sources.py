@@ -19,13 +19,20 @@ def test_any_text_survives_csv(spark, tmp_path):
     assert_same_rows(publish(FolderStore(spark, str(tmp_path), "csv"), "texts", df), df)
 
 
-@pytest.mark.parametrize("splittable", [False, True])
-def test_columns_are_found_by_name_in_files_from_other_tools(spark, tmp_path, splittable):
+def test_columns_are_found_by_name_in_files_from_other_tools(spark, tmp_path):
     path = tmp_path / "t.csv"
     path.write_bytes(b'\xef\xbb\xbfFlag,skipped,id,timestamp\r\nTRUE,x,77.0,2024-01-08\r\n1,x,"",\r\nno,x,NaN,\r\n')
     schema = schemas.table(trade_date=schemas.DATE, id=schemas.BIGINT, flag=schemas.BOOLEAN)
     expected = [(day("2024-01-08"), 77, True), (None, None, True), (None, None, False)]
-    assert rows_of(csv_files.read_csv(spark, str(path), schema, splittable=splittable)) == expected
+    assert rows_of(csv_files.read_csv(spark, str(path), schema)) == expected
+
+
+@pytest.mark.parametrize(("text", "is_shared"), [('a "b", c', True), ("two\nlines", False)])
+def test_a_large_file_is_shared_among_tasks_unless_values_span_lines(spark, tiny_tasks, tmp_path, text, is_shared):
+    df = frame(spark, "id bigint, text string", [(n, text if n % 50 == 0 else None) for n in range(4_000)])
+    stored = publish(FolderStore(spark, str(tmp_path), "csv"), "large", df.coalesce(1))
+    assert (stored.rdd.getNumPartitions() > 1) == is_shared
+    assert_same_rows(stored, df)
 
 
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
@@ -120,7 +127,7 @@ def test_merged_rows_replace_all_rows_with_their_key(spark, tmp_path, compact_af
 
 
 @pytest.mark.parametrize("compact_after", [1, 99])
-def test_the_largest_version_wins_in_any_order(spark, tmp_path, compact_after):
+def test_the_largest_version_wins_in_any_order(spark, as_if_large, tmp_path, compact_after):
     table = KeyedTable(spark, str(tmp_path), ["k"], version="v", compact_after=compact_after)
     for load, rows in enumerate([[(1, 9), (2, 1)], [(1, 5), (2, 2)]]):
         table.merge(load, frame(spark, "k int, v int", rows))

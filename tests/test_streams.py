@@ -85,7 +85,7 @@ def test_a_shard_stays_ended_after_a_restart_and_damage_is_quarantined(spark, to
     deliver(topic, message(1), message(2, "heartbeat"), message(3, END_MARKER), message(4))
     table.catch_up(topic.stream())
     deliver(topic, message(5), message(6, shard_no=1))
-    assert sorted(values_of(table.catch_up(topic.stream()), "origin_seq")) == [1, 6]
+    assert sorted(values_of(table.catch_up(topic.stream()).read(), "origin_seq")) == [1, 6]
     assert sorted(values_of(spark.read.parquet(table.path), "origin_seq")) == [1, 6]
     assert values_of(table.quarantine.read(), "payload") == ["heartbeat"]
 
@@ -106,7 +106,7 @@ def test_the_latest_message_wins_whole_and_trades_without_an_id_are_quarantined(
     job.start_with(encode(start, job.vocabulary))
     deliver(topic, message(20, transaction_id=7), message(21, quantity=5), message(22, "[]"), message(23, END_MARKER))
     deliver(topic, message(10, transaction_id=7, quantity=3))
-    rows = job.catch_up(topic.stream()).select("transaction_id", "quantity", "row_seq", "message_id")
+    rows = job.catch_up(topic.stream()).read().select("transaction_id", "quantity", "row_seq", "message_id")
     assert_same_rows(rows, [(7, None, None, 20), (None, None, 2, None)])
     rejected = [('{"quantity": 5}', "no transaction id"), ("[]", "malformed")]
     assert_same_rows(job.quarantine.read().select("payload", "reason"), rejected)
@@ -116,7 +116,7 @@ def test_only_equal_time_and_payload_make_a_copy(spark, topic, tmp_path):
     deliver(topic, message(1, quantity=1), message(2, quantity=1), message(3, '{"quantity":1}'))
     deliver(topic, message(4, sent_at="2025-06-01 00:00", quantity=1))
     deliver(topic, message(5, shard_no=3, quantity=1))
-    assert consumers.FirstDeliveries(spark, str(tmp_path / "once")).catch_up(topic.stream()).count() == 3
+    assert consumers.FirstDeliveries(spark, str(tmp_path / "once")).catch_up(topic.stream()).read().count() == 3
 
 
 def test_a_file_with_an_old_timestamp_is_not_skipped(spark, topic, tmp_path):
@@ -125,16 +125,26 @@ def test_a_file_with_an_old_timestamp_is_not_skipped(spark, topic, tmp_path):
     job.catch_up(topic.stream())
     # This hour doesn't exist in the session's time zone.
     os.utime(deliver(topic, message(1, sent_at="2024-03-10 02:30", stock_ticker="A")), (86_400, 86_400))
-    hours = sorted(values_of(job.catch_up(topic.stream()), "string(window_start)"))
+    hours = sorted(values_of(job.catch_up(topic.stream()).read(), "string(window_start)"))
     assert hours == ["2024-03-10 02:00:00", "2024-12-01 10:00:00"]
 
 
+def test_few_groups_get_few_state_stores_and_the_session_is_left_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    write_parquet(tmp_path / "topic" / "0.parquet", schemas.TRADE_MESSAGES, [message(1, quantity=2000)])
+    job = monitors.LiquidityTiers(session, str(tmp_path / "tiers"))
+    assert_same_rows(job.catch_up(FolderTopic(session, str(tmp_path / "topic")).stream()).read(), [(None, "Medium", 1)])
+    assert len(list((tmp_path / "tiers").glob("_checkpoint/state/0/[0-9]*"))) == job.most_state_stores
+    assert session.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_the_crossing_message_moves_when_an_earlier_one_arrives_late(spark, topic, tmp_path):
     job = monitors.ActiveCustomers(spark, str(tmp_path / "active"), more_than=2)
     for ids, expected in [((5, 6), []), ((7,), [(1, 3, 7)]), ((1,), [(1, 4, 6)])]:
         without_id = message(100 + ids[0], customer_id=1)
         deliver(topic, *(message(n, customer_id=1, transaction_id=1) for n in ids), without_id)
-        assert_same_rows(job.catch_up(topic.stream()).drop("crossing_sent_at"), expected)
+        assert_same_rows(job.catch_up(topic.stream()).read().drop("crossing_sent_at"), expected)
 
 
 def test_a_running_monitor_follows_new_messages(spark, topic, tmp_path):

@@ -40,7 +40,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.jdbc_url:
         properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
         target = JdbcStore(spark, args.jdbc_url, properties)
-    source, output = FolderStore(spark, args.data_dir, splittable=args.splittable), FolderStore(spark, args.output)
+    source, output = FolderStore(spark, args.data_dir), FolderStore(spark, args.output)
     return stack_reports(DailyRun(source, output, target, args.run_id, dampen=not args.keep_scale).run())
 
 
@@ -83,7 +83,6 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--jdbc-url", help="publish the tables in this database rather than in the output folder")
     daily.add_argument("--jdbc-properties", type=Path, help="JSON file with the user, password and other JDBC options")
     daily.add_argument("--keep-scale", action="store_true", help="take no logarithms, however many outliers there are")
-    daily.add_argument("--splittable", action="store_true", help="no CSV value holds a line break: split large files")
 
     query = command("query", _query, "run a ready-made query")
     query.add_argument("name", choices=available_queries(), metavar="name")

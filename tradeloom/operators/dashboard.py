@@ -148,8 +148,13 @@ def liquidity_distribution(rows: DataFrame) -> DataFrame:
 
 
 def latest_trades(rows: DataFrame, arrival: str = "row_seq", n: int = 100) -> DataFrame:
-    """The last ``n`` rows by arrival, not by trade date, newest first."""
-    return top_k(rows, n, F.desc(arrival)).selectExpr("sort_position", *rows.columns)
+    """The last ``n`` rows by arrival, not by trade date, newest first.
+
+    The cut-off is found from the arrival column alone. As a filter, it then skips nearly all of the other columns.
+    """
+    cut_off = rows.select(arrival).orderBy(F.desc(arrival)).limit(n).agg(F.min(arrival)).first()[0]
+    newest = top_k(rows.where(f"{arrival} >= {literal(cut_off)}"), n, F.desc(arrival))
+    return newest.selectExpr("sort_position", *rows.columns)
 
 
 def filter_cube(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeloom import schemas
 from tradeloom.sources.scratch import cached
-from tradeloom.sources.sizing import auto_broadcast_bytes, estimated_bytes
+from tradeloom.sources.sizing import broadcasts_by_itself, estimated_bytes
 from tradeloom.sources.small import local_frame
 
 _SAMPLED_ROWS_PER_PARTITION = 200
@@ -42,10 +42,9 @@ def lookup_join(
     by shuffle, with each hot key of the facts split over several tasks. ``key_source`` is a cheaper table to look
     for hot keys in, if ``facts`` is itself the result of joins.
     """
-    size = estimated_bytes(dimension)
-    if size <= broadcast_bytes:
+    if estimated_bytes(dimension) <= broadcast_bytes:
         return join_on(facts, F.broadcast(dimension), keys, how, null_safe)
-    if size <= auto_broadcast_bytes(facts):
+    if broadcasts_by_itself(dimension):
         return join_on(facts, dimension, keys, how, null_safe)
     hot = None if facts.isStreaming else hot_keys(facts if key_source is None else key_source, keys)
     if hot is None:

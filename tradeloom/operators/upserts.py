@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tradeloom.functions.sql_text import quote
-from tradeloom.operators.joins import lookup_join
+from tradeloom.operators.joins import join_on, lookup_join
+from tradeloom.sources.scratch import materialize
+from tradeloom.sources.sizing import broadcasts_by_itself
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -15,14 +17,26 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
-def mark_updates(merged_rows: DataFrame, before: DataFrame, key: str) -> DataFrame:
-    """Add ``merge_action`` to rows with unique keys: ``updated`` if the key is in ``before``, else ``inserted``."""
-    replaced = lookup_join(before.select(key), merged_rows.select(key), [key], "left_semi").distinct()
-    marked = merged_rows.join(replaced.selectExpr(key, "'updated' AS merge_action"), key, "left")
-    return marked.fillna("inserted", ["merge_action"])
+def replaced_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of ``changes`` that are stored already. Only the key columns are read."""
+    found = lookup_join(stored.select(*keys), changes.select(*keys), keys, "left_semi", null_safe=True)
+    return found.distinct()
 
 
-def merge_outcome(before: DataFrame, merged_rows: DataFrame, key: str) -> DataFrame:
-    """A table after rows with unique keys were merged into it, each marked ``kept``, ``updated`` or ``inserted``."""
-    kept = lookup_join(before, merged_rows.select(key), [key], "left_anti").selectExpr("*", "'kept' AS merge_action")
-    return kept.unionByName(mark_updates(merged_rows, before, key))
+def untouched_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is not among the changes.
+
+    Most changes bring new keys. If they are too many to broadcast, the few that replace anything are found first,
+    which usually spares the whole rows a shuffle.
+    """
+    changed = changes.select(*keys)
+    if not broadcasts_by_itself(changed):
+        changed = materialize(replaced_keys(stored, changes, keys), "replaced-keys")
+    return lookup_join(stored, changed, keys, "left_anti", null_safe=True)
+
+
+def merge_outcome(before: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A table after changes with unique keys were merged into it. ``merge_action`` is kept, updated or inserted."""
+    updated = replaced_keys(before, changes, keys).selectExpr("*", "'updated' AS merge_action")
+    merged = join_on(changes, updated, keys, "left", null_safe=True).fillna("inserted", ["merge_action"])
+    return untouched_rows(before, changes, keys).selectExpr("*", "'kept' AS merge_action").unionByName(merged)

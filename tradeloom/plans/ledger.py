@@ -61,5 +61,4 @@ class Ledger:
 
     def read_after(self, delivery: int) -> DataFrame:
         """The trades as a delivery left them, with what it did to each as ``merge_action``."""
-        delivered = self.table.changes.read([delivery]).selectExpr(*schemas.TRADES.names)
-        return merge_outcome(self.table.read(before=delivery), delivered, "transaction_id")
+        return merge_outcome(self.table.read(before=delivery), self.table.winners([delivery]), self.table.keys)

@@ -9,10 +9,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom import schemas
-from tradeloom.functions.sql_text import quote
 from tradeloom.operators.encoding import indicator_columns
 from tradeloom.operators.messages import first_markers, flag_before_marker, parse_messages
-from tradeloom.operators.upserts import mark_updates
 from tradeloom.plans.cleaning import fill_price_gaps
 from tradeloom.plans.encoding import final_table_path
 from tradeloom.queries.cleaning import FILLED_PRICE_CELLS_SQL
@@ -106,13 +104,13 @@ def _final_table(spark: SparkSession, data_dir: str, output: FolderStore, until_
 def _grown_from_batch_rows(table: consumers.FinalTable, data_dir: str) -> DataFrame:
     if not table.rows.has(FIRST_ROWS):
         table.start_afresh(load_table(table.spark, data_dir, "encoded_trades"))
-    return table.catch_up(message_topic(table.spark, data_dir).stream())
+    return table.catch_up(message_topic(table.spark, data_dir).stream()).read()
 
 
 def consume_and_encode_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Consume each shard from the start up to its end marker, encoding the trades with the saved lookups."""
     table = _final_table(spark, data_dir, output_folder(spark, output_dir, "consumed"), until_marker=True)
-    rows = table.catch_up(message_topic(spark, data_dir).stream()).where("origin = 'stream'")
+    rows = table.catch_up(message_topic(spark, data_dir).stream()).read().where("origin = 'stream'")
     return rows.drop("origin").withColumnRenamed("origin_seq", "message_id")
 
 
@@ -153,11 +151,8 @@ def stream_upsert_trades(spark: SparkSession, data_dir: str, output_dir: str | N
     path = output_folder(spark, output_dir, "upserted").root
     job = consumers.UpsertedTable(spark, path, saved_vocabulary(spark, data_dir))
     job.start_with(load_table(spark, data_dir, "encoded_trades"))
-    rows = job.catch_up(message_topic(spark, data_dir).stream())
-    values = [quote(name) for name in rows.columns if name not in ("message_id", "row_seq")]
-    kept = rows.where("message_id IS NULL").selectExpr("'kept' AS merge_action", "row_seq AS origin_seq", *values)
-    streamed = mark_updates(rows.where("message_id IS NOT NULL"), job.table.read(before=0), "transaction_id")
-    return kept.union(streamed.selectExpr("merge_action", "message_id", *values))
+    job.catch_up(message_topic(spark, data_dir).stream())
+    return job.read_with_actions()
 
 
 STREAM_UPSERT_TRADES_SQL = f"""
@@ -175,7 +170,7 @@ SELECT if(transaction_id IN (SELECT transaction_id FROM encoded_trades), 'update
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each streamed trade once: the copies that producer retries cause are dropped, and corrections are kept."""
     job = consumers.FirstDeliveries(spark, output_folder(spark, output_dir, "first-deliveries").root)
-    return job.catch_up(message_topic(spark, data_dir).stream())
+    return job.catch_up(message_topic(spark, data_dir).stream()).read()
 
 
 STREAM_DROP_REDELIVERIES_SQL = f"""
@@ -188,7 +183,7 @@ def stream_integrate_trades(spark: SparkSession, data_dir: str, output_dir: str
     tables, output = load_raw_tables(spark, data_dir), output_folder(spark, output_dir, "merged-stream")
     tables = replace(tables, daily_trade_prices=fill_price_gaps(tables.daily_trade_prices, output))
     arriving = stream_files(spark, FolderStore(spark, data_dir).locate("trades"), schemas.TRADES)
-    return consumers.MergedTrades(spark, output.path("merged_trades"), tables).catch_up(arriving)
+    return consumers.MergedTrades(spark, output.path("merged_trades"), tables).catch_up(arriving).read()
 
 
 STREAM_INTEGRATE_TRADES_SQL = MERGED_ROWS_SQL.format(trades="FROM trades", prices=FILLED_PRICE_CELLS_SQL)

@@ -25,7 +25,7 @@ def stream_live_monitor(
 ) -> DataFrame:
     """The live monitor's last hundred selected trades, and how many have been selected in all."""
     job = monitors.LiveMonitor(spark, output_folder(spark, output_dir, "live-monitor").root, selection)
-    return job.catch_up(message_topic(spark, data_dir).stream())
+    return job.catch_up(message_topic(spark, data_dir).stream()).read()
 
 
 STREAM_LIVE_MONITOR_SQL = f"""
@@ -39,7 +39,7 @@ QUALIFY sort_position <= 100
 def stream_liquidity_tiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Running counts of the streamed trades per ticker and quantity tier."""
     job = monitors.LiquidityTiers(spark, output_folder(spark, output_dir, "liquidity-tiers").root)
-    return job.catch_up(message_topic(spark, data_dir).stream())
+    return job.catch_up(message_topic(spark, data_dir).stream()).read()
 
 
 STREAM_LIQUIDITY_TIERS_SQL = f"""
@@ -50,7 +50,7 @@ SELECT stock_ticker, {QUANTITY_TIER_SQL} AS tier, count(*) AS trade_count FROM (
 def stream_hourly_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The streamed shares and money per ticker and hour of sending, late messages included."""
     job = monitors.HourlyVolume(spark, output_folder(spark, output_dir, "hourly-volume").root)
-    return job.catch_up(message_topic(spark, data_dir).stream())
+    return job.catch_up(message_topic(spark, data_dir).stream()).read()
 
 
 STREAM_HOURLY_VOLUME_SQL = f"""
@@ -64,7 +64,7 @@ def stream_outlier_alerts(spark: SparkSession, data_dir: str, output_dir: str |
     """The streamed trades whose quantity lies outside their ticker's fences, fitted beforehand on the ledger."""
     job = monitors.OutlierAlerts(spark, output_folder(spark, output_dir, "outlier-alerts").root)
     job.fit(load_table(spark, data_dir, "trades"))
-    return job.catch_up(message_topic(spark, data_dir).stream())
+    return job.catch_up(message_topic(spark, data_dir).stream()).read()
 
 
 STREAM_OUTLIER_ALERTS_SQL = f"""
@@ -79,7 +79,7 @@ WHERE quantity < lower_fence OR quantity > upper_fence
 def stream_active_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The customers who have passed ten streamed transactions, with the message that took them over."""
     job = monitors.ActiveCustomers(spark, output_folder(spark, output_dir, "active-customers").root)
-    return job.catch_up(message_topic(spark, data_dir).stream())
+    return job.catch_up(message_topic(spark, data_dir).stream()).read()
 
 
 STREAM_ACTIVE_CUSTOMERS_SQL = f"""
@@ -94,7 +94,7 @@ def stream_unseen_categories(spark: SparkSession, data_dir: str, output_dir: str
     """The streamed categories that the saved lookups can't encode, so that a user knows when to refit them."""
     path = output_folder(spark, output_dir, "unseen-categories").root
     job = monitors.UnseenCategories(spark, path, saved_vocabulary(spark, data_dir))
-    return job.catch_up(message_topic(spark, data_dir).stream())
+    return job.catch_up(message_topic(spark, data_dir).stream()).read()
 
 
 STREAM_UNSEEN_CATEGORIES_SQL = f"""

@@ -20,6 +20,7 @@ from tradeloom.functions.labels import is_truthy
 from tradeloom.functions.sql_text import quote
 from tradeloom.schemas import EXTERNAL_NAMES
 from tradeloom.sources import files
+from tradeloom.sources.sizing import estimated_bytes, task_bytes
 from tradeloom.sources.small import local_frame
 
 _FORMAT = {"header": True, "escape": '"'}
@@ -28,33 +29,37 @@ _WRITE_OPTIONS = {**_FORMAT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWh
 _READ_OPTIONS = {**_FORMAT, "nullValue": "\uffff", "mode": "FAILFAST", "enforceSchema": False}
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    *,
-    missing_ok: bool = False,
-    splittable: bool = False,
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, missing_ok: bool = False) -> DataFrame:
     """Read a header CSV file or a folder of them.
 
     With a ``schema``, only its columns are read, found by name; in Spark's default ANSI mode, a value that doesn't
     fit fails the job. Without one, all columns are read and their types inferred. ``missing_ok`` turns a missing
     path into an empty table.
-
-    By default each file is read by one task, as a quoted value may hold a line break. Where none does, ``splittable``
-    lets many tasks share a large file.
     """
     if missing_ok and not files.exists(spark, path):
         return local_frame(spark, [], schema) if schema else spark.range(0).select()
     if schema is None:
-        return spark.read.csv(path, inferSchema=True, multiLine=not splittable, **_READ_OPTIONS)
-    return bind_columns(read_fields(spark, path, splittable), schema)
+        return spark.read.csv(path, inferSchema=True, multiLine=_read_whole_files(spark, path), **_READ_OPTIONS)
+    return bind_columns(read_fields(spark, path), schema)
 
 
-def read_fields(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
+def read_fields(spark: SparkSession, path: str) -> DataFrame:
     """All columns of header CSV files as text. Files whose headers disagree fail the job."""
-    return spark.read.csv(path, multiLine=not splittable, **_READ_OPTIONS)
+    return spark.read.csv(path, multiLine=_read_whole_files(spark, path), **_READ_OPTIONS)
+
+
+def _read_whole_files(spark: SparkSession, path: str) -> bool:
+    """Whether to give each file to one task, which is always right, rather than cut files at line ends.
+
+    Files too large for one task are cut, unless a quoted value holds a line break. Such a value shows as a line with
+    an odd number of quotes.
+    """
+    lines, too_large = spark.read.text(path), 4 * task_bytes(spark)
+    if estimated_bytes(lines) <= too_large:
+        return True
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    unclosed = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    return sizes.where(f"length > {too_large}").isEmpty() or not lines.where(unclosed).isEmpty()
 
 
 def stream_csv(reader: DataStreamReader, path: str, schema: StructType) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tradeloom.operators.joins import lookup_join
-from tradeloom.operators.upserts import latest_per_key
+from tradeloom.operators.upserts import latest_per_key, untouched_rows
 from tradeloom.sources import files
+from tradeloom.sources.scratch import scratch_scope
 
 # The number under which a table's starting rows are kept, ahead of load 0.
 FIRST_ROWS = -1
@@ -53,11 +54,15 @@ class LoadFolder:
         df.write.parquet(self._folder(load), mode="overwrite")
         return self.read([load], df.schema)
 
-    def start_afresh(self, df: DataFrame) -> DataFrame:
-        """Overwrite the whole table, with all that is kept inside it, by these starting rows."""
-        nothing = self.spark.range(0, numPartitions=1).selectExpr("id", "id AS load")
-        nothing.write.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", partitionBy="load")
-        return self.write(FIRST_ROWS, df)
+    def start_afresh(self, df: DataFrame) -> None:
+        """Overwrite the table by these starting rows. Earlier loads and the side tables go with the old rows."""
+        writer = df.selectExpr("*", f"{FIRST_ROWS} AS load").write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path, mode="overwrite", partitionBy="load")
+        if files.exists(self.spark, self._folder(FIRST_ROWS)):
+            files.write_text(self.spark, f"{self._folder(FIRST_ROWS)}/_SUCCESS")
+        else:
+            # A partitioned write of no rows leaves no file that would record the columns.
+            self.write(FIRST_ROWS, df.limit(0))
 
     def read(self, loads: Sequence[int] | None = None, schema: StructType | None = None) -> DataFrame:
         """The rows of the given loads; by default of all. A known ``schema`` saves looking it up."""
@@ -115,25 +120,27 @@ class KeyedTable:
         """Write the current rows as a snapshot. Folders with lower numbers are not read again and may be expired."""
         pending = self.changes.loads(after=self.snapshots.latest())
         if pending:
-            self.snapshots.write(pending[-1], self.read())
+            with scratch_scope(self.spark):
+                self.snapshots.write(pending[-1], self.read())
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The current rows, or the rows as they were before a load; None if nothing was stored by then."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a load."""
         snapshot = self.snapshots.latest(before)
-        stored = None if snapshot is None else self.snapshots.read([snapshot])
         pending = [load for load in self.changes.loads(after=snapshot) if before is None or load < before]
+        if snapshot is None:
+            return self.winners(pending)
+        stored = self.snapshots.read([snapshot])
         if not pending:
             return stored
-        changes = self.changes.read(pending)
-        changed_keys = changes.select(*self.keys)
-
-        def stored_rows(how: str) -> DataFrame:
-            return lookup_join(stored, changed_keys, self.keys, how, null_safe=True)
-
-        rivals = self.version is not None and snapshot not in (None, FIRST_ROWS)
-        if rivals:
-            changes = changes.unionByName(stored_rows("left_semi"), allowMissingColumns=True)
-        if rivals or len(pending) > 1:
+        changes = winners = self.winners(pending)
+        if self.version and snapshot != FIRST_ROWS:
+            rivals = lookup_join(stored, changes.select(*self.keys), self.keys, "left_semi", null_safe=True)
+            winners = latest_per_key(changes.unionByName(rivals), self.keys, [self.version])
+        return untouched_rows(stored, changes, self.keys).unionByName(winners)
+
+    def winners(self, loads: Sequence[int]) -> DataFrame:
+        """The winning change per key among these loads."""
+        changes = self.changes.read(loads)
+        if len(loads) > 1:
             changes = latest_per_key(changes, self.keys, [self.version, "_load"] if self.version else ["_load"])
-        changes = changes.drop("_load")
-        return changes if stored is None else stored_rows("left_anti").unionByName(changes)
+        return changes.drop("_load")

@@ -1,6 +1,6 @@
 """What can be known about a table's size without running a job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 MIB = 1024 * 1024
 
@@ -16,9 +16,14 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def auto_broadcast_bytes(df: DataFrame) -> int:
-    """The size up to which the session broadcasts a join's side by itself."""
-    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def broadcasts_by_itself(df: DataFrame) -> bool:
+    """Whether the table is within the size up to which the session broadcasts the side of a join."""
+    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """How much of a file the session gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
 def spread(df: DataFrame, stored: DataFrame | None = None) -> DataFrame:

@@ -35,13 +35,11 @@ class FolderStore:
     """Tables kept as ``<root>/<name>.parquet`` or ``<root>/<name>.csv``, each a file or a folder of files.
 
     Tables are written in ``file_format``. Reading looks for that format first and then for the other.
-    ``splittable`` declares that no CSV value holds a line break, so that many tasks can share one large file.
     """
 
     spark: SparkSession
     root: str
     file_format: str = "parquet"
-    splittable: bool = False
 
     def __post_init__(self) -> None:
         if self.file_format not in ("parquet", "csv"):
@@ -53,11 +51,11 @@ class FolderStore:
 
     def as_csv(self) -> "FolderStore":
         """The same folder, for tables that people and other tools open."""
-        return FolderStore(self.spark, self.root, "csv", self.splittable)
+        return FolderStore(self.spark, self.root, "csv")
 
     def subfolder(self, name: str) -> "FolderStore":
         """A store of the same kind inside this one."""
-        return FolderStore(self.spark, f"{self.root}/{name}", self.file_format, self.splittable)
+        return FolderStore(self.spark, f"{self.root}/{name}", self.file_format)
 
     def locate(self, name: str) -> str | None:
         """The path at which the table lies, if it does."""
@@ -83,9 +81,9 @@ class FolderStore:
         if path.endswith(".parquet"):
             return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
         if open_ended:
-            fields = csv_files.read_fields(self.spark, path, self.splittable)
+            fields = csv_files.read_fields(self.spark, path)
             return csv_files.bind_columns(fields, _schema_from_header(name, fields.columns))
-        return csv_files.read_csv(self.spark, path, schema, splittable=self.splittable)
+        return csv_files.read_csv(self.spark, path, schema)
 
     def read_with_text(self, name: str, schema: StructType, as_text: Sequence[str]) -> DataFrame:
         """The columns of ``schema``, some of them as text. From CSV these are taken as written, whatever they hold."""

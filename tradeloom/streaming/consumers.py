@@ -11,7 +11,7 @@ from tradeloom.functions.sql_text import literal, quote, with_expressions
 from tradeloom.operators.encoding import encode, indicator_columns
 from tradeloom.operators.integration import integrate_trades
 from tradeloom.operators.messages import first_markers, parse_messages, trades_of, until_end_marker
-from tradeloom.operators.upserts import latest_per_key
+from tradeloom.operators.upserts import latest_per_key, merge_outcome
 from tradeloom.operators.vocabulary import Vocabulary
 from tradeloom.sources.loads import KeyedTable, LoadFolder
 from tradeloom.sources.scratch import cached
@@ -132,6 +132,13 @@ class UpsertedTable(MicroBatchJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def read_with_actions(self) -> DataFrame:
+        """The same rows, after what the stream did to each (``merge_action``) and its ``origin_seq``."""
+        table = self.table
+        rows = merge_outcome(table.read(before=0), table.winners(table.changes.loads()), table.keys)
+        origin = "coalesce(message_id, row_seq) AS origin_seq"
+        return rows.selectExpr("merge_action", origin, "* EXCEPT (merge_action, message_id, row_seq)")
+
 
 @dataclass(frozen=True)
 class FirstDeliveries(MicroBatchJob):

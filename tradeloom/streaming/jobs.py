@@ -1,11 +1,16 @@
 """What all streaming jobs share: a folder with their result and checkpoint, and two ways to run."""
 
+import threading
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -17,6 +22,7 @@ class StreamJob(ABC):
 
     spark: SparkSession
     path: str
+    most_state_stores: ClassVar[int | None] = None
 
     @abstractmethod
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -26,17 +32,28 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
-    def catch_up(self, source: DataFrame) -> DataFrame:
-        """Process all that has arrived, stop, and return the result."""
-        self._checkpointed(source).trigger(availableNow=True).start().awaitTermination()
-        return self.read()
+    def catch_up(self, source: DataFrame) -> Self:
+        """Process all that has arrived, and stop."""
+        self._start(source, availableNow=True).awaitTermination()
+        return self
 
     def start(self, source: DataFrame, every: str = "30 seconds") -> StreamingQuery:
         """Keep running in the background, looking for new input at this interval."""
-        return self._checkpointed(source).trigger(processingTime=every).start()
+        return self._start(source, processingTime=every)
 
-    def _checkpointed(self, source: DataFrame) -> DataStreamWriter:
-        return self.writer(source).option("checkpointLocation", f"{self.path}/_checkpoint")
+    def _start(self, source: DataFrame, **trigger) -> StreamingQuery:
+        writer = self.writer(source).option("checkpointLocation", f"{self.path}/_checkpoint").trigger(**trigger)
+        if self.most_state_stores is None:
+            return writer.start()
+        # A query copies the session's settings as it starts, and keeps a state store per shuffle partition.
+        settings = source.sparkSession.conf
+        with _STARTING:
+            partitions = settings.get(_SHUFFLE_PARTITIONS)
+            settings.set(_SHUFFLE_PARTITIONS, min(int(partitions), self.most_state_stores))
+            try:
+                return writer.start()
+            finally:
+                settings.set(_SHUFFLE_PARTITIONS, partitions)
 
 
 @dataclass(frozen=True)

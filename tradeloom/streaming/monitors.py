@@ -11,9 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tradeloom import schemas
 from tradeloom.functions.labels import liquidity_bucket
 from tradeloom.functions.sql_text import literal, literals
-from tradeloom.operators.dashboard import latest_trades
 from tradeloom.operators.filters import Selection
 from tradeloom.operators.messages import parse_messages, trades_of
+from tradeloom.operators.ordering import top_k
 from tradeloom.operators.outliers import group_fences, outside_fences
 from tradeloom.operators.vocabulary import Vocabulary
 from tradeloom.sources.loads import FIRST_ROWS, KeyedTable, LoadFolder
@@ -28,6 +28,8 @@ class RunningAggregate(StreamJob):
 
     keys: ClassVar[tuple[str, ...]]
     parsed_columns: ClassVar[tuple[str, ...]]
+    # The groups are few and arrive already summed, so they need far fewer state stores than a batch job has tasks.
+    most_state_stores = 16
 
     @abstractmethod
     def aggregate(self, trades: DataFrame) -> DataFrame:
@@ -130,13 +132,13 @@ class LiveMonitor(MicroBatchJob):
             if shown is not None:
                 candidates = selected.union(shown.selectExpr(*columns))
                 count += shown.selectExpr("coalesce(max(filtered_count), 0)").first()[0]
-            newest = latest_trades(candidates, "message_id", self.size)
+            newest = top_k(candidates, self.size, F.desc("message_id"))
             self.screens.write(
                 load, newest.selectExpr("sort_position", "message_id", f"{count}L AS filtered_count", *columns[1:])
             )
 
     def read(self) -> DataFrame:
-        return self.screens.read_latest()
+        return self.screens.read(self.screens.loads()[-1:])
 
 
 @dataclass(frozen=True)
@@ -165,9 +167,8 @@ class ActiveCustomers(MicroBatchJob):
                 .selectExpr("customer_id", "array(struct(message_id, sent_at)) AS earliest")
             )
             parts = counts.unionByName(earliest, allowMissingColumns=True)
-            known = self.table.read(before=load)
-            if known is not None:
-                parts = parts.unionByName(known.join(counts, "customer_id", "left_semi"))
+            if load:
+                parts = parts.unionByName(self.table.read(before=load).join(counts, "customer_id", "left_semi"))
             merged = parts.groupBy("customer_id").agg(
                 F.expr("sum(transaction_count) AS transaction_count"),
                 F.expr(f"slice(sort_array(flatten(collect_list(earliest))), 1, {kept}) AS earliest"),
