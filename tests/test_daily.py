@@ -62,6 +62,8 @@ def test_a_new_run_replaces_everything_whichever_rows_it_streams(spark, small_di
     assert_matches_sql(stack_reports(second), small_dir, reports.DAILY_RUN_SQL)
     # The output is a data folder in its own right.
     assert_same_rows(reports.top_tickers(spark, output.root), second["spark_sql_1"])
+    remerged = merging.integrate_trades(spark, f"{output.root}/cleaned")
+    assert_matches_sql(remerged, small_dir, merging.LOAD_MERGED_TRADES_SQL)
     assert dashboard.latest_trades(spark, output.root).count() == 100
 
 
@@ -78,3 +80,12 @@ def test_command_line_runs_a_filtered_query(spark, small_dir, tmp_path, capsys):
     assert values_of(read_csv(spark, str(tmp_path / "result.csv")), "stock_ticker") == ["STK003"]
     with pytest.raises(SystemExit, match="takes no selection"):
         main(["query", small_dir, "top_tickers", "--ticker", "STK003"])
+
+
+def test_command_line_answers_sql_and_questions(spark, small_dir, capsys):
+    main(["sql", small_dir, "SELECT count(*) > 0 AS has_trades FROM full_stocks"])
+    main(["ask", small_dir, "How many trades fell on a holiday?"])
+    shown = capsys.readouterr().out
+    assert "has_trades" in shown and '{"trade_count":' in shown
+    with pytest.raises(SystemExit, match="not a single query"):
+        main(["sql", small_dir, "DROP VIEW full_stocks"])

@@ -3,7 +3,9 @@ import pytest
 from tests.helpers import assert_same_rows, column, day, frame, rows_of, small_vocabulary, values_of
 from tradeloom import schemas
 from tradeloom.operators import audits, encoding, lookups
+from tradeloom.operators.filters import Selection
 from tradeloom.operators.vocabulary import Label, fit_vocabulary, labels_in_order, vocab_first_seen, vocab_sorted
+from tradeloom.queries.dashboard import latest_trades
 from tradeloom.sources.stores import FolderStore
 
 TRADE = {
@@ -79,6 +81,22 @@ def test_awkward_categories_survive_storing_the_table_and_its_vocabulary(spark,
     assert_same_rows(encoding.decode(store.read("encoded_trades"), vocabulary), merged)
 
 
+def test_a_table_and_lookups_from_another_system_are_decoded_in_file_order(spark, tmp_path):
+    values = "transaction_id,timestamp,customer_id,stock_ticker,quantity,average_trade_size,day_name,is_weekend"
+    values += ",is_holiday,stock_liquidity_tier,stock_price,total_trade_amount"
+    indicators = "stock_industry_Lending,stock_industry_Food & Drink"
+    tables = {
+        "encoded_trades": [f"{values},{indicators}", "9,,,0,,,,,,,,,True,False", "3,,,1.0,,,,,,,,,False,True"],
+        "saved_label_lookup": ["Column Name,Original Value,Encoded Value", "stock_ticker,\"['A', 'B']\",\"[0, 1]\""],
+        "saved_one_hot_lookup": ["original_column,new_columns", f'stock_industry,"{indicators}"'],
+    }
+    for name, lines in tables.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    latest = latest_trades(spark, str(tmp_path), Selection())
+    shown = latest.select("sort_position", "transaction_id", "stock_ticker", "stock_industry")
+    assert_same_rows(shown, [(1, 3, "B", "Food & Drink"), (2, 9, "A", "Lending")])
+
+
 def test_too_many_categories_fail_rather_than_get_lost(spark):
     with pytest.raises(ValueError, match="categories"):
         fit_vocabulary(spark.range(5_000).selectExpr("string(id) AS x"), orders={}, groups=["x"])

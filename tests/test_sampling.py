@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_same_rows, frame, rows_of, values_of
 from tradeloom.operators import sampling
@@ -32,6 +33,11 @@ def test_copies_are_drawn_one_by_one(spark):
     assert marked.where("sampled AND x IS NULL").count() == pytest.approx(1_250, rel=0.12)
 
 
+def test_very_many_copies_are_shared_among_tasks(spark):
+    marked = sampling.mark_sample(spark.range(400_000).selectExpr("77 AS x"))
+    assert max(values_of(marked.groupBy(F.spark_partition_id()).count(), "count")) <= 100_000
+
+
 def test_union_matches_columns_by_name(spark):
     both = sampling.union_batch_stream(frame(spark, "a int, b int", [(1, 2)]), frame(spark, "b int, a int", [(2, 1)]))
     assert rows_of(both) == [(1, 2), (1, 2)]

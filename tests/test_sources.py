@@ -106,7 +106,8 @@ def test_a_scope_frees_only_the_tables_made_inside_it(spark):
     assert before.count() == result.count() == 3
 
 
-def test_a_repeated_load_replaces_itself_and_an_unfinished_one_is_ignored(spark, tmp_path):
+def test_a_repeated_load_replaces_itself_and_an_unfinished_one_is_ignored(spark, configure, tmp_path):
+    configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     table = LoadFolder(spark, str(tmp_path))
     for load, values in [(0, [1]), (1, [99]), (1, [2]), (2, [3])]:
         table.write(load, column(spark, "int", values))

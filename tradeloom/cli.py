@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom import queries
 from tradeloom.operators.filters import Selection
 from tradeloom.operators.reports import stack_reports
-from tradeloom.plans.adhoc import SqlDesk
+from tradeloom.plans.adhoc import RefusedQuery, SqlDesk
 from tradeloom.plans.daily import DailyRun
 from tradeloom.plans.questions import answer_questions
 from tradeloom.session import build_session
@@ -105,7 +105,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tradeloom").setLevel(logging.INFO)
-    result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    except (FileNotFoundError, RefusedQuery) as mistake:
+        raise SystemExit(str(mistake)) from None
     if args.save is None:
         result.show(args.rows, truncate=False)
     elif args.save.endswith(".csv"):

@@ -42,12 +42,14 @@ def mark_sample(df: DataFrame, fraction: float = STREAM_FRACTION, seed: int = SE
 def _number_copies(distinct: DataFrame) -> DataFrame:
     """Repeat each row ``_copies`` times, numbered by ``_copy``. Rows with very many copies are shared among tasks."""
     size = _COPIES_PER_BLOCK
-    ordinary = distinct.where(f"_copies <= {size}").selectExpr("*", "0L AS _start")
-    block_starts = f"explode(sequence(0L, _copies - 1, {size})) AS _start"
-    blocks = distinct.where(f"_copies > {size}").selectExpr("*", block_starts)
-    return ordinary.unionByName(blocks.repartition("_first", "_start")).selectExpr(
-        "*", f"explode(sequence(_start, least(_start + {size}, _copies) - 1)) AS _copy"
-    )
+    blocks = distinct.where(f"_copies <= {size}").selectExpr("*", "0L AS _start")
+    frequent = distinct.where(f"_copies > {size}")
+    if not frequent.isEmpty():
+        # The blocks are tiny until they are expanded. Without a fixed number of tasks, Spark would merge them again.
+        tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        starts = frequent.selectExpr("*", f"explode(sequence(0L, _copies - 1, {size})) AS _start")
+        blocks = blocks.union(starts.repartition(tasks, "_first", "_start"))
+    return blocks.selectExpr("*", f"explode(sequence(_start, least(_start + {size}, _copies) - 1)) AS _copy")
 
 
 def _last_winner(tickets: DataFrame, fraction: Fraction) -> tuple[int, int] | None:

@@ -12,9 +12,6 @@ T = TypeVar("T")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM never compiles a method of over 8000 bytes, so a wide stage is faster without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The daily job alone generates more classes than the default of 100, and would evict its own warm code.

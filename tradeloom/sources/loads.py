@@ -51,7 +51,8 @@ class LoadFolder:
 
     def write(self, load: int, df: DataFrame) -> DataFrame:
         """Store a load, replacing any earlier attempt at it, and continue from the stored rows."""
-        df.write.parquet(self._folder(load), mode="overwrite")
+        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._folder(load), mode="overwrite")
         return self.read([load], df.schema)
 
     def start_afresh(self, df: DataFrame) -> None:

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tradeloom import schemas
 from tradeloom.functions.parsing import coerce_types
@@ -75,15 +75,15 @@ class FolderStore:
         path = self.locate(name)
         if path is None:
             raise FileNotFoundError(f"{self.root} holds neither {name}.parquet nor {name}.csv")
-        open_ended = schema is None and name in schemas.OPEN_ENDED_TABLES
-        if not open_ended:
-            schema = schema or schemas.TABLES.get(name)
         if path.endswith(".parquet"):
             return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
-        if open_ended:
-            fields = csv_files.read_fields(self.spark, path)
-            return csv_files.bind_columns(fields, _schema_from_header(name, fields.columns))
-        return csv_files.read_csv(self.spark, path, schema)
+        if schema is None and name not in schemas.TABLES:
+            return csv_files.read_csv(self.spark, path)
+        fields = csv_files.read_fields(self.spark, path)
+        if name == "encoded_trades" and "row_seq" not in fields.columns:
+            # A file that another system has appended to records arrival only by the order of its lines.
+            fields = fields.selectExpr("string(monotonically_increasing_id()) AS row_seq", "*")
+        return csv_files.bind_columns(fields, schema or _declared_schema(name, fields.columns))
 
     def read_with_text(self, name: str, schema: StructType, as_text: Sequence[str]) -> DataFrame:
         """The columns of ``schema``, some of them as text. From CSV these are taken as written, whatever they hold."""
@@ -97,12 +97,14 @@ class FolderStore:
         return materialize(df, name) if self.locate(name).endswith(".csv") else df
 
 
-def _schema_from_header(name: str, headers: list[str]) -> StructType:
-    """The declared columns that the header has, followed by its tickers or indicators."""
-    declared = {csv_files.find_header(headers, column.name): column for column in schemas.TABLES[name]}
-    known = [column for header, column in declared.items() if header]
-    further = [StructField(h.lower(), schemas.OPEN_ENDED_TABLES[name]) for h in headers if h not in declared]
-    return StructType(known + further)
+def _declared_schema(name: str, headers: list[str]) -> StructType:
+    """A table's declared columns, followed by the tickers or indicators that its header adds."""
+    declared = schemas.TABLES[name]
+    if name not in schemas.OPEN_ENDED_TABLES:
+        return declared
+    known = {csv_files.find_header(headers, column) for column in declared.names}
+    further = {header.lower(): schemas.OPEN_ENDED_TABLES[name] for header in headers if header not in known}
+    return schemas.table(**schemas.pick(declared), **further)
 
 
 @dataclass(frozen=True)

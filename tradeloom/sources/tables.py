@@ -11,7 +11,7 @@ from tradeloom.sources.stores import FolderStore, TableStore
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read ``<name>.parquet`` or ``<name>.csv`` from a folder, with its declared schema unless one is given."""
+    """Read ``<name>.parquet`` or ``<name>.csv`` from a folder: all of it, or just the columns of ``schema``."""
     return FolderStore(spark, data_dir).read(name, schema)
 
 
