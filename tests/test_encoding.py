@@ -73,6 +73,7 @@ def test_the_first_true_indicator_wins_and_absent_ones_are_false(spark):
 def test_awkward_categories_survive_storing_the_table_and_its_vocabulary(spark, tmp_path, file_format):
     sides = ["BUY", "buy", "Buy", "BUY ", "", "a,b", "a.b", "a_b", "${x}`", 'say "hi"\n']
     merged = trades(spark, *({"transaction_type": side} for side in sides))
+    merged = merged.selectExpr("monotonically_increasing_id() AS row_seq", "*")
     vocabulary, store = fit_vocabulary(merged), FolderStore(spark, str(tmp_path), file_format)
     lookups.save_vocabulary(spark, store, vocabulary)
     store.replace("encoded_trades", encoding.encode(merged, vocabulary))

@@ -36,20 +36,22 @@ def split_routes(
 ) -> tuple[DataFrame, DataFrame]:
     """Write ``stream_rows`` and ``batch_rows``, and the day names and tickers that the batch rows hold."""
     spark, lists = output.spark, output.as_csv()
+
+    def write_route(name: str, rows: DataFrame) -> tuple[DataFrame, int]:
+        stored = publish(output, name, rows)
+        return stored, stored.count()
+
     with scratch_scope(spark):
         held_out, rest = split_exact(merged, fraction, seed)
-        stream, batch = run_together(
-            spark, [lambda: publish(output, "stream_rows", held_out), lambda: publish(output, "batch_rows", rest)]
+        (stream, streamed), (batch, batched), *_ = run_together(
+            spark,
+            [
+                lambda: write_route("stream_rows", held_out),
+                lambda: write_route("batch_rows", rest),
+                lambda: lists.replace("batch_day_names", vocab_first_seen(rest, "day_name", "transaction_id")),
+                lambda: lists.replace("batch_tickers", vocab_sorted(rest, "stock_ticker")),
+            ],
         )
-    streamed, batched, *_ = run_together(
-        spark,
-        [
-            stream.count,
-            batch.count,
-            lambda: lists.replace("batch_day_names", vocab_first_seen(batch, "day_name", "transaction_id")),
-            lambda: lists.replace("batch_tickers", vocab_sorted(batch, "stock_ticker")),
-        ],
-    )
     log.info("of %d merged rows, %d go to the stream and %d to the batch", streamed + batched, streamed, batched)
     return stream, batch
 
