@@ -30,8 +30,10 @@ def test_salting_changes_no_row(spark, as_if_large, skewed, how, null_safe):
     assert_same_rows(salted, join_on(skewed, dimension, ["k"], how, null_safe))
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, skewed):
-    joined = lookup_join(skewed, spark.range(12_000).selectExpr("id AS k", "id AS v"), ["k"])
+@pytest.mark.parametrize("in_one_partition", [False, True])
+def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, skewed, in_one_partition):
+    facts = skewed.selectExpr("k", "monotonically_increasing_id() AS id").coalesce(1) if in_one_partition else skewed
+    joined = lookup_join(facts, spark.range(12_000).selectExpr("id AS k", "id AS v"), ["k"])
     assert max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 12_000 / 4
 
 

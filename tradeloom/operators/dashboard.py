@@ -14,6 +14,7 @@ from tradeloom.functions.sql_text import literal, literals
 from tradeloom.operators.filters import Selection
 from tradeloom.operators.ordering import number_rows, rank_report, sort_by_category, top_k
 from tradeloom.operators.quantiles import column_quantiles
+from tradeloom.sources.sizing import for_summaries
 
 # What the dashboard needs of the encoded trades, besides the indicators of side, account type and sector.
 SOURCE_COLUMNS = (
@@ -152,7 +153,7 @@ def latest_trades(rows: DataFrame, arrival: str = "row_seq", n: int = 100) -> Da
 
     The cut-off is found from the arrival column alone. As a filter, it then skips nearly all of the other columns.
     """
-    cut_off = rows.select(arrival).orderBy(F.desc(arrival)).limit(n).agg(F.min(arrival)).first()[0]
+    cut_off = for_summaries(rows.select(arrival)).orderBy(F.desc(arrival)).limit(n).agg(F.min(arrival)).first()[0]
     newest = top_k(rows.where(f"{arrival} >= {literal(cut_off)}"), n, F.desc(arrival))
     return newest.selectExpr("sort_position", *rows.columns)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom import schemas
+from tradeloom.functions.sql_text import quote
 from tradeloom.sources.scratch import cached
 from tradeloom.sources.sizing import broadcasts_by_itself, estimated_bytes
 from tradeloom.sources.small import local_frame
@@ -54,8 +55,9 @@ def lookup_join(
         with_ways = join_on(df, F.broadcast(hot), keys, "left", null_safe=True)
         return with_ways.withColumn("_salt", F.expr(salt)).drop("_ways")
 
-    # The input partition makes the salt. It spreads even identical rows, and a retried task gets the same salt.
-    facts = salted(facts, "pmod(spark_partition_id(), coalesce(_ways, 1))")
+    # The input partition spreads even identical rows. Nothing is random, so a retried task gets the same salts.
+    spreading = ["spark_partition_id()", *[quote(name) for name in facts.columns if name not in keys][:1]]
+    facts = salted(facts, f"pmod(hash({', '.join(spreading)}), coalesce(_ways, 1))")
     dimension = salted(dimension, "explode(sequence(0, coalesce(_ways, 1) - 1))")
     return join_on(facts, dimension, [*keys, "_salt"], how, null_safe).drop("_salt")
 

@@ -9,6 +9,7 @@ from tradeloom.functions.parsing import to_integer
 from tradeloom.functions.sql_text import literals, quote
 from tradeloom.operators.joins import join_on, lookup_join
 from tradeloom.sources.scratch import materialize
+from tradeloom.sources.sizing import for_summaries
 
 _TOP_K_LIMIT = 10_000
 
@@ -85,7 +86,7 @@ def rows_at(df: DataFrame, order: str, positions: Iterable[int]) -> DataFrame:
     wanted = sorted({position + 1 for position in positions if position >= 0})
     last = max(wanted, default=0)
     keys = df.select(order)
-    numbered = top_k(keys, last, order) if last <= _TOP_K_LIMIT else number_rows(keys, [order])
+    numbered = top_k(for_summaries(keys), last, order) if last <= _TOP_K_LIMIT else number_rows(keys, [order])
     found = numbered.where(F.col("sort_position").isin(wanted)).select(order, "sort_position").collect()
     if not found:
         return df.limit(0).selectExpr("bigint(NULL) AS row_position", "*")

@@ -14,7 +14,7 @@ from tradeloom.functions.sql_text import case, literal, literals, quote
 from tradeloom.operators.joins import lookup_join
 from tradeloom.operators.ordering import running_total
 from tradeloom.sources.scratch import materialize
-from tradeloom.sources.sizing import SMALL_TABLE_BYTES
+from tradeloom.sources.sizing import SMALL_TABLE_BYTES, for_summaries
 
 # The most values of one group that a single task is asked to order.
 TASK_VALUES = 50_000
@@ -43,7 +43,7 @@ def column_quantiles(
         # The margin covers the sketch's error and the two neighbouring ranks that are interpolated.
         margin = _SKETCH_ERROR + 4 / min(counts[slot] for slot in large)
         ends = [min(1.0, max(0.0, p + side * margin)) for p in sorted(probabilities) for side in (-1, 1)]
-        edges = dict(zip(large, values.approxQuantile(large, ends, _SKETCH_ERROR)))
+        edges = dict(zip(large, for_summaries(values).approxQuantile(large, ends, _SKETCH_ERROR)))
         values = values.selectExpr(*(f"{_collapse(s, edges[s])} AS {s}" if s in edges else s for s in slots))
         most_distinct = len(probabilities) * 2 * (margin + _SKETCH_ERROR) * most_distinct
 

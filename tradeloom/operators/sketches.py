@@ -9,6 +9,7 @@ from tradeloom.functions.missing import present
 from tradeloom.functions.sql_text import literal, literals, quote
 from tradeloom.operators.outliers import count_outliers
 from tradeloom.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, table
+from tradeloom.sources.sizing import for_summaries
 from tradeloom.sources.small import local_frame
 
 APPROX_FENCES = table(
@@ -30,7 +31,8 @@ _MERGE_GROUPS = 256
 def approx_fences(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Estimated quartiles and fences, with the exact number of values outside those fences. Two scans, no shuffle."""
     values = df.selectExpr(*(f"{present(quote(name))} AS {quote(name)}" for name in columns))
-    estimates = dict(zip(columns, values.approxQuantile(list(columns), [0.25, 0.5, 0.75], rank_error / 2)))
+    quartiles = for_summaries(values).approxQuantile(list(columns), [0.25, 0.5, 0.75], rank_error / 2)
+    estimates = dict(zip(columns, quartiles))
     profiles = count_outliers(values, {name: found[::2] for name, found in estimates.items()})
     rows = [
         (

@@ -118,7 +118,7 @@ class KeyedTable:
             self.compact()
 
     def compact(self) -> None:
-        """Write the current rows as a snapshot. Folders with lower numbers are not read again and may be expired."""
+        """Write the current rows as a snapshot. Folders with lower numbers are then needed only as history."""
         pending = self.changes.loads(after=self.snapshots.latest())
         if pending:
             with scratch_scope(self.spark):

@@ -1,4 +1,4 @@
-"""What can be known about a table's size without running a job."""
+"""A table's size, as far as it is known without running a job, and the number of tasks that suits it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,7 @@ SMALL_TABLE_BYTES = 32 * MIB
 
 _LARGEST_SPREAD_FILE = 64 * MIB
 _LEAST_BYTES_PER_TASK = MIB // 4
+_MERGEABLE_SUMMARIES = 2_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -38,3 +39,11 @@ def spread(df: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     if tasks > 1 and size <= _LARGEST_SPREAD_FILE and len(stored.inputFiles()) == 1:
         return df.repartition(tasks)
     return df
+
+
+def for_summaries(df: DataFrame) -> DataFrame:
+    """Scan a huge table in about one task per core, where each task yields a summary that a single task must merge.
+
+    With a task per file split, those sketches or top-k lists would grow with the table. No row is shuffled.
+    """
+    return df.coalesce(max(_MERGEABLE_SUMMARIES, df.sparkSession.sparkContext.defaultParallelism))

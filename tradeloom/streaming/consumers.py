@@ -133,7 +133,10 @@ class UpsertedTable(MicroBatchJob):
         return self.table.read()
 
     def read_with_actions(self) -> DataFrame:
-        """The same rows, after what the stream did to each (``merge_action``) and its ``origin_seq``."""
+        """The same rows, after what the stream did to each (``merge_action``) and its ``origin_seq``.
+
+        This compares with the starting rows, so it needs the table's whole history.
+        """
         table = self.table
         rows = merge_outcome(table.read(before=0), table.winners(table.changes.loads()), table.keys)
         origin = "coalesce(message_id, row_seq) AS origin_seq"
