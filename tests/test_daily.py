@@ -1,3 +1,5 @@
+import uuid
+
 import pytest
 
 from tests.helpers import assert_matches_sql, assert_same_rows, values_of
@@ -8,7 +10,7 @@ from tradeloom.operators.vocabulary import STANDARD_ORDERS
 from tradeloom.plans.daily import DailyRun
 from tradeloom.queries import dashboard, merging, messages, reports
 from tradeloom.sources.csv_files import read_csv
-from tradeloom.sources.stores import FolderStore
+from tradeloom.sources.stores import FolderStore, JdbcStore
 from tradeloom.sources.tables import load_raw_tables
 
 
@@ -89,3 +91,21 @@ def test_command_line_answers_sql_and_questions(spark, small_dir, capsys):
     assert "has_trades" in shown and '{"trade_count":' in shown
     with pytest.raises(SystemExit, match="not a single query"):
         main(["sql", small_dir, "DROP VIEW full_stocks"])
+
+
+def test_command_line_publishes_the_daily_job_to_a_database(spark, small_dir, tmp_path):
+    # An embedded database inside the test's own JVM.
+    database = JdbcStore(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    saved = str(tmp_path / "reports.parquet")
+    main(["daily", small_dir, "--output", str(tmp_path / "out"), "--jdbc-url", database.url, "--save", saved])
+    assert_matches_sql(spark.read.parquet(saved), small_dir, reports.DAILY_RUN_SQL)
+    assert_matches_sql(database.read("merged_trades"), small_dir, merging.LOAD_MERGED_TRADES_SQL)
+    run = DailyRun(FolderStore(spark, small_dir), FolderStore(spark, str(tmp_path / "out")), database)
+    assert set(values_of(run.reconcile(), "missing_rows + surplus_rows")) == {0}
+
+
+def test_command_line_applies_a_load_once(spark, small_dir, tmp_path):
+    for attempt in ("first", "second"):
+        saved = str(tmp_path / f"{attempt}.parquet")
+        main(["refresh", small_dir, "monday", "--output", str(tmp_path / "reports"), "--save", saved])
+        assert_matches_sql(spark.read.parquet(saved), small_dir, reports.PUBLISH_TEN_REPORTS_SQL)

@@ -9,7 +9,7 @@ from tradeloom.operators.messages import END_MARKER, first_markers, parse_messag
 from tradeloom.queries import merging, messages
 from tradeloom.sources.csv_files import write_csv
 from tradeloom.streaming import producer
-from tradeloom.streaming.topics import FolderTopic, from_kafka_records
+from tradeloom.streaming.topics import FolderTopic, KafkaTopic, from_kafka_records
 
 
 def parsed(spark, payloads, **options):
@@ -96,3 +96,11 @@ def test_kafka_records_become_messages(spark):
     first, second, third = rows_of(from_kafka_records(kafka))
     assert first[1:] == (0, sent.replace(tzinfo=None), "é")
     assert first[0] != second[0] and first[0] < third[0]
+
+
+def test_kafka_gets_the_trades_unkeyed_and_a_marker_on_every_partition(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(KafkaTopic, "_save", lambda _, records: sent.append((records.columns, rows_of(records))))
+    producer.publish_trades(frame(spark, schemas.MERGED_TRADES, [{}]), KafkaTopic(spark, "broker", "trades", shards=2))
+    assert [columns for columns, _ in sent] == [["value"], ["partition", "value"]]
+    assert sent[1][1] == [(0, END_MARKER), (1, END_MARKER)]

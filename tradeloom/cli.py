@@ -18,6 +18,7 @@ from tradeloom.operators.reports import stack_reports
 from tradeloom.plans.adhoc import RefusedQuery, SqlDesk
 from tradeloom.plans.daily import DailyRun
 from tradeloom.plans.questions import answer_questions
+from tradeloom.plans.reporting import ReportRefresher, read_reports
 from tradeloom.session import build_session
 from tradeloom.sources.csv_files import exportable, write_csv
 from tradeloom.sources.stores import FolderStore, JdbcStore
@@ -35,13 +36,23 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> JdbcStore | None:
+    if args.jdbc_url is None:
+        return None
+    return JdbcStore(spark, args.jdbc_url, json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {})
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    target = None
-    if args.jdbc_url:
-        properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
-        target = JdbcStore(spark, args.jdbc_url, properties)
     source, output = FolderStore(spark, args.data_dir), FolderStore(spark, args.output)
-    return stack_reports(DailyRun(source, output, target, args.run_id, dampen=not args.keep_scale).run())
+    run = DailyRun(source, output, _database(spark, args), args.run_id, dampen=not args.keep_scale)
+    return stack_reports(run.run())
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    target = _database(spark, args) or FolderStore(spark, args.output)
+    refresher = ReportRefresher(spark, f"{args.output}/report_totals", target)
+    refresher.apply(args.load_name, load_table(spark, args.data_dir, "encoded_trades"))
+    return stack_reports(read_reports(spark, target))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -80,10 +91,15 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = command("daily", _daily, "run the whole daily job", needs_output=True)
     daily.add_argument("--run-id", help="starting again with the same id continues after the last finished stage")
-    daily.add_argument("--jdbc-url", help="publish the tables in this database rather than in the output folder")
-    daily.add_argument("--jdbc-properties", type=Path, help="JSON file with the user, password and other JDBC options")
     daily.add_argument("--keep-scale", action="store_true", help="take no logarithms, however many outliers there are")
 
+    refresh = command("refresh", _refresh, "add a folder's encoded trades to the ten reports", needs_output=True)
+    refresh.add_argument("load_name", help="a load with a name that was applied before changes nothing")
+
+    for sub in (daily, refresh):
+        sub.add_argument("--jdbc-url", help="publish the tables in this database rather than in the output folder")
+        sub.add_argument("--jdbc-properties", type=Path, help="JSON file with the user, password and other options")
+
     query = command("query", _query, "run a ready-made query")
     query.add_argument("name", choices=available_queries(), metavar="name")
     for option in ("--ticker", "--sector", "--account-type"):

@@ -41,8 +41,11 @@ def expand_label_lookup(lookup: DataFrame) -> DataFrame:
         f"{_list_items('encoded_values', _CODE)} AS code",
     )
     pairs = lists.selectExpr("source_column", "posexplode(arrays_zip(item, code)) AS (item_position, pair)")
-    escape, is_quoted = literal(r"""\\(['"\\])"""), literal("^['\"]")
-    unquoted = f"regexp_replace(substring(pair.item, 2, length(pair.item) - 2), {escape}, '$1')"
+    # A quoted item is a lenient JSON string, once an escape of two hex digits has been written with four.
+    short_escape, long_escape = literal(r"(?<!\\)((?:\\\\)*)\\x"), literal(r"$1\\u00")
+    as_json = f"concat('[', regexp_replace(pair.item, {short_escape}, {long_escape}), ']')"
+    lenient = "map('allowBackslashEscapingAnyCharacter', 'true', 'allowUnquotedControlChars', 'true')"
+    unquoted, is_quoted = f"get(from_json({as_json}, 'ARRAY<STRING>', {lenient}), 0)", literal("^['\"]")
     return pairs.selectExpr(
         "source_column",
         "item_position",

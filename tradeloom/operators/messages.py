@@ -65,17 +65,22 @@ def parse_messages(messages: DataFrame, strict: bool = False, columns: Sequence[
 def _text_of(column: StructField) -> str:
     """A member's text, or null if it is no scalar.
 
-    Parsing to text is fastest, but blurs two rare cases, for which the one member is parsed again as a variant.
+    Parsing to text is fastest, but blurs two rare cases, for which the one member is parsed again.
     """
     key = _key(column.name)
-    text, exact = f"trade.{key}", f"from_json(payload, {literal(f'{key} VARIANT')}).{key}"
+    text = f"trade.{key}"
+
+    def parsed_as(type_name: str) -> str:
+        return f"from_json(payload, {literal(f'{key} {type_name}')}).{key}"
+
     if column.dataType == schemas.BIGINT:
-        # A long id that ends in .0 has passed through a double, and may have lost digits.
-        return f"if(contains({text}, 'E'), try_cast({exact} AS STRING), {text})"
+        # A long id that ends in .0 has passed through a double, as in 9.007199254740992E15, and may have lost digits.
+        all_digits = rf"regexp_replace(string({parsed_as('DECIMAL(38, 18)')}), r'\.0+\z', '')"
+        return rf"if(contains({text}, 'E') AND {text} RLIKE r'^-?\d\.\d+E\d+\z', {all_digits}, {text})"
     if column.dataType == schemas.STRING:
         # NaN, arrays and objects arrive as JSON text, which a real string might resemble.
         looks_like_json = f"substring({text}, 1, 1) IN ({literals(_JSON_OPENERS)})"
-        return f"if({looks_like_json}, if(schema_of_variant({exact}) = 'STRING', {text}, NULL), {text})"
+        return f"if({looks_like_json}, if(schema_of_variant({parsed_as('VARIANT')}) = 'STRING', {text}, NULL), {text})"
     return text
 
 
