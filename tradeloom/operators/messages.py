@@ -78,9 +78,12 @@ def _text_of(column: StructField) -> str:
         all_digits = rf"regexp_replace(string({parsed_as('DECIMAL(38, 18)')}), r'\.0+\z', '')"
         return rf"if(contains({text}, 'E') AND {text} RLIKE r'^-?\d\.\d+E\d+\z', {all_digits}, {text})"
     if column.dataType == schemas.STRING:
-        # NaN, arrays and objects arrive as JSON text, which a real string might resemble.
-        looks_like_json = f"substring({text}, 1, 1) IN ({literals(_JSON_OPENERS)})"
-        return f"if({looks_like_json}, if(schema_of_variant({parsed_as('VARIANT')}) = 'STRING', {text}, NULL), {text})"
+        # NaN, arrays and objects arrive as JSON text, which a real string might resemble. NaN comes in quotes, and a
+        # string can hold those only by an escape, so this most frequent case rarely needs the second parse.
+        is_nan = rf"""{text} = '"NaN"' AND NOT contains(payload, '\\')"""
+        is_plain = f"substring({text}, 1, 1) NOT IN ({literals(_JSON_OPENERS)})"
+        is_string = f"schema_of_variant({parsed_as('VARIANT')}) = 'STRING'"
+        return case([(is_plain, text), (f"{text} IS NULL OR {is_nan}", "NULL"), (is_string, text)], "NULL")
     return text
 
 
