@@ -5,8 +5,12 @@ from tradeloom import schemas
 from tradeloom.operators import audits, encoding, lookups
 from tradeloom.operators.filters import Selection
 from tradeloom.operators.vocabulary import Label, fit_vocabulary, labels_in_order, vocab_first_seen, vocab_sorted
+from tradeloom.plans.encoding import final_table_path
 from tradeloom.queries.dashboard import latest_trades
+from tradeloom.queries.encoding import encode_batch_trades
+from tradeloom.queries.inputs import merged_rows
 from tradeloom.sources.stores import FolderStore
+from tradeloom.streaming.consumers import FinalTable
 
 TRADE = {
     "transaction_id": 1,
@@ -98,6 +102,18 @@ def test_a_table_and_lookups_from_another_system_are_decoded_in_file_order(spark
     assert_same_rows(shown, [(1, 3, "B", "Food & Drink"), (2, 9, "A", "Lending")])
 
 
+def test_the_batch_encoder_stores_what_the_stream_needs(spark, small_dir, tmp_path):
+    encoded = encode_batch_trades(spark, small_dir, str(tmp_path))
+    output = FolderStore(spark, str(tmp_path))
+    vocabulary = lookups.load_vocabulary(output)
+    assert vocabulary == fit_vocabulary(merged_rows(spark, small_dir))
+    shared = lookups.parse_lookups(output.read("saved_label_lookup"), output.read("saved_one_hot_lookup"))
+    assert shared.labels == vocabulary.labels
+    final = FinalTable(spark, final_table_path(output), vocabulary).read()
+    assert final.columns[-len(vocabulary.indicator_columns) :] == vocabulary.indicator_columns
+    assert final.count() == encoded.count()
+
+
 def test_too_many_categories_fail_rather_than_get_lost(spark):
     with pytest.raises(ValueError, match="categories"):
         fit_vocabulary(spark.range(5_000).selectExpr("string(id) AS x"), orders={}, groups=["x"])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom import schemas
+from tradeloom.operators.integration import customer_attributes, stock_attributes
 from tradeloom.operators.ordering import number_rows
 from tradeloom.sources.csv_files import unused_name
 from tradeloom.sources.small import collect_bounded
@@ -82,9 +83,24 @@ def observed_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.where("original_value IS NOT NULL").distinct()
 
 
+def traded_categories(trades: DataFrame, customers: DataFrame, stocks: DataFrame) -> DataFrame:
+    """The categories that the merged table would hold, found from the trades' distinct keys without merging."""
+
+    def traded(dimension: DataFrame, key: str) -> DataFrame:
+        keyed = dimension.where(f"{key} IS NOT NULL").distinct()
+        rows = keyed.join(trades.select(key).distinct(), key, "left_semi")
+        return observed_categories(rows, [name for name in rows.columns if name in schemas.ONE_HOT_COLUMNS])
+
+    return (
+        observed_categories(trades, ["transaction_type"])
+        .union(traded(customer_attributes(customers), "customer_id"))
+        .union(traded(stock_attributes(stocks), "stock_ticker"))
+    )
+
+
 def name_indicators(
     categories: DataFrame,
-    groups: Sequence[str],
+    groups: Sequence[str] = schemas.ONE_HOT_COLUMNS,
     always: Mapping[str, Sequence[str]] | None = None,
     limit: int = MAX_INDICATORS,
 ) -> dict[str, list[Indicator]]:

@@ -1,7 +1,6 @@
 """The second stage of the daily job: hold out rows for the stream, and encode the rest."""
 
 import logging
-from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,13 +11,10 @@ from tradeloom.operators.lookups import MAX_ITEMS, label_lookup, one_hot_lookup,
 from tradeloom.operators.sampling import SEED, STREAM_FRACTION, split_exact
 from tradeloom.operators.vocabulary import (
     FLAG_VALUES,
-    STANDARD_ORDERS,
     Label,
     Vocabulary,
-    fit_vocabulary,
     labels_in_order,
     name_indicators,
-    observed_categories,
     vocab_first_seen,
     vocab_sorted,
 )
@@ -61,14 +57,12 @@ def final_table_path(output: FolderStore) -> str:
     return f"{output.root}/final_table"
 
 
-def encode_batch(
-    rows: DataFrame, output: FolderStore, orders: Mapping[str, Sequence[str]] = STANDARD_ORDERS
-) -> tuple[DataFrame, Vocabulary]:
-    """Fit and save the vocabulary, and start the final table afresh with the encoded rows.
+def encode_batch(rows: DataFrame, vocabulary: Vocabulary, output: FolderStore) -> DataFrame:
+    """Save the vocabulary, and start the final table afresh with the encoded rows.
 
     The encoded table is the final table's first load, so its rows are written only once.
     """
-    spark, vocabulary = output.spark, fit_vocabulary(rows, orders)
+    spark = output.spark
     table = FinalTable(spark, final_table_path(output), vocabulary)
     run_together(
         spark,
@@ -77,7 +71,7 @@ def encode_batch(
             lambda: save_vocabulary(spark, output.as_csv(), vocabulary),
         ],
     )
-    return table.read().drop("origin", "origin_seq"), vocabulary
+    return table.read().drop("origin", "origin_seq")
 
 
 def fit_observed_labels(trades: DataFrame, dates: DataFrame, output: FolderStore) -> dict[str, list[Label]]:
@@ -101,19 +95,8 @@ def fit_observed_labels(trades: DataFrame, dates: DataFrame, output: FolderStore
     return labels
 
 
-def fit_observed_indicators(
-    trades: DataFrame, customers: DataFrame, stocks: DataFrame, output: FolderStore
-) -> DataFrame:
-    """Save the indicator lookup that the merged trades would give, without merging them."""
-
-    def traded(dimension: DataFrame, key: str) -> DataFrame:
-        return dimension.where(f"{key} IS NOT NULL").distinct().join(trades.select(key).distinct(), key, "left_semi")
-
-    sides = observed_categories(trades, ["transaction_type"])
-    accounts = traded(integration.customer_attributes(customers), "customer_id")
-    listings = traded(integration.stock_attributes(stocks), "stock_ticker")
-    categories = sides.union(observed_categories(accounts, ["customer_account_type"]))
-    categories = categories.union(observed_categories(listings, ["stock_sector", "stock_industry"]))
-    lookup = one_hot_lookup(output.spark, name_indicators(categories, schemas.ONE_HOT_COLUMNS, limit=MAX_ITEMS))
+def fit_observed_indicators(categories: DataFrame, output: FolderStore) -> DataFrame:
+    """Save the indicator lookup of the observed categories, and return it with the size of each group."""
+    lookup = one_hot_lookup(output.spark, name_indicators(categories, limit=MAX_ITEMS))
     output.as_csv().replace("saved_one_hot_lookup", lookup.drop("indicator_count").coalesce(1))
     return lookup

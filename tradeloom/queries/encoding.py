@@ -7,6 +7,13 @@ from tradeloom.functions.labels import indicator_bits
 from tradeloom.functions.sql_text import with_expressions
 from tradeloom.operators.audits import round_trip_changes
 from tradeloom.operators.lookups import expand_lookups
+from tradeloom.operators.vocabulary import (
+    STANDARD_ORDERS,
+    Vocabulary,
+    labels_in_order,
+    name_indicators,
+    traded_categories,
+)
 from tradeloom.plans import encoding
 from tradeloom.plans.reporting import display_table
 from tradeloom.queries.inputs import merged_rows, saved_vocabulary
@@ -37,13 +44,18 @@ FROM encoded_trades
 """
 
 
+def _traded_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traded_categories(*(load_table(spark, data_dir, name) for name in ("trades", "dim_customer", "dim_stock")))
+
+
 def encode_batch_trades(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode the merged trades, save the lookups and start the final table.
 
     Which indicator columns are written depends on the data, so the result spells them as one ``indicator_bits`` text.
     """
     output = output_folder(spark, output_dir, "encoded")
-    encoded, vocabulary = encoding.encode_batch(merged_rows(spark, data_dir), output)
+    vocabulary = Vocabulary(labels_in_order(STANDARD_ORDERS), name_indicators(_traded_categories(spark, data_dir)))
+    encoded = encoding.encode_batch(merged_rows(spark, data_dir), vocabulary, output)
     indicators = vocabulary.indicator_columns
     return with_expressions(encoded, {"indicator_bits": indicator_bits(indicators)}, drop=indicators)
 
@@ -82,8 +94,8 @@ VALUES ('is_weekend', 'False', 0), ('is_weekend', 'True', 1), ('is_holiday', 'Fa
 
 def fit_one_hot_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and save the list of indicator columns that the observed categories of the trades give."""
-    tables = (load_table(spark, data_dir, name) for name in ("trades", "dim_customer", "dim_stock"))
-    return encoding.fit_observed_indicators(*tables, output_folder(spark, output_dir, "lookups"))
+    output = output_folder(spark, output_dir, "lookups")
+    return encoding.fit_observed_indicators(_traded_categories(spark, data_dir), output)
 
 
 FIT_ONE_HOT_LOOKUP_SQL = " UNION ALL ".join(

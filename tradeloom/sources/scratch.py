@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.sources.files import locate
 
-_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,28 +29,36 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/tradeloom/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a folder for intermediate files. It lasts until the end of the enclosing :func:`scratch_scope`, if any."""
+    path = scratch_path(spark, purpose)
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+    _made_in_scope.get([]).append(path)
+    return path
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once and continue from the written rows.
 
     Unlike a cache this cuts the lineage and survives lost executors, and later steps read only the columns they need.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, purpose)
-    df.write.parquet(path, mode="errorifexists")
-    _written_in_scope.get([]).append(path)
+    path = working_folder(spark, purpose)
+    df.write.parquet(path, mode="append")
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """For a job that stores all its results: free the tables that :func:`materialize` creates inside the block."""
-    written: list[str] = []
-    outer = _written_in_scope.set(written)
+    """For a job that stores all its results: free the working folders that are created inside the block."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
     try:
         yield
     finally:
-        _written_in_scope.reset(outer)
-        for path in written:
+        _made_in_scope.reset(outer)
+        for path in made:
             file_system, own_folder = locate(spark, path)
             file_system.delete(own_folder, True)
 

@@ -7,7 +7,6 @@ from typing import Protocol
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeloom import schemas
@@ -129,7 +128,7 @@ class JdbcStore:
         df = self._scan(name)
         key = next((column for column in ("transaction_id", "customer_id") if column in df.columns), None)
         if key:
-            low, high = df.agg(F.min(key), F.max(key)).first()
+            low, high = self._bounds(name, key)
             if isinstance(low, int):
                 df = self._scan(name, column=key, lowerBound=low, upperBound=high, numPartitions=self.connections)
         if schema is None:
@@ -144,6 +143,12 @@ class JdbcStore:
             return False
         return True
 
+    def _bounds(self, name: str, column: str) -> tuple:
+        """Asked of the database itself. As a DataFrame aggregate, the whole column would come over one connection."""
+        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        quoted = dialect.quoteIdentifier(column)
+        return tuple(self._scan(f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {name}) bounds").first())
+
     def _scan(self, name: str, **partitioning) -> DataFrame:
         options = {"fetchsize": str(self.batch_size), **self.properties}
         return self.spark.read.jdbc(self.url, name, properties=options, **partitioning)
