@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 
 from tests.helpers import assert_same_rows, day, frame, rows_of, values_of
@@ -106,3 +108,13 @@ def test_a_stopped_or_repeated_merge_does_no_harm(spark, ledger, tmp_path):
     for _ in range(2):
         ledger.merge(lines(spark, *DELIVERY))
         assert_same_rows(ledger.read(), once)
+
+
+def test_merging_goes_on_from_a_snapshot_alone(spark, ledger, tmp_path):
+    ledger.merge(lines(spark, *DELIVERY))
+    ledger.table.compact()
+    shutil.copytree(tmp_path / "snapshots" / "load=0", tmp_path / "restored" / "snapshots" / "load=0")
+    restored = Ledger(spark, str(tmp_path / "restored"))
+    restored.merge(lines(spark, "3,,,,,31,,"))
+    expected = [(1, None), (2, 5), (2, 5), (3, 31), (4, 5)]
+    assert_same_rows(restored.read().select("transaction_id", "quantity"), expected)

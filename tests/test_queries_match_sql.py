@@ -35,14 +35,29 @@ FILLED = {
 }
 # Made up for the test: text that trips up CSV, JSON, SQL literals and column names.
 ODD_TEXTS = ["", " ", 'a,"b"', "two\nlines", "it's \\ ${x}", "`dot.ted`", "ÉNERGIE 𝔈"]
+# Lookups with repeated values and codes, reversed flags, an unreadable list, variants that share a column, an
+# indicator that the table lacks, and columns that are left out.
+ODD_LOOKUPS = {
+    "saved_label_lookup": [
+        ("stock_ticker", "['STK003', 'STK001', 'STK003', 'STK005', 'STK007']", "[5, 0, 9, 5]"),
+        ("day_name", "unreadable", "[0]"),
+        ("is_holiday", "[True, False]", "[0, 1]"),
+    ],
+    "saved_one_hot_lookup": [
+        ("transaction_type", "transaction_type_SELL,transaction_type_buy,transaction_type_BUY"),
+        ("customer_account_type", "customer_account_type_Retail"),
+        ("stock_sector", "stock_sector_Transport,stock_sector_Finance"),
+    ],
+}
 
 
 def _awkward(name, rows, rng):
-    if not name.startswith("saved_"):
-        key = next(iter(rows[0]))
-        last = max(row[key] for row in rows)
-        for number, row in enumerate(rng.sample(rows, len(rows) // 10) if isinstance(last, int) else [], 1):
-            rows.append(dict(row) if name == "trades" else row | {key: last + number})
+    if name in ODD_LOOKUPS:
+        return [dict(zip(rows[0], row)) for row in ODD_LOOKUPS[name]]
+    key = next(iter(rows[0]))
+    last = max(row[key] for row in rows)
+    for number, row in enumerate(rng.sample(rows, len(rows) // 10) if isinstance(last, int) else [], 1):
+        rows.append(dict(row) if name == "trades" else row | {key: last + number})
     for row in rows:
         for field, value in row.items():
             if field in FILLED[name]:

@@ -55,6 +55,16 @@ def test_a_missing_file_is_fatal_unless_allowed(spark, tmp_path):
     assert (empty.schema, empty.count()) == (schemas.TRADES, 0)
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_table_is_not_overwritten_by_rows_read_from_it(spark, tmp_path, file_format):
+    store = FolderStore(spark, str(tmp_path / "my données"), file_format)
+    stored = publish(store, "numbers", spark.range(3))
+    with pytest.raises(ValueError, match="is an input"):
+        store.replace("numbers", stored.where("id > 0"))
+    for _ in range(2):
+        assert publish(store, "copy", stored).count() == 3
+
+
 def test_price_columns_come_from_the_header(spark, tmp_path):
     (tmp_path / "daily_trade_prices.csv").write_text("date,ABC,XYZ\n2024-01-08,1.5,\n")
     prices = FolderStore(spark, str(tmp_path)).read("daily_trade_prices")

@@ -47,8 +47,7 @@ class Ledger:
 
         A merge takes effect only when it is complete, so one that was stopped is just run again.
         """
-        latest = self.table.changes.latest()
-        delivery = 0 if latest is None else latest + 1
+        delivery = self.table.next_load()
         with cached(validate_lines(lines)) as validated:
             self.quarantine.write(delivery, rejected_lines(validated))
             winners = latest_per_key(accepted_lines(validated), ["transaction_id"], ["line_id"])

@@ -72,12 +72,14 @@ QUALIFY row_position IN (0, 1, 2, 3, 4, 500)
 
 
 def holiday_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades that fell on a holiday, in readable form. The stored code is filtered, so the scan does the work."""
+    """The trades whose holiday code is 1, in readable form. The code is filtered in the scan, before decoding."""
     on_holidays = filter_equals(load_table(spark, data_dir, "encoded_trades"), is_holiday=1)
     return decode(on_holidays, saved_vocabulary(spark, data_dir))
 
 
-HOLIDAY_TRADES_SQL = f"FROM ({DECODE_FOR_DISPLAY_SQL}) WHERE is_holiday"
+HOLIDAY_TRADES_SQL = f"""
+FROM ({DECODE_FOR_DISPLAY_SQL}) SEMI JOIN (FROM encoded_trades WHERE is_holiday = 1) USING (row_seq)
+"""
 
 
 def reconcile_daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -183,18 +183,27 @@ def reconcile_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECONCILE_ROUND_TRIP_SQL = f"""
-WITH items AS ({LOOKUP_ITEMS_SQL}),
+WITH items AS (
+    SELECT * REPLACE (if(starts_with(source_column, 'is_'), lower(original_value), original_value) AS original_value)
+    FROM ({LOOKUP_ITEMS_SQL})
+),
 cells AS (
     FROM (SELECT transaction_id, COLUMNS({[*schemas.LABEL_COLUMNS, *schemas.ONE_HOT_COLUMNS]})::VARCHAR
           FROM ({INTEGRATE_TRADES_SQL}))
     UNPIVOT INCLUDE NULLS (value_before FOR column_name IN (COLUMNS(* EXCLUDE (transaction_id))))
+),
+returns AS (
+    SELECT source_column, original_value AS sent, arg_min(decoded, item_position) AS decoded
+    FROM (SELECT *, first(original_value) OVER (PARTITION BY source_column, code, indicator ORDER BY item_position)
+                        AS decoded FROM items)
+    GROUP BY ALL
 )
-SELECT transaction_id, column_name, value_before, first_listed.original_value AS value_after, count(*) AS row_count
+SELECT transaction_id, column_name, value_before, coalesce(decoded, first_listed.original_value) AS value_after,
+       count(*) AS row_count
 FROM cells
-ANTI JOIN items ON source_column = column_name
-               AND value_before = if(starts_with(source_column, 'is_'), lower(original_value), original_value)
+LEFT JOIN returns ON source_column = column_name AND sent = value_before
 LEFT JOIN (FROM items WHERE lookup_kind = 'one_hot' AND item_position = 0) AS first_listed
        ON first_listed.source_column = column_name
-WHERE value_before IS DISTINCT FROM first_listed.original_value
+WHERE value_before IS DISTINCT FROM value_after
 GROUP BY ALL
 """

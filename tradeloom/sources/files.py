@@ -1,6 +1,8 @@
 """Small file operations through Hadoop's FileSystem, so that they work wherever Spark can read and write."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import urlsplit
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
@@ -49,3 +51,20 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def check_not_read(df: DataFrame, path: str) -> None:
+    """Refuse to overwrite ``path`` with rows that come from it. Spark would delete the files before reading them."""
+    spark = df.sparkSession
+    file_system, location = locate(spark, path)
+    if file_system.exists(location):
+        target = _comparable(file_system.makeQualified(location).toUri().toString())
+        # Joined in the JVM, as fetching the names of a large table's files one by one would take minutes.
+        inputs = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join("\n", df._jdf.inputFiles())
+        if any(_comparable(name).startswith(target) for name in inputs.splitlines()):
+            raise ValueError(f"{path} is an input of this job, so it can't be its output too")
+
+
+def _comparable(uri: str) -> str:
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{parts.path}/"

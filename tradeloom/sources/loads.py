@@ -57,6 +57,7 @@ class LoadFolder:
 
     def start_afresh(self, df: DataFrame) -> None:
         """Overwrite the table by these starting rows. Earlier loads and the side tables go with the old rows."""
+        files.check_not_read(df, self.path)
         writer = df.selectExpr("*", f"{FIRST_ROWS} AS load").write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode="overwrite", partitionBy="load")
         if files.exists(self.spark, self._folder(FIRST_ROWS)):
@@ -111,6 +112,11 @@ class KeyedTable:
         if self.snapshots.latest() is None:
             self.snapshots.write(FIRST_ROWS, df)
 
+    def next_load(self) -> int:
+        """The number after that of the last complete load."""
+        stored = [load for load in (self.snapshots.latest(), self.changes.latest()) if load is not None]
+        return max(stored, default=FIRST_ROWS) + 1
+
     def merge(self, load: int, rows: DataFrame) -> None:
         """Merge a load that has one row per key."""
         self.changes.write(load, rows.selectExpr("*", f"{load}L AS _load"))

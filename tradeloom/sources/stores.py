@@ -65,6 +65,7 @@ class FolderStore:
         return self.locate(name) is not None
 
     def replace(self, name: str, df: DataFrame) -> None:
+        files.check_not_read(df, self.path(name))
         if self.file_format == "csv":
             csv_files.write_csv(df, self.path(name))
         else:
