@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 
 import pytest
@@ -37,6 +38,16 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, skewed, in_one_p
     assert max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 12_000 / 4
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_few_facts_cut_a_large_dimension_down_first(spark, how, null_safe):
+    facts = frame(spark, "k bigint", [(1,), (1,), (None,), (-5,)])
+    dimension = spark.range(2_000_000).selectExpr("nullif(id, 0) AS k", "id AS v")
+    joined = lookup_join(facts, dimension, ["k"], how, null_safe=null_safe)
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan_of(joined))
+    assert_same_rows(joined, join_on(facts, dimension.where("v < 9"), ["k"], how, null_safe))
+
+
 def test_hot_keys_are_found_when_the_size_estimate_is_far_too_high(spark):
     few = spark.range(2_000_000).where("id % 1000 = 0").selectExpr("if(id % 3 = 0, 77, id) AS k")
     assert values_of(hot_keys(few, ["k"]), "k") == [77]

@@ -40,14 +40,17 @@ def lookup_join(
     """Join facts to a dimension of any size (``left``, ``inner``, ``left_semi`` or ``left_anti``).
 
     A dimension within ``broadcast_bytes`` or the session's broadcast threshold is broadcast. A larger one is joined
-    by shuffle, with each hot key of the facts split over several tasks. ``key_source`` is a cheaper table to look
-    for hot keys in, if ``facts`` is itself the result of joins.
+    by shuffle: for few facts, such as a micro-batch, just its matching rows; for many, with each hot key of the facts
+    split over several tasks. ``key_source`` is a cheaper table with the same keys, if ``facts`` results from joins.
     """
     if estimated_bytes(dimension) <= broadcast_bytes:
         return join_on(facts, F.broadcast(dimension), keys, how, null_safe)
-    if broadcasts_by_itself(dimension):
+    if facts.isStreaming or broadcasts_by_itself(dimension):
         return join_on(facts, dimension, keys, how, null_safe)
-    hot = None if facts.isStreaming else hot_keys(facts if key_source is None else key_source, keys)
+    fact_keys = (facts if key_source is None else key_source).select(*keys)
+    if broadcasts_by_itself(fact_keys):
+        return join_on(facts, join_on(dimension, fact_keys, keys, "left_semi", null_safe), keys, how, null_safe)
+    hot = hot_keys(fact_keys, keys)
     if hot is None:
         return join_on(facts, dimension, keys, how, null_safe)
 

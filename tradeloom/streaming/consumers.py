@@ -10,6 +10,7 @@ from tradeloom.functions.missing import nan_to_null
 from tradeloom.functions.sql_text import literal, quote, with_expressions
 from tradeloom.operators.encoding import encode, indicator_columns
 from tradeloom.operators.integration import integrate_trades
+from tradeloom.operators.joins import lookup_join
 from tradeloom.operators.messages import first_markers, parse_messages, trades_of, until_end_marker
 from tradeloom.operators.upserts import latest_per_key, merge_outcome
 from tradeloom.operators.vocabulary import Vocabulary
@@ -19,6 +20,7 @@ from tradeloom.sources.tables import RawTables
 from tradeloom.streaming.jobs import MicroBatchJob
 
 _TRADE = schemas.MERGED_TRADES.names
+_DELIVERY = ("sent_at", "digest")
 
 # Added to a message id to give a row_seq above that of every batch row.
 _STREAMED_ROWS_START = 1 << 62
@@ -156,13 +158,18 @@ class FirstDeliveries(MicroBatchJob):
         return LoadFolder(self.spark, self.path)
 
     def process(self, batch: DataFrame, load: int) -> None:
-        fresh = batch.select("sent_at", "payload").distinct().selectExpr("*", "unhex(sha2(payload, 256)) AS digest")
+        arrived = batch.select("sent_at", "payload").distinct().selectExpr("*", "unhex(sha2(payload, 256)) AS digest")
         earlier = [number for number in self.rows.loads() if number < load]
-        if earlier:
-            first, last = map(literal, batch.selectExpr("min(sent_at)", "max(sent_at)").first())
-            seen = self.rows.read(earlier).where(f"sent_at >= {first} AND sent_at <= {last}")
-            fresh = fresh.join(seen, ["sent_at", "digest"], "left_anti")
-        self.rows.write(load, trades_of(parse_messages(fresh)).drop("payload"))
+        if not earlier:
+            self._store(arrived, load)
+            return
+        with cached(arrived):
+            first, last = map(literal, arrived.selectExpr("min(sent_at)", "max(sent_at)").first())
+            seen = self.rows.read(earlier).where(f"sent_at >= {first} AND sent_at <= {last}").select(*_DELIVERY)
+            self._store(lookup_join(arrived, seen, _DELIVERY, "left_anti"), load)
+
+    def _store(self, messages: DataFrame, load: int) -> None:
+        self.rows.write(load, trades_of(parse_messages(messages)).drop("payload"))
 
     def read(self) -> DataFrame:
         return self.rows.read().selectExpr("sent_at", *_TRADE)
