@@ -1,9 +1,12 @@
 """Each way of getting exact quantiles agrees with numpy."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
 from tests.helpers import NAN, assert_same_rows, column, frame
+from tradeloom.operators import quantiles
 from tradeloom.operators.quantiles import column_quantiles, group_quantiles
 
 PROBABILITIES = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
@@ -15,7 +18,9 @@ def test_quantiles_interpolate_and_ignore_missing_values(spark):
 
 
 @pytest.mark.parametrize("task_values", [1_000_000, 2_000, 20], ids=["one task", "bracketed", "bracketed and ranked"])
-def test_column_quantiles_are_exact(spark, as_if_large, task_values):
+def test_column_quantiles_are_exact(spark, as_if_large, monkeypatch, task_values):
+    ranking = Mock(wraps=quantiles.rank_values)
+    monkeypatch.setattr(quantiles, "rank_values", ranking)
     rng, size = np.random.default_rng(1), 60_001
     data = {
         "spread": rng.lognormal(5, 2, size),
@@ -28,8 +33,9 @@ def test_column_quantiles_are_exact(spark, as_if_large, task_values):
     df = frame(spark, ", ".join(f"{name} double" for name in data), list(zip(*data.values())))
     found = column_quantiles(df, list(data), PROBABILITIES, task_values)
     assert found.pop("blank") is None
-    for name, quantiles in found.items():
-        assert quantiles == pytest.approx(np.nanquantile(data[name], PROBABILITIES), rel=1e-14, abs=0)
+    assert ranking.called == (task_values == 20)
+    for name, values in found.items():
+        assert values == pytest.approx(np.nanquantile(data[name], PROBABILITIES), rel=1e-14, abs=0)
 
 
 @pytest.mark.parametrize("task_values", [1_000_000, 50], ids=["no heavy group", "heavy groups"])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.missing import present
-from tradeloom.functions.sql_text import case, literal, literals, quote
+from tradeloom.functions.sql_text import case, literal, literals, quote, with_expressions
 from tradeloom.operators.joins import lookup_join
 from tradeloom.operators.ordering import running_total
 from tradeloom.sources.scratch import materialize
@@ -19,7 +19,8 @@ from tradeloom.sources.sizing import SMALL_TABLE_BYTES, for_summaries
 # The most values of one group that a single task is asked to order.
 TASK_VALUES = 50_000
 
-_SKETCH_ERROR = 1e-4
+# The sketch misses a rank by at most one in this many values.
+_SKETCH_ACCURACY = 10_000
 
 
 def column_quantiles(
@@ -29,25 +30,24 @@ def column_quantiles(
 
     A sketch first brackets each wanted rank. Values outside the brackets then collapse onto the brackets' edges,
     which keeps every rank inside them intact and leaves under a thousandth of the values per quantile to be ordered.
-    All columns share the same three scans.
+    All columns share the same two scans.
     """
     if not columns:
         return {}
     slots = [f"v{position}" for position in range(len(columns))]
     values = df.selectExpr(*(f"{present(quote(name))} AS {slot}" for name, slot in zip(columns, slots)))
-    counts = dict(zip(slots, values.selectExpr(*(f"count({slot})" for slot in slots)).first()))
-
-    large = [slot for slot in slots if counts[slot] > task_values]
-    most_distinct = max(counts.values())
-    if large:
-        # The margin covers the sketch's error and the two neighbouring ranks that are interpolated.
-        margin = _SKETCH_ERROR + 4 / min(counts[slot] for slot in large)
-        ends = [min(1.0, max(0.0, p + side * margin)) for p in sorted(probabilities) for side in (-1, 1)]
-        edges = dict(zip(large, for_summaries(values).approxQuantile(large, ends, _SKETCH_ERROR)))
-        values = values.selectExpr(*(f"{_collapse(s, edges[s])} AS {s}" if s in edges else s for s in slots))
-        most_distinct = len(probabilities) * 2 * (margin + _SKETCH_ERROR) * most_distinct
-
-    if most_distinct <= task_values:
+
+    # The margin covers the sketch's error and, in any column large enough to be collapsed, the interpolated ranks.
+    margin = 1 / _SKETCH_ACCURACY + 4 / task_values
+    ends = literals(min(1.0, max(0.0, p + side * margin)) for p in sorted(probabilities) for side in (-1, 1))
+    sketches = (f"struct(count({s}), percentile_approx({s}, array({ends}), {_SKETCH_ACCURACY}))" for s in slots)
+    sketched = for_summaries(values).selectExpr(*sketches).first()
+    counts = {slot: count for slot, (count, _) in zip(slots, sketched)}
+    large = {slot: _collapse(slot, edges) for slot, (count, edges) in zip(slots, sketched) if count > task_values}
+    values = with_expressions(values, large)
+
+    bracketed_values = len(probabilities) * 2 * (margin + 1 / _SKETCH_ACCURACY) * max(counts.values())
+    if bracketed_values <= task_values:
         wanted = f"array({literals(map(float, probabilities))})"
         return dict(zip(columns, values.selectExpr(*(f"percentile({slot}, {wanted})" for slot in slots)).first()))
 
