@@ -105,6 +105,15 @@ ANSWERS = {
         SELECT printf('STK%03d', stock_ticker + 1), count(*) FROM t
         WHERE stock_sector_finance AND stock_ticker >= 0 AND trade_date BETWEEN '2024-03-01' AND '2024-05-31'
         GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 3""",
+    "How many retail customers bought STK001?": """
+        SELECT count(DISTINCT customer_id) FROM t
+        WHERE customer_account_type_retail AND transaction_type_buy AND stock_ticker = 0""",
+    "How many Energy stocks were traded?": """
+        SELECT count(DISTINCT stock_ticker) FROM t WHERE stock_sector_energy AND stock_ticker >= 0""",
+    "How many sales fell on a weekend?": "SELECT count(*) FROM t WHERE transaction_type_sell AND is_weekend = 1",
+    "Show the top stocks by turnover": """
+        SELECT printf('STK%03d', stock_ticker + 1), sum(total_trade_amount) FROM t WHERE stock_ticker >= 0
+        GROUP BY 1 ORDER BY 2 DESC LIMIT 10""",
     "Average price of STK003 on Mondays and Fridays in March 2023": """
         SELECT avg(stock_price) FROM t
         WHERE stock_ticker = 2 AND day_name IN (0, 4) AND strftime(trade_date, '%Y-%m') = '2023-03'""",
@@ -121,7 +130,13 @@ def test_questions_get_the_answers_of_handwritten_sql(spark, medium_dir, tmp_pat
 
 @pytest.mark.parametrize(
     "question",
-    ["What should I cook tonight?", "How many trades were not on holidays?", "Count trades with quantity > 500", ""],
+    [
+        "What should I cook tonight?",
+        "How many trades were not on holidays?",
+        "Count trades with quantity > 500",
+        "How many sectors are there?",
+        "",
+    ],
 )
 def test_a_question_that_is_not_fully_understood_is_declined(question):
     assert phrases_to_sql(question, "t", day("2025-01-05")) is None

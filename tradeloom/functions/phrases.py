@@ -15,20 +15,23 @@ from tradeloom.functions.sql_text import literal, literals
 
 _COUNT = "count(*) AS trade_count"
 _VOLUME = "sum(quantity) AS total_volume"
+_TICKER = f"{format_ticker('stock_ticker')} AS ticker"
 _MEAN = "(?:average|mean|typical)"
+_HOW_MANY = "(?:how many|number of)(?: different| distinct)?"
 
 _MEASURES = {
     rf"{_MEAN} (?:traded? |stock )?prices?": "avg(stock_price) AS average_price",
     rf"{_MEAN} (?:traded? )?(?:amount|value)s?": "avg(total_trade_amount) AS average_amount",
     rf"{_MEAN} (?:quantity|(?:trade |lot )?sizes?)|lots|trade sizes?": "avg(quantity) AS average_quantity",
-    r"(?:how many|number of) (?:different |distinct )?customers": "count(DISTINCT customer_id) AS customer_count",
+    rf"{_HOW_MANY} (?:customers|clients)": "count(DISTINCT customer_id) AS customer_count",
+    rf"{_HOW_MANY} (?:tickers|stocks)": "count(DISTINCT if(stock_ticker >= 0, stock_ticker, NULL)) AS ticker_count",
     r"(?:how much )?money|amounts?|value|turnover": "sum(total_trade_amount) AS total_amount",
     r"(?:how many |number of )?shares|volume|quantity": _VOLUME,
-    r"how many|number of|count": _COUNT,
+    r"(?:how many|number of|count(?: of| the| all)?) (?:trades|transactions|rows)|(?:trade|transaction) count": _COUNT,
 }
 _GROUPS = {
     r"weekday|days? of (?:the )?week": f"{weekday_name('day_name')} AS weekday",
-    r"tickers?|(?<=which )stocks?|(?:(?<=by )|(?<=per )|(?<=each ))stock": f"{format_ticker('stock_ticker')} AS ticker",
+    r"tickers?|(?<=which )stocks?|(?:(?<=by )|(?<=per )|(?<=each ))stock": _TICKER,
     r"customers?|clients?": "customer_id AS customer_id",
     r"sectors?": f"{standard_category('stock_sector')} AS sector",
     r"account types?": f"{standard_category('customer_account_type')} AS account_type",
@@ -73,7 +76,7 @@ class _Question:
         """Cross out a phrase, and return what ``re.findall`` gives for it."""
         whole_words = re.compile(rf"\b(?:{pattern})\b")
         found = whole_words.findall(self.rest)
-        self.rest = whole_words.sub("", self.rest)
+        self.rest = " ".join(whole_words.sub("", self.rest).split())
         return found
 
     def meanings(self, phrases: Mapping[str, object]) -> list:
@@ -97,6 +100,9 @@ def _periods(question: _Question, today: datetime.date) -> list[str]:
 def phrases_to_sql(text: str, table: str, today: datetime.date) -> str | None:
     """The query for a question such as "Which sector had the most buying in 2023?"; None if it isn't understood."""
     question = _Question(text)
+    # Where sides are counted, as in "how many buys", the things counted are trades.
+    question.rest = re.sub(r"\b(buys|sells|purchases|sales)\b", r"\1 trades", question.rest)
+    asks_for_one = not re.search(r"\b(tickers|stocks|customers|clients|sectors|months|years)\b", question.rest)
     alternatives = [_periods(question, today), *(question.meanings(phrases) for phrases in _FILTERS)]
     if tickers := question.take(r"stk\d+"):
         alternatives.append([f"stock_ticker IN ({literals(ticker_code(name.upper()) for name in tickers)})"])
@@ -112,6 +118,8 @@ def phrases_to_sql(text: str, table: str, today: datetime.date) -> str | None:
     ascending = question.take("bottom|least|smallest|lowest")
     sizes = question.take(rf"\d+|{'|'.join(_NUMBER_WORDS)}") if descending or ascending else []
     ranked = bool(descending or ascending)
+    if ranked and not groups and question.take("stocks?"):
+        groups = [_TICKER]
     if set(question.rest.split()) - _FILLER or not (measures or groups) or (ranked and not groups) or len(sizes) > 1:
         return None
 
@@ -125,6 +133,6 @@ def phrases_to_sql(text: str, table: str, today: datetime.date) -> str | None:
         sql = f"SELECT * FROM ({sql} GROUP BY ALL) WHERE {' AND '.join(f'{name} IS NOT NULL' for name in names)}"
         sql += f" ORDER BY {', '.join(rank + names)}"
     if ranked:
-        size = sizes[0] if sizes else "1"
+        size = sizes[0] if sizes else "one" if asks_for_one else "ten"
         sql += f" LIMIT {size if size.isdigit() else _NUMBER_WORDS.index(size) + 1}"
     return sql
