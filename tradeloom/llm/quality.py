@@ -33,6 +33,9 @@ _COUNTED = {
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 4.0
 # No rule is trusted so far that it could overrule all others, and neither class is ever taken to be absent.
 _MOST_CERTAIN = 0.99
+# How often a rule is right at least, on good and on bad documents. This tells the classes apart whichever is larger:
+# otherwise one kind of junk could pass for the good class, or a harmless trait of all documents for the bad one.
+LEAST_ACCURACIES = (0.9, 0.3)
 
 
 @dataclass(frozen=True)
@@ -145,7 +148,13 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > REPEAT_WINDOW, F.size(F.array_distinct(covered))).otherwise(0)
 
 
-def fit_label_model(voted: DataFrame, n_rules: int, max_steps: int = 200, tolerance: float = 1e-6) -> LabelModel:
+def fit_label_model(
+    voted: DataFrame,
+    n_rules: int,
+    least_accuracies: tuple[float, float] = LEAST_ACCURACIES,
+    max_steps: int = 200,
+    tolerance: float = 1e-6,
+) -> LabelModel:
     """Expectation-maximisation over the ``votes`` arrays of all rows.
 
     Rows with the same votes are alike to the model, so one aggregate of at most 3 ** n_rules counts serves every step.
@@ -154,7 +163,7 @@ def fit_label_model(voted: DataFrame, n_rules: int, max_steps: int = 200, tolera
     # The first guess distrusts any document that several rules object to, as one kind of junk passes most rules.
     good = {votes: 0.5 ** (votes.count(-1) ** 2 / 3) for votes in counts}
     for _ in range(max_steps):
-        model = _most_likely_model(counts, good, n_rules)
+        model = _most_likely_model(counts, good, n_rules, *least_accuracies)
         evidence, before = model.evidence(), good
         log_odds = {votes: model.prior_log_odds + sum(map(dict.get, evidence, votes)) for votes in counts}
         good = {votes: 1 / (1 + math.exp(-value)) for votes, value in log_odds.items()}
@@ -163,7 +172,9 @@ def fit_label_model(voted: DataFrame, n_rules: int, max_steps: int = 200, tolera
     return model
 
 
-def _most_likely_model(counts: Mapping[tuple, int], good: Mapping[tuple, float], n_rules: int) -> LabelModel:
+def _most_likely_model(
+    counts: Mapping[tuple, int], good: Mapping[tuple, float], n_rules: int, least_on_good: float, least_on_bad: float
+) -> LabelModel:
     def share(part: float, whole: float, least: float) -> float:
         return min(_MOST_CERTAIN, max(least, (part + _PRIOR_ACCURACY * _PRIOR_VOTES) / (whole + _PRIOR_VOTES)))
 
@@ -174,11 +185,10 @@ def _most_likely_model(counts: Mapping[tuple, int], good: Mapping[tuple, float],
 
     good_rows = {votes: n * good[votes] for votes, n in counts.items()}
     bad_rows = {votes: n - good_rows[votes] for votes, n in counts.items()}
-    # Rules mostly accept good documents. That is what tells the two classes apart, whichever is the larger.
     return LabelModel(
         share(sum(good_rows.values()), sum(counts.values()), 1 - _MOST_CERTAIN),
-        accuracies(good_rows, 1, 0.5),
-        accuracies(bad_rows, -1, 1 - _MOST_CERTAIN),
+        accuracies(good_rows, 1, least_on_good),
+        accuracies(bad_rows, -1, least_on_bad),
     )
 
 
