@@ -35,6 +35,8 @@ _CANDIDATE = re.compile(r"(?<![\w+/-])[A-Za-z0-9+/_-]{16,}+(?!\w)")
 _CODES = np.array([_ALPHABET.find(chr(byte)) + 1 for byte in range(256)])
 _CONTEXT = 2
 _SMOOTHING = 8.0
+# The share of an identifier's characters that follow no pattern, so that one abbreviation can't make it a secret.
+_IRREGULAR_SHARE = 0.1
 
 # The encodings in which keys are usually written: hexadecimal, base 32, 36, 62 and 64, and letters alone.
 _KEY_ALPHABETS = (
@@ -94,6 +96,7 @@ def fit_secret_model(samples: DataFrame) -> SecretModel:
     codes = _codes("".join(seen["col"].to_pylist())).reshape(-1, _CONTEXT + 1)
     counts[(seen["is_secret"].to_numpy(), *codes.T)] = seen["count"].to_numpy()
     ordinary, secret = map(_transition_probabilities, counts)
+    ordinary += _IRREGULAR_SHARE * (secret - ordinary)
     return SecretModel(np.log(secret / ordinary).astype(np.float32))
 
 
