@@ -1,7 +1,11 @@
-"""A skip-chain conditional random field, with loopy belief propagation over many documents at once.
+"""A skip-chain conditional random field, with loopy message passing over many documents at once.
 
 Besides the chain of neighbouring tokens, skip edges join distant mentions of the same word. Those close loops, so
 messages are passed for a fixed number of sweeps, and a document's result doesn't depend on those batched with it.
+
+The chain passes sum-product messages. Skip edges only reward agreement on a label other than the first, the background,
+and pass mean-field messages. A mention thus speaks for the label that it believes in and is otherwise silent. With
+sum-product messages there, twenty bare mentions of a name would outvote the one that has a title before it.
 """
 
 from collections.abc import Sequence
@@ -14,6 +18,8 @@ SWEEPS = 8
 
 # Keeps products of messages clear of the smallest numbers, which processors handle very slowly.
 _LEAST_LOG_POTENTIAL = -25.0
+# Training starts from skip edges that enforce agreement, and weakens them only where the samples disagree.
+_FIRST_SKIP_REWARD = 15.0
 
 
 class TokenGraph(NamedTuple):
@@ -53,7 +59,7 @@ class SkipChainCrf:
     def _propagate(self, graph: TokenGraph) -> _Beliefs:
         scores = np.ascontiguousarray(sum(self.weights.take(rows, axis=0) for rows in graph.features).T)
         local = np.exp(np.maximum(scores - scores.max(axis=0), _LEAST_LOG_POTENTIAL))
-        chain, skip = np.exp(self.chain), np.exp(self.skip)
+        chain = np.exp(self.chain)
         _, opens, earlier, later = graph
         mentions = np.union1d(earlier, later)
         head, tail = np.searchsorted(mentions, earlier), np.searchsorted(mentions, later)
@@ -68,43 +74,45 @@ class SkipChainCrf:
             in_context = _normalised(mention_local * from_left[:, mentions] * from_right[:, mentions])
             # Skip edges are few, so news travels several mentions along them in each sweep.
             for _ in range(SWEEPS):
-                from_earlier[:, tail] = _normalised(skip.T @ (in_context * from_earlier)[:, head])
-                from_later[:, head] = _normalised(skip @ (in_context * from_later)[:, tail])
+                at_heads = _normalised(in_context * from_earlier)[:, head]
+                at_tails = _normalised(in_context * from_later)[:, tail]
+                from_earlier[:, tail], from_later[:, head] = np.exp(self.skip.T @ at_heads), np.exp(self.skip @ at_tails)
             local[:, mentions] = _normalised(mention_local * from_earlier * from_later)
         return _Beliefs(
             _normalised(local * from_left * from_right),
             ((local * from_left)[:, :-1], (local * from_right)[:, 1:]),
-            ((in_context * from_earlier)[:, head], (in_context * from_later)[:, tail]),
+            (at_heads, at_tails),
         )
 
     def _gradients(self, graph: TokenGraph, labels: np.ndarray) -> list[np.ndarray]:
         """Expected minus observed counts for the three tables, with beliefs standing in for the exact marginals."""
         beliefs = self._propagate(graph)
         observed = np.eye(len(self.chain), dtype=np.float32)[:, labels]
-
-        def of_edges(potential: np.ndarray, ends: Sequence[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
-            left, right = (_normalised(end) for end in ends)
-            expected = potential * (left / ((potential.T @ left) * right).sum(axis=0) @ right.T)
-            return expected - observed[:, first] @ observed[:, second].T
-
+        errors = beliefs.tokens - observed
         rows, n_kinds = graph.features.ravel(), len(graph.features)
-        weights = [np.bincount(rows, np.tile(error, n_kinds), len(self.weights)) for error in beliefs.tokens - observed]
+        weights = [np.bincount(rows, np.tile(error, n_kinds), len(self.weights)) for error in errors]
+
         inner = np.setdiff1d(np.arange(len(labels) - 1), graph.opens - 1, assume_unique=True)
-        chain = of_edges(np.exp(self.chain), [end[:, inner] for end in beliefs.chain_ends], inner, inner + 1)
-        skip = of_edges(np.exp(self.skip), beliefs.skip_ends, graph.earlier, graph.later)
-        return [np.transpose(weights), chain, skip + skip.T]
+        potential, (left, right) = np.exp(self.chain), (_normalised(end[:, inner]) for end in beliefs.chain_ends)
+        expected = potential * (left / ((potential.T @ left) * right).sum(axis=0) @ right.T)
+
+        at_heads, at_tails = beliefs.skip_ends
+        skip = at_heads @ errors[:, graph.later].T + errors[:, graph.earlier] @ at_tails.T
+        skip[0] = skip[:, 0] = 0
+        return [np.transpose(weights), expected - observed[:, inner] @ observed[:, inner + 1].T, skip]
 
 
 def fit_crf(
     batches: Sequence[tuple[TokenGraph, np.ndarray]],
     n_features: int,
     n_labels: int,
-    epochs: int = 8,
+    epochs: int = 6,
     learning_rate: float = 0.5,
     penalty: float = 0.1,
 ) -> SkipChainCrf:
     """Maximise the L2-penalised likelihood of batches of graphs and their tokens' labels, with AdaGrad."""
     tables = [np.zeros((size, n_labels), np.float32) for size in (n_features, n_labels, n_labels)]
+    tables[-1][1:, 1:] = _FIRST_SKIP_REWARD * np.eye(n_labels - 1)
     squares = [np.ones_like(table) for table in tables]
     model = SkipChainCrf(*tables)
     for graph, labels in [*batches] * epochs:

@@ -30,7 +30,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _SAMPLES_PER_STEP = 50
-_LEAST_SAMPLES_PER_WORD = 3
+# Rarer words count as unknown, so that a name is learned from its surroundings and not by heart.
+_LEAST_SAMPLES_PER_WORD = 15
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -73,7 +74,7 @@ class PiiModel:
     vocabulary: pd.Index
     field: SkipChainCrf
 
-    def find(self, texts: Sequence[str], min_probability: float = 0.7) -> list[list[Span]]:
+    def find(self, texts: Sequence[str], min_probability: float = 0.9) -> list[list[Span]]:
         """Each text's pattern matches, and the runs of tokens that are personal with at least ``min_probability``."""
         matched, tokens = [match_patterns(text) for text in texts], Tokens.of(texts)
         if not len(tokens.words):

@@ -102,7 +102,7 @@ def write_in(passage: str, rng: random.Random) -> tuple[str, list[tuple[str, int
     return text.rstrip(), spans
 
 
-def labelled_passages(docs: DataFrame, n_samples: int = 1_500, seed: int = 1) -> DataFrame:
+def labelled_passages(docs: DataFrame, n_samples: int = 3_000, seed: int = 1) -> DataFrame:
     """``n_samples`` rows of ``text`` and ``spans``, made from at most as many passages of the corpus."""
     rng = random.Random(seed)
     passages = sample_passages(docs, n_samples, seed) or [_FILLER]
