@@ -56,7 +56,8 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], turn
         "part",
         "piece",
         "bigint(size(messages)) AS n_messages",
-        *(f"aggregate(messages.{name}, 0L, (total, n) -> total + coalesce(n, 0)) AS {name}" for name in ("n_calls", "n_results")),
+        "aggregate(messages.n_calls, 0L, (total, n) -> total + coalesce(n, 0)) AS n_calls",
+        "aggregate(messages.n_results, 0L, (total, n) -> total + coalesce(n, 0)) AS n_results",
         "array_sort(array_distinct(flatten(problems))) AS problems",
         """concat('{"messages":[', array_join(messages.json, ','), ']}') AS json""",
     )
@@ -125,13 +126,14 @@ def _as_json(**fields: Column) -> Column:
 def _plain_entries(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     def checked(call: Column, rank: Column) -> Column:
         def with_arguments(arguments: Column) -> Column:
-            valid = F.coalesce(*(F.when(call["name"] == name, conforms(arguments, schema)) for name, schema in tools.items()), F.lit(True))
+            verdicts = (F.when(call["name"] == name, conforms(arguments, schema)) for name, schema in tools.items())
+            needs_later_call = F.exists(call.depends_on, lambda other: F.array_position("calls.id", other) > rank)
             problems = _named(
                 missing_call_id=call.id.isNull(),
                 unknown_tool=~F.coalesce(call["name"].isin(list(tools)), F.lit(False)),
                 malformed_arguments=arguments.isNull(),
-                invalid_arguments=arguments.isNotNull() & ~valid,
-                dependency_cycle=F.exists(call.depends_on, lambda other: F.array_position(F.col("calls.id"), other) > rank),
+                invalid_arguments=arguments.isNotNull() & ~F.coalesce(*verdicts, F.lit(True)),
+                dependency_cycle=needs_later_call,
             )
             shown = F.coalesce(arguments, call.arguments.cast("variant"))
             written = F.struct(shown.alias("arguments"), call.id.alias("id"), call["name"].alias("name"))
@@ -147,7 +149,8 @@ def _plain_entries(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
             orphan_result=role == "tool",
         )
         json = _as_json(content=F.col("content"), role=role, tool_calls=F.when(F.size(calls) > 0, calls.written))
-        return F.struct(json.alias("json"), F.size(calls).alias("n_calls"), F.concat(own, F.flatten(calls.problems)).alias("problems"))
+        problems = F.concat(own, F.flatten(calls.problems))
+        return F.struct(json.alias("json"), F.size(calls).alias("n_calls"), problems.alias("problems"))
 
     described = F.inline(F.array(bind(F.transform("calls", checked), entry)))
     return rows.select("conv_id", "place", F.lit(-1).alias("rank"), described)
@@ -188,5 +191,6 @@ def _in_records(entries: DataFrame, rows: DataFrame, turns_per_record: int) -> D
     crowded = materialize(sizes.selectExpr("conv_id", "part", f"count DIV {turns_per_record} AS ways"), "crowded-parts")
     turn = f"coalesce(pmod(place.turn, {turns_per_record}) + 1, 0)"
     piece = F.expr(f"coalesce({turn} * ways + shiftright(shiftright(place.tie, 32) * ways, 31), 0)")
-    parts = join_on(entries.withColumn("part", part), broadcast_if_small(crowded), ["conv_id", "part"], "left", null_safe=True)
-    return parts.withColumn("piece", piece)
+    entries = entries.withColumn("part", part)
+    with_ways = join_on(entries, broadcast_if_small(crowded), ["conv_id", "part"], "left", null_safe=True)
+    return with_ways.withColumn("piece", piece)

@@ -76,7 +76,8 @@ class SkipChainCrf:
             for _ in range(SWEEPS):
                 at_heads = _normalised(in_context * from_earlier)[:, head]
                 at_tails = _normalised(in_context * from_later)[:, tail]
-                from_earlier[:, tail], from_later[:, head] = np.exp(self.skip.T @ at_heads), np.exp(self.skip @ at_tails)
+                from_earlier[:, tail] = np.exp(self.skip.T @ at_heads)
+                from_later[:, head] = np.exp(self.skip @ at_tails)
             local[:, mentions] = _normalised(mention_local * from_earlier * from_later)
         return _Beliefs(
             _normalised(local * from_left * from_right),

@@ -78,12 +78,9 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """The rows that :func:`find_contamination`, given ``options``, doesn't call contaminated, with all their columns."""
-    return without_rows(docs, find_contamination(docs, benchmark, **options).where("contaminated").transform(_stored_keys))
-
-
-def _stored_keys(rows: DataFrame) -> DataFrame:
-    return materialize(rows.select(*ROW_KEY), "contaminated-keys")
+    """The rows that :func:`find_contamination` with these ``options`` finds clean enough, with all their columns."""
+    contaminated = find_contamination(docs, benchmark, **options).where("contaminated")
+    return without_rows(docs, materialize(contaminated.select(*ROW_KEY), "contaminated-keys"))
 
 
 def _windows(items: list[bytes], window_words: int) -> list[list]:
@@ -112,8 +109,9 @@ def _prefixes(docs: DataFrame, windows: DataFrame, lengths: Sequence[int], min_c
     )
     wanted = _bloom_filter(windows.select(F.explode("shingles").alias("shingle")))
     count = partial(_shingle_counts, wanted=wanted, lengths=lengths)
-    counts = map_batches(docs.select(utf8_text()), count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    counted = lookup_join(shingles, materialize(counts, "shingle-counts"), ["shingle"], broadcast_bytes=BROADCAST_BYTES)
+    per_slice = map_batches(docs.select(utf8_text()), count, "shingle long, n long")
+    counts = materialize(per_slice.groupBy("shingle").agg(F.sum("n").alias("n")), "shingle-counts")
+    counted = lookup_join(shingles, counts, ["shingle"], broadcast_bytes=BROADCAST_BYTES)
     by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("n"), "shingle", "offset")
     ranked = counted.withColumn("rank", F.row_number().over(by_rarity))
     return ranked.where("rank <= n_shingles - needed + 1 AND n IS NOT NULL").drop("rank", "n")

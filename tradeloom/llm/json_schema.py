@@ -25,7 +25,7 @@ _BOUNDS = {
     "string": {"minLength": operator.ge, "maxLength": operator.le},
     "array": {"minItems": operator.ge, "maxItems": operator.le},
 }
-_KEYWORDS = {"type", "enum", "pattern", "items", "properties", "required", "additionalProperties"}.union(*_BOUNDS.values())
+_KEYWORDS = {"type", "enum", "pattern", "items", "properties", "required", "additionalProperties"}
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 
 
@@ -41,7 +41,7 @@ def parse_strictly(text: Column) -> Column:
 
 def conforms(value: Column, schema: Mapping) -> Column:
     """Whether a variant that isn't null satisfies ``schema``. A keyword that isn't supported raises ``ValueError``."""
-    if unsupported := schema.keys() - _KEYWORDS - _ANNOTATIONS:
+    if unsupported := schema.keys() - _KEYWORDS.union(_ANNOTATIONS, *_BOUNDS.values()):
         raise ValueError(f"unsupported JSON Schema keywords: {sorted(unsupported)}")
 
     def is_a(*types: str) -> Column:

@@ -77,7 +77,7 @@ SENTENCES = {
     **{f"spdx_{name}": rf"spdx license identifier {name.lower().replace('-', ' ')}" for name, _, _ in _NAMED},
     **{f"grant_{name}": f"{_UNDER} {prose}" for name, _, prose in _NAMED},
     "public_domain": r"(?:released|dedicated|placed|is) (?:in|into|to) the public domain",
-    "no_copying": r"(?:unauthorized copying|may not be (?:copied|reproduced|redistributed)).{0,120} (?:prohibited|permission)",
+    "no_copying": r"(?:unauthorized copying|may not be (?:copied|reproduced)).{0,120} (?:prohibited|permission)",
     "non_commercial": r"(?:for non ?commercial (?:use|purposes) only|not for commercial use)",
     "rights_reserved": r"(?:all rights reserved|alle rechte vorbehalten|tous droits réservés|derechos reservados)",
     "copyright": r"copyright (?:c|\d{4})",

@@ -47,14 +47,15 @@ class Mix:
         rows = _join(docs.select(F.struct("*").alias("row"), F.inline(F.array(self.described))), self.places, ["pool"])
 
         def copies(stretch: Column) -> Column:
-            epochs = [F.shiftright(place - F.col("ticket"), _TICKET_BITS) for place in (stretch.last, stretch.first - 1)]
-            return F.array_repeat(stretch.source, (epochs[0] - epochs[1]).cast("int"))
+            last_epoch = F.shiftright(stretch.last - F.col("ticket"), _TICKET_BITS)
+            epoch_before = F.shiftright(stretch.first - 1 - F.col("ticket"), _TICKET_BITS)
+            return F.array_repeat(stretch.source, (last_epoch - epoch_before).cast("int"))
 
         draws = F.when(F.col("size") > 0, F.flatten(F.transform("stretches", copies)))
         return rows.select("row", "size", F.coalesce(draws, F.array()).alias("draws"))
 
     def corpus(self, docs: DataFrame) -> DataFrame:
-        """One row per copy taken, with ``copy_no`` from 0 and ``drawn_for``, which replace any columns of these names."""
+        """One row per copy taken, with ``copy_no`` from 0 and ``drawn_for``, which replace columns so named."""
         copies = self.draw(docs).select("row", F.posexplode("draws"))
         row = F.col("row").withField("copy_no", F.col("pos")).withField("drawn_for", F.col("col"))
         return copies.select(row.alias("row")).select("row.*")
@@ -81,7 +82,8 @@ def plan_mix(
     """
     if not 0 < max_epochs < 1 << (63 - _TICKET_BITS):
         raise ValueError(f"max_epochs must be from 1 to {(1 << (63 - _TICKET_BITS)) - 1}")
-    described = _described(F.array("source") if sources is None else sources, word_count() if size is None else size, seed)
+    sources, size = F.array("source") if sources is None else sources, word_count() if size is None else size
+    described = _described(sources, size, seed)
     rows = docs.select(F.inline(F.array(described)))
     tickets = materialize(rows.groupBy("pool", "ticket").agg(F.sum("size").alias("size")), "tickets")
     pools = materialize(tickets.groupBy("pool").agg(F.sum("size").alias("pool_size")), "pools")
@@ -158,4 +160,5 @@ def _places(tickets: DataFrame, stretches: DataFrame, max_epochs: int) -> DataFr
     inside = copies.where("2 * (epoch * pool_size + reached) - size BETWEEN 2 * start AND 2 * end - 1")
     place = F.shiftleft("epoch", _TICKET_BITS) + F.col("ticket")
     bounds = inside.groupBy("pool", "source").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    return bounds.groupBy("pool").agg(F.sort_array(F.collect_list(F.struct("first", "last", "source"))).alias("stretches"))
+    of_pool = F.sort_array(F.collect_list(F.struct("first", "last", "source")))
+    return bounds.groupBy("pool").agg(of_pool.alias("stretches"))

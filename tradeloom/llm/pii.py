@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tradeloom.llm.crf import SkipChainCrf, fit_crf
 from tradeloom.llm.pii_tokens import LABELS, Tokens
 from tradeloom.llm.spans import SPANS, Span, combine, redact
-from tradeloom.llm.tasks import SLICE_BYTES, decoded, map_texts
+from tradeloom.llm.tasks import decoded, map_texts
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
@@ -29,6 +29,8 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+# The messages of a slice this small stay in the processor's cache.
+_SLICE_BYTES = 128 * 1024
 _SAMPLES_PER_STEP = 50
 # Rarer words count as unknown, so that a name is learned from its surroundings and not by heart.
 _LEAST_SAMPLES_PER_WORD = 15
@@ -97,8 +99,8 @@ def fit_pii_model(samples: DataFrame, max_samples: int = 5_000) -> PiiModel:
     if not rows:
         raise ValueError("there is no labelled text to fit the model to")
     everything = Tokens.of([row.text for row in rows])
-    in_samples = pd.DataFrame({"word": everything.words, "text": everything.texts}).drop_duplicates()["word"].value_counts()
-    vocabulary = pd.Index(np.sort(in_samples.index[in_samples >= _LEAST_SAMPLES_PER_WORD]))
+    in_samples = pd.Series(everything.texts).groupby(everything.words).nunique()
+    vocabulary = in_samples.index[in_samples >= _LEAST_SAMPLES_PER_WORD]
 
     batches = []
     for batch in batched(rows, _SAMPLES_PER_STEP):
@@ -115,7 +117,7 @@ def scan_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     shuffled. The model is broadcast; the bound on its samples bounds its size.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(docs, ["doc_id"], lambda utf8: [shared.value.find(decoded(utf8))], f"spans {SPANS}", SLICE_BYTES // 2)
+    return map_texts(docs, ["doc_id"], lambda utf8: [shared.value.find(decoded(utf8))], f"spans {SPANS}", _SLICE_BYTES)
 
 
 def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
@@ -129,7 +131,7 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
         texts = decoded(utf8)
         return [[redact(text, spans) if spans else None for text, spans in zip(texts, shared.value.find(texts))]]
 
-    rows = map_texts(docs, [F.struct("*").alias("row")], rewrite, "redacted string", SLICE_BYTES // 2)
+    rows = map_texts(docs, [F.struct("*").alias("row")], rewrite, "redacted string", _SLICE_BYTES)
     row = F.col("row").withField("text", F.coalesce("redacted", "row.text"))
     if "n_chars" in docs.columns:
         length = F.length("redacted").cast(docs.schema["n_chars"].dataType)

@@ -40,7 +40,9 @@ _GIVEN_NAMES = """
     Ahmed Alice Ana Anna Carlos Carmen Daniel David Elena Elizabeth Emma Fatima Hans James Jane Jean Jennifer John José
     Juan Julia Klaus Laura Linda Luis Maria Marie Mary Michael Olga Paul Peter Pierre Priya Robert Sarah Sophie Thomas
 """.split()
-_STREET_FORMS = "{n} {w} Street|{n} {w} Road|{n} {w} Avenue|{n} {w} Lane|{n} {w} Drive|{w} Straße {n}|{n} rue {w}|Calle {w} {n}"
+_STREET_FORMS = """
+    {n} {w} Street|{n} {w} Road|{n} {w} Avenue|{n} {w} Lane|{n} {w} Drive|{w} Straße {n}|{n} rue {w}|Calle {w} {n}
+"""
 # In these, 9 stands for any digit and X for any capital.
 _NUMBER_FORMS = {
     "phone": ("999-999-9999", "999 999 9999", "999.999.9999", "099 9999 9999", "09 99 99 99 99", "0999/9999999"),
@@ -56,7 +58,8 @@ def _phrases(table: str) -> list[str]:
 
 
 def _word(rng: random.Random) -> str:
-    return "".join(rng.choice("bcdfghjklmnprstvwz") + rng.choice("aeiou") for _ in range(rng.randint(2, 4))).capitalize()
+    syllables = [rng.choice("bcdfghjklmnprstvwz") + rng.choice("aeiou") for _ in range(rng.randint(2, 4))]
+    return "".join(syllables).capitalize()
 
 
 def _value(kind: str, rng: random.Random) -> str:
@@ -74,7 +77,7 @@ def _value(kind: str, rng: random.Random) -> str:
 
 
 def _insertions(phrase: str, rng: random.Random) -> list[list[tuple[str, str | None]]]:
-    """A filled-in phrase and bare further mentions of its value, each as pieces of text with their kind, if personal."""
+    """A filled-in phrase and bare further mentions of its value, as pieces of text with their kind, if personal."""
     before, *slot = re.split(r"[{}]", phrase)
     if not slot:
         return [[(phrase, None)]]

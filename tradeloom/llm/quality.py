@@ -40,9 +40,9 @@ LEAST_ACCURACIES = (0.9, 0.3)
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes on ``measure``, an SQL expression over the signals: for at ``good`` or beyond, against at ``bad`` or beyond.
+    """Votes for a document whose ``measure`` is at ``good`` or beyond, and against one at ``bad`` or beyond.
 
-    Between the two, or where the measure is null, the rule abstains.
+    The measure is an SQL expression over the signals. Between the two marks, or where it is null, the rule abstains.
     """
 
     name: str
@@ -123,9 +123,10 @@ def _with_equal_neighbour(items: Column, key: Callable[[Column], Column]) -> Col
     """The items of an array whose key occurs more than once. Sorting the items must bring equal keys together."""
 
     def keep(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda item, i: (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
-        )
+        def has_twin(item: Column, at: Column) -> Column:
+            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return bind(F.sort_array(items), keep)
 

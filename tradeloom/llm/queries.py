@@ -71,13 +71,14 @@ def pii_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many of its words a mix takes whose sources weigh 1, 2 and 3 in turn, and its source's target."""
+    """Per document, its source's target and the words taken in a mix whose sources weigh 1, 2 and 3 in turn."""
     sizes = materialize(load_documents(spark, data_dir).select("doc_id", "source", word_count().alias("size")), "sizes")
     mix = plan_mix(sizes, cyclic_weights(sizes), size=F.col("size"))
     drawn = mix.draw(sizes).selectExpr("row.doc_id", "string(row.source) AS source", "size", "size(draws) AS n_copies")
     quotas = mix.quotas.select("source", "source_size", "target")
     joined = lookup_join(drawn, quotas, ["source"], null_safe=True, broadcast_bytes=BROADCAST_BYTES, key_source=sizes)
-    return joined.selectExpr("doc_id", "size", "source_size", "target", "size * n_copies AS taken", "source", "n_copies")
+    taken = F.expr("size * n_copies AS taken")
+    return joined.select("doc_id", "size", "source_size", "target", taken, "source", "n_copies")
 
 
 def token_report(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -109,11 +109,12 @@ def _transition_probabilities(counts: np.ndarray) -> np.ndarray:
 def labelled_tokens(docs: DataFrame, per_label: int = 10_000, max_passages: int = 2_000, seed: int = 1) -> DataFrame:
     """Samples for a corpus without labels: ``per_label`` generated keys, and as many identifiers made of its words.
 
-    The words come from at most ``max_passages`` passages, so that long words of the corpus's languages count as ordinary.
+    The words come from at most ``max_passages`` passages, so the long words of its languages count as ordinary.
     """
     rng = random.Random(seed)
     text = " ".join(sample_passages(docs, max_passages, seed))
-    vocabularies = (_CODE_WORDS, sorted({word.lower() for word in re.findall(r"\b[A-Z]?[a-z]{2,}\b", text)}) or _CODE_WORDS)
+    own_words = sorted({word.lower() for word in re.findall(r"\b[A-Z]?[a-z]{2,}\b", text)})
+    vocabularies = (_CODE_WORDS, own_words or _CODE_WORDS)
 
     def identifier() -> str:
         parts = rng.choices(rng.choice(vocabularies), k=rng.randint(2, 4))

@@ -106,7 +106,7 @@ def _check_supported(saved: dict) -> None:
         saved.get("normalizer"),
         splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
         model.get("type") != "BPE",
-        *(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token.get(option) for token in saved["added_tokens"] for option in ("single_word", "lstrip", "rstrip")),
     ]
     if any(unsupported):

@@ -136,7 +136,8 @@ def _walk(paths: np.ndarray, tops: np.ndarray, budgets: np.ndarray) -> np.ndarra
         close = two_leaves & (np.bitwise_count(paths[left] ^ paths[right]) <= budgets[-1])
         unite(roots, left[close], right[close])
         run = np.cumsum(np.diff(roots, prepend=0) != 0)
-        connected = (roots[left] == roots[right]) & (run[left] == run[left_end - 1]) & (run[right] == run[right_end - 1])
+        each_in_one_set = (run[left] == run[left_end - 1]) & (run[right] == run[right_end - 1])
+        connected = each_in_one_set & (roots[left] == roots[right])
         if (undecided := ~two_leaves & ~connected).any():
             stack.append((depth + 1, _descend(paths, pairs[:, undecided], depth, budgets[depth])))
     return roots
