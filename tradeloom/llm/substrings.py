@@ -34,18 +34,23 @@ WINDOW_WORDS = 13
 # Passages are cut on this grid of the earlier document, so that near copies ask for the same pieces of it.
 _WINDOWS_PER_PASSAGE = 256
 _SHARDS_PER_BUCKET = 8
+# The part of a hash that chooses its bucket needn't be sent, and with this many buckets that is a whole byte.
+_LEAST_BUCKETS = 256
 
 _PARCELS = "bucket long, parcel binary"
 _POINTERS = "doc_id long, version long, first_id long, first_version long, start long, end long"
 _PASSAGE = ["first_id", "first_version", "start", "end"]
 _SPELLED = "first_id long, first_version long, start long, end long, passage binary"
-_RESULT = "doc_id long, version long, n_words long, n_removed long, removed array<struct<start long, end long>>, text string"
+_RANGES = "array<struct<start long, end long>>"
+_RESULT = f"doc_id long, version long, n_words long, n_removed long, removed {_RANGES}, text string"
 
 # The lines of a matrix of windows.
 _HASH, _DOC, _VERSION, _POSITION, _RECURS = range(5)
 
 
-def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, shard_bytes: int = MIB // 2) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window_words: int = WINDOW_WORDS, shard_bytes: int = MIB // 2
+) -> DataFrame:
     """Every row's ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` ranges of words, and the remaining ``text``.
 
     A word goes if it lies in ``window_words`` consecutive words that also occur, exactly so, in a document with a
@@ -63,7 +68,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), version.cast("long").alias("version"), utf8_text())
     if n_ids == n_rows:
         return _remove(rows, window_words, n_shards, shard_bytes).drop("version")
-    once = materialize(_remove(materialize(rows.distinct(), "texts"), window_words, n_shards, shard_bytes), "kept-words")
+    texts = materialize(rows.distinct(), "distinct-texts")
+    once = materialize(_remove(texts, window_words, n_shards, shard_bytes), "kept-words")
     return lookup_join(rows.drop("utf8"), once, ["doc_id", "version"], null_safe=True).drop("version")
 
 
@@ -81,11 +87,11 @@ def _remove(texts: DataFrame, window_words: int, n_shards: int, shard_bytes: int
     n_buckets, bucket_bytes = math.ceil(n_shards / _SHARDS_PER_BUCKET), shard_bytes * _SHARDS_PER_BUCKET
     pointers = _recurring_passages(texts, window_words, n_buckets, bucket_bytes)
     wanted = materialize(pointers.select(shard(), *_PASSAGE).distinct(), "recurring-passages")
+    requests = materialize(wanted.select(*_PASSAGE).distinct(), "distinct-passages")
     # Spark frees a shuffle's files when it collects the plan as garbage. Those of the windows are the largest.
     texts.sparkSession._jvm.System.gc()
 
-    requests = wanted.select(*_PASSAGE).distinct().select(shard("first_id", "first_version"), *_PASSAGE)
-    spelled = with_texts(requests, _spell_passages, _SPELLED)
+    spelled = with_texts(requests.select(shard("first_id", "first_version"), *_PASSAGE), _spell_passages, _SPELLED)
     # A passage is wanted at most once per shard, however many documents repeat it.
     passages = wanted.join(spelled.hint("shuffle_hash"), _PASSAGE).select("shard", "first_id", "passage")
     return with_texts(passages, partial(_scan_shard, automaton_bytes=shard_bytes), _RESULT)
@@ -96,7 +102,7 @@ def _recurring_passages(texts: DataFrame, window_words: int, n_buckets: int, buc
 
     There are as many windows as words, so they travel in compressed parcels instead of one row each.
     """
-    n_buckets = max(n_buckets, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_buckets = max(n_buckets, _LEAST_BUCKETS, 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def by_bucket(parcels: DataFrame, work: Callable[[list[bytes]], Sequence], ddl: str) -> DataFrame:
         schema = arrow_schema(ddl)
@@ -115,19 +121,21 @@ def _parcels(matrix: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, list[
     starts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
     compress, parcels = zstandard.ZstdCompressor(level=1).compress, []
     for start, end in pairwise([*starts, len(order)]):
-        first_line, *_ = columns = matrix.take(order[start:end], axis=1)
-        planes = np.diff(columns[1:], prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T
-        parcels.append(int(end - start).to_bytes(8) + first_line.astype("<i8").tobytes() + compress(planes.tobytes()))
+        columns = matrix.take(order[start:end], axis=1).astype("<i8", copy=False)
+        columns[1:] = np.diff(columns[1:], prepend=0)
+        # The first line is random, and would spoil the compression of the others.
+        first, others = (compress(part.view(np.uint8).reshape(-1, 8).T.tobytes()) for part in np.split(columns, [1]))
+        parcels.append(len(first).to_bytes(4) + first + others)
     return buckets[order[starts]], parcels
 
 
 def _unpacked(parcels: Iterable[bytes]) -> np.ndarray:
     decompress, matrices = zstandard.ZstdDecompressor().decompress, []
     for parcel in parcels:
-        first_line = np.frombuffer(parcel, "<i8", count=int.from_bytes(parcel[:8]), offset=8)
-        planes = np.frombuffer(decompress(parcel[8 + first_line.nbytes :]), np.uint8).reshape(8, -1)
-        steps = np.stack(list(planes), axis=1).view("<i8").reshape(-1, len(first_line))
-        matrices.append(np.vstack([first_line, np.cumsum(steps, axis=1)]))
+        cut = 4 + int.from_bytes(parcel[:4])
+        planes = (np.frombuffer(decompress(part), np.uint8).reshape(8, -1) for part in (parcel[4:cut], parcel[cut:]))
+        first, steps = (np.stack(list(part), axis=1).view("<i8").ravel() for part in planes)
+        matrices.append(np.vstack([first, np.cumsum(steps.reshape(-1, len(first)), axis=1)]))
     return np.hstack(matrices)
 
 
@@ -157,7 +165,9 @@ def _shares_of_windows(batches: Iterator[pa.RecordBatch], window_words: int, sha
         yield np.hstack(waiting)
 
 
-def _deal_windows(batches: Iterator[pa.RecordBatch], window_words: int, n_buckets: int, share_bytes: int) -> Iterator[tuple]:
+def _deal_windows(
+    batches: Iterator[pa.RecordBatch], window_words: int, n_buckets: int, share_bytes: int
+) -> Iterator[tuple]:
     """Send one window per hash and share of the text to the hash's bucket, so that a popular one can't flood it.
 
     The share's later documents with that hash go to a bucket of their own, along with the window that precedes them.
@@ -167,11 +177,13 @@ def _deal_windows(batches: Iterator[pa.RecordBatch], window_words: int, n_bucket
         first = _earliest(windows)
         leading, later = first == np.arange(len(first)), windows[_DOC] > windows[_DOC, first]
         windows[_RECURS, first[~leading & ~later]] = 1
-        buckets = (windows[_HASH] >> 8) % n_buckets
-        yield _parcels(windows.compress(leading, axis=1), buckets[leading])
+        sent = windows.compress(leading, axis=1)
+        sent[_HASH], buckets = np.divmod(sent[_HASH].view(np.uint64), np.uint64(n_buckets))
+        yield _parcels(sent, buckets.view(np.int64))
         if later.any():
+            own_bucket = n_buckets + int(windows.sum()) % (1 << 62)
+            windows[_HASH] = first
             settled = windows.take(np.union1d(np.flatnonzero(later), first[later]), axis=1)
-            own_bucket = n_buckets + int(settled.sum()) % (1 << 62)
             yield _parcels(settled, np.full(settled.shape[1], own_bucket))
 
 
