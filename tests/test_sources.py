@@ -1,5 +1,6 @@
 import re
 import uuid
+from itertools import cycle
 from types import SimpleNamespace
 
 import pytest
@@ -19,6 +20,21 @@ def test_any_text_survives_csv(spark, tmp_path):
     assert_same_rows(publish(FolderStore(spark, str(tmp_path), "csv"), "texts", df), df)
 
 
+def test_a_last_value_keeps_its_carriage_return(spark, tmp_path):
+    df = frame(spark, "id int, text string", [(1, "ends\r"), (2, "\r")])
+    assert_same_rows(publish(FolderStore(spark, str(tmp_path), "csv"), "texts", df), df)
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_the_files_of_a_folder_may_differ_in_their_line_ends(spark, tmp_path, multiline):
+    (tmp_path / "a.csv").write_bytes(b"name,n\nx,1\n")
+    (tmp_path / "b.csv").write_bytes(b"name,n\r\ny,2\r\n")
+    assert_same_rows(csv_files.read_csv(spark, str(tmp_path), multiline=multiline), [("x", 1), ("y", 2)])
+    (tmp_path / "c.csv").write_bytes(b"n,name\n3,z\n")
+    with pytest.raises(Exception, match="header"):
+        csv_files.read_fields(spark, str(tmp_path), multiline).collect()
+
+
 def test_columns_are_found_by_name_in_files_from_other_tools(spark, tmp_path):
     path = tmp_path / "t.csv"
     path.write_bytes(b'\xef\xbb\xbfFlag,skipped,id,timestamp\r\nTRUE,x,77.0,2024-01-08\r\n1,x,"",\r\nno,x,NaN,\r\n')
@@ -27,14 +43,48 @@ def test_columns_are_found_by_name_in_files_from_other_tools(spark, tmp_path):
     assert rows_of(csv_files.read_csv(spark, str(path), schema)) == expected
 
 
-@pytest.mark.parametrize(("text", "is_shared"), [('a "b", c', True), ("two\nlines", False)])
-def test_a_large_file_is_shared_among_tasks_unless_values_span_lines(spark, tiny_tasks, tmp_path, text, is_shared):
-    df = frame(spark, "id bigint, text string", [(n, text if n % 50 == 0 else None) for n in range(4_000)])
+@pytest.mark.parametrize("task_bytes", ["2000", "128m"])
+@pytest.mark.parametrize("line_ends", [("\n", "\r\n"), ("\r\n", "\n")], ids=["LF first", "CRLF first"])
+@pytest.mark.parametrize("multiline", [None, False])
+def test_a_file_gives_the_same_rows_at_any_task_size(spark, configure, tmp_path, task_bytes, line_ends, multiline):
+    configure("spark.sql.files.maxPartitionBytes", task_bytes)
+    spellings = {"Retail": "Retail", "": None, '""': "", '5" disk': '5" disk', '"a ""b"", c"': 'a "b", c'}
+    if multiline is None:
+        spellings |= {'"two\nlines"': "two\nlines", '"cr\r\nlf"': "cr\r\nlf"}
+    rows = list(zip(range(4_000), cycle(spellings)))
+    lines = [f"id,text{line_ends[0]}", *(f"{n},{text}{line_ends[n // 2_000]}" for n, text in rows), line_ends[1]]
+    (tmp_path / "t.csv").write_bytes("".join(lines).encode())
+    schema = schemas.table(id=schemas.BIGINT, text=schemas.STRING)
+    read = csv_files.read_csv(spark, str(tmp_path / "t.csv"), schema, multiline=multiline)
+    assert_same_rows(read, [(n, spellings[text]) for n, text in rows])
+    assert (read.rdd.getNumPartitions() > 1) == (multiline is False and task_bytes == "2000")
+
+
+def test_the_session_can_state_that_records_are_single_lines(spark, tiny_tasks, configure, tmp_path):
+    (tmp_path / "numbers.csv").write_text("\n".join(["id", *map(str, range(4_000))]))
+    configure(csv_files.MULTILINE_SETTING, "false")
+    assert FolderStore(spark, str(tmp_path)).read("numbers").rdd.getNumPartitions() > 1
+    assert FolderStore(spark, str(tmp_path), multiline=True).read("numbers").rdd.getNumPartitions() == 1
+
+
+def test_written_files_are_small_enough_to_be_read_side_by_side(spark, tiny_tasks, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 1_000)
+    df = frame(spark, "id bigint, text string", [(n, "two\nlines" if n % 50 == 0 else None) for n in range(4_000)])
     stored = publish(FolderStore(spark, str(tmp_path), "csv"), "large", df.coalesce(1))
-    assert (stored.rdd.getNumPartitions() > 1) == is_shared
+    assert stored.rdd.getNumPartitions() == 4
     assert_same_rows(stored, df)
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_folder_without_positions_is_numbered_in_path_order(spark, tiny_tasks, tmp_path, multiline):
+    (tmp_path / "encoded_trades.csv").mkdir()
+    for name, ids in {"a": range(1, 3), "b": range(3, 8), "c": range(8, 2_000)}.items():
+        (tmp_path / "encoded_trades.csv" / f"{name}.csv").write_text("\n".join(["transaction_id", *map(str, ids)]))
+    wanted = schemas.table(**schemas.pick(schemas.ENCODED_TRADES, "row_seq", "transaction_id"))
+    numbered = FolderStore(spark, str(tmp_path), multiline=multiline).read("encoded_trades", wanted)
+    assert_same_rows(numbered, [(n, n) for n in range(1, 2_000)])
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "t.csv").write_text("a,b,c\n1,2.5,x\n,,\n")
     assert csv_files.read_csv(spark, str(tmp_path / "t.csv")).dtypes == [("a", "int"), ("b", "double"), ("c", "string")]

@@ -1,12 +1,13 @@
 """A Spark session with the settings that suit these jobs, and a way to run independent jobs side by side."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -30,6 +31,27 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session without views, whose settings are the caller's plus ``settings``."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
+def in_own_session(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same table or stream in an :func:`own_session`."""
+    spark, session = df.sparkSession, own_session(df.sparkSession, settings)
+    hand_over = f"hand_over_{uuid.uuid4().hex}"
+    df.createGlobalTempView(hand_over)
+    try:
+        return session.table(f"global_temp.{hand_over}")
+    finally:
+        spark.catalog.dropGlobalTempView(hand_over)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent Spark jobs concurrently, so that small ones don't leave the cluster idle.
 

@@ -1,9 +1,15 @@
-"""Header CSV files that round-trip: white space, quotes, line breaks, empty text and nulls all survive."""
+"""Header CSV files that round-trip: white space, quotes, line breaks, empty text and nulls all survive.
+
+Records end in LF or CRLF, in any mixture. ``multiline`` states whether a quoted value may hold a line break. If so, a
+file can't be cut and is read by one task; if not, tasks share large files. Where the argument is left out, the session
+setting ``spark.tradeloom.csv.multiline`` decides, and that is true by default, which is right for every file.
+"""
 
 import datetime
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import (
     ArrayType,
@@ -19,17 +25,31 @@ from pyspark.sql.types import (
 from tradeloom.functions.labels import is_truthy
 from tradeloom.functions.sql_text import quote
 from tradeloom.schemas import EXTERNAL_NAMES
+from tradeloom.session import own_session
 from tradeloom.sources import files
-from tradeloom.sources.sizing import estimated_bytes, task_bytes
 from tradeloom.sources.small import local_frame
 
-_FORMAT = {"header": True, "escape": '"'}
-_WRITE_OPTIONS = {**_FORMAT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+MULTILINE_SETTING = "spark.tradeloom.csv.multiline"
+
+# Written files are about 100 MB at most, so a table that is read file by file still keeps all tasks busy.
+ROWS_PER_FILE = 500_000
+
+# Marks a folder whose lines all end in LF. Elsewhere, a CR that ends a record's last value counts as its line end.
+_LF_ONLY = "_LF_ONLY"
+
+_FORMAT = {"header": "true", "escape": '"'}
+_WRITE_OPTIONS = {**_FORMAT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"}
 # With a null marker that no text holds (U+FFFF is not a character), a bare empty field is null and "" is empty text.
 _READ_OPTIONS = {**_FORMAT, "nullValue": "\uffff", "mode": "FAILFAST", "enforceSchema": False}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, missing_ok: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    missing_ok: bool = False,
+    multiline: bool | None = None,
+) -> DataFrame:
     """Read a header CSV file or a folder of them.
 
     With a ``schema``, only its columns are read, found by name; in Spark's default ANSI mode, a value that doesn't
@@ -38,35 +58,60 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
     """
     if missing_ok and not files.exists(spark, path):
         return local_frame(spark, [], schema) if schema else spark.range(0).select()
-    if schema is None:
-        return spark.read.csv(path, inferSchema=True, multiLine=_read_whole_files(spark, path), **_READ_OPTIONS)
-    return bind_columns(read_fields(spark, path), schema)
+    fields = read_fields(spark, path, multiline)
+    return bind_columns(fields, schema or _inferred_schema(fields))
 
 
-def read_fields(spark: SparkSession, path: str) -> DataFrame:
+def read_fields(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """All columns of header CSV files as text. Files whose headers disagree fail the job."""
-    return spark.read.csv(path, multiLine=_read_whole_files(spark, path), **_READ_OPTIONS)
-
-
-def _read_whole_files(spark: SparkSession, path: str) -> bool:
-    """Whether to give each file to one task, which is always right, rather than cut files at line ends.
-
-    Files too large for one task are cut, unless a quoted value holds a line break. Such a value shows as a line with
-    an odd number of quotes.
-    """
-    lines, too_large = spark.read.text(path), 4 * task_bytes(spark)
-    if estimated_bytes(lines) <= too_large:
-        return True
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    unclosed = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-    return sizes.where(f"length > {too_large}").isEmpty() or not lines.where(unclosed).isEmpty()
+    return _fields(spark, spark.read.options(**_READ_OPTIONS), path, multiline)
 
 
-def stream_csv(reader: DataStreamReader, path: str, schema: StructType) -> DataFrame:
+def stream_csv(
+    spark: SparkSession, reader: DataStreamReader, path: str, schema: StructType, multiline: bool | None = None
+) -> DataFrame:
     """Arriving header CSV files. A stream can't look at a header in advance, so the columns bind by position."""
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    options = _READ_OPTIONS | {"enforceSchema": True}
-    return bind_columns(reader.csv(path, as_text, multiLine=True, **options), schema)
+    reader = reader.schema(as_text).options(**_READ_OPTIONS | {"enforceSchema": True})
+    return bind_columns(_fields(spark, reader, path, multiline), schema)
+
+
+def _fields(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, multiline: bool | None
+) -> DataFrame:
+    if multiline is None:
+        multiline = spark.conf.get(MULTILINE_SETTING, "true").lower() != "false"
+    if not multiline:
+        return reader.csv(path)
+    if files.exists(spark, f"{path}/{_LF_ONLY}"):
+        return reader.csv(path, multiLine=True, lineSep="\n")
+    # The parser of whole files knows one line end only. Of a CRLF it leaves the CR, which makes a blank line a comment.
+    fields = reader.csv(path, multiLine=True, lineSep="\n", comment="\r", enforceSchema=True)
+    if not fields.columns:
+        return fields
+    if not fields.isStreaming and len(fields._jdf.inputFiles()) > 1:
+        _check_headers(spark, path)
+    *others, last = map(quote, fields.columns)
+    value = f"if(endswith({last}, '\\r'), nullif(left({last}, length({last}) - 1), ''), {last})"
+    return fields.selectExpr(*others, f"{value} AS {quote(fields.columns[-1].removesuffix('\r'))}")
+
+
+def _check_headers(spark: SparkSession, path: str) -> None:
+    """Have the line parser compare the headers. Each file gets a task of its own, which stops at the first row."""
+    whole_files = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], "1t")
+    lines = own_session(spark, whole_files).read.csv(path, **_READ_OPTIONS | {"mode": "PERMISSIVE"})
+    lines.limit(1).agg(F.max(F.struct("*"))).collect()
+
+
+def _inferred_schema(fields: DataFrame) -> StructType:
+    """Spark's own inference, applied to the parsed fields so that line ends play no part in it."""
+    spark = fields.sparkSession
+    # The leading constant keeps a row of nulls from being a blank line.
+    records = fields.select(F.to_csv(F.struct(F.lit(0), "*"), _WRITE_OPTIONS))._jdf
+    reader = spark._jsparkSession.read().option("inferSchema", True).option("escape", _FORMAT["escape"])
+    inferred = DataFrame(reader.csv(getattr(records, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())), spark)
+    types = [field.dataType for field in inferred.schema][1:] or [StringType()] * len(fields.columns)
+    return StructType([StructField(name, kind) for name, kind in zip(fields.columns, types, strict=True)])
 
 
 def find_header(headers: list[str], name: str) -> str | None:
@@ -97,11 +142,12 @@ def _typed(text: str, kind: DataType) -> str:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write UTF-8 header CSV files into the folder ``path``, one per task."""
+    """Write UTF-8 header CSV files into the folder ``path``. Their names sort in the order of the rows."""
     if len(df.columns) == 1:
         # A lone null would make a blank line, which is skipped. Written as "", it stays a row.
         df = df.toDF("only").selectExpr("coalesce(string(`only`), '')").toDF(*df.columns)
-    df.write.csv(path, mode=mode, **_WRITE_OPTIONS)
+    df.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(path, mode=mode, **_WRITE_OPTIONS)
+    files.write_text(df.sparkSession, f"{path}/{_LF_ONLY}")
 
 
 def export_result(df: DataFrame, folder: str, prefix: str = "result") -> str | None:

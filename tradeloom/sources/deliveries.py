@@ -1,38 +1,44 @@
-"""Delivered text files as a table of numbered lines."""
+"""Delivered files, whose rows have no order but that of their paths and lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeloom.functions.sql_text import quote
 from tradeloom.operators.joins import lookup_join
 from tradeloom.operators.ordering import running_total
 from tradeloom.sources.scratch import materialize
 
 
-def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files under ``path``: ``line_id``, ``file_name``, ``line_no`` (from 1) and ``line_text``.
+def in_file_order(scan: DataFrame) -> DataFrame:
+    """The rows of a file scan, after ``line_id``, ``file_name`` and ``line_no``. Both numbers count rows from 1.
 
     ``line_id`` rises through the files in the order of their paths. Large files are read in blocks by many tasks;
-    each block numbers its own lines and adds the line count of the blocks before it, so the lines are never sorted.
+    each block numbers its own rows and adds the row count of the blocks before it, so the rows are never sorted.
     """
-    block = ["file_path", "block_start"]
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS serial",
-        "value AS line_text",
+    block = ["_file_path", "_block_start"]
+    rows = scan.selectExpr(
+        "_metadata.file_path AS _file_path",
+        "_metadata.file_name AS _file_name",
+        "_metadata.file_block_start AS _block_start",
+        "monotonically_increasing_id() AS _serial",
+        "*",
     )
     # The serial numbers depend on how the files were divided, so they are fixed before being used twice.
-    lines = materialize(lines, "file-lines")
-    blocks = lines.groupBy(*block).agg(F.expr("count(*) AS lines"), F.expr("min(serial) AS first_serial"))
+    rows = materialize(rows, "file-rows")
+    blocks = rows.groupBy(*block).agg(F.expr("count(*) AS lines"), F.expr("min(_serial) AS first_serial"))
     offsets = running_total(blocks, [], block, "lines", "up_to").selectExpr(
         *block,
-        "up_to - lines - first_serial + 1 AS id_shift",
-        "min(up_to - lines) OVER (PARTITION BY file_path) AS before_file",
+        "up_to - lines - first_serial + 1 AS _id_shift",
+        "min(up_to - lines) OVER (PARTITION BY _file_path) AS _before_file",
     )
-    return lookup_join(lines, materialize(offsets, "block-offsets"), block, "inner").selectExpr(
-        "serial + id_shift AS line_id",
-        "url_decode(replace(file_name, '+', '%2B')) AS file_name",
-        "serial + id_shift - before_file AS line_no",
-        "line_text",
+    return lookup_join(rows, materialize(offsets, "block-offsets"), block, "inner").selectExpr(
+        "_serial + _id_shift AS line_id",
+        "url_decode(replace(_file_name, '+', '%2B')) AS file_name",
+        "_serial + _id_shift - _before_file AS line_no",
+        *map(quote, scan.columns),
     )
+
+
+def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files under ``path`` as ``line_text``, numbered as by :func:`in_file_order`."""
+    return in_file_order(spark.read.text(path, lineSep="\n")).withColumnRenamed("value", "line_text")

@@ -28,7 +28,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined in the JVM, which saves several calls from Python per entry.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\n") if path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -53,6 +56,14 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def create_at_once(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that no reader can see half written."""
+    write_text(spark, f"{path}.draft", text)
+    file_system, location = locate(spark, path)
+    if not file_system.rename(locate(spark, f"{path}.draft")[1], location):
+        raise OSError(f"could not create {path}")
+
+
 def check_not_read(df: DataFrame, path: str) -> None:
     """Refuse to overwrite ``path`` with rows that come from it. Spark would delete the files before reading them."""
     spark = df.sparkSession

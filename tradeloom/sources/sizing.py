@@ -22,11 +22,6 @@ def broadcasts_by_itself(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def task_bytes(spark: SparkSession) -> int:
-    """How much of a file the session gives to one task."""
-    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-
-
 def spread(df: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Share a table among the cores if it is one small file, which has too few row groups to keep them busy.
 
