@@ -39,6 +39,11 @@ def write_parquet(path, schema, rows):
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), path)
 
 
+def files_under(folder):
+    """Every file with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def rows_of(df):
     return list(zip(*(values.to_pylist() for values in df.toArrow().columns)))
 

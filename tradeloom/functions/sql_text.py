@@ -46,6 +46,12 @@ def case(branches: Iterable[tuple[str, str]], otherwise: str) -> str:
     return f"CASE {whens} ELSE {otherwise} END" if whens else otherwise
 
 
+def row_hash(columns: Iterable[str], seed: int = 0) -> str:
+    """A 64-bit hash of these columns. Spark's hashes skip nulls, so the places of the nulls are hashed as well."""
+    names = [quote(name) for name in columns]
+    return f"xxhash64({', '.join([str(seed), *names, *(f'isnull({name})' for name in names)])})"
+
+
 def with_expressions(df: DataFrame, expressions: Mapping[str, str], drop: Iterable[str] = ()) -> DataFrame:
     """``withColumns`` for SQL text: replace columns in place, append new ones, and leave out ``drop``."""
     dropped = set(drop)

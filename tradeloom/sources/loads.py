@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tradeloom.operators.joins import lookup_join
 from tradeloom.operators.upserts import latest_per_key, untouched_rows
-from tradeloom.sources import files
+from tradeloom.sources import files, months
 from tradeloom.sources.scratch import scratch_scope
 
 # The number under which a table's starting rows are kept, ahead of load 0.
@@ -24,17 +24,20 @@ class LoadFolder:
     """The folders ``<path>/load=<n>``. Any Parquet reader sees them as one table.
 
     A load counts once Spark has left its ``_SUCCESS`` file, so one that was interrupted is not read here.
+    With ``by_month``, each load of trades is partitioned further by their month.
     """
 
     spark: SparkSession
     path: str
+    by_month: bool = False
 
-    def _folder(self, load: int) -> str:
+    def folder(self, load: int) -> str:
+        """Where this load is kept."""
         return f"{self.path}/load={load}"
 
     def has(self, load: int) -> bool:
         """Whether this load was written in full."""
-        return files.exists(self.spark, f"{self._folder(load)}/_SUCCESS")
+        return files.exists(self.spark, f"{self.folder(load)}/_SUCCESS")
 
     def _started(self) -> list[int]:
         names = files.list_names(self.spark, self.path)
@@ -46,32 +49,48 @@ class LoadFolder:
 
     def latest(self, before: int | None = None) -> int | None:
         """The number of the last complete load, or of the last one below ``before``."""
+        if before is not None and self.has(before - 1):
+            return before - 1
         candidates = (load for load in reversed(self._started()) if before is None or load < before)
         return next(filter(self.has, candidates), None)
 
     def write(self, load: int, df: DataFrame) -> DataFrame:
         """Store a load, replacing any earlier attempt at it, and continue from the stored rows."""
-        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(load), mode="overwrite")
+        self.store(load, df)
         return self.read([load], df.schema)
 
+    def store(self, load: int, df: DataFrame) -> None:
+        """Store a load, replacing any earlier attempt at it."""
+        if self.by_month:
+            months.write_by_month(df, self.folder(load))
+            self._mark_complete(load)
+        else:
+            writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(self.folder(load), mode="overwrite")
+
     def start_afresh(self, df: DataFrame) -> None:
         """Overwrite the table by these starting rows. Earlier loads and the side tables go with the old rows."""
         files.check_not_read(df, self.path)
-        writer = df.selectExpr("*", f"{FIRST_ROWS} AS load").write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy="load")
-        if files.exists(self.spark, self._folder(FIRST_ROWS)):
-            files.write_text(self.spark, f"{self._folder(FIRST_ROWS)}/_SUCCESS")
-        else:
+        rows = (months.with_month(df) if self.by_month else df).selectExpr("*", f"{FIRST_ROWS} AS load")
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path, mode="overwrite", partitionBy=["load", months.MONTH] if self.by_month else "load")
+        if self.by_month:
+            months.keep_columns(df, self.folder(FIRST_ROWS))
+        elif not files.exists(self.spark, self.folder(FIRST_ROWS)):
             # A partitioned write of no rows leaves no file that would record the columns.
-            self.write(FIRST_ROWS, df.limit(0))
+            self.store(FIRST_ROWS, df.limit(0))
+        self._mark_complete(FIRST_ROWS)
+
+    def _mark_complete(self, load: int) -> None:
+        files.write_text(self.spark, f"{self.folder(load)}/_SUCCESS")
 
     def read(self, loads: Sequence[int] | None = None, schema: StructType | None = None) -> DataFrame:
         """The rows of the given loads; by default of all. A known ``schema`` saves looking it up."""
         loads = self.loads() if loads is None else loads
         if not loads:
             raise FileNotFoundError(f"nothing has been loaded into {self.path}")
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*map(self._folder, loads))
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*map(self.folder, loads), recursiveFileLookup=self.by_month)
 
     def read_latest(self, before: int | None = None) -> DataFrame | None:
         """For a table whose every load is a full snapshot: the last one, if there is any."""
@@ -110,7 +129,7 @@ class KeyedTable:
     def start_with(self, df: DataFrame) -> None:
         """Store the starting rows, unless the table has been started before."""
         if self.snapshots.latest() is None:
-            self.snapshots.write(FIRST_ROWS, df)
+            self.snapshots.store(FIRST_ROWS, df)
 
     def next_load(self) -> int:
         """The number after that of the last complete load."""
@@ -119,7 +138,7 @@ class KeyedTable:
 
     def merge(self, load: int, rows: DataFrame) -> None:
         """Merge a load that has one row per key."""
-        self.changes.write(load, rows.selectExpr("*", f"{load}L AS _load"))
+        self.changes.store(load, rows.selectExpr("*", f"{load}L AS _load"))
         if len(self.changes.loads(after=self.snapshots.latest())) >= self.compact_after:
             self.compact()
 
@@ -128,7 +147,7 @@ class KeyedTable:
         pending = self.changes.loads(after=self.snapshots.latest())
         if pending:
             with scratch_scope(self.spark):
-                self.snapshots.write(pending[-1], self.read())
+                self.snapshots.store(pending[-1], self.read())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a load."""

@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tradeloom.sources.files import locate
 
@@ -49,6 +50,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_all(spark: SparkSession, parts: Iterable[DataFrame], schema: StructType, purpose: str) -> DataFrame:
+    """Write any number of parts into one table, one after the other. A union would grow a plan with each of them."""
+    path = working_folder(spark, purpose)
+    for part in parts:
+        part.write.parquet(path, mode="append")
+    return spark.read.schema(schema).parquet(path)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """For a job that stores all its results: free the working folders that are created inside the block."""

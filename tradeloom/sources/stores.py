@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from tradeloom import schemas
 from tradeloom.functions.parsing import coerce_types
 from tradeloom.functions.sql_text import quote
-from tradeloom.sources import csv_files, files
+from tradeloom.sources import csv_files, files, months
+from tradeloom.sources.deliveries import in_file_order
 from tradeloom.sources.scratch import materialize
 
 
@@ -33,12 +34,14 @@ class TableStore(Protocol):
 class FolderStore:
     """Tables kept as ``<root>/<name>.parquet`` or ``<root>/<name>.csv``, each a file or a folder of files.
 
-    Tables are written in ``file_format``. Reading looks for that format first and then for the other.
+    Tables are written in ``file_format``. Reading looks for that format first and then for the other. As Parquet, the
+    encoded trades are partitioned by month. For ``multiline``, see :mod:`tradeloom.sources.csv_files`.
     """
 
     spark: SparkSession
     root: str
     file_format: str = "parquet"
+    multiline: bool | None = field(default=None, compare=False)
 
     def __post_init__(self) -> None:
         if self.file_format not in ("parquet", "csv"):
@@ -50,11 +53,11 @@ class FolderStore:
 
     def as_csv(self) -> "FolderStore":
         """The same folder, for tables that people and other tools open."""
-        return FolderStore(self.spark, self.root, "csv")
+        return FolderStore(self.spark, self.root, "csv", self.multiline)
 
     def subfolder(self, name: str) -> "FolderStore":
         """A store of the same kind inside this one."""
-        return FolderStore(self.spark, f"{self.root}/{name}", self.file_format)
+        return FolderStore(self.spark, f"{self.root}/{name}", self.file_format, self.multiline)
 
     def locate(self, name: str) -> str | None:
         """The path at which the table lies, if it does."""
@@ -68,22 +71,27 @@ class FolderStore:
         files.check_not_read(df, self.path(name))
         if self.file_format == "csv":
             csv_files.write_csv(df, self.path(name))
+        elif name == "encoded_trades" and "trade_date" in df.columns:
+            months.write_by_month(df, self.path(name))
         else:
             df.write.parquet(self.path(name), mode="overwrite")
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: StructType | None = None, days: months.Days | None = None) -> DataFrame:
+        """A caller that wants only the trades of some ``days`` may say so. It can still get others as well."""
         path = self.locate(name)
         if path is None:
             raise FileNotFoundError(f"{self.root} holds neither {name}.parquet nor {name}.csv")
         if path.endswith(".parquet"):
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
+            stored = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
+            return months.in_months(stored, days).drop("load") if name == "encoded_trades" else stored
         if schema is None and name not in schemas.TABLES:
-            return csv_files.read_csv(self.spark, path)
-        fields = csv_files.read_fields(self.spark, path)
-        if name == "encoded_trades" and "row_seq" not in fields.columns:
-            # A file that another system has appended to records arrival only by the order of its lines.
-            fields = fields.selectExpr("string(monotonically_increasing_id()) AS row_seq", "*")
-        return csv_files.bind_columns(fields, schema or _declared_schema(name, fields.columns))
+            return csv_files.read_csv(self.spark, path, multiline=self.multiline)
+        fields = csv_files.read_fields(self.spark, path, self.multiline)
+        schema = schema or _declared_schema(name, fields.columns)
+        if name == "encoded_trades" and "row_seq" in schema.names and "row_seq" not in fields.columns:
+            # Files that another system has appended to record arrival only by the order of their names and lines.
+            fields = in_file_order(fields).selectExpr("string(line_id) AS row_seq", "*")
+        return csv_files.bind_columns(fields, schema)
 
     def read_with_text(self, name: str, schema: StructType, as_text: Sequence[str]) -> DataFrame:
         """The columns of ``schema``, some of them as text. From CSV these are taken as written, whatever they hold."""
