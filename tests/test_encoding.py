@@ -1,13 +1,16 @@
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import DataFrame
 
-from tests.helpers import assert_same_rows, column, day, frame, rows_of, small_vocabulary, values_of
+from tests.helpers import assert_same_rows, column, day, frame, plan_of, rows_of, small_vocabulary, values_of
 from tradeloom import schemas
 from tradeloom.operators import audits, encoding, lookups
 from tradeloom.operators.filters import Selection
 from tradeloom.operators.vocabulary import Label, fit_vocabulary, labels_in_order, vocab_first_seen, vocab_sorted
-from tradeloom.plans.encoding import final_table_path
+from tradeloom.plans.encoding import encode_batch, final_table_path, fit_observed_labels
 from tradeloom.queries.dashboard import latest_trades
-from tradeloom.queries.encoding import encode_batch_trades
+from tradeloom.queries.encoding import encode_batch_trades, fit_label_lookup, fit_one_hot_lookup
 from tradeloom.queries.inputs import merged_rows
 from tradeloom.sources.stores import FolderStore
 from tradeloom.streaming.consumers import FinalTable
@@ -114,9 +117,65 @@ def test_the_batch_encoder_stores_what_the_stream_needs(spark, small_dir, tmp_pa
     assert final.count() == encoded.count()
 
 
-def test_too_many_categories_fail_rather_than_get_lost(spark):
-    with pytest.raises(ValueError, match="categories"):
-        fit_vocabulary(spark.range(5_000).selectExpr("string(id) AS x"), orders={}, groups=["x"])
+def test_thousands_of_categories_each_get_an_indicator(spark):
+    vocabulary = fit_vocabulary(spark.range(5_000).selectExpr("string(id) AS x"), orders={}, groups=["x"])
+    assert len(vocabulary.indicator_columns) == 5_000
+
+
+def test_a_quarter_of_a_million_tickers_are_fitted_saved_and_used_inside_spark(spark, small_dir, tmp_path):
+    output, dates = FolderStore(spark, str(tmp_path)), FolderStore(spark, small_dir).read("dim_date")
+    many = spark.range(250_000).selectExpr("id AS transaction_id", "date(NULL) AS trade_date")
+    many = many.selectExpr("*", "format_string('T%06d', transaction_id) AS stock_ticker")
+    codes = fit_observed_labels(many, dates, output)
+    assert codes.inputFiles() and codes.where("original_value = format_string('T%06d', code)").count() == 250_000
+
+    output.replace("saved_one_hot_lookup", frame(spark, schemas.SAVED_ONE_HOT_LOOKUP, []))
+    labels = {"stock_ticker": lookups.load_vocabulary(output).labels["stock_ticker"]}
+    assert isinstance(labels["stock_ticker"], DataFrame)
+    encoded = encoding.label_encode(many, labels)
+    assert encoded.where("stock_ticker = transaction_id").count() == 250_000
+    assert encoding.label_decode(encoded, labels).exceptAll(many).isEmpty()
+    assert encoding.possible_codes(labels["stock_ticker"], ["T200000", "other", "-1"]) == [-1, 200_000]
+
+
+def test_labels_are_broadcast_only_if_they_are_small(spark, as_if_large, monkeypatch):
+    labels, df = labels_in_order({"x": [str(n) for n in range(500)]}), spark.range(600).selectExpr("string(id) AS x")
+    assert "BroadcastHashJoin" in plan_of(encoding.label_encode(df, labels))
+    monkeypatch.setattr(encoding, "SMALL_TABLE_BYTES", 100)
+    encoded = encoding.label_encode(df, labels)
+    assert "BroadcastHashJoin" not in plan_of(encoded)
+    assert sorted(values_of(encoded, "x")) == [-1] * 100 + list(range(500))
+
+
+def test_a_refit_is_used_and_never_relabels_encoded_rows(spark, small_dir, tmp_path):
+    unused = FolderStore(spark, str(tmp_path / "unused"), "csv")
+    lookups.save_vocabulary(spark, unused, small_vocabulary())
+    tickers = fit_label_lookup(spark, small_dir, unused.root).where("label_column = 'stock_ticker'").count()
+    indicators = sum(values_of(fit_one_hot_lookup(spark, small_dir, unused.root), "indicator_count"))
+    refitted = lookups.load_vocabulary(unused)
+    assert (len(refitted.labels["stock_ticker"]), sum(map(len, refitted.indicators.values()))) == (tickers, indicators)
+
+    in_use = FolderStore(spark, str(tmp_path / "in use"))
+    encode_batch(trades(spark, {}), small_vocabulary(), in_use)
+    for refit in (fit_label_lookup, fit_one_hot_lookup):
+        with pytest.raises(ValueError, match="relabel"):
+            refit(spark, small_dir, in_use.root)
+    assert lookups.load_vocabulary(in_use) == small_vocabulary()
+
+
+def test_an_extension_appends_to_the_saved_entries(spark):
+    saved = small_vocabulary()
+    saved = replace(saved, labels=saved.labels | {"stock_ticker": [Label("B", 7), Label("A", 2)], "day_name": []})
+    new = [("stock_ticker", "Z"), ("stock_ticker", "C"), ("day_name", "Sunday"), ("transaction_type", "buy")]
+    new += [("stock_sector", "FINANCE"), ("stock_sector", "Finance")]
+    extended = lookups.extend_vocabulary(saved, frame(spark, "column_name string, unseen_value string", new))
+    assert extended.labels["stock_ticker"] == [("B", 7), ("A", 2), ("C", 8), ("Z", 9)]
+    assert extended.labels["day_name"] == [("Sunday", 0)]
+    assert extended.indicators["transaction_type"][2:] == [("transaction_type_buy", "transaction_type_buy__2")]
+    assert [item.column for item in extended.indicators["stock_sector"][2:]] == [
+        "stock_sector_finance__2",
+        "stock_sector_finance",
+    ]
 
 
 def test_written_lookups_parse_back(spark):

@@ -1,7 +1,8 @@
 """Readable names for the codes, flags and indicators of the encoded table."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from tradeloom.functions.parsing import to_bigint
 from tradeloom.functions.sql_text import case, literal, quote
@@ -54,14 +55,26 @@ def day_type(is_holiday: str) -> str:
     return f"if({is_truthy(is_holiday)}, 'Holiday', 'Regular Day')"
 
 
+class Decoding(NamedTuple):
+    """How a one-hot group is read: pairs of indicator column and value, and the value if none is true."""
+
+    choices: Sequence[tuple[str, str]]
+    fallback: str | None
+
+
 def first_true(choices: Iterable[tuple[str, str]], default: str | None) -> str:
     """Decode a one-hot group, given as (indicator column, value) pairs. A null indicator is not true."""
     return case(((quote(column), literal(value)) for column, value in choices), f"string({literal(default)})")
 
 
+def standard_decoding(group: str, default: str = "Unknown") -> Decoding:
+    """How the standard indicators of the side, account type or sector are read."""
+    return Decoding([(f"{group}_{value}".lower(), value) for value in STANDARD_CATEGORIES[group]], default)
+
+
 def standard_category(group: str, default: str = "Unknown") -> str:
     """The side, account type or sector that a row's standard indicators name."""
-    return first_true(((f"{group}_{value}".lower(), value) for value in STANDARD_CATEGORIES[group]), default)
+    return first_true(*standard_decoding(group, default))
 
 
 def indicator_bits(columns: Iterable[str]) -> str:

@@ -3,69 +3,86 @@
 All of it is stateless, so the same functions serve tables and streams.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from tradeloom import schemas
-from tradeloom.functions.labels import first_true
+from tradeloom.functions.labels import Decoding, first_true
 from tradeloom.functions.missing import nan_to_null
 from tradeloom.functions.sql_text import literal, literals, quote, with_expressions
-from tradeloom.operators.vocabulary import Indicator, Label, Vocabulary
-from tradeloom.sources.small import local_frame
+from tradeloom.operators.joins import lookup_join
+from tradeloom.operators.vocabulary import SHORT_LIST, Indicator, Label, Labels, Vocabulary, label_items
+from tradeloom.sources.sizing import SMALL_TABLE_BYTES
 
 # The code of a null or unlisted value in the batch encoder.
 UNKNOWN_CODE = -1
 
-# A map literal is searched from end to end. Larger vocabularies are looked up by a broadcast hash join.
-_MAP_LITERAL_ENTRIES = 64
 
+class _Side(NamedTuple):
+    """One side of a label: its type, how it follows from a listed label, and how from a row of a label table."""
 
-def _translate(df: DataFrame, column: str, table: Mapping, kind: DataType) -> tuple[DataFrame, str]:
-    """An expression for a column's value in ``table`` (null if unlisted), and the frame to evaluate it on."""
-    if not table:
-        return df, f"CAST(NULL AS {kind.simpleString()})"
-    if len(table) <= _MAP_LITERAL_ENTRIES:
-        entries = literals(item for pair in table.items() for item in pair)
-        return df, f"try_element_at(map({entries}), {quote(column)})"
-    key, found = f"_key_{column}", f"_found_{column}"
-    schema = schemas.table(**{key: df.schema[column].dataType, found: kind})
-    lookup = local_frame(df.sparkSession, table.items(), schema)
-    return df.join(F.broadcast(lookup), F.col(column) == F.col(key), "left").drop(key), found
+    kind: str
+    of_label: Callable[[Label], object]
+    of_row: str
 
 
-def _as_flag(value: str) -> bool | None:
-    return {"true": True, "false": False}.get(value.lower())
+_CODE = _Side("INT", lambda label: label.code, "code")
+_TEXT = _Side("STRING", lambda label: label.value, "original_value")
+_FLAG = _Side(
+    "BOOLEAN",
+    lambda label: {"true": True, "false": False}.get(label.value.lower()),
+    "try_element_at(map('true', true, 'false', false), lower(original_value))",
+)
 
 
-def label_encode(df: DataFrame, labels: Mapping[str, Sequence[Label]], unknown: int | None = UNKNOWN_CODE) -> DataFrame:
+def _translate(df: DataFrame, column: str, items: Labels, given: _Side, wanted: _Side) -> tuple[DataFrame, str]:
+    """The frame on which an expression gives the other side of a column's first label, or null if it has none."""
+    if not isinstance(items, DataFrame) and len(items) <= SHORT_LIST:
+        table = {given.of_label(item): wanted.of_label(item) for item in reversed(items)}
+        entries = literals(item for pair in table.items() if pair[0] is not None for item in pair)
+        found = f"try_element_at(map({entries}), {quote(column)})" if entries else "NULL"
+        return df, f"CAST({found} AS {wanted.kind})"
+    found = f"_found_{column}"
+    by_key = label_items(df.sparkSession, {column: items}).groupBy(F.expr(given.of_row).alias(column))
+    lookup = by_key.agg(F.expr(f"min_by({wanted.of_row}, item_position)").alias(found))
+    joined = lookup_join(df, lookup, [column], broadcast_bytes=SMALL_TABLE_BYTES)
+    return joined.selectExpr(*map(quote, [*df.columns, found])), found
+
+
+def label_encode(df: DataFrame, labels: Mapping[str, Labels], unknown: int | None = UNKNOWN_CODE) -> DataFrame:
     """Replace values by their codes (the first, if listed twice). Null and unlisted values become ``unknown``."""
     codes = {}
     for column, items in labels.items():
         is_flag = df.schema[column].dataType == schemas.BOOLEAN
-        table = {_as_flag(item.value) if is_flag else item.value: item.code for item in reversed(items)}
-        table.pop(None, None)
-        df, code = _translate(df, column, table, schemas.INT)
+        df, code = _translate(df, column, items, _FLAG if is_flag else _TEXT, _CODE)
         codes[column] = f"coalesce({code}, {literal(unknown)})"
     return with_expressions(df, codes, drop=[f"_found_{column}" for column in labels])
 
 
-def label_decode(df: DataFrame, labels: Mapping[str, Sequence[Label]]) -> DataFrame:
+def label_decode(df: DataFrame, labels: Mapping[str, Labels]) -> DataFrame:
     """Replace codes by their values. An unlisted code passes through as text, or as null in a flag column."""
     values = {}
     for column, items in labels.items():
         if column in schemas.FLAG_COLUMNS:
-            table = {item.code: _as_flag(item.value) for item in reversed(items)}
-            df, flag = _translate(df, column, table, schemas.BOOLEAN)
-            values[column] = f"boolean({flag})"
+            df, values[column] = _translate(df, column, items, _CODE, _FLAG)
         else:
-            df, value = _translate(df, column, {item.code: item.value for item in reversed(items)}, schemas.STRING)
+            df, value = _translate(df, column, items, _CODE, _TEXT)
             values[column] = f"coalesce({value}, string({quote(column)}))"
     return with_expressions(df, values, drop=[f"_found_{column}" for column in labels])
 
 
+def possible_codes(items: Labels, values: Collection[str]) -> list[int]:
+    """The codes that :func:`label_decode` may turn into one of these values."""
+    if isinstance(items, DataFrame):
+        items = items.where(F.col("original_value").isin(*values)).select("original_value", "code").collect()
+    passed_through = [int(value) for value in values if re.fullmatch(r"-?[0-9]{1,10}", value)]
+    return sorted({*(code for value, code in items if value in values), *passed_through})
+
+
 def one_hot_encode(
     df: DataFrame, indicators: Mapping[str, Sequence[Indicator]], columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -90,14 +107,21 @@ def one_hot_decode(
 
     Where none is true the result is ``default``, or without one the group's first value, as an arg-max would give.
     """
-    stored = {name.lower(): name for name in df.columns}
-    values, used = {}, []
+    groups = decodings(df, indicators, default)
+    used = [column for decoding in groups.values() for column, _ in decoding.choices]
+    return with_expressions(df, {group: first_true(*decoding) for group, decoding in groups.items()}, drop=used)
+
+
+def decodings(
+    df: DataFrame, indicators: Mapping[str, Sequence[Indicator]], default: str | None = None
+) -> dict[str, Decoding]:
+    """How :func:`one_hot_decode` reads each group from the columns that ``df`` has."""
+    stored, groups = {name.lower(): name for name in df.columns}, {}
     for group, items in indicators.items():
         choices = [(stored.get(item.column.lower()), item.name.removeprefix(f"{group}_")) for item in items]
         fallback = choices[0][1] if choices and default is None else default
-        values[group] = first_true([choice for choice in choices if choice[0]], fallback)
-        used += [column for column, _ in choices]
-    return with_expressions(df, values, drop=used)
+        groups[group] = Decoding([choice for choice in choices if choice[0]], fallback)
+    return groups
 
 
 def encode(

@@ -1,28 +1,34 @@
 """Saving and loading a vocabulary.
 
 Two lookup tables are shared with other systems. The label lookup has a row per column with parallel lists such as
-``['Monday', 'Tuesday']`` and ``[0, 1]``; the indicator lookup has a row per group with comma-joined names. They can't
-express a comma inside a category or two categories that differ only in case, so a third table, ``vocabulary``, keeps
-one row per item. It is preferred wherever it exists.
+``['Monday', 'Tuesday']`` and ``[0, 1]``; the indicator lookup has a row per group with comma-joined names. These two
+alone say what is listed. They can't express a comma inside a category, or the columns of two categories that differ
+only in case, so a third table, ``indicator_columns``, adds that detail for the names that are still listed.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom import schemas
-from tradeloom.functions.sql_text import literal
-from tradeloom.operators.vocabulary import Indicator, Label, Vocabulary, simplified_name
+from tradeloom.functions.sql_text import literal, literals
+from tradeloom.operators.ordering import number_rows
+from tradeloom.operators.vocabulary import (
+    SHORT_LIST,
+    Indicator,
+    Label,
+    Labels,
+    Vocabulary,
+    label_items,
+    simplified_name,
+)
 from tradeloom.session import run_together
-from tradeloom.sources.small import collect_bounded, local_frame
+from tradeloom.sources.csv_files import unused_name
+from tradeloom.sources.scratch import materialize
+from tradeloom.sources.small import local_frame
 from tradeloom.sources.stores import TableStore
 
-# A vocabulary travels to every task, so its size is checked when it is loaded.
-MAX_ITEMS = 200_000
-
-ONE_HOT_LOOKUP = schemas.table(**schemas.pick(schemas.SAVED_ONE_HOT_LOOKUP), indicator_count=schemas.INT)
-
 _VALUE = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^\s,'"\[\]]++)"""
 _CODE = r"[+-]?[0-9]++"
 
@@ -71,72 +77,122 @@ def expand_lookups(label_lookup: DataFrame, one_hot_lookup: DataFrame) -> DataFr
     return labels.unionByName(indicators, allowMissingColumns=True)
 
 
-def parse_lookups(label_lookup: DataFrame, one_hot_lookup: DataFrame) -> Vocabulary:
+def labels_of(items: DataFrame) -> dict[str, Labels]:
+    """Each label column's part of a table of ``LABEL_ITEMS``. Only short lists leave Spark."""
+    items = items.where(f"source_column IN ({literals(schemas.LABEL_COLUMNS)})")
+    early = f"if(item_position < {SHORT_LIST}, struct(item_position, original_value, code), NULL)"
+    found = items.selectExpr("source_column", early).distinct().collect()
+
+    def of_column(column: str) -> Labels:
+        own = [item for source, item in found if source == column]
+        if None in own:
+            return materialize(items.where(f"source_column = {literal(column)}").drop("source_column"), "labels")
+        return [Label(value, code) for _, value, code in sorted(own)]
+
+    return {column: of_column(column) for column in schemas.LABEL_COLUMNS}
+
+
+def parse_lookups(label_lookup: DataFrame, one_hot_lookup: DataFrame, details: DataFrame | None = None) -> Vocabulary:
     """The vocabulary of the merged trades that the two lookups describe. A column that they omit has no items."""
-    labels: dict[str, list[Label]] = {column: [] for column in schemas.LABEL_COLUMNS}
-    indicators: dict[str, list[Indicator]] = {group: [] for group in schemas.ONE_HOT_COLUMNS}
-    items = collect_bounded(expand_lookups(label_lookup, one_hot_lookup), MAX_ITEMS, "lookup items")
-    for item in sorted(items, key=lambda row: row.item_position):
-        if item.lookup_kind == "label" and item.source_column in labels:
-            labels[item.source_column].append(Label(item.original_value, item.code))
-        elif item.lookup_kind == "one_hot" and item.source_column in indicators:
-            indicators[item.source_column].append(Indicator(item.listed_name, simplified_name(item.listed_name)))
+    labels, groups, stored = run_together(
+        label_lookup.sparkSession,
+        [
+            lambda: labels_of(expand_label_lookup(label_lookup.coalesce(1))),
+            lambda: dict(one_hot_lookup.select(*schemas.SAVED_ONE_HOT_LOOKUP.names).collect()),
+            lambda: [] if details is None else sorted(details.collect(), key=lambda row: row.item_position),
+        ],
+    )
+
+    def of_group(group: str) -> list[Indicator]:
+        listed = groups.get(group) or ""
+        columns = {row.listed_name: row.stored_name for row in stored if row.source_column == group}
+        names = columns if ",".join(columns) == listed else listed.split(",") if listed else []
+        return [Indicator(name, columns.get(name) or simplified_name(name)) for name in names]
+
+    return Vocabulary(labels, {group: of_group(group) for group in schemas.ONE_HOT_COLUMNS})
+
+
+def extend_vocabulary(vocabulary: Vocabulary, unseen: DataFrame, stored_columns: Iterable[str] = ()) -> Vocabulary:
+    """Append distinct rows of ``column_name`` and ``unseen_value`` in code-point order. No saved entry changes.
+
+    New labels take the codes after their column's largest. New indicators avoid the names of ``stored_columns``.
+    """
+    saved = label_items(unseen.sparkSession, vocabulary.labels)
+    is_label = F.col("column_name").isin(*schemas.LABEL_COLUMNS)
+    ends = saved.groupBy(F.col("source_column").alias("column_name")).max("item_position", "code")
+    added = number_rows(unseen.where(is_label), ["unseen_value"], ["column_name"])
+    added = added.join(F.broadcast(ends.toDF("column_name", "last_position", "last_code")), "column_name", "left")
+    position, code = (f"int(coalesce({last}, -1) + sort_position)" for last in ("last_position", "last_code"))
+    labels = labels_of(saved.union(added.selectExpr("column_name", position, "unseen_value", code)))
+
+    indicators = {group: list(items) for group, items in vocabulary.indicators.items()}
+    taken = {name.lower() for name in (*vocabulary.indicator_columns, *stored_columns)}
+    for group, value in sorted(unseen.where(~is_label).collect()):
+        name = f"{group}_{value}"
+        # Reports look for the standard indicators, so no variant spelling may take one of their names.
+        reserved = () if value in schemas.STANDARD_CATEGORIES.get(group, ()) else schemas.STANDARD_INDICATORS
+        column = unused_name(simplified_name(name), taken.union(reserved))
+        taken.add(column)
+        indicators[group].append(Indicator(name, column))
     return Vocabulary(labels, indicators)
 
 
-def label_lookup(spark: SparkSession, labels: Mapping[str, Sequence[Label]]) -> DataFrame:
+def _listed(items: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """A row for each of ``columns``, in order, with its sorted ``items``, which the saved form has in one cell."""
+    places = schemas.table(place=schemas.INT, source_column=schemas.STRING)
+    rows = items.select("source_column", F.struct(*items.columns[1:]).alias("item"))
+    rows = rows.unionByName(local_frame(items.sparkSession, enumerate(columns), places), allowMissingColumns=True)
+    lists = rows.groupBy("source_column").agg(F.expr("max(place) AS place"), F.expr("collect_list(item) AS items"))
+    return lists.coalesce(1).sortWithinPartitions("place").withColumn("items", F.sort_array("items"))
+
+
+def label_lookup(spark: SparkSession, labels: Mapping[str, Labels]) -> DataFrame:
     """The label lookup: one row per column, with parallel lists of values and codes."""
+    escaped = f"regexp_replace(value, {literal(r"[\\']")}, {literal(r"\\$0")})"
+    quoted = f"concat({literal("'")}, {escaped}, {literal("'")})"
+    spelled = f"value -> if(source_column IN ({literals(schemas.FLAG_COLUMNS)}), value, {quoted})"
+    return _listed(label_items(spark, labels), labels).selectExpr(
+        "source_column AS label_column",
+        f"concat('[', array_join(transform(items.original_value, {spelled}), ', '), ']') AS original_values",
+        "concat('[', array_join(CAST(items.code AS ARRAY<STRING>), ', '), ']') AS encoded_values",
+    )
 
-    def spelled(column: str, value: str) -> str:
-        return value if column in schemas.FLAG_COLUMNS else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    rows = [
-        (column, f"[{', '.join(spelled(column, item.value) for item in items)}]", str([item.code for item in items]))
-        for column, items in labels.items()
-    ]
-    return local_frame(spark, rows, schemas.SAVED_LABEL_LOOKUP)
+def list_indicators(items: DataFrame, groups: Iterable[str] = schemas.ONE_HOT_COLUMNS) -> DataFrame:
+    """The indicator lookup with each group's size, from rows of ``source_column``, a sort key and ``listed_name``."""
+    return _listed(items, groups).selectExpr(
+        "source_column AS original_column",
+        "array_join(items.listed_name, ',') AS new_columns",
+        "size(items) AS indicator_count",
+    )
+
+
+def _indicator_items(spark: SparkSession, indicators: Mapping[str, Sequence[Indicator]]) -> DataFrame:
+    rows = [(group, position, *item) for group, items in indicators.items() for position, item in enumerate(items)]
+    return local_frame(spark, rows, schemas.INDICATOR_COLUMNS)
 
 
 def one_hot_lookup(spark: SparkSession, indicators: Mapping[str, Sequence[Indicator]]) -> DataFrame:
     """The indicator lookup: one row per group, with its comma-joined names and their number."""
-    rows = [(group, ",".join(item.name for item in items), len(items)) for group, items in indicators.items()]
-    return local_frame(spark, rows, ONE_HOT_LOOKUP)
+    return list_indicators(_indicator_items(spark, indicators), indicators)
 
 
 def save_vocabulary(spark: SparkSession, store: TableStore, vocabulary: Vocabulary) -> None:
-    """Replace both lookups and the table of items."""
-    items = [
-        (column, position, label.value, label.code, None)
-        for column, labels in vocabulary.labels.items()
-        for position, label in enumerate(labels)
-    ] + [
-        (group, position, indicator.name.removeprefix(f"{group}_"), None, indicator.column)
-        for group, indicators in vocabulary.indicators.items()
-        for position, indicator in enumerate(indicators)
-    ]
+    """Replace both lookups and the names of the indicators' columns."""
     tables = {
-        "saved_label_lookup": label_lookup(spark, vocabulary.labels),
-        "saved_one_hot_lookup": one_hot_lookup(spark, vocabulary.indicators).drop("indicator_count"),
-        "vocabulary": local_frame(spark, items, schemas.VOCABULARY),
+        "saved_label_lookup": lambda: label_lookup(spark, vocabulary.labels),
+        "saved_one_hot_lookup": lambda: one_hot_lookup(spark, vocabulary.indicators).drop("indicator_count"),
+        "indicator_columns": lambda: _indicator_items(spark, vocabulary.indicators).coalesce(1),
     }
-    run_together(spark, [lambda name=name: store.replace(name, tables[name].coalesce(1)) for name in tables])
+    run_together(spark, [lambda name=name: store.replace(name, tables[name]()) for name in tables])
 
 
 def has_vocabulary(store: TableStore) -> bool:
     """Whether :func:`load_vocabulary` will find what it needs."""
-    return store.exists("vocabulary") or (store.exists("saved_label_lookup") and store.exists("saved_one_hot_lookup"))
+    return store.exists("saved_label_lookup") and store.exists("saved_one_hot_lookup")
 
 
 def load_vocabulary(store: TableStore) -> Vocabulary:
     """The vocabulary that was saved in a store, by this library or by another system."""
-    if not store.exists("vocabulary"):
-        return parse_lookups(store.read("saved_label_lookup"), store.read("saved_one_hot_lookup"))
-    labels: dict[str, list[Label]] = {column: [] for column in schemas.LABEL_COLUMNS}
-    indicators: dict[str, list[Indicator]] = {group: [] for group in schemas.ONE_HOT_COLUMNS}
-    items = collect_bounded(store.read("vocabulary"), MAX_ITEMS, "vocabulary items")
-    for column, _, value, code, stored_name in sorted(items, key=lambda row: row.item_position):
-        if stored_name is None:
-            labels.setdefault(column, []).append(Label(value, code))
-        else:
-            indicators.setdefault(column, []).append(Indicator(f"{column}_{value}", stored_name))
-    return Vocabulary(labels, indicators)
+    details = store.read("indicator_columns") if store.exists("indicator_columns") else None
+    return parse_lookups(store.read("saved_label_lookup"), store.read("saved_one_hot_lookup"), details)

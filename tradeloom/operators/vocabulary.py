@@ -8,17 +8,24 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom import schemas
+from tradeloom.functions.sql_text import literal
 from tradeloom.operators.integration import customer_attributes, stock_attributes
+from tradeloom.operators.joins import lookup_join
 from tradeloom.operators.ordering import number_rows
 from tradeloom.sources.csv_files import unused_name
-from tradeloom.sources.small import collect_bounded
+from tradeloom.sources.sizing import SMALL_TABLE_BYTES
+from tradeloom.sources.small import local_frame
 
-# Every indicator is a column, so there can't be arbitrarily many. Beyond this, fitting fails rather than drop any.
-MAX_INDICATORS = 2_000
+# Up to this many labels of a column are written into expressions. More stay in a table and are looked up by a join.
+SHORT_LIST = 64
+
+LABEL_ITEMS = schemas.table(
+    source_column=schemas.STRING, item_position=schemas.INT, original_value=schemas.STRING, code=schemas.INT
+)
 
 FLAG_VALUES = ("False", "True")
 
@@ -38,6 +45,10 @@ class Label(NamedTuple):
     code: int
 
 
+# The labels of one column: a list, or a table of any size with ``item_position``, ``original_value`` and ``code``.
+Labels = Sequence[Label] | DataFrame
+
+
 class Indicator(NamedTuple):
     """An indicator as it is listed, ``<group>_<value>``, and the column that stores it."""
 
@@ -49,7 +60,7 @@ class Indicator(NamedTuple):
 class Vocabulary:
     """Labels per label-encoded column and indicators per one-hot group, each in the order that decides ties."""
 
-    labels: Mapping[str, Sequence[Label]]
+    labels: Mapping[str, Labels]
     indicators: Mapping[str, Sequence[Indicator]]
 
     @property
@@ -76,6 +87,30 @@ def labels_in_order(orders: Mapping[str, Sequence[str]]) -> dict[str, list[Label
     return {column: [Label(value, code) for code, value in enumerate(values)] for column, values in orders.items()}
 
 
+def label_items(spark: SparkSession, labels: Mapping[str, Labels]) -> DataFrame:
+    """The labels of all columns as one table of ``LABEL_ITEMS``."""
+    tables = {column: items for column, items in labels.items() if isinstance(items, DataFrame)}
+    listed = [(name, at, *label) for name in labels if name not in tables for at, label in enumerate(labels[name])]
+    stacked = local_frame(spark, listed, LABEL_ITEMS)
+    for column, items in tables.items():
+        stacked = stacked.union(items.selectExpr(literal(column), *LABEL_ITEMS.names[1:]))
+    return stacked
+
+
+def unseen_values(
+    df: DataFrame, vocabulary: Vocabulary, columns: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
+    """A row of ``column_name`` and ``unseen_value`` for each value of a table or stream that the vocabulary lacks."""
+    categories = {
+        group: [item.name.removeprefix(f"{group}_") for item in items if item.name.startswith(f"{group}_")]
+        for group, items in vocabulary.indicators.items()
+    }
+    known = label_items(df.sparkSession, {**vocabulary.labels, **labels_in_order(categories)})
+    known = known.selectExpr("source_column AS column_name", "original_value AS unseen_value")
+    values = df.unpivot(list(carried), list(columns), *known.columns).where("unseen_value IS NOT NULL")
+    return lookup_join(values, known, known.columns, "left_anti", broadcast_bytes=SMALL_TABLE_BYTES)
+
+
 def observed_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct non-null values of several text columns, as ``source_column`` and ``original_value``."""
     combinations = df.select(*columns).distinct()
@@ -102,15 +137,15 @@ def name_indicators(
     categories: DataFrame,
     groups: Sequence[str] = schemas.ONE_HOT_COLUMNS,
     always: Mapping[str, Sequence[str]] | None = None,
-    limit: int = MAX_INDICATORS,
 ) -> dict[str, list[Indicator]]:
     """One indicator per observed value and per value in ``always``, sorted by value within each group.
 
     Column names ignore case, so variants such as ``buy`` next to ``BUY`` get a numbered column. The plain name is
-    reserved for the standard spelling, which is the one that reports look for.
+    reserved for the standard spelling, which is the one that reports look for. The values are collected because each
+    becomes a column, so they take no more room than the encoded table's schema.
     """
     values = {group: set((always or {}).get(group, ())) for group in groups}
-    for group, value in collect_bounded(categories, limit, "categories to make indicator columns of"):
+    for group, value in categories.collect():
         values[group].add(value)
 
     standard = {f"{group}_{value}" for group, known in schemas.STANDARD_CATEGORIES.items() for value in known}

@@ -1,26 +1,26 @@
 """The second stage of the daily job: hold out rows for the stream, and encode the rest."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from tradeloom import schemas
 from tradeloom.operators import integration
 from tradeloom.operators.encoding import encode
-from tradeloom.operators.lookups import MAX_ITEMS, label_lookup, one_hot_lookup, save_vocabulary
+from tradeloom.operators.lookups import expand_label_lookup, label_lookup, list_indicators, save_vocabulary
 from tradeloom.operators.sampling import SEED, STREAM_FRACTION, split_exact
 from tradeloom.operators.vocabulary import (
     FLAG_VALUES,
-    Label,
     Vocabulary,
+    label_items,
     labels_in_order,
-    name_indicators,
     vocab_first_seen,
     vocab_sorted,
 )
 from tradeloom.session import run_together
-from tradeloom.sources.scratch import scratch_scope
-from tradeloom.sources.small import collect_bounded
+from tradeloom.sources import files
+from tradeloom.sources.scratch import materialize, scratch_scope
 from tradeloom.sources.stores import FolderStore, publish
 from tradeloom.streaming.consumers import FinalTable
 
@@ -74,29 +74,46 @@ def encode_batch(rows: DataFrame, vocabulary: Vocabulary, output: FolderStore) -
     return table.read().drop("origin", "origin_seq")
 
 
-def fit_observed_labels(trades: DataFrame, dates: DataFrame, output: FolderStore) -> dict[str, list[Label]]:
-    """Save a label lookup made from the trades: tickers sorted, days in order of first appearance, and both flags."""
+def fit_observed_labels(trades: DataFrame, dates: DataFrame, output: FolderStore) -> DataFrame:
+    """Save a label lookup made from the trades: tickers sorted, days in order of first appearance, and both flags.
+
+    Returns one row per label. A refit that would change the meaning of the folder's encoded rows is refused.
+    """
+    spark = output.spark
     first_trades = trades.groupBy("trade_date").min("transaction_id").toDF("trade_date", "transaction_id")
     days = first_trades.join(integration.date_attributes(dates), "trade_date")
-
-    def in_order(codes: DataFrame) -> list[str]:
-        return [value for value, _ in sorted(collect_bounded(codes, MAX_ITEMS, "labels"), key=lambda row: row.code)]
-
     tickers, day_names = run_together(
-        output.spark,
-        [
-            lambda: in_order(vocab_sorted(trades, "stock_ticker")),
-            lambda: in_order(vocab_first_seen(days, "day_name", "transaction_id")),
-        ],
+        spark,
+        [lambda: vocab_sorted(trades, "stock_ticker"), lambda: vocab_first_seen(days, "day_name", "transaction_id")],
     )
-    flags = dict.fromkeys(schemas.FLAG_COLUMNS, FLAG_VALUES)
-    labels = labels_in_order({"stock_ticker": tickers, "day_name": day_names, **flags})
-    output.as_csv().replace("saved_label_lookup", label_lookup(output.spark, labels).coalesce(1))
-    return labels
+    fitted = {"stock_ticker": tickers, "day_name": day_names}
+    labels = {column: codes.selectExpr("code AS item_position", "*") for column, codes in fitted.items()}
+    labels |= labels_in_order(dict.fromkeys(schemas.FLAG_COLUMNS, FLAG_VALUES))
+    items = label_items(spark, labels).drop("item_position")
+    _refuse_relabelling(output, "saved_label_lookup", items, expand_label_lookup)
+    output.as_csv().replace("saved_label_lookup", label_lookup(spark, labels))
+    return items.withColumnRenamed("source_column", "label_column")
 
 
 def fit_observed_indicators(categories: DataFrame, output: FolderStore) -> DataFrame:
-    """Save the indicator lookup of the observed categories, and return it with the size of each group."""
-    lookup = one_hot_lookup(output.spark, name_indicators(categories, limit=MAX_ITEMS))
-    output.as_csv().replace("saved_one_hot_lookup", lookup.drop("indicator_count").coalesce(1))
+    """Save the indicator lookup of the observed categories, and return it with the size of each group.
+
+    A refit that would no longer describe the indicator columns of the folder's encoded rows is refused.
+    """
+    names = categories.selectExpr("source_column", "concat(source_column, '_', original_value) AS listed_name")
+    lookup = materialize(list_indicators(names), "indicator-lookup")
+    _refuse_relabelling(output, "saved_one_hot_lookup", lookup.drop("indicator_count"), lambda saved: saved)
+    output.as_csv().replace("saved_one_hot_lookup", lookup.drop("indicator_count"))
     return lookup
+
+
+def _refuse_relabelling(
+    output: FolderStore, name: str, entries: DataFrame, entries_of: Callable[[DataFrame], DataFrame]
+) -> None:
+    if (saved := output.locate(name)) is None:
+        return
+    if not saved.endswith(".csv"):
+        raise ValueError(f"{saved} would hide a refitted lookup; choose another output folder")
+    in_use = output.exists("encoded_trades") or files.exists(output.spark, final_table_path(output))
+    if in_use and not entries_of(output.read(name)).select(*entries.columns).subtract(entries).isEmpty():
+        raise ValueError(f"refitting {name} would relabel the rows encoded in {output.root}; extend it instead")

@@ -18,12 +18,9 @@ from tradeloom.plans import encoding
 from tradeloom.plans.reporting import display_table
 from tradeloom.queries.inputs import merged_rows, saved_vocabulary
 from tradeloom.queries.merging import INTEGRATE_TRADES_SQL
-from tradeloom.sources.small import local_frame
 from tradeloom.sources.stores import FolderStore, publish
 from tradeloom.sources.tables import load_table, output_folder
 
-_LABEL_CODES = schemas.table(label_column=schemas.STRING, original_value=schemas.STRING, code=schemas.INT)
-
 # Takes merged rows, and gives them the batch encoder's codes.
 STANDARD_CODES_SQL = f"""
 SELECT * REPLACE (
@@ -76,8 +73,7 @@ FROM ({STANDARD_CODES_SQL.format(merged="FROM merged")}) AS coded
 def fit_label_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and save label codes from the observed trades: tickers sorted, days as first seen, and both flags."""
     trades, dates = load_table(spark, data_dir, "trades"), load_table(spark, data_dir, "dim_date")
-    labels = encoding.fit_observed_labels(trades, dates, output_folder(spark, output_dir, "lookups"))
-    return local_frame(spark, [(column, *label) for column, items in labels.items() for label in items], _LABEL_CODES)
+    return encoding.fit_observed_labels(trades, dates, output_folder(spark, output_dir, "lookups"))
 
 
 FIT_LABEL_LOOKUP_SQL = """
@@ -144,7 +140,7 @@ SELECT *, regexp_replace(lower(sql_name), '[^a-z0-9]+', '_', 'g') AS indicator F
 
 def decode_for_display(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the encoded trades back into sixteen readable columns, and write them as the CSV display table."""
-    readable = display_table(spark, FolderStore(spark, data_dir))
+    readable = display_table(FolderStore(spark, data_dir))
     return publish(output_folder(spark, output_dir, "display").as_csv(), "display_trades", readable)
 
 

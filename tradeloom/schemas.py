@@ -118,12 +118,20 @@ ENCODED_TRADES = table(
     total_trade_amount=DOUBLE,
 )
 
+STANDARD_INDICATORS = [f"{group}_{value}".lower() for group, values in STANDARD_CATEGORIES.items() for value in values]
+
+
+def encoded_schema(*columns: str) -> StructType:
+    """Some columns of the encoded trades (all by default), and the indicators that every such table has."""
+    return table(**pick(ENCODED_TRADES, *columns), **dict.fromkeys(STANDARD_INDICATORS, BOOLEAN))
+
+
 DISPLAY_TRADES = table(row_seq=BIGINT, **pick(MERGED_TRADES))
 TRADE_FILE_LINES = table(line_id=BIGINT, file_name=STRING, line_no=BIGINT, line_text=STRING)
 TRADE_MESSAGES = table(message_id=BIGINT, shard_no=INT, sent_at=TIMESTAMP, payload=STRING)
 SAVED_LABEL_LOOKUP = table(label_column=STRING, original_values=STRING, encoded_values=STRING)
 SAVED_ONE_HOT_LOOKUP = table(original_column=STRING, new_columns=STRING)
-VOCABULARY = table(source_column=STRING, item_position=INT, original_value=STRING, code=INT, stored_name=STRING)
+INDICATOR_COLUMNS = table(source_column=STRING, item_position=INT, listed_name=STRING, stored_name=STRING)
 ANALYST_REQUESTS = table(request_id=BIGINT, question=STRING, sql_text=STRING)
 
 TABLES = {
@@ -138,7 +146,7 @@ TABLES = {
     "trade_messages": TRADE_MESSAGES,
     "saved_label_lookup": SAVED_LABEL_LOOKUP,
     "saved_one_hot_lookup": SAVED_ONE_HOT_LOOKUP,
-    "vocabulary": VOCABULARY,
+    "indicator_columns": INDICATOR_COLUMNS,
     "analyst_requests": ANALYST_REQUESTS,
 }
 
