@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, rows_of, values_of
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, plan_of, rows_of, values_of
 from tradeloom.operators import sampling
 from tradeloom.queries import merging
+from tradeloom.sources.scratch import materialize
 from tradeloom.sources.stores import FolderStore
 
 
@@ -38,6 +39,15 @@ def test_very_many_copies_are_shared_among_tasks(spark):
     assert max(values_of(marked.groupBy(F.spark_partition_id()).count(), "count")) <= 100_000
 
 
+def test_only_copies_that_part_ways_are_brought_together(spark, monkeypatch):
+    gathered = []
+    monkeypatch.setattr(sampling, "materialize", lambda df, _: gathered.append(df) or materialize(df, "gathered"))
+    marked = sampling.mark_sample(spark.range(20_200).selectExpr("id % 20000 AS x", "'wide' AS y"))
+    assert "Exchange hashpartitioning" not in plan_of(marked)
+    parting = marked.groupBy("x").agg(F.count_distinct("sampled").alias("routes")).where("routes = 2")
+    assert 0 < parting.count() == gathered[0].count() < 50
+
+
 def test_union_matches_columns_by_name(spark):
     both = sampling.union_batch_stream(frame(spark, "a int, b int", [(1, 2)]), frame(spark, "b int, a int", [(2, 1)]))
     assert rows_of(both) == [(1, 2), (1, 2)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.missing import nan_to_null
-from tradeloom.functions.sql_text import literal, quote
+from tradeloom.functions.sql_text import literal, quote, row_hash
 from tradeloom.operators import integration
 from tradeloom.operators.encoding import decode, encode
 from tradeloom.operators.vocabulary import Vocabulary
@@ -15,11 +15,14 @@ from tradeloom.sources.tables import RawTables
 
 
 def duplicate_keys(df: DataFrame, key: str = "transaction_id", position: str = "row_seq") -> DataFrame:
-    """The keys that occur more than once, with how many different versions their rows have. Nothing is removed."""
-    content = [quote(name) for name in df.columns if name != position]
+    """The keys that occur more than once, with how many different versions their rows have. Nothing is removed.
+
+    Only the key and a 64-bit digest of each row are shuffled. A digest is compared just with those of its own key.
+    """
     versions = (
         nan_to_null(df.where(f"{key} IS NOT NULL"))
-        .groupBy(*content)
+        .withColumn("_digest", F.expr(row_hash(name for name in df.columns if name != position)))
+        .groupBy(key, "_digest")
         .agg(F.expr("count(*) AS _rows"), F.expr(f"min({position}) AS _first"), F.expr(f"max({position}) AS _last"))
     )
     keys = versions.groupBy(key).agg(

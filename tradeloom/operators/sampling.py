@@ -5,8 +5,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.sql_text import quote
-from tradeloom.sources.scratch import materialize
+from tradeloom.functions.sql_text import quote, row_hash
+from tradeloom.sources.scratch import cached, materialize
 
 # The share of the merged trades that goes through the stream, and the seed that picks it.
 STREAM_FRACTION = 0.05
@@ -16,6 +16,10 @@ _COPIES_PER_BLOCK = 10_000
 _BITS_PER_STEP = 12
 _SORTED_TICKETS = 10_000
 
+# A filter of row hashes has at most this many cells of 64 bits, so it can always be broadcast.
+_FILTER_CELLS = 1 << 21
+_CELL, _BIT = f"_first & {_FILTER_CELLS - 1} AS _cell", "shiftleft(1L, int(_second & 63))"
+
 
 def mark_sample(df: DataFrame, fraction: float = STREAM_FRACTION, seed: int = SEED) -> DataFrame:
     """Add the flag ``sampled``, true on exactly ``fraction * n`` rows, rounded half to even.
@@ -23,20 +27,40 @@ def mark_sample(df: DataFrame, fraction: float = STREAM_FRACTION, seed: int = SE
     Every row draws a ticket by hashing its values, and the smallest tickets win. The choice therefore depends only
     on the rows and the seed, not on their order or partitioning. No key is needed: copies of a row are numbered,
     and each draws a ticket of its own.
+
+    The draw is made on the hashes alone, and nearly every row then learns its outcome where it lies. Only rows whose
+    copies part ways are brought together. ``df`` is scanned more than once, so it should be a stored table.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
     columns = [quote(name) for name in df.columns]
-    # Hashes skip nulls, so the places of the nulls are hashed as well.
-    content = ", ".join([*columns, *(f"isnull({name})" for name in columns)])
-    distinct = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    hashed = distinct.selectExpr("*", f"xxhash64({seed}, {content}) AS _first", f"xxhash64({content}) AS _second")
-    tickets = _number_copies(materialize(hashed, "distinct-rows")).selectExpr(
-        *columns, "xxhash64(_first, _copy) AS _ticket", "xxhash64(_second, _copy) AS _tie_break"
-    )
-    last = _last_winner(tickets.select("_ticket", "_tie_break"), Fraction(str(fraction)))
-    wins = f"_ticket < {last[0]}L OR (_ticket = {last[0]}L AND _tie_break <= {last[1]}L)" if last else "false"
-    return tickets.selectExpr(*columns, f"{wins} AS sampled")
+    hashed = df.selectExpr("*", f"{row_hash(df.columns, seed)} AS _first", f"{row_hash(df.columns, ~seed)} AS _second")
+
+    with cached(_count_copies(hashed.select("_first", "_second"))) as counts:
+        copies = _number_copies(counts)
+        tickets = copies.selectExpr("xxhash64(_first, _copy) AS _ticket", "xxhash64(_second, _copy) AS _tie_break")
+        last = _last_winner(tickets, Fraction(str(fraction)))
+        parting = copies.where(f"_copy > 0 AND {_wins('_copy', last)} != {_wins('0L', last)}")
+        cells = parting.selectExpr(_CELL, "_second").groupBy("_cell").agg(F.expr(f"bit_or({_BIT}) AS _bits"))
+        cells = df.sparkSession.createDataFrame(cells.toArrow(), cells.schema)
+
+    # The filter also lets some other rows through. They take the longer way to the same outcome.
+    screened = hashed.selectExpr("*", _CELL).join(F.broadcast(cells), "_cell", "left")
+    may_part = f"coalesce(_bits, 0) & {_BIT} != 0"
+    gathered = materialize(_count_copies(screened.where(may_part).drop("_cell", "_bits")), "parting-copies")
+    in_place = screened.where(f"NOT ({may_part})").selectExpr(*columns, f"{_wins('0L', last)} AS sampled")
+    return in_place.union(_number_copies(gathered).selectExpr(*columns, f"{_wins('_copy', last)} AS sampled"))
+
+
+def _wins(copy: str, last: tuple[int, int] | None) -> str:
+    if last is None:
+        return "false"
+    ticket, tie_break = f"xxhash64(_first, {copy})", f"xxhash64(_second, {copy})"
+    return f"({ticket} < {last[0]}L OR ({ticket} = {last[0]}L AND {tie_break} <= {last[1]}L))"
+
+
+def _count_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*map(quote, rows.columns)).agg(F.count("*").alias("_copies"))
 
 
 def _number_copies(distinct: DataFrame) -> DataFrame:

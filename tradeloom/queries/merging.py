@@ -8,6 +8,7 @@ from tradeloom.plans import cleaning
 from tradeloom.plans.encoding import split_routes
 from tradeloom.queries.cleaning import DAMPEN_PRICE_OUTLIERS_SQL, DAMPEN_TRADE_OUTLIERS_SQL, PRICE_CELLS_SQL
 from tradeloom.queries.inputs import merged_rows
+from tradeloom.sources.scratch import materialize, scratch_scope
 from tradeloom.sources.stores import FolderStore, TableStore
 from tradeloom.sources.tables import load_raw_tables, output_folder
 
@@ -55,7 +56,8 @@ def split_batch_and_stream(
 ) -> DataFrame:
     """Every merged trade with its ``route``: a repeatable, exact share goes to ``stream`` and the rest to ``batch``."""
     output = output_folder(spark, output_dir, "routes")
-    stream, batch = split_routes(merged_rows(spark, data_dir), output, fraction, seed)
+    with scratch_scope(spark):
+        stream, batch = split_routes(materialize(merged_rows(spark, data_dir), "merged"), output, fraction, seed)
     return union_batch_stream(batch.selectExpr("*", "'batch' AS route"), stream.selectExpr("*", "'stream' AS route"))
 
 
