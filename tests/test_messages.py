@@ -1,9 +1,20 @@
 import datetime
 import json
+from unittest.mock import MagicMock
 
 import pytest
 
-from tests.helpers import NAN, assert_matches_sql, assert_same_rows, day, frame, message, rows_of, values_of
+from tests.helpers import (
+    NAN,
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    frame,
+    message,
+    rows_of,
+    values_of,
+    write_parquet,
+)
 from tradeloom import schemas
 from tradeloom.operators.messages import END_MARKER, first_markers, parse_messages, until_end_marker
 from tradeloom.queries import merging, messages
@@ -22,8 +33,14 @@ def test_only_one_complete_object_is_a_trade(spark):
     malformed = [None, "", "[]", "[{}]", "null", "7", "EOS", '"eos"', "heartbeat", "{'quantity': 1}", '{"quantity": 1']
     malformed += ['{"quantity": 1,}', '{"quantity": 1} x', '{"quantity": 1}}', "{}{}", "{},{}", '{"quantity": 1}]}']
     malformed += ['{"quantity": tru, "customer_id": 1}', '{"quantity": 01}', '{"quantity": 1, "a": "cut']
-    result = parsed(spark, [*trades, END_MARKER, f" {END_MARKER} ", *malformed])
-    assert values_of(result, "kind") == ["trade"] * len(trades) + ["marker"] * 2 + ["malformed"] * len(malformed)
+    trades += ['{"remark": "Infinity \\" INF"}', '{"_seal": "x", "items": [], "damage": "none"}']
+    malformed += [f'{{"transaction_id":1,"quantity":{word}}}' for word in ("Infinity", "-Infinity", "-INF", "+INF")]
+    malformed += ['{"transaction_id":1}],"x":[1', '{"transaction_id":1}],"closed":true} junk', '{"a": [Infinity]}']
+    malformed += ['{}],"items":[{},{"quantity":1}', '{"quantity":1},{}]}', '"EO\\u0073"']
+    markers = [END_MARKER, f" {END_MARKER} ", '"\\u0045OS"', '"\\u0045\\u004f\\u0053"']
+    result = parsed(spark, [*trades, *markers, *malformed])
+    kinds = ["trade"] * len(trades) + ["marker"] * len(markers) + ["malformed"] * len(malformed)
+    assert values_of(result, "kind") == kinds
     assert set(values_of(result, "coalesce(quantity, customer_id)")) == {None}
 
 
@@ -32,6 +49,7 @@ def test_only_one_complete_object_is_a_trade(spark):
     [
         ("customer_id", {"77": 77, "770.0": 770, '"77.0"': 77, "9007199254740993.0": 2**53 + 1, str(2**63): None}),
         ("customer_id", {"7.5": None, '"C-7"': None, "true": None, "NaN": None, "null": None, str(-(2**63)): -(2**63)}),
+        ("customer_id", {"77.00000000000000001": None, "76.99999999999999999": None, '77.0, "a": 100000000': 77}),
         ("quantity", {"5": 5.0, '"2.5"': 2.5, "1e3": 1000.0, "0.0000001": 1e-7, "1e999": None, "NaN": None}),
         ("quantity", {'"n/a"': None, '" 5"': None, "true": None, "[1]": None, "0.30000000000000004": 0.1 + 0.2}),
         ("trade_date", {'"2024-02-29"': day("2024-02-29"), '"2023-02-29"': None, '"1/2/2024"': None, "20240229": None}),
@@ -83,6 +101,17 @@ def test_every_run_ends_with_a_marker_on_every_shard(spark, tmp_path):
     assert len({row[0] for row in log}) == len(log)
 
 
+def test_a_send_scans_the_topic_only_if_someone_else_has_written_to_it(spark, tmp_path, monkeypatch):
+    topic, payloads = FolderTopic(spark, str(tmp_path)), frame(spark, "payload string", [("{}",)]).coalesce(1)
+    with monkeypatch.context() as patch:
+        patch.setattr(FolderTopic, "read", lambda _: pytest.fail("the topic was scanned"))
+        for rows in (payloads, payloads.limit(0), payloads):
+            topic.send(rows)
+    write_parquet(tmp_path / "other.parquet", schemas.TRADE_MESSAGES, [message(50)])
+    topic.send(payloads)
+    assert sorted(values_of(topic.read(), "message_id")) == [0, 1, 50, 51]
+
+
 def test_the_merged_table_survives_the_topic(spark, small_dir):
     seen = messages.publish_trade_messages(spark, small_dir)
     assert_matches_sql(seen.drop("key_count", "payload"), small_dir, merging.INTEGRATE_TRADES_SQL)
@@ -104,3 +133,12 @@ def test_kafka_gets_the_trades_unkeyed_and_a_marker_on_every_partition(spark, mo
     producer.publish_trades(frame(spark, schemas.MERGED_TRADES, [{}]), KafkaTopic(spark, "broker", "trades", shards=2))
     assert [columns for columns, _ in sent] == [["value"], ["partition", "value"]]
     assert sent[1][1] == [(0, END_MARKER), (1, END_MARKER)]
+
+
+def test_kafka_needs_its_number_of_partitions_and_bounds_its_micro_batches():
+    session = MagicMock()
+    session.sparkContext.defaultParallelism = 4
+    with pytest.raises(TypeError, match="shards"):
+        KafkaTopic(session, "broker", "trades")
+    KafkaTopic(session, "broker", "trades", shards=2).stream()
+    session.readStream.option.assert_called_once_with("maxOffsetsPerTrigger", 2_000_000)

@@ -14,8 +14,13 @@ from tradeloom.sources.sizing import SMALL_TABLE_BYTES
 # The message that closes a run on a shard: the JSON string "EOS".
 END_MARKER = '"EOS"'
 
-# The first test is cheap and reaches the scan, and spares nearly all payloads the second.
-IS_MARKER = rf"contains(payload, {literal(END_MARKER)}) AND btrim(payload, ' \t\r\n') = {literal(END_MARKER)}"
+# Its letters may be spelled as escapes. The first tests are cheap, reach the scan, and spare most payloads the last.
+_MARKER_SPELLINGS = r'^[ \t\r\n]*"(?:E|\\u0045)(?:O|\\u004[fF])(?:S|\\u0053)"[ \t\r\n]*\z'
+IS_MARKER = rf"(contains(payload, 'EOS') OR contains(payload, r'\u00')) AND payload RLIKE {literal(_MARKER_SPELLINGS)}"
+
+# Along with NaN, Spark's parser lets in INF and Infinity. In JSON, no capital I can stand outside a string.
+_BARE_I = r'(?s)^(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
+_HAS_INFINITY = f"(contains(payload, 'INF') OR contains(payload, 'Inf')) AND payload RLIKE {literal(_BARE_I)}"
 
 _JSON_OPENERS = ('"', "[", "{")
 
@@ -44,13 +49,16 @@ def parse_messages(messages: DataFrame, strict: bool = False, columns: Sequence[
     """
     wanted = [schemas.MERGED_TRADES[name] for name in columns or schemas.MERGED_TRADES.names]
     members = ", ".join(f"{_key(column.name)}: STRING" for column in wanted)
-    envelope = f"items ARRAY<STRUCT<{members}>>, closed BOOLEAN, damage STRING"
-    # from_json ignores whatever follows the first value. Inside an envelope, such a tail breaks the envelope.
-    wrapped = """concat('{"items":[', payload, '],"closed":true}')"""
+    envelope = f"items ARRAY<STRUCT<{members}, _seal: STRING>>, damage STRING"
+    # from_json ignores whatever follows the first value, so the payload is parsed as the middle item of three. Its
+    # neighbours hold its own hash, which it can't spell itself, so it can't pass by closing or reopening the list.
+    sealed = computed_once(messages, {"seal": "hex(xxhash64(payload))"})
+    wrapped = """concat('{"items":[{"_seal":"', seal, '"},', payload, ',{"_seal":"', seal, '"}]}')"""
     options = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damage')"
-    opened = computed_once(messages, {"opened": f"from_json({wrapped}, {literal(envelope)}, {options})"})
-    intact = "opened.damage IS NULL AND opened.closed AND size(opened.items) = 1"
-    objects = computed_once(opened, {"trade": f"if({intact}, get(opened.items, 0), NULL)"})
+    opened = computed_once(sealed, {"opened": f"from_json({wrapped}, {literal(envelope)}, {options})"})
+    between_seals = "size(opened.items) = 3 AND get(opened.items, 0)._seal = seal AND get(opened.items, 2)._seal = seal"
+    intact = f"opened.damage IS NULL AND {between_seals} AND NOT ({_HAS_INFINITY})"
+    objects = computed_once(opened, {"trade": f"if({intact}, get(opened.items, 1), NULL)"})
 
     malformed = "raise_error(concat('malformed message: ', coalesce(payload, 'null')))" if strict else "'malformed'"
     kind = case([("trade IS NOT NULL", "'trade'"), (IS_MARKER, "'marker'")], malformed)
@@ -59,7 +67,7 @@ def parse_messages(messages: DataFrame, strict: bool = False, columns: Sequence[
         objects = objects.where(f"length({kind}) > 0")
     texts = computed_once(objects, {"kind": kind} | {column.name: _text_of(column) for column in wanted})
     typed = {column.name: parse_as(column.name, column.dataType.simpleString()) for column in wanted}
-    return with_expressions(texts, typed, drop=["opened", "trade"])
+    return with_expressions(texts, typed, drop=["seal", "opened", "trade"])
 
 
 def _text_of(column: StructField) -> str:
@@ -74,9 +82,13 @@ def _text_of(column: StructField) -> str:
         return f"from_json(payload, {literal(f'{key} {type_name}')}).{key}"
 
     if column.dataType == schemas.BIGINT:
-        # A long id that ends in .0 has passed through a double, as in 9.007199254740992E15, and may have lost digits.
+        # A number with a point has passed through a double. A long id may have lost digits, as in 9.007199254740992E15,
+        # and a short one may look whole only because a long run of zeros or nines was rounded away.
         all_digits = rf"regexp_replace(string({parsed_as('DECIMAL(38, 18)')}), r'\.0+\z', '')"
-        return rf"if(contains({text}, 'E') AND {text} RLIKE r'^-?\d\.\d+E\d+\z', {all_digits}, {text})"
+        is_long = rf"contains({text}, 'E') AND {text} RLIKE r'^-?\d\.\d+E\d+\z'"
+        long_run = "contains(payload, '00000000') OR contains(payload, '99999999')"
+        is_rounded = f"endswith({text}, '.0') AND ({long_run}) AND {parsed_as('DECIMAL(38, 30)')} % 1 != 0"
+        return case([(is_long, all_digits), (is_rounded, "NULL")], text)
     if column.dataType == schemas.STRING:
         # NaN, arrays and objects arrive as JSON text, which a real string might resemble. NaN comes in quotes, and a
         # string can hold those only by an escape, so this most frequent case rarely needs the second parse.

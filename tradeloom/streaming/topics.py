@@ -3,21 +3,24 @@
 Both give rows of ``message_id``, ``shard_no``, ``sent_at`` and ``payload``. Ids are unique and rise within a shard.
 """
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeloom import schemas
-from tradeloom.functions.sql_text import literal
+from tradeloom.functions.sql_text import literal, literals
 from tradeloom.operators.messages import END_MARKER
 from tradeloom.sources import csv_files, files
 from tradeloom.sources.sizing import spread
 
 # A backlog is worked off in micro-batches of about this much per core, so that a failure loses little work.
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+_BATCH_MESSAGES_PER_CORE = 500_000
 
 # Kafka offsets are unique only within a partition, so a message's id interleaves the two.
 _MAX_KAFKA_PARTITIONS = 1 << 16
@@ -39,6 +42,19 @@ class Topic(Protocol):
         """Close the run on every shard."""
 
 
+def last_ids(topic: Topic) -> list[tuple[int, int]]:
+    """Where each shard that has messages ends now: its number and the id of its last message."""
+    if isinstance(topic, FolderTopic) and not files.exists(topic.spark, topic.path):
+        return []
+    return [tuple(row) for row in topic.read().groupBy("shard_no").max("message_id").collect()]
+
+
+def sent_after(ends: Sequence[Sequence[int]]) -> str:
+    """Whether a message came later than these :func:`last_ids`."""
+    last = f"try_element_at(map({literals(number for end in ends for number in end)}), shard_no)"
+    return f"coalesce(message_id > {last}, true)" if ends else "true"
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The files that arrive at ``path`` as a stream: header CSV if the path ends in ``.csv``, else Parquet."""
     # By default Spark would ignore a file that arrives with a timestamp over a week old.
@@ -51,7 +67,7 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_b
     is_file = files.is_file(spark, path)
     source = f"{path[:-1]}[{path[-1]}]" if is_file else path
     if path.endswith(".csv"):
-        return csv_files.stream_csv(reader, source, schema)
+        return csv_files.stream_csv(spark, reader, source, schema)
     rows = reader.schema(schema).parquet(source)
     return spread(rows, spark.read.schema(schema).parquet(path)) if is_file else rows
 
@@ -81,33 +97,50 @@ class FolderTopic:
             "convert_timezone('UTC', localtimestamp()) AS sent_at",
             "payload",
         )
-        messages.write.parquet(self.path, mode="overwrite" if afresh else "append")
+        sent = Observation()
+        counted = messages.observe(sent, F.expr(f"coalesce(max(message_id) + 1, {first_id}) AS next_id"))
+        counted.write.parquet(self.path, mode="overwrite" if afresh else "append")
+        files.write_text(self.spark, self._note, json.dumps(sent.get | {"files": self._file_count()}))
 
     def send_end_marker(self) -> None:
         # Consecutive ids fall into different shards.
         self.send(self.spark.range(self.shards, numPartitions=1).selectExpr(f"{literal(END_MARKER)} AS payload"))
 
+    @property
+    def _note(self) -> str:
+        return f"{self.path}/_next_id.json"
+
+    def _file_count(self) -> int:
+        return sum(not name.startswith(("_", ".")) for name in files.list_names(self.spark, self.path))
+
     def _next_id(self) -> int:
-        if not files.exists(self.spark, self.path):
-            return 0
+        """As the last send noted it. The ids are scanned only if files have appeared that no note accounts for."""
+        note, file_count = json.loads(files.read_text(self.spark, self._note) or "{}"), self._file_count()
+        if file_count == note.get("files", 0):
+            return note.get("next_id", 0)
         return self.read().selectExpr("coalesce(max(message_id) + 1, 0)").first()[0]
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic with ``shards`` partitions. It needs the ``spark-sql-kafka-0-10`` package on the class path."""
+    """A Kafka topic with ``shards`` partitions. It needs the ``spark-sql-kafka-0-10`` package on the class path.
+
+    Kafka orders messages only within a partition, and so do these ids. Where the latest message must win, as in an
+    upsert, the producer has to send all versions of a trade to one partition, by keying them with the transaction id.
+    """
 
     spark: SparkSession
     servers: str
     name: str
-    shards: int = 1
+    shards: int
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 
     def stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
+        batch_size = _BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", batch_size))
 
     def send(self, payloads: DataFrame) -> None:
         self._save(payloads.selectExpr("payload AS value"))
