@@ -22,6 +22,7 @@ from tradeloom.operators.filters import Selection
 from tradeloom.operators.messages import END_MARKER
 from tradeloom.queries import messages
 from tradeloom.queries import monitors as monitor_queries
+from tradeloom.sources.loads import LoadFolder
 from tradeloom.streaming import consumers, monitors
 from tradeloom.streaming.topics import FolderTopic, stream_files
 
@@ -129,14 +130,57 @@ def test_a_file_with_an_old_timestamp_is_not_skipped(spark, topic, tmp_path):
     assert hours == ["2024-03-10 02:00:00", "2024-12-01 10:00:00"]
 
 
-def test_few_groups_get_few_state_stores_and_the_session_is_left_as_it_was(spark, tmp_path):
+def test_state_is_kept_in_the_stated_number_of_stores_without_touching_the_session(spark, tmp_path, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "500")
+    monkeypatch.setattr(session.conf, "set", lambda *_: pytest.fail("the caller's settings were changed"))
     write_parquet(tmp_path / "topic" / "0.parquet", schemas.TRADE_MESSAGES, [message(1, quantity=2000)])
-    job = monitors.LiquidityTiers(session, str(tmp_path / "tiers"))
+    job = monitors.LiquidityTiers(session, str(tmp_path / "tiers"), state_stores=20)
     assert_same_rows(job.catch_up(FolderTopic(session, str(tmp_path / "topic")).stream()).read(), [(None, "Medium", 1)])
-    assert len(list((tmp_path / "tiers").glob("_checkpoint/state/0/[0-9]*"))) == job.most_state_stores
-    assert session.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(list((tmp_path / "tiers").glob("_checkpoint/state/0/*/1.changelog"))) == 20
+
+
+def test_a_batch_reads_and_stores_only_its_own_customers(spark, topic, tmp_path, monkeypatch):
+    job = monitors.ActiveCustomers(spark, str(tmp_path / "active"), more_than=0)
+    deliver(topic, *(message(n, customer_id=n, transaction_id=1) for n in range(50)))
+    job.catch_up(topic.stream())
+    deliver(topic, message(50, customer_id=7, transaction_id=1))
+    with monkeypatch.context() as patch:
+        patch.setattr(LoadFolder, "read", lambda *_: pytest.fail("the stored customers were read"))
+        job.catch_up(topic.stream())
+    assert_same_rows(job.table.winners([1]).select("customer_id", "transaction_count"), [(7, 2)])
+
+
+def test_the_files_that_a_batch_opens_do_not_grow_with_history(spark, topic, tmp_path, monkeypatch):
+    opened, seen_before = [], consumers.FirstDeliveries.seen_before
+
+    def counting(*arguments):
+        seen = seen_before(*arguments)
+        opened.append(len(seen.inputFiles()))
+        return seen
+
+    monkeypatch.setattr(consumers.FirstDeliveries, "seen_before", counting)
+    job = consumers.FirstDeliveries(spark, str(tmp_path / "once"), compact_after=2)
+    for number in range(1, 10):
+        deliver(topic, message(number, sent_at=f"2024-12-0{number} 10:00"))
+    job.catch_up(topic.stream())
+    forget_last_commit(tmp_path / "once")
+    deliver(topic, message(10, sent_at="2024-12-01 10:00"))
+    assert job.catch_up(topic.stream()).read().count() == 9
+    # At most the part of its own day and one load, which has a file of rows and Spark's empty first file.
+    assert len(opened) == 10 and max(opened) <= 3
+
+
+def test_a_long_running_final_table_is_compacted_as_it_grows(spark, topic, tmp_path):
+    table = consumers.FinalTable(spark, str(tmp_path / "final"), small_vocabulary(), compact_after=2)
+    table.start_afresh(encode(frame(spark, schemas.MERGED_TRADES, [{"transaction_id": -1}]), table.vocabulary))
+    for number in range(8):
+        deliver(topic, message(number, transaction_id=number, timestamp="2024-12-01"))
+    table.catch_up(topic.stream())
+    forget_last_commit(tmp_path / "final")
+    rows = table.catch_up(topic.stream()).read()
+    assert sorted(values_of(rows, "transaction_id")) == list(range(-1, 8))
+    assert len(rows.inputFiles()) <= 4
 
 
 def test_the_crossing_message_moves_when_an_earlier_one_arrives_late(spark, topic, tmp_path):

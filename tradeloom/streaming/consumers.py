@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradeloom import schemas
 from tradeloom.functions.missing import nan_to_null
@@ -12,8 +13,10 @@ from tradeloom.operators.encoding import encode, indicator_columns
 from tradeloom.operators.integration import integrate_trades
 from tradeloom.operators.joins import lookup_join
 from tradeloom.operators.messages import first_markers, parse_messages, trades_of, until_end_marker
+from tradeloom.operators.ordering import sorted_with_positions
 from tradeloom.operators.upserts import latest_per_key, merge_outcome
 from tradeloom.operators.vocabulary import Vocabulary
+from tradeloom.sources.appends import AppendTable
 from tradeloom.sources.loads import KeyedTable, LoadFolder
 from tradeloom.sources.scratch import cached
 from tradeloom.sources.tables import RawTables
@@ -23,7 +26,10 @@ _TRADE = schemas.MERGED_TRADES.names
 _DELIVERY = ("sent_at", "digest")
 
 # Added to a message id to give a row_seq above that of every batch row.
-_STREAMED_ROWS_START = 1 << 62
+STREAMED_ROWS_START = 1 << 62
+
+# The number of micro-batches after which an appended table is compacted.
+COMPACT_AFTER = 32
 
 
 def _parsed(batch: DataFrame) -> DataFrame:
@@ -41,17 +47,23 @@ class FinalTable(MicroBatchJob):
 
     Malformed messages are quarantined. With ``until_marker``, each shard ends at its first end marker; otherwise
     markers are skipped. ``unknown`` is the code of a label that the vocabulary lacks. The indicator columns are
-    ``indicators``, or else those of the rows already stored, or else the vocabulary's.
+    ``indicators``, or else those of the rows already stored, or else the vocabulary's. Every ``compact_after``
+    micro-batches, the streamed rows are gathered into few files per month.
     """
 
     vocabulary: Vocabulary
     until_marker: bool = False
     unknown: int | None = None
     indicators: Sequence[str] | None = None
+    compact_after: int = COMPACT_AFTER
+
+    @property
+    def table(self) -> AppendTable:
+        return AppendTable(self.spark, self.path)
 
     @property
     def rows(self) -> LoadFolder:
-        return LoadFolder(self.spark, self.path)
+        return self.table.loads
 
     @property
     def quarantine(self) -> LoadFolder:
@@ -62,11 +74,16 @@ class FinalTable(MicroBatchJob):
         return self.rows.inner("markers")
 
     def start_afresh(self, encoded: DataFrame) -> None:
-        """Replace the table, and its progress in the stream, by these batch rows."""
-        position = "row_seq" if "row_seq" in encoded.columns else "monotonically_increasing_id()"
+        """Replace the table, and its progress in the stream, by these batch rows.
+
+        Rows without a ``row_seq`` are numbered in booking order, which is that of their transaction ids.
+        """
+        encoded = nan_to_null(encoded)
+        if "row_seq" not in encoded.columns:
+            encoded = sorted_with_positions(encoded, ["transaction_id"], "row_seq")
         values = [quote(name) for name in encoded.columns if name != "row_seq"]
-        origin = ["'batch' AS origin", f"{position} AS origin_seq", "int(NULL) AS shard_no"]
-        self.rows.start_afresh(nan_to_null(encoded).selectExpr(*origin, *values))
+        origin = ["'batch' AS origin", "row_seq AS origin_seq", "int(NULL) AS shard_no"]
+        self.rows.start_afresh(self._as_stored(encoded.selectExpr(*origin, *values)))
 
     def process(self, batch: DataFrame, load: int) -> None:
         if self.until_marker:
@@ -77,14 +94,21 @@ class FinalTable(MicroBatchJob):
         with cached(_parsed(batch)) as parsed:
             trades = trades_of(parsed).selectExpr("'stream' AS origin", "message_id AS origin_seq", "shard_no", *_TRADE)
             columns = self.indicators or _stored_indicators(self.rows.read_latest(before=load))
-            self.rows.write(load, encode(trades, self.vocabulary, self.unknown, columns))
-            self.quarantine.write(load, parsed.where("kind = 'malformed'").selectExpr(*schemas.TRADE_MESSAGES.names))
+            self._append(load, self._as_stored(encode(trades, self.vocabulary, self.unknown, columns)))
+            self.quarantine.store(load, parsed.where("kind = 'malformed'").selectExpr(*schemas.TRADE_MESSAGES.names))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _append(self, load: int, rows: DataFrame) -> None:
+        self.table.append(load, rows)
+        # A repeat of this load needs the one before it, to see which indicator columns the table has.
+        self.table.compact(before=load - 1, least_loads=self.compact_after)
 
     def read(self) -> DataFrame:
         """All rows, after their ``origin`` (``batch`` or ``stream``) and ``origin_seq`` (position or message id)."""
-        loads = self.rows.loads()
-        rows = self.rows.read(loads)
-        if self.until_marker and loads[-1] > 0:
+        rows = self.table.read()
+        if self.until_marker and self._markers.latest():
             # Files can overtake each other, so a marker may have been seen only after messages that follow it.
             streamed = rows.where("origin = 'stream'").selectExpr("*", "origin_seq AS message_id")
             in_time = until_end_marker(streamed, self._markers.read_latest()).drop("message_id")
@@ -93,9 +117,37 @@ class FinalTable(MicroBatchJob):
 
     def read_in_sequence(self) -> DataFrame:
         """All rows under one ``row_seq`` that rises with arrival: batch rows first, then the stream."""
-        rows = self.read()
-        position = f"origin_seq + if(origin = 'stream', {_STREAMED_ROWS_START}, 0) AS row_seq"
-        return rows.selectExpr(position, *map(quote, rows.columns[2:]))
+        return _in_sequence(self.read())
+
+
+def _in_sequence(rows: DataFrame) -> DataFrame:
+    position = f"origin_seq + if(origin = 'stream', {STREAMED_ROWS_START}, 0) AS row_seq"
+    return rows.selectExpr(position, "*").drop("origin", "origin_seq", "shard_no")
+
+
+@dataclass(frozen=True)
+class PublishedFinalTable(FinalTable):
+    """A final table that is itself the table ``encoded_trades``, so that publishing it takes no copy.
+
+    It is plain Parquet with a ``row_seq``, partitioned by load and month. It is meant for a bounded run of few
+    micro-batches, and is not compacted.
+    """
+
+    @property
+    def rows(self) -> LoadFolder:
+        return LoadFolder(self.spark, self.path, by_month=True)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return _in_sequence(rows)
+
+    def _append(self, load: int, rows: DataFrame) -> None:
+        self.rows.store(load, rows)
+
+    def read(self) -> DataFrame:
+        return self.rows.read()
+
+    def read_in_sequence(self) -> DataFrame:
+        return self.read()
 
 
 @dataclass(frozen=True)
@@ -129,7 +181,7 @@ class UpsertedTable(MicroBatchJob):
             self.table.merge(load, encode(winners, self.vocabulary, unknown=None, columns=columns))
             rejected = parsed.where("kind != 'marker' AND transaction_id IS NULL")
             reason = "if(kind = 'trade', 'no transaction id', kind) AS reason"
-            self.quarantine.write(load, rejected.selectExpr(*schemas.TRADE_MESSAGES.names, reason))
+            self.quarantine.store(load, rejected.selectExpr(*schemas.TRADE_MESSAGES.names, reason))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -150,29 +202,39 @@ class FirstDeliveries(MicroBatchJob):
     """Each trade once, without the copies that producer retries cause: same ``sent_at``, same payload.
 
     A copy may arrive at any time, so no watermark could ever release a state store. Instead the stored table is its
-    own memory. Copies share their ``sent_at``, so a batch reads only the digests of its own span of sending times.
+    own memory. It is compacted by day of sending every ``compact_after`` micro-batches. Copies share their ``sent_at``,
+    so a batch reads only the digests of its own days and of the latest loads, however long the stream has run.
     """
 
+    compact_after: int = COMPACT_AFTER
+
     @property
-    def rows(self) -> LoadFolder:
-        return LoadFolder(self.spark, self.path)
+    def table(self) -> AppendTable:
+        return AppendTable(self.spark, self.path, period="date(sent_at)")
 
     def process(self, batch: DataFrame, load: int) -> None:
         arrived = batch.select("sent_at", "payload").distinct().selectExpr("*", "unhex(sha2(payload, 256)) AS digest")
-        earlier = [number for number in self.rows.loads() if number < load]
-        if not earlier:
+        if load == 0:
             self._store(arrived, load)
             return
+        self.table.compact(before=load, least_loads=self.compact_after)
         with cached(arrived):
-            first, last = map(literal, arrived.selectExpr("min(sent_at)", "max(sent_at)").first())
-            seen = self.rows.read(earlier).where(f"sent_at >= {first} AND sent_at <= {last}").select(*_DELIVERY)
-            self._store(lookup_join(arrived, seen, _DELIVERY, "left_anti"), load)
+            self._store(lookup_join(arrived, self.seen_before(arrived, load), _DELIVERY, "left_anti"), load)
+
+    def seen_before(self, arrived: DataFrame, load: int) -> DataFrame:
+        """The deliveries of earlier loads of which these messages could be copies."""
+        days = arrived.dropna(subset="sent_at").groupBy(F.expr(self.table.period))
+        spans = days.agg(F.min("sent_at"), F.max("sent_at")).collect()
+        times = [time for _, *span in spans for time in span]
+        first, last = literal(min(times, default=None)), literal(max(times, default=None))
+        stored = self.table.read(before=load, periods=[day for day, _, _ in spans])
+        return stored.where(f"sent_at >= {first} AND sent_at <= {last}").select(*_DELIVERY)
 
     def _store(self, messages: DataFrame, load: int) -> None:
-        self.rows.write(load, trades_of(parse_messages(messages)).drop("payload"))
+        self.table.append(load, trades_of(parse_messages(messages)).drop("payload"))
 
     def read(self) -> DataFrame:
-        return self.rows.read().selectExpr("sent_at", *_TRADE)
+        return self.table.read().selectExpr("sent_at", *_TRADE)
 
 
 @dataclass(frozen=True)
@@ -189,7 +251,7 @@ class MergedTrades(MicroBatchJob):
         return LoadFolder(self.spark, self.path)
 
     def process(self, batch: DataFrame, load: int) -> None:
-        self.rows.write(load, integrate_trades(replace(self.tables, trades=batch)))
+        self.rows.store(load, integrate_trades(replace(self.tables, trades=batch)))
 
     def read(self) -> DataFrame:
         return self.rows.read()

@@ -1,16 +1,12 @@
 """What all streaming jobs share: a folder with their result and checkpoint, and two ways to run."""
 
-import threading
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import ClassVar, Self
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = threading.Lock()
-
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -22,7 +18,6 @@ class StreamJob(ABC):
 
     spark: SparkSession
     path: str
-    most_state_stores: ClassVar[int | None] = None
 
     @abstractmethod
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -42,18 +37,7 @@ class StreamJob(ABC):
         return self._start(source, processingTime=every)
 
     def _start(self, source: DataFrame, **trigger) -> StreamingQuery:
-        writer = self.writer(source).option("checkpointLocation", f"{self.path}/_checkpoint").trigger(**trigger)
-        if self.most_state_stores is None:
-            return writer.start()
-        # A query copies the session's settings as it starts, and keeps a state store per shuffle partition.
-        settings = source.sparkSession.conf
-        with _STARTING:
-            partitions = settings.get(_SHUFFLE_PARTITIONS)
-            settings.set(_SHUFFLE_PARTITIONS, min(int(partitions), self.most_state_stores))
-            try:
-                return writer.start()
-            finally:
-                settings.set(_SHUFFLE_PARTITIONS, partitions)
+        return self.writer(source).option("checkpointLocation", f"{self.path}/_checkpoint").trigger(**trigger).start()
 
 
 @dataclass(frozen=True)

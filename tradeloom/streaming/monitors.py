@@ -1,35 +1,46 @@
 """Live figures over the message stream. Markers and malformed messages are skipped, and no message is too late."""
 
 from abc import abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom import schemas
 from tradeloom.functions.labels import liquidity_bucket
-from tradeloom.functions.sql_text import literal, literals
 from tradeloom.operators.filters import Selection
 from tradeloom.operators.messages import parse_messages, trades_of
 from tradeloom.operators.ordering import top_k
 from tradeloom.operators.outliers import group_fences, outside_fences
-from tradeloom.operators.vocabulary import Vocabulary
+from tradeloom.operators.vocabulary import Vocabulary, unseen_values
+from tradeloom.session import in_own_session
 from tradeloom.sources.loads import FIRST_ROWS, KeyedTable, LoadFolder
 from tradeloom.sources.scratch import cached
 from tradeloom.sources.sizing import SMALL_TABLE_BYTES
 from tradeloom.streaming.jobs import MicroBatchJob, StreamJob
 
+# State lies on the executors' disks rather than in their heaps, and a micro-batch uploads only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class RunningAggregate(StreamJob):
-    """A grouping that Spark keeps as stream state. Each micro-batch stores just the groups that it changed."""
+    """A grouping that Spark keeps as keyed state. Each micro-batch reads and stores just the groups that it changes.
+
+    The state is divided among ``state_stores``, by default one per core. The number is fixed when the job first runs.
+    """
 
     keys: ClassVar[tuple[str, ...]]
     parsed_columns: ClassVar[tuple[str, ...]]
-    # The groups are few and arrive already summed, so they need far fewer state stores than a batch job has tasks.
-    most_state_stores = 16
+    state_stores: int | None = field(default=None, kw_only=True)
 
     @abstractmethod
     def aggregate(self, trades: DataFrame) -> DataFrame:
@@ -40,6 +51,8 @@ class RunningAggregate(StreamJob):
         return KeyedTable(self.spark, self.path, self.keys)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
+        stores = self.state_stores or self.spark.sparkContext.defaultParallelism
+        source = in_own_session(source, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(stores)})
         groups = self.aggregate(trades_of(parse_messages(source, columns=self.parsed_columns)))
         return groups.writeStream.outputMode("update").foreachBatch(lambda rows, load: self.table.merge(load, rows))
 
@@ -89,21 +102,8 @@ class UnseenCategories(RunningAggregate):
     parsed_columns = ("stock_ticker", "day_name", *schemas.ONE_HOT_COLUMNS)
 
     def aggregate(self, trades: DataFrame) -> DataFrame:
-        listed = {
-            column: (column, [label.value for label in labels])
-            for column, labels in self.vocabulary.labels.items()
-            if column not in schemas.FLAG_COLUMNS
-        } | {
-            group: (f"concat('{group}_', {group})", [indicator.name for indicator in indicators])
-            for group, indicators in self.vocabulary.indicators.items()
-        }
-        unseen = ", ".join(
-            f"{literal(column)}, if({spelling} IN ({literals(known or [None])}), NULL, {column})"
-            for column, (spelling, known) in listed.items()
-        )
-        values = trades.selectExpr("message_id", f"stack({len(listed)}, {unseen}) AS (column_name, unseen_value)")
         return (
-            values.where("unseen_value IS NOT NULL")
+            unseen_values(trades, self.vocabulary, self.parsed_columns, carried=["message_id"])
             .groupBy(*self.keys)
             .agg(
                 F.expr("count(*) AS message_count"),
@@ -142,7 +142,7 @@ class LiveMonitor(MicroBatchJob):
 
 
 @dataclass(frozen=True)
-class ActiveCustomers(MicroBatchJob):
+class ActiveCustomers(RunningAggregate):
     """The customers with more than so many streamed transactions, and the message that took each of them over.
 
     A customer's state is a count and the few earliest messages, so it has a fixed size and batches may come in any
@@ -150,42 +150,19 @@ class ActiveCustomers(MicroBatchJob):
     """
 
     more_than: int = 10
+    keys = ("customer_id",)
+    parsed_columns = ("customer_id", "transaction_id")
 
-    @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path, ["customer_id"])
-
-    def process(self, batch: DataFrame, load: int) -> None:
-        kept = self.more_than + 1
-        ids = ["customer_id", "transaction_id"]
-        counted = parse_messages(batch, columns=ids).dropna(subset=ids)
-        with cached(counted.select("customer_id", "message_id", "sent_at")) as trades:
-            counts = trades.groupBy("customer_id").agg(F.expr("count(*) AS transaction_count"))
-            earliest = (
-                trades.selectExpr("*", "row_number() OVER (PARTITION BY customer_id ORDER BY message_id) AS place")
-                .where(f"place <= {kept}")
-                .selectExpr("customer_id", "array(struct(message_id, sent_at)) AS earliest")
-            )
-            parts = counts.unionByName(earliest, allowMissingColumns=True)
-            if load:
-                parts = parts.unionByName(self.table.read(before=load).join(counts, "customer_id", "left_semi"))
-            merged = parts.groupBy("customer_id").agg(
-                F.expr("sum(transaction_count) AS transaction_count"),
-                F.expr(f"slice(sort_array(flatten(collect_list(earliest))), 1, {kept}) AS earliest"),
-            )
-            self.table.merge(load, merged)
-
-    def read(self) -> DataFrame:
-        crossing = f"get(earliest, {self.more_than})"
-        return (
-            self.table.read()
-            .where(f"transaction_count > {self.more_than}")
-            .selectExpr(
-                "customer_id",
-                "transaction_count",
-                f"{crossing}.message_id AS crossing_message_id",
-                f"{crossing}.sent_at AS crossing_sent_at",
-            )
+    def aggregate(self, trades: DataFrame) -> DataFrame:
+        # Spark's bounded heap of the k smallest values. It has no name in SQL.
+        earliest = InternalFunction.collect_top_k(F.struct("message_id", "sent_at"), self.more_than + 1, reverse=True)
+        customers = trades.dropna(subset=self.parsed_columns).groupBy(*self.keys)
+        counted = customers.agg(F.expr("count(*) AS transaction_count"), F.array_max(earliest).alias("crossing"))
+        return counted.where(f"transaction_count > {self.more_than}").selectExpr(
+            "customer_id",
+            "transaction_count",
+            "crossing.message_id AS crossing_message_id",
+            "crossing.sent_at AS crossing_sent_at",
         )
 
 
