@@ -1,9 +1,11 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.helpers import NAN, assert_same_rows, day, frame, rows_of, run_sql, values_of
 from tradeloom.functions.phrases import phrases_to_sql
+from tradeloom.plans import adhoc
 from tradeloom.plans.adhoc import REQUEST_LOG, SqlDesk
 from tradeloom.plans.questions import answer_questions, model_translator
 from tradeloom.queries import analyst
@@ -44,6 +46,23 @@ def test_queries_run_and_are_exported(spark, desk, tmp_path):
     assert_same_rows(read_csv(spark, f"{tmp_path}/exports/request_log.csv", REQUEST_LOG), desk.log_of(outcomes))
 
 
+def test_a_sorted_result_of_many_files_stays_in_order(spark, as_if_large, tmp_path):
+    spark.range(20_000).selectExpr("id", "repeat('x', id DIV 500) AS filler").write.parquet(f"{tmp_path}/t")
+    desk = SqlDesk(spark.read.parquet(f"{tmp_path}/t"), f"{tmp_path}/exports")
+    outcome = desk.run("SELECT id + 1 AS n, sha(concat(filler, id DIV 3)) AS digest FROM full_stocks ORDER BY id DESC")
+    parts, expected = sorted(Path(outcome.export_path).glob("part-*")), list(range(20_000, 0, -1))
+    assert len(parts) > 1
+    assert [int(line.split(",")[0]) for part in parts for line in part.read_text().splitlines()[1:]] == expected
+    assert [row.n for row in outcome.rows.collect()] == expected
+
+
+def test_requests_are_worked_off_in_groups(desk, monkeypatch):
+    monkeypatch.setattr(adhoc, "REQUESTS_AT_ONCE", 2)
+    log = desk.work_off((n, f"SELECT id FROM full_stocks WHERE id > {n}") for n in range(5))
+    assert_same_rows(log.select("request_id", "row_count"), [(0, 3), (1, 2), (2, 1), (3, 0), (4, 0)])
+    assert desk.work_off([]).columns == REQUEST_LOG.names
+
+
 def test_anything_but_a_query_of_the_view_is_refused(spark, desk, tmp_path):
     spark.range(1).createOrReplaceTempView("callers_view")
     spark.range(1).write.saveAsTable("stored", mode="overwrite")
@@ -111,6 +130,16 @@ ANSWERS = {
     "How many Energy stocks were traded?": """
         SELECT count(DISTINCT stock_ticker) FROM t WHERE stock_sector_energy AND stock_ticker >= 0""",
     "How many sales fell on a weekend?": "SELECT count(*) FROM t WHERE transaction_type_sell AND is_weekend = 1",
+    "Are there more trades on holidays?": """
+        SELECT if(is_holiday = 1, 'Holiday', 'Regular Day'), count(*) FROM t GROUP BY 1""",
+    "Which ticker had the least trades?": """
+        SELECT printf('STK%03d', stock_ticker + 1), count(*) FROM t WHERE stock_ticker >= 0
+        GROUP BY 1 ORDER BY 2, 1 LIMIT 1""",
+    "Show trades per sector": """
+        SELECT CASE WHEN stock_sector_consumer THEN 'Consumer' WHEN stock_sector_energy THEN 'Energy'
+                    WHEN stock_sector_finance THEN 'Finance' WHEN stock_sector_healthcare THEN 'Healthcare'
+                    WHEN stock_sector_technology THEN 'Technology' ELSE 'Unknown' END, count(*) FROM t GROUP BY 1""",
+    "How many trades fell on weekends and holidays?": "SELECT count(*) FROM t WHERE is_weekend = 1 OR is_holiday = 1",
     "Show the top stocks by turnover": """
         SELECT printf('STK%03d', stock_ticker + 1), sum(total_trade_amount) FROM t WHERE stock_ticker >= 0
         GROUP BY 1 ORDER BY 2 DESC LIMIT 10""",
@@ -135,6 +164,14 @@ def test_questions_get_the_answers_of_handwritten_sql(spark, medium_dir, tmp_pat
         "How many trades were not on holidays?",
         "Count trades with quantity > 500",
         "How many sectors are there?",
+        "Which customer made the largest trade?",
+        "Which sector had the biggest retail sales?",
+        "Are there larger trades on holidays?",
+        "Show the top 3 customers per sector by amount",
+        "How many trades fell on weekend holidays?",
+        "How many customers bought and sold STK001?",
+        "How many customers traded STK001 and STK002?",
+        "Which ticker had the most and the least volume?",
         "",
     ],
 )

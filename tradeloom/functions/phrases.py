@@ -10,8 +10,8 @@ import re
 from collections.abc import Mapping
 
 from tradeloom import schemas
-from tradeloom.functions.labels import day_type, format_ticker, standard_category, ticker_code, weekday_name
-from tradeloom.functions.sql_text import literal, literals
+from tradeloom.functions.labels import day_type, format_ticker, standard_decoding, ticker_code, weekday_name
+from tradeloom.functions.sql_text import case, literal, literals
 
 _COUNT = "count(*) AS trade_count"
 _VOLUME = "sum(quantity) AS total_volume"
@@ -19,6 +19,13 @@ _TICKER = f"{format_ticker('stock_ticker')} AS ticker"
 _MEAN = "(?:average|mean|typical)"
 _HOW_MANY = "(?:how many|number of)(?: different| distinct)?"
 
+
+def _category(group: str) -> str:
+    """A one-hot group's value, from indicators that analysts see as 0 or 1."""
+    choices, fallback = standard_decoding(group)
+    return case(((f"{column} = 1", literal(value)) for column, value in choices), literal(fallback))
+
+
 _MEASURES = {
     rf"{_MEAN} (?:traded? |stock )?prices?": "avg(stock_price) AS average_price",
     rf"{_MEAN} (?:traded? )?(?:amount|value)s?": "avg(total_trade_amount) AS average_amount",
@@ -33,9 +40,9 @@ _GROUPS = {
     r"weekday|days? of (?:the )?week": f"{weekday_name('day_name')} AS weekday",
     r"tickers?|(?<=which )stocks?|(?:(?<=by )|(?<=per )|(?<=each ))stock": _TICKER,
     r"customers?|clients?": "customer_id AS customer_id",
-    r"sectors?": f"{standard_category('stock_sector')} AS sector",
-    r"account types?": f"{standard_category('customer_account_type')} AS account_type",
-    r"sides?|transaction types?": f"{standard_category('transaction_type')} AS side",
+    r"sectors?": f"{_category('stock_sector')} AS sector",
+    r"account types?": f"{_category('customer_account_type')} AS account_type",
+    r"sides?|transaction types?": f"{_category('transaction_type')} AS side",
     r"liquidity tiers?": "stock_liquidity_tier AS liquidity_tier",
     r"months?|monthly": "trunc(trade_date, 'month') AS trade_month",
     r"years?|yearly": "year(trade_date) AS trade_year",
@@ -60,6 +67,12 @@ _KINDS_OF_DAY = {
 }
 _FIRST_MONTH_OF_SEASON = {"spring": 3, "summer": 6, "autumn": 9, "fall": 9, "winter": 12}
 _NUMBER_WORDS = "one two three four five six seven eight nine ten".split()
+# Known words that together ask for something else: the size of single trades, or two kinds of day at once.
+_DECLINED = (
+    r"\b(?:larg|bigg|small|high|low)e(?:st|r) (?:\w+ ){0,2}?(?:trade|transaction)s?\b"
+    r"(?<! of trades)(?<! of transactions)(?! (?:amount|count|price|size|value|volume))"
+    r"|\b(?:weekend|holiday) (?:and )?(?:an? )?(?:weekend|holiday)"
+)
 _FILLER = set(
     "a all an and are by did do does during each fell for give had has have in is list made me of on our overall per "
     "rows show stocks the there total trade traded trades trading transactions was were what which with".split()
@@ -102,6 +115,8 @@ def phrases_to_sql(text: str, table: str, today: datetime.date) -> str | None:
     question = _Question(text)
     # Where sides are counted, as in "how many buys", the things counted are trades.
     question.rest = re.sub(r"\b(buys|sells|purchases|sales)\b", r"\1 trades", question.rest)
+    if re.search(_DECLINED, question.rest):
+        return None
     asks_for_one = not re.search(r"\b(tickers|stocks|customers|clients|sectors|months|years)\b", question.rest)
     alternatives = [_periods(question, today), *(question.meanings(phrases) for phrases in _FILTERS)]
     if tickers := question.take(r"stk\d+"):
@@ -113,14 +128,22 @@ def phrases_to_sql(text: str, table: str, today: datetime.date) -> str | None:
     else:
         alternatives.append([condition for condition, _ in kinds_of_day])
 
-    by_count = question.take("busiest|most (?:active|trades|transactions)")
-    descending = question.take("top|most|largest|biggest|highest") or by_count
+    busiest = question.take("busiest|most active")
+    by_count = busiest or question.take("trades|transactions|rows")
+    descending = question.take("top|most|largest|biggest|highest") or busiest
     ascending = question.take("bottom|least|smallest|lowest")
     sizes = question.take(rf"\d+|{'|'.join(_NUMBER_WORDS)}") if descending or ascending else []
     ranked = bool(descending or ascending)
     if ranked and not groups and question.take("stocks?"):
         groups = [_TICKER]
-    if set(question.rest.split()) - _FILLER or not (measures or groups) or (ranked and not groups) or len(sizes) > 1:
+    if set(question.rest.split()) - _FILLER or not (measures or groups) or len(sizes) > 1:
+        return None
+    # A ranking has one kind of thing to rank and one end. With two groups, it may be meant within each of one of them.
+    if ranked and (len(groups) != 1 or (descending and ascending)):
+        return None
+    # "Customers who bought and sold" did both, which no filter on single trades can express.
+    counts_things = any("DISTINCT" in measure for measure in measures) or not (measures or ranked or by_count)
+    if counts_things and "and" in question.rest.split() and (len(tickers) > 1 or max(map(len, alternatives)) > 1):
         return None
 
     measures = measures or [_COUNT if by_count else _VOLUME]

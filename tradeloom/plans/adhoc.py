@@ -1,9 +1,9 @@
 """Analysts' own SQL over the encoded trades, which they know as ``full_stocks``."""
 
 import re
-import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame
 from tradeloom.functions.missing import nan_to_null
 from tradeloom.functions.sql_text import quote, with_expressions
 from tradeloom.schemas import BIGINT, BOOLEAN, INT, STRING, table
-from tradeloom.session import run_together
+from tradeloom.session import in_own_session, run_together
 from tradeloom.sources.csv_files import export_result, write_csv
-from tradeloom.sources.scratch import materialize
+from tradeloom.sources.scratch import materialize, materialize_all
 from tradeloom.sources.small import local_frame
 
 VIEW_NAME = "full_stocks"
 
-# Statements are planned one by one in the application, so a batch of them is checked against this size.
-MAX_REQUESTS = 100_000
+# Statements are planned in the application. Any number of them is worked off in groups of this size.
+REQUESTS_AT_ONCE = 32
 
 REQUEST_LOG = table(
     request_id=BIGINT,
@@ -39,12 +39,12 @@ _SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
 }
-_INHERITED_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
 
 # The sources of rows that a query can make up by itself.
 _INLINE_SOURCES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
 # The ways in which a query can run code of its own choosing.
 _RUNS_CODE = re.compile(r'"class":"[\w.]+\.(CallMethodViaReflection|TryReflect|ScriptTransformation)"')
+_SORTS = '"class":"org.apache.spark.sql.catalyst.plans.logical.Sort"'
 
 
 class RefusedQuery(ValueError):
@@ -98,15 +98,9 @@ class SqlDesk:
     def __init__(self, encoded: DataFrame, export_dir: str):
         self.export_dir = export_dir
         self._spark = encoded.sparkSession
-        self._session = self._spark.newSession()
-        for key, value in (_SETTINGS | {key: self._spark.conf.get(key) for key in _INHERITED_SETTINGS}).items():
-            self._session.conf.set(key, value)
-
-        hand_over = f"{VIEW_NAME}_{uuid.uuid4().hex}"
-        analyst_view(encoded).createGlobalTempView(hand_over)
-        view = self._session.table(f"global_temp.{hand_over}")
+        view = in_own_session(analyst_view(encoded), _SETTINGS)
         view.createTempView(VIEW_NAME)
-        self._spark.catalog.dropGlobalTempView(hand_over)
+        self._session = view.sparkSession
         self.columns = view.columns
         self._own_sources = _sources(view._jdf.queryExecution().analyzed())
 
@@ -127,11 +121,14 @@ class SqlDesk:
         return result
 
     def run(self, sql_text: str, prefix: str = "result") -> Outcome:
-        """Run a query once and export its rows, if it has any. A failure raises."""
+        """Run a query once and export its rows, if it has any, in the order that it asks for. A failure raises."""
         result = self.query(sql_text)
         # Stored under plain names, as a result may repeat a column name.
-        stored = materialize(result.toDF(*(f"c{position}" for position in range(len(result.columns)))), "answer")
-        rows, count = stored.toDF(*result.columns), stored.count()
+        plain = result.toDF(*(f"c{position}" for position in range(len(result.columns))))
+        stored = materialize(plain.selectExpr("*", "monotonically_increasing_id() AS place"), "answer")
+        # Stored files come back in the order of their sizes.
+        in_order = stored.orderBy("place") if _SORTS in plain._jdf.queryExecution().analyzed().toJSON() else stored
+        rows, count = in_order.drop("place").toDF(*result.columns), stored.count()
         path = export_result(rows, self.export_dir, prefix)
         return Outcome(sql_text, "ok" if count else "empty", count, len(rows.columns), export_path=path, rows=rows)
 
@@ -148,6 +145,11 @@ class SqlDesk:
         write_csv(self.log_of(outcomes).coalesce(1), f"{self.export_dir}/request_log.csv", mode="append")
         return outcomes
 
+    def work_off(self, requests: Iterable[tuple[int, str]]) -> DataFrame:
+        """As :meth:`run_all`, for any number of requests: only their log is kept, and not in the application."""
+        logs = (self.log_of(self.run_all(dict(group))) for group in batched(requests, REQUESTS_AT_ONCE))
+        return materialize_all(self._spark, logs, REQUEST_LOG, "request-log")
+
     def log_of(self, outcomes: Mapping[int, Outcome]) -> DataFrame:
         """Each request's text, status, size and export location."""
         rows = [(key, *(getattr(outcome, name) for name in REQUEST_LOG.names[1:])) for key, outcome in outcomes.items()]

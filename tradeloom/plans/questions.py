@@ -2,15 +2,17 @@
 
 import datetime
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.functions.phrases import phrases_to_sql
 from tradeloom.functions.sql_text import literal
-from tradeloom.plans.adhoc import VIEW_NAME, SqlDesk
+from tradeloom.plans.adhoc import REQUESTS_AT_ONCE, VIEW_NAME, SqlDesk
 from tradeloom.schemas import BIGINT, STRING, table
+from tradeloom.sources.scratch import materialize_all
 from tradeloom.sources.small import local_frame
 
 # Takes a question, the columns of the table and the current day. Gives SQL, or None if it has no answer.
@@ -56,7 +58,7 @@ def model_translator(*models: Callable[[str], str]) -> Translator:
 
 def answer_questions(
     encoded: DataFrame,
-    questions: Mapping[int, str],
+    questions: Mapping[int, str] | Iterable[tuple[int, str]],
     export_dir: str,
     translator: Translator = phrase_translator,
     today: datetime.date | None = None,
@@ -68,6 +70,14 @@ def answer_questions(
     """
     desk = SqlDesk(encoded, export_dir)
     today = today or encoded.selectExpr("max(trade_date)").first()[0] or datetime.date.today()
+    groups = batched(questions.items() if isinstance(questions, Mapping) else questions, REQUESTS_AT_ONCE)
+    answers = (_answers(encoded.sparkSession, desk, dict(group), translator, today) for group in groups)
+    return materialize_all(encoded.sparkSession, answers, ANSWERS, "answers")
+
+
+def _answers(
+    spark: SparkSession, desk: SqlDesk, questions: Mapping[int, str], translator: Translator, today: datetime.date
+) -> DataFrame:
     statements = {key: translator(question, desk.columns, today) for key, question in questions.items()}
     outcomes = desk.run_all({key: sql_text for key, sql_text in statements.items() if sql_text})
 
@@ -81,4 +91,4 @@ def answer_questions(
         else:
             about = [f"{key}L", literal(question), literal(outcome.sql_text), "'ok'"]
             answered.append(outcome.rows.selectExpr(*about, "to_json(struct(*), map('ignoreNullFields', 'false'))"))
-    return reduce(DataFrame.union, answered, local_frame(encoded.sparkSession, unanswered, ANSWERS))
+    return reduce(DataFrame.union, answered, local_frame(spark, unanswered, ANSWERS))

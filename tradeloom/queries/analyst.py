@@ -1,17 +1,18 @@
 """Analysts' requests: their own SQL, plain-English questions, and a few questions that come up often."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.plans.adhoc import MAX_REQUESTS, SqlDesk
+from tradeloom.plans.adhoc import SqlDesk
 from tradeloom.plans.questions import Translator, answer_questions, phrase_translator
 from tradeloom.queries.encoding import ENCODED_WITHOUT_NAN_SQL
-from tradeloom.sources.small import collect_bounded
 from tradeloom.sources.tables import load_table, output_folder
 
 
-def _requests(spark: SparkSession, data_dir: str, column: str) -> dict[int, str]:
+def _requests(spark: SparkSession, data_dir: str, column: str) -> Iterator[tuple[int, str]]:
     stated = load_table(spark, data_dir, "analyst_requests").where(f"{column} IS NOT NULL").select("request_id", column)
-    return dict(sorted(collect_bounded(stated, MAX_REQUESTS, "requests in one batch")))
+    return stated.toLocalIterator()
 
 
 def _desk(spark: SparkSession, data_dir: str, output_dir: str | None) -> SqlDesk:
@@ -20,8 +21,8 @@ def _desk(spark: SparkSession, data_dir: str, output_dir: str | None) -> SqlDesk
 
 def run_adhoc_sql(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every SQL request against ``full_stocks``, export each result, and report how each request ended."""
-    desk = _desk(spark, data_dir, output_dir)
-    return desk.log_of(desk.run_all(_requests(spark, data_dir, "sql_text"))).drop("sql_text", "export_path")
+    log = _desk(spark, data_dir, output_dir).work_off(_requests(spark, data_dir, "sql_text"))
+    return log.drop("sql_text", "export_path")
 
 
 def answer_analyst_questions(
