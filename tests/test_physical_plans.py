@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from tests.helpers import plan_of
+from tests.helpers import assert_same_rows, day, plan_of
 from tradeloom.cli import available_queries
 from tradeloom.operators.filters import Selection
 from tradeloom.operators.messages import parse_messages, trades_of
 from tradeloom.operators.trade_lines import accepted_lines, validate_lines
 from tradeloom.operators.upserts import latest_per_key
 from tradeloom.queries.inputs import merged_rows
+from tradeloom.sources.stores import FolderStore
 from tradeloom.sources.tables import load_table
 
 QUERIES = available_queries()
@@ -48,6 +49,25 @@ def test_date_and_ticker_filters_reach_the_scan(spark, small_dir):
     assert "In(stock_ticker, [0,2])" in pushed(QUERIES["trades_by_side"](spark, small_dir, two_tickers))
 
 
+@pytest.mark.parametrize("name", ["latest_trades", "trades_by_side", "liquidity_distribution"])
+def test_a_selection_reaches_the_scan_as_codes_indicators_and_months(spark, small_dir, tmp_path, name):
+    source, published = FolderStore(spark, small_dir), FolderStore(spark, str(tmp_path))
+    for table in ("encoded_trades", "saved_label_lookup", "saved_one_hot_lookup"):
+        published.replace(table, source.read(table))
+    selection = Selection(["STK001", "STK003"], ["Technology"], ["Retail"], day("2024-03-15"), day("2024-06-02"))
+    result = QUERIES[name](spark, published.root, selection)
+    pushed = re.search(r"PushedFilters: \[(.*)\]", plan_of(result))[1]
+    for test in ("In(stock_ticker, [0,2])", "(stock_sector_technology,true)", "(customer_account_type_retail,true)"):
+        assert test in pushed
+    assert re.search(r"PartitionFilters: \[[^]]*trade_month#\d+ >= 2024-03-01", plan_of(result))
+    assert_same_rows(result, QUERIES[name](spark, small_dir, selection))
+
+
+def test_looking_for_duplicates_shuffles_only_ids_and_digests(spark, small_dir):
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(QUERIES["duplicate_transactions"](spark, small_dir)))
+    assert {name.partition("#")[0] for found in keys for name in found.split(", ")} == {"transaction_id", "_digest"}
+
+
 @pytest.mark.parametrize(
     ("name", "most_shuffles"),
     [

@@ -111,4 +111,5 @@ def test_query_matches_its_sql(results, tables_dir, name):
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_query_without_sql_copes_with_the_tables(results, tables_dir, small_dir, name):
-    assert results[name].result().num_rows > 0 or tables_dir != small_dir
+    # These tables come without published reports, so they offer no filter choices.
+    assert (results[name].result().num_rows > 0) == (name != "filter_domains") or tables_dir != small_dir

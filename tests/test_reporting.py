@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.helpers import NAN, assert_matches_sql, assert_same_rows, day, frame, rows_of, values_of
+from tests.helpers import NAN, assert_matches_sql, assert_same_rows, day, files_under, frame, rows_of, values_of
 from tradeloom import schemas
 from tradeloom.operators import dashboard, reports
 from tradeloom.operators.filters import Selection, filter_equals
@@ -11,7 +11,7 @@ from tradeloom.plans import reporting
 from tradeloom.queries import encoding as encoding_queries
 from tradeloom.queries import reports as report_queries
 from tradeloom.queries.dashboard import load_dashboard_table
-from tradeloom.queries.inputs import encoded_schema, standard_encoded
+from tradeloom.queries.inputs import standard_encoded
 from tradeloom.sources.stores import FolderStore, JdbcStore
 
 
@@ -84,7 +84,7 @@ def test_a_ticker_filter_finds_codes_and_ignores_unknown_names(encoded):
 
 
 def test_the_dashboard_reads_ids_as_text_from_a_file_with_only_its_columns(spark, tmp_path):
-    row = dict.fromkeys(encoded_schema("row_seq", *dashboard.SOURCE_COLUMNS).names, "")
+    row = dict.fromkeys(schemas.encoded_schema("row_seq", *dashboard.SOURCE_COLUMNS).names, "")
     row |= {"row_seq": "1", "customer_id": "C-77", "stock_ticker": "2.0", "day_name": "6.0", "is_holiday": "1"}
     row |= {"transaction_type_sell": "TRUE", "customer_account_type_retail": "1", "stock_sector_energy": "yes"}
     (tmp_path / "encoded_trades.csv").write_text(f"{','.join(row)}\n{','.join(row.values())}\n")
@@ -103,6 +103,36 @@ def test_reports_replace_their_tables_in_a_database(spark, small_dir, encoded):
     assert spark.sql("SELECT stock_sector FROM transactions").count() == standard_encoded(spark, small_dir).count()
 
 
+def test_the_view_of_transactions_has_every_stored_column(spark, small_dir):
+    report_queries.publish_ten_reports(spark, small_dir)
+    assert set(FolderStore(spark, small_dir).read("encoded_trades").columns) < set(spark.table("transactions").columns)
+
+
+def test_filter_choices_come_from_what_is_published_and_nothing_is_written(spark, encoded, tmp_path):
+    rows = encoded({"stock_ticker": 9, "stock_sector_energy": True}, {"stock_ticker": 1}, {"stock_ticker": -1})
+    reporting.publish_reports(rows, FolderStore(spark, str(tmp_path)), ["spark_analytics_1", "spark_analytics_2"])
+    before = files_under(tmp_path)
+    expected = [("stock_ticker", "STK002", 1), ("stock_ticker", "STK010", 2)]
+    expected += [("stock_sector", "Energy", None), ("stock_sector", "Other", None)]
+    assert_same_rows(report_queries.filter_domains(spark, str(tmp_path)), expected)
+    assert files_under(tmp_path) == before
+
+
+@pytest.mark.parametrize(
+    "selection",
+    [
+        Selection(sectors=["Consumer"], account_types=["Institutional"]),
+        Selection(sectors=["Unknown", "Finance"], account_types=["Unknown", "Retail"]),
+        Selection(tickers=["-1", "STK002", "nothing"]),
+        Selection(tickers=["nothing"], sectors=["nothing"]),
+    ],
+)
+def test_tests_on_stored_values_never_change_what_is_selected(spark, small_dir, selection):
+    source, stored = FolderStore(spark, small_dir), standard_encoded(spark, small_dir)
+    assert_same_rows(reporting.display_table(source, selection), selection.apply(reporting.display_table(source)))
+    assert_same_rows(dashboard.dashboard_table(stored, selection), selection.apply(dashboard.dashboard_table(stored)))
+
+
 def test_refreshing_load_by_load_equals_publishing_at_once(spark, small_dir, tmp_path, monkeypatch):
     target, everything = FolderStore(spark, str(tmp_path / "reports")), standard_encoded(spark, small_dir)
 

@@ -1,9 +1,11 @@
 """The tables behind the dashboard's charts.
 
 Each takes the rows of :func:`dashboard_table`. Unlike the fixed reports, a chart leaves out the null group and shows
-a sum without values as 0.
+a sum without values as 0. The charts of sums, means and counts also take the much smaller :func:`chart_totals`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ SOURCE_COLUMNS = (
     "total_trade_amount",
 )
 
+_MEASURES = ("stock_price", "total_trade_amount")
 _CUBE_COLUMNS = ("trade_month", "stock_ticker", "stock_sector", "customer_account_type")
 
 
@@ -36,9 +39,9 @@ def dashboard_table(encoded: DataFrame, selection: Selection = Selection(), no_s
     ``row_seq`` and ``quantity`` are passed on if they are there. Ticker codes may be numbers or text.
     """
     codes_are_text = encoded.schema["stock_ticker"].dataType == schemas.STRING
-    if selection.tickers and not codes_are_text:
-        # The same filter on the stored codes reaches the scan, where the one on formatted names can't.
-        encoded = encoded.where(f"stock_ticker IN ({literals(map(labels.ticker_code, selection.tickers))})")
+    codes = None if codes_are_text else [labels.ticker_code(ticker) for ticker in selection.tickers]
+    fallbacks = {"stock_sector": no_sector, "customer_account_type": "Unknown"}
+    encoded = selection.narrow(encoded, codes, {g: labels.standard_decoding(g, name) for g, name in fallbacks.items()})
     ticker = labels.format_ticker_text if codes_are_text else labels.format_ticker
     measures = [name for name in ("stock_price", "total_trade_amount", "quantity") if name in encoded.columns]
     readable = encoded.selectExpr(
@@ -56,12 +59,28 @@ def dashboard_table(encoded: DataFrame, selection: Selection = Selection(), no_s
     return selection.apply(readable)
 
 
+def chart_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows summed per value of ``keys``, with the counts that are needed to get their means and numbers back."""
+    sums = [F.expr(f"sum({name}) AS {name}") for name in _MEASURES]
+    counts = [F.expr(f"count({name}) AS {name}_count") for name in _MEASURES]
+    return rows.groupBy(*keys).agg(*sums, *counts, F.expr("count(*) AS trade_count"))
+
+
+def _count(rows: DataFrame, name: str) -> Column:
+    return F.expr("sum(trade_count)" if "trade_count" in rows.columns else "count(*)").alias(name)
+
+
+def _mean(rows: DataFrame, measure: str, name: str) -> Column:
+    of_totals = f"try_divide(sum({measure}), sum({measure}_count))"
+    return F.expr(of_totals if "trade_count" in rows.columns else f"avg({measure})").alias(name)
+
+
 def _amount(name: str) -> Column:
     return F.expr(f"coalesce(sum(total_trade_amount), 0D) AS {name}")
 
 
-def _average_price() -> Column:
-    return F.expr("avg(stock_price) AS average_price")
+def _average_price(rows: DataFrame) -> Column:
+    return _mean(rows, "stock_price", "average_price")
 
 
 def _trade_month() -> Column:
@@ -75,28 +94,28 @@ def amount_by_ticker(rows: DataFrame) -> DataFrame:
 
 def avg_price_by_sector(rows: DataFrame) -> DataFrame:
     """The mean traded price per sector."""
-    return rows.groupBy("stock_sector").agg(_average_price())
+    return rows.groupBy("stock_sector").agg(_average_price(rows))
 
 
 def avg_price_by_sector_and_side(rows: DataFrame) -> DataFrame:
     """The mean price of buys and of sells in each sector."""
-    return rows.groupBy("stock_sector", "transaction_type").agg(_average_price())
+    return rows.groupBy("stock_sector", "transaction_type").agg(_average_price(rows))
 
 
 def trades_by_side(rows: DataFrame) -> DataFrame:
     """The number of buys and sells, the more frequent first."""
-    return rank_report(rows.groupBy("transaction_type").count(), F.desc("count"), "transaction_type")
+    return rank_report(rows.groupBy("transaction_type").agg(_count(rows, "count")), F.desc("count"), "transaction_type")
 
 
 def activity_by_weekday(rows: DataFrame) -> DataFrame:
     """The number of trades per day of the week, Monday first."""
-    counts = rows.groupBy("day_name_str").agg(F.expr("count(*) AS total_activity")).where("day_name_str IS NOT NULL")
+    counts = rows.groupBy("day_name_str").agg(_count(rows, "total_activity")).where("day_name_str IS NOT NULL")
     return sort_by_category(counts, "day_name_str", schemas.DAY_NAMES)
 
 
 def trades_per_customer(rows: DataFrame) -> DataFrame:
     """Every customer's number of trades, in numeric id order, with the id as the text that labels a bar."""
-    counts = rows.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.expr("count(*) AS transaction_count"))
+    counts = rows.where("customer_id IS NOT NULL").groupBy("customer_id").agg(_count(rows, "transaction_count"))
     numbered = number_rows(counts, ["customer_id"])
     return numbered.selectExpr("string(customer_id) AS customer_id", "transaction_count", "sort_position")
 
@@ -128,7 +147,7 @@ def amount_distribution_by_account_type(rows: DataFrame) -> DataFrame:
 
 def avg_amount_by_day_type(rows: DataFrame) -> DataFrame:
     """The mean trade amount on holidays and on regular days."""
-    return rows.groupBy("day_type").agg(F.expr("avg(total_trade_amount) AS avg_trade_amount"))
+    return rows.groupBy("day_type").agg(_mean(rows, "total_trade_amount", "avg_trade_amount"))
 
 
 def amount_by_day_type(rows: DataFrame) -> DataFrame:
@@ -185,7 +204,7 @@ def sector_price_trend(rows: DataFrame) -> DataFrame:
     shares = "if(quantity > 0, quantity, NULL)"
     months = priced.groupBy("stock_sector", _trade_month()).agg(
         F.expr("count(*) AS trade_count"),
-        _average_price(),
+        _average_price(rows),
         F.expr(f"try_divide(sum(stock_price * {shares}), sum({shares})) AS weighted_price"),
     )
     by_month = "OVER (PARTITION BY stock_sector ORDER BY trade_month)"

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tradeloom.functions.labels import Decoding
 from tradeloom.functions.sql_text import literal, literals, quote
+from tradeloom.sources.months import Days
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,11 @@ class Selection:
     start: datetime.date | None = None
     end: datetime.date | None = None
 
+    @property
+    def days(self) -> Days | None:
+        """The first and the last selected day, if there is a date filter."""
+        return (self.start or self.end, self.end or self.start) if self.start or self.end else None
+
     def condition(self, columns: Iterable[str]) -> str:
         """The selection as a SQL predicate. Filters on columns that the table lacks don't apply."""
         members = {
@@ -30,8 +37,8 @@ class Selection:
             "customer_account_type": self.account_types,
         }
         tests = {column: f"{column} IN ({literals(values)})" for column, values in members.items() if values}
-        if self.start or self.end:
-            first, last = literal(self.start or self.end), literal(self.end or self.start)
+        if self.days:
+            first, last = map(literal, self.days)
             day = "try_cast(trade_date AS DATE)"
             tests["trade_date"] = f"{day} >= {first} AND {day} <= {last}"
         return " AND ".join(tests[column] for column in columns if column in tests) or "true"
@@ -40,6 +47,22 @@ class Selection:
         """The rows of a readable table or stream that pass."""
         return df.where(self.condition(df.columns))
 
+    def narrow(self, encoded: DataFrame, codes: Sequence[int] | None, groups: Mapping[str, Decoding]) -> DataFrame:
+        """Skip encoded trades that can't pass once decoded. Unlike tests on decoded values, these reach the scan.
+
+        ``codes`` are those of the selected tickers, or None if there is to be no test on them.
+        """
+        tests = [] if codes is None or not self.tickers else [f"stock_ticker IN ({literals(codes or [None])})"]
+        for group, wanted in (("stock_sector", self.sectors), ("customer_account_type", self.account_types)):
+            if wanted:
+                choices, fallback = groups[group]
+                ways = [quote(column) for column, value in choices if value in wanted]
+                if fallback in wanted:
+                    others = (f"{quote(column)} IS NOT TRUE" for column, value in choices if value not in wanted)
+                    ways.append(" AND ".join(others) or "true")
+                tests.append(f"({' OR '.join(ways) or 'false'})")
+        return encoded.where(" AND ".join(tests)) if tests else encoded
+
 
 def filter_equals(df: DataFrame, **values: object) -> DataFrame:
     """The rows in which each named column has the given value. None finds the nulls."""

@@ -6,9 +6,7 @@ from tradeloom import schemas
 from tradeloom.operators import trade_lines
 from tradeloom.operators.ordering import sort_numeric_ids
 from tradeloom.plans.ledger import Ledger, ingest_lines
-from tradeloom.sources.deliveries import read_file_lines
-from tradeloom.sources.sizing import spread
-from tradeloom.sources.stores import FolderStore
+from tradeloom.queries.inputs import delivered_lines
 from tradeloom.sources.tables import load_table, output_folder
 
 _LINE_FIELDS_SQL = r"""
@@ -33,17 +31,9 @@ VALUE_OF_TEXT_SQL = {
 }
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``trade_file_lines``, or failing that the lines of the files in the folder ``trade_files``."""
-    store = FolderStore(spark, data_dir)
-    if store.exists("trade_file_lines"):
-        return spread(store.read("trade_file_lines"))
-    return read_file_lines(spark, f"{data_dir}/trade_files")
-
-
 def ingest_trade_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the delivered lines that fit the trade schema as a typed table, and quarantine the rest. A row per line."""
-    accepted, rejected = ingest_lines(_lines(spark, data_dir), output_folder(spark, output_dir, "ingested"))
+    accepted, rejected = ingest_lines(delivered_lines(spark, data_dir), output_folder(spark, output_dir, "ingested"))
     verdicts = rejected.drop("line_text", "reason")
     return verdicts.unionByName(accepted.selectExpr("*", "'ok' AS status"), allowMissingColumns=True)
 
@@ -70,7 +60,7 @@ FROM (SELECT *, {typed_values} FROM ({fields}))
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's column types, inferred from all its lines, to show where it departs from the schema."""
-    return trade_lines.infer_column_types(_lines(spark, data_dir))
+    return trade_lines.infer_column_types(delivered_lines(spark, data_dir))
 
 
 INFER_FILE_SCHEMAS_SQL = f"""
@@ -90,7 +80,7 @@ GROUP BY file_name, column_name, declared
 
 def sort_text_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's customers, read as text: in numeric order, or in text order if any id is no number."""
-    counts = trade_lines.count_field_values(_lines(spark, data_dir), "customer_id")
+    counts = trade_lines.count_field_values(delivered_lines(spark, data_dir), "customer_id")
     return sort_numeric_ids(counts.withColumnRenamed("count", "transaction_count"), "customer_id", ["file_name"])
 
 
@@ -108,7 +98,7 @@ def upsert_trade_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Merge the delivered files into the stored ledger, so that corrections replace rows and new trades are added."""
     ledger = Ledger(spark, output_folder(spark, output_dir, "ledger").root)
     ledger.start_with(load_table(spark, data_dir, "trades"))
-    return ledger.read_after(ledger.merge(_lines(spark, data_dir)))
+    return ledger.read_after(ledger.merge(delivered_lines(spark, data_dir)))
 
 
 UPSERT_TRADE_FILES_SQL = f"""

@@ -9,17 +9,13 @@ from tradeloom import schemas
 from tradeloom.operators.integration import integrate_trades
 from tradeloom.operators.lookups import load_vocabulary
 from tradeloom.operators.vocabulary import Vocabulary
+from tradeloom.sources.deliveries import read_file_lines
+from tradeloom.sources.months import Days
 from tradeloom.sources.sizing import spread
 from tradeloom.sources.stores import FolderStore
 from tradeloom.sources.tables import load_raw_tables, load_table
 from tradeloom.streaming.topics import FolderTopic
 
-_STANDARD_INDICATORS = {
-    f"{group}_{value}".lower(): schemas.BOOLEAN
-    for group, values in schemas.STANDARD_CATEGORIES.items()
-    for value in values
-}
-
 
 def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five inputs joined as they are, without being written."""
@@ -27,15 +23,17 @@ def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrate_trades(replace(tables, trades=spread(tables.trades)))
 
 
-def encoded_schema(*columns: str) -> StructType:
-    """Some columns of the encoded trades, and the indicators that every such table has."""
-    return schemas.table(**schemas.pick(schemas.ENCODED_TRADES, *columns), **_STANDARD_INDICATORS)
-
-
-def standard_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
+def standard_encoded(spark: SparkSession, data_dir: str, days: Days | None = None) -> DataFrame:
     """The encoded trades without their position and industry. These columns are known, so none need be inferred."""
     values = [name for name in schemas.ENCODED_TRADES.names if name != "row_seq"]
-    return load_table(spark, data_dir, "encoded_trades", encoded_schema(*values))
+    return FolderStore(spark, data_dir).read("encoded_trades", schemas.encoded_schema(*values), days)
+
+
+def whole_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All columns of the encoded trades. A standard indicator that the table lacks is added as null."""
+    encoded = load_table(spark, data_dir, "encoded_trades")
+    absent = set(schemas.STANDARD_INDICATORS) - {name.lower() for name in encoded.columns}
+    return encoded.selectExpr("*", *(f"boolean(NULL) AS {name}" for name in sorted(absent)))
 
 
 def saved_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
@@ -46,3 +44,11 @@ def saved_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
 def message_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The folder's trade messages as a topic."""
     return FolderTopic(spark, FolderStore(spark, data_dir).path("trade_messages"))
+
+
+def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``trade_file_lines``, or failing that the lines of the files in the folder ``trade_files``."""
+    store = FolderStore(spark, data_dir)
+    if store.exists("trade_file_lines"):
+        return spread(store.read("trade_file_lines"))
+    return read_file_lines(spark, f"{data_dir}/trade_files")

@@ -10,7 +10,7 @@ from tradeloom.operators import reports
 from tradeloom.plans import reporting
 from tradeloom.plans.daily import DailyRun
 from tradeloom.queries.encoding import ENCODED_WITHOUT_NAN_SQL, STANDARD_CODES_SQL
-from tradeloom.queries.inputs import standard_encoded
+from tradeloom.queries.inputs import standard_encoded, whole_encoded
 from tradeloom.queries.merging import LOAD_MERGED_TRADES_SQL
 from tradeloom.sources.stores import FolderStore, TableStore
 from tradeloom.sources.tables import output_folder
@@ -146,7 +146,7 @@ def publish_ten_reports(
 ) -> DataFrame:
     """Replace the ten report tables in a folder or database, and return all their rows as one table."""
     target = target or output_folder(spark, output_dir, "reports")
-    return reports.stack_reports(reporting.publish_reports(standard_encoded(spark, data_dir), target))
+    return reports.stack_reports(reporting.publish_reports(whole_encoded(spark, data_dir), target))
 
 
 PUBLISH_TEN_REPORTS_SQL = " UNION ALL ".join(
@@ -170,19 +170,9 @@ PUBLISH_TEN_REPORTS_SQL = " UNION ALL ".join(
 )
 
 
-def filter_domains(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the ticker, sector and account type reports, and list the filter choices that they offer."""
-    target = output_folder(spark, output_dir, "reports")
-    reporting.publish_filter_reports(standard_encoded(spark, data_dir), target)
-    return reporting.filter_choices(spark, target)
-
-
-FILTER_DOMAINS_SQL = f"""
-SELECT *, if(facet = 'stock_ticker', row_number() OVER (PARTITION BY facet ORDER BY facet_value), NULL)::INT
-              AS sort_position
-FROM (SELECT DISTINCT facet, facet_value
-      FROM ({TRANSACTIONS_SQL}) UNPIVOT (facet_value FOR facet IN (stock_ticker, stock_sector, customer_account_type)))
-"""
+def filter_domains(spark: SparkSession, data_dir: str, target: TableStore | None = None) -> DataFrame:
+    """The filter choices that the reports published in the folder, or in ``target``, offer. A missing one has none."""
+    return reporting.filter_choices(spark, target or FolderStore(spark, data_dir))
 
 
 def daily_run(
@@ -206,10 +196,13 @@ _STANDARD_INDICATORS_SQL = ", ".join(
     for value in values
 )
 
-DAILY_RUN_SQL = f"""
+# Takes merged rows, and gives the ten reports of their encoded form.
+REPORTS_OF_MERGED_SQL = f"""
 WITH encoded_trades AS MATERIALIZED (
     SELECT * EXCLUDE ({", ".join(schemas.ONE_HOT_COLUMNS)}), {_STANDARD_INDICATORS_SQL}
-    FROM ({STANDARD_CODES_SQL.format(merged=LOAD_MERGED_TRADES_SQL)})
+    FROM ({STANDARD_CODES_SQL})
 )
 {PUBLISH_TEN_REPORTS_SQL}
 """
+
+DAILY_RUN_SQL = REPORTS_OF_MERGED_SQL.format(merged=LOAD_MERGED_TRADES_SQL)
