@@ -58,7 +58,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     function = available_queries()[args.name]
     selection = Selection(tuple(args.ticker), tuple(args.sector), tuple(args.account_type), args.start, args.end)
-    given = {"output_dir": args.output, "selection": selection if selection != Selection() else None}
+    given = {"output_dir": args.output, "selection": selection if selection != Selection() else None, "ids": args.id}
     options = {name: value for name, value in given.items() if value is not None}
     if unsupported := options.keys() - inspect.signature(function).parameters.keys():
         raise SystemExit(f"{args.name} takes no {' and no '.join(sorted(unsupported))}")
@@ -106,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
         query.add_argument(option, action="append", default=[], help="select this value; may be repeated")
     query.add_argument("--start", type=datetime.date.fromisoformat, help="first day to select")
     query.add_argument("--end", type=datetime.date.fromisoformat, help="last day to select")
+    query.add_argument("--id", type=int, action="append", help="follow this transaction; may be repeated")
 
     command("sql", _sql, "run a query over full_stocks and export the result").add_argument("text")
     command("ask", _ask, "answer a plain-English question and export the result").add_argument("text")

@@ -97,8 +97,12 @@ def log_transform_outliers(df: DataFrame, profiles: Iterable[OutlierProfile]) ->
 
     The logarithm of zero or less is null.
     """
-    scaled = {p.column_name: _SCALES[p.applied_scale].format(present(quote(p.column_name))) for p in profiles}
-    return with_expressions(df, scaled)
+    return apply_scales(df, {profile.column_name: profile.applied_scale for profile in profiles})
+
+
+def apply_scales(df: DataFrame, scales: Mapping[str, str]) -> DataFrame:
+    """Put columns on the scales that were decided earlier, so that later rows match those already stored."""
+    return with_expressions(df, {name: _SCALES[scale].format(present(quote(name))) for name, scale in scales.items()})
 
 
 def outlier_report(spark: SparkSession, profiles: Iterable[OutlierProfile]) -> DataFrame:

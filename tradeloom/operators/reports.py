@@ -167,3 +167,14 @@ def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
     return reduce(DataFrame.union, parts)
+
+
+def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two results of :func:`stack_reports` side by side, with the ``presence`` of each row. Null groups match."""
+    both = before.selectExpr("*", "true AS earlier").union(after.selectExpr("*", "false AS earlier"))
+    presence = "CASE WHEN every(earlier) THEN 'before_only' WHEN any(earlier) THEN 'both' ELSE 'after_only' END"
+    return both.groupBy("report_table", "group_key", "sub_key").agg(
+        F.expr("max(if(earlier, measure, NULL)) AS measure_before"),
+        F.expr("max(if(earlier, NULL, measure)) AS measure_after"),
+        F.expr(f"{presence} AS presence"),
+    )

@@ -66,6 +66,9 @@ def clean_inputs(source: FolderStore, output: FolderStore, dampen: bool = True)
             return dampen_outliers(filled, name, output)[0] if dampen else publish(output, name, filled)
         if name == "trades" and dampen:
             return dampen_outliers(source.read_columnar(name), name, output, schemas.TRADE_MEASURES)[0]
+        if name == "trades":
+            # Later deliveries follow the recorded decisions, so those of an earlier run must not stay behind.
+            output.as_csv().replace("trades_outliers", outlier_report(output.spark, []))
         return publish(output, name, source.read(name))
 
     with scratch_scope(output.spark):

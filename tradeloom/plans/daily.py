@@ -5,7 +5,6 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -16,15 +15,14 @@ from tradeloom.operators.lookups import load_vocabulary, save_vocabulary
 from tradeloom.operators.sampling import SEED, STREAM_FRACTION, split_exact
 from tradeloom.operators.vocabulary import STANDARD_ORDERS, Vocabulary, fit_vocabulary
 from tradeloom.plans.cleaning import load_merged_trades
-from tradeloom.plans.encoding import final_table_path
 from tradeloom.plans.reporting import publish_reports, read_reports
 from tradeloom.session import run_together
 from tradeloom.sources import files
 from tradeloom.sources.scratch import scratch_scope
 from tradeloom.sources.stores import FolderStore, TableStore
-from tradeloom.streaming.consumers import FinalTable
-from tradeloom.streaming.producer import to_messages
-from tradeloom.streaming.topics import FolderTopic
+from tradeloom.streaming.consumers import PublishedFinalTable
+from tradeloom.streaming.producer import publish_trades, to_messages
+from tradeloom.streaming.topics import FolderTopic, Topic, last_ids, sent_after
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +33,11 @@ class DailyRun:
 
     Every stage reads what the one before has stored and replaces its own results, so any stage can be repeated.
     Finished stages are noted under the ``run_id``: starting again with the same id continues after the last of them,
-    and a new id starts from the beginning. Without a ``target``, the tables are published in ``output``.
+    and a new id starts from the beginning.
+
+    ``output`` always gets the merged and the encoded trades with their lookups, so it is a data folder itself. Without
+    a ``target`` the reports are published there too. The held-out rows travel through ``topic``, whose other messages
+    are left alone, or else through a message folder in ``output``.
     """
 
     source: FolderStore
@@ -46,12 +48,19 @@ class DailyRun:
     stream_fraction: float = STREAM_FRACTION
     seed: int = SEED
     label_orders: Mapping[str, Sequence[str]] = field(default_factory=lambda: STANDARD_ORDERS)
+    topic: Topic | None = None
 
     def __post_init__(self) -> None:
         self.spark = self.output.spark
         self.target = self.target or self.output
         self.run_id = self.run_id or uuid.uuid4().hex
-        self.topic = FolderTopic(self.spark, f"{self.output.root}/trade_messages.parquet")
+        self._own_topic = FolderTopic(self.spark, f"{self.output.root}/trade_messages.parquet")
+        self.topic = self.topic or self._own_topic
+
+    def finished_run_id(self) -> str | None:
+        """The id of the latest run in ``output``, if that has finished all its stages."""
+        progress = self._progress()
+        return progress["run_id"] if "publish" in progress.get("finished", ()) else None
 
     def run(self) -> dict[str, DataFrame]:
         """Run the stages that this run has not finished yet, and return the ten reports."""
@@ -83,54 +92,71 @@ class DailyRun:
             ],
         )
 
-        # The split leaves the rows in no order. Sorting each file lets date filters skip most of its pages.
-        by_date = batch.sortWithinPartitions("trade_date")
-
-        def produce() -> None:
-            self.topic.send(to_messages(held_out), afresh=True)
-            self.topic.send_end_marker()
-
         run_together(
             self.spark,
             [
-                lambda: self._final_table(vocabulary).start_afresh(encode(by_date, vocabulary)),
-                produce,
+                lambda: self._final_table(vocabulary).start_afresh(encode(batch, vocabulary)),
+                lambda: self._send(held_out),
                 lambda: save_vocabulary(self.spark, self.output.as_csv(), vocabulary),
             ],
         )
 
     def consume(self) -> None:
-        """Encode the topic's trades with the saved lookups and append them to the final table."""
-        self._final_table(self._saved_vocabulary).catch_up(self.topic.stream())
+        """Encode this run's messages with the saved lookups and append them to the final table."""
+        self._final_table(self.vocabulary()).catch_up(self._of_this_run(self.topic.stream()))
 
     def publish(self) -> None:
-        """Replace the published encoded table, the ten reports and the display table."""
-        vocabulary = self._saved_vocabulary
-        encoded = self._final_table(vocabulary).read_in_sequence()
-        run_together(
-            self.spark,
-            [
-                lambda: publish_reports(encoded, self.target),
-                lambda: self.target.replace("encoded_trades", encoded),
-                lambda: self.output.as_csv().replace("display_trades", decode(encoded, vocabulary)),
-            ],
-        )
+        """Replace the ten reports and the display table, and give a separate target the encoded table and lookups."""
+        vocabulary, encoded = run_together(self.spark, [self.vocabulary, lambda: self.output.read("encoded_trades")])
+        jobs = [
+            lambda: publish_reports(encoded, self.target),
+            lambda: self.output.as_csv().replace("display_trades", decode(encoded, vocabulary)),
+        ]
+        if self.target != self.output:
+            jobs.append(lambda: self.target.replace("encoded_trades", encoded))
+            jobs.append(lambda: save_vocabulary(self.spark, self.target, vocabulary))
+        run_together(self.spark, jobs)
 
     def reconcile(self, by: Sequence[str] = ("stock_ticker",)) -> DataFrame:
         """Compare the published encoded table, row by row, with what encoding all merged rows at once would give."""
-        expected = encode(self.output.read("merged_trades"), self._saved_vocabulary)
+        expected = encode(self.output.read("merged_trades"), self.vocabulary())
         return reconcile_rows(expected, self.target.read("encoded_trades"), by)
 
-    @cached_property
-    def _saved_vocabulary(self) -> Vocabulary:
+    def vocabulary(self) -> Vocabulary:
+        """The codes and indicators that the run has saved."""
         return load_vocabulary(self.output.as_csv())
 
-    def _final_table(self, vocabulary: Vocabulary) -> FinalTable:
-        path = final_table_path(self.output)
-        return FinalTable(self.spark, path, vocabulary, until_marker=True, unknown=UNKNOWN_CODE)
+    def messages(self) -> DataFrame:
+        """The messages that the run has sent."""
+        return self._of_this_run(self.topic.read())
+
+    def _send(self, held_out: DataFrame) -> None:
+        """A shared topic keeps earlier runs and failed attempts, so where this one's messages lie is noted."""
+        span = None
+        if self.topic == self._own_topic:
+            self._own_topic.send(to_messages(held_out), afresh=True)
+            self._own_topic.send_end_marker()
+        else:
+            before = last_ids(self.topic)
+            publish_trades(held_out, self.topic)
+            span = {"after": before, "through": last_ids(self.topic)}
+        files.write_text(self.spark, f"{self.output.root}/message_span.json", json.dumps(span))
+
+    def _of_this_run(self, messages: DataFrame) -> DataFrame:
+        span = json.loads(files.read_text(self.spark, f"{self.output.root}/message_span.json"))
+        if span is None:
+            return messages
+        return messages.where(f"{sent_after(span['after'])} AND NOT {sent_after(span['through'])}")
+
+    def _final_table(self, vocabulary: Vocabulary) -> PublishedFinalTable:
+        path, columns = f"{self.output.root}/encoded_trades.parquet", vocabulary.indicator_columns
+        return PublishedFinalTable(self.spark, path, vocabulary, unknown=UNKNOWN_CODE, indicators=columns)
+
+    def _progress(self) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self.output.root}/progress.json") or "{}")
 
     def _finished_stages(self) -> list[str]:
-        progress = json.loads(files.read_text(self.spark, f"{self.output.root}/progress.json") or "{}")
+        progress = self._progress()
         return progress["finished"] if progress.get("run_id") == self.run_id else []
 
     def _note(self, finished: list[str]) -> None:

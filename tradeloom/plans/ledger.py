@@ -20,6 +20,11 @@ def ingest_lines(lines: DataFrame, output: TableStore) -> tuple[DataFrame, DataF
         return accepted, publish(output, "rejected_lines", rejected_lines(validated))
 
 
+def winning_trades(validated: DataFrame) -> DataFrame:
+    """Of the accepted lines with one transaction id, the last, as a trade."""
+    return latest_per_key(accepted_lines(validated), ["transaction_id"], ["line_id"]).selectExpr(*schemas.TRADES.names)
+
+
 @dataclass(frozen=True)
 class Ledger:
     """The stored trades, into which deliveries are merged by transaction id.
@@ -49,9 +54,8 @@ class Ledger:
         """
         delivery = self.table.next_load()
         with cached(validate_lines(lines)) as validated:
-            self.quarantine.write(delivery, rejected_lines(validated))
-            winners = latest_per_key(accepted_lines(validated), ["transaction_id"], ["line_id"])
-            self.table.merge(delivery, winners.selectExpr(*schemas.TRADES.names))
+            self.quarantine.store(delivery, rejected_lines(validated))
+            self.table.merge(delivery, winning_trades(validated))
         return delivery
 
     def read(self) -> DataFrame:

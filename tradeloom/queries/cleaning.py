@@ -183,9 +183,10 @@ def dampen_trade_outliers(spark: SparkSession, data_dir: str, output_dir: str |
         return cleaning.dampen_outliers(trades, "trades", output, schemas.TRADE_MEASURES)[0]
 
 
-DAMPEN_TRADE_OUTLIERS_SQL = """
+# Takes trades, and puts them on the scales that the outliers of the table ``trades`` call for.
+SCALED_TRADES_SQL = """
 WITH scales AS ({scales})
-SELECT transaction_id, trade_date, customer_id, stock_ticker, transaction_type, {measures} FROM trades
+SELECT transaction_id, trade_date, customer_id, stock_ticker, transaction_type, {measures} FROM ({{trades}})
 """.format(
     scales=_OUTLIERS_PER_SERIES_SQL.format(cells=_TRADE_MEASURE_CELLS_SQL),
     measures=", ".join(
@@ -197,6 +198,8 @@ SELECT transaction_id, trade_date, customer_id, stock_ticker, transaction_type,
     ),
 )
 
+DAMPEN_TRADE_OUTLIERS_SQL = SCALED_TRADES_SQL.format(trades="FROM trades")
+
 
 def customer_outlier_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades whose quantity is an outlier among that customer's own trades."""

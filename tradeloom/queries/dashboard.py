@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom import schemas
 from tradeloom.operators import dashboard
 from tradeloom.operators.filters import Selection, count_selections
+from tradeloom.plans.panels import dashboard_panels, stack_panels
 from tradeloom.plans.reporting import display_table
 from tradeloom.queries.encoding import DECODE_FOR_DISPLAY_SQL
-from tradeloom.queries.inputs import encoded_schema, standard_encoded
+from tradeloom.queries.inputs import standard_encoded
 from tradeloom.queries.reports import TRANSACTIONS_SQL
-from tradeloom.sources.stores import FolderStore, publish
+from tradeloom.sources.stores import FolderStore, TableStore, publish
 from tradeloom.sources.tables import output_folder
 
 # What the charts, the monitor and the export show until the user selects something else.
@@ -46,12 +47,12 @@ QUANTITY_TIER_SQL = "CASE WHEN quantity > 5000 THEN 'High' WHEN quantity > 1000
 
 
 def _rows(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
-    return dashboard.dashboard_table(standard_encoded(spark, data_dir), selection)
+    return dashboard.dashboard_table(standard_encoded(spark, data_dir, selection.days), selection)
 
 
 def load_dashboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that the dashboard needs, with readable tickers, categories and days, and customer ids as text."""
-    needed = encoded_schema("row_seq", *dashboard.SOURCE_COLUMNS)
+    needed = schemas.encoded_schema("row_seq", *dashboard.SOURCE_COLUMNS)
     encoded = FolderStore(spark, data_dir).read_with_text("encoded_trades", needed, ["customer_id", "stock_ticker"])
     return dashboard.dashboard_table(encoded)
 
@@ -208,8 +209,8 @@ FROM ({_CHART_ROWS_SQL}) GROUP BY ALL
 
 def liquidity_distribution(spark: SparkSession, data_dir: str, selection: Selection = MONITOR) -> DataFrame:
     """The monitor's trades per quantity tier. As in the display table, a trade without a sector has the first one."""
-    rows = dashboard.dashboard_table(standard_encoded(spark, data_dir), selection, no_sector=schemas.SECTORS[0])
-    return dashboard.liquidity_distribution(rows)
+    encoded = standard_encoded(spark, data_dir, selection.days)
+    return dashboard.liquidity_distribution(dashboard.dashboard_table(encoded, selection, no_sector=schemas.SECTORS[0]))
 
 
 LIQUIDITY_DISTRIBUTION_SQL = f"""
@@ -220,7 +221,7 @@ FROM ({_READABLE_ROWS_SQL}) WHERE {_IN_PERIOD_SQL} AND stock_sector IN {MONITORE
 
 def latest_trades(spark: SparkSession, data_dir: str, selection: Selection = MONITOR, n: int = 100) -> DataFrame:
     """The monitor's last hundred trades by arrival, newest first, in readable form."""
-    return dashboard.latest_trades(selection.apply(display_table(spark, FolderStore(spark, data_dir))), n=n)
+    return dashboard.latest_trades(display_table(FolderStore(spark, data_dir), selection), n=n)
 
 
 LATEST_TRADES_SQL = f"""
@@ -234,7 +235,7 @@ def export_filtered_trades(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = EXPORT
 ) -> DataFrame:
     """Export the readable trades that pass a selection as ``filtered_trades.csv``, and return the export."""
-    kept = selection.apply(display_table(spark, FolderStore(spark, data_dir)))
+    kept = display_table(FolderStore(spark, data_dir), selection)
     return publish(output_folder(spark, output_dir, "export").as_csv(), "filtered_trades", kept)
 
 
@@ -244,6 +245,14 @@ WHERE {_IN_PERIOD_SQL} AND stock_sector IN ('Consumer', 'Finance', 'Technology')
 """
 
 
+def refresh_dashboard(
+    spark: SparkSession, data_dir: str, target: TableStore | None = None, selection: Selection = Selection()
+) -> DataFrame:
+    """The rows of all charts and of the monitor. By default, all that the published reports offer is selected."""
+    source = FolderStore(spark, data_dir)
+    return stack_panels(dashboard_panels(source, target or source, selection))
+
+
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every combination of the month, ticker, sector and account type filters."""
     return dashboard.filter_cube(_rows(spark, data_dir))

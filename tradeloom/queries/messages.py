@@ -9,10 +9,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom import schemas
+from tradeloom.functions.sql_text import literal, quote, with_expressions
 from tradeloom.operators.encoding import indicator_columns
 from tradeloom.operators.messages import first_markers, flag_before_marker, parse_messages
 from tradeloom.plans.cleaning import fill_price_gaps
 from tradeloom.plans.encoding import final_table_path
+from tradeloom.plans.extension import ExtendedTable
 from tradeloom.queries.cleaning import FILLED_PRICE_CELLS_SQL
 from tradeloom.queries.deliveries import VALUE_OF_TEXT_SQL
 from tradeloom.queries.encoding import ENCODED_WITHOUT_NAN_SQL, LOOKUP_ITEMS_SQL
@@ -130,6 +132,53 @@ SELECT 'stream', * EXCLUDE (before_marker) FROM ({ENCODED_MESSAGES_SQL})
 """
 
 
+def extend_saved_lookups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add newly listed tickers and the stream's new categories to the lookups, and widen the final table to hold them.
+
+    Which indicator columns are stored depends on the data, so the result lists each row's ``true_indicators``.
+    """
+    job = ExtendedTable(FolderStore(spark, data_dir), output_folder(spark, output_dir, "extended"))
+    table = job.extend(load_table(spark, data_dir, "dim_stock"), message_topic(spark, data_dir))
+    rows, listed = table.read(), sorted({item for items in table.vocabulary.indicators.values() for item in items})
+    names = "".join(f", if({quote(item.column)}, {literal(item.name)}, NULL)" for item in listed)
+    return with_expressions(rows, {"true_indicators": f"concat_ws(','{names})"}, drop=indicator_columns(rows))
+
+
+_EXTENDED_CODE_SQL = """
+coalesce(e.{0}, (SELECT code FROM new_labels WHERE source_column = '{0}' AND original_value = t.{0})) AS {0}
+"""
+_INDICATOR_COLUMNS_SQL = f"'^({'|'.join(schemas.ONE_HOT_COLUMNS)})_'"
+
+EXTEND_SAVED_LOOKUPS_SQL = f"""
+WITH items AS ({LOOKUP_ITEMS_SQL}),
+streamed AS MATERIALIZED ({STREAMED_TRADES_SQL}),
+new_labels AS (
+    SELECT *, (row_number() OVER (PARTITION BY source_column ORDER BY original_value)
+               + (SELECT coalesce(max(code), -1) FROM items WHERE source_column = seen.source_column))::INT AS code
+    FROM (SELECT 'stock_ticker' AS source_column, stock_ticker AS original_value FROM dim_stock
+          UNION SELECT 'day_name', day_name FROM streamed WHERE day_name IS NOT NULL
+          EXCEPT SELECT source_column, original_value FROM items) AS seen
+),
+true_names AS (
+    SELECT 'batch' AS origin, row_seq AS origin_seq, source_column || '_' || original_value AS name
+    FROM encoded_trades UNPIVOT (is_set FOR indicator IN (COLUMNS({_INDICATOR_COLUMNS_SQL})))
+    JOIN items USING (indicator) WHERE is_set
+    UNION
+    SELECT 'stream', message_id, grp || '_' || coalesce(sharing.original_value, category)
+    FROM streamed UNPIVOT (category FOR grp IN ({", ".join(schemas.ONE_HOT_COLUMNS)}))
+    LEFT JOIN items AS own ON own.source_column = grp AND own.original_value = category
+    LEFT JOIN items AS sharing ON sharing.indicator = own.indicator
+)
+SELECT origin, origin_seq, e.transaction_id, e.trade_date, e.customer_id, {_EXTENDED_CODE_SQL.format("stock_ticker")},
+       e.quantity, e.average_trade_size, {_EXTENDED_CODE_SQL.format("day_name")}, e.is_weekend, e.is_holiday,
+       e.stock_liquidity_tier, e.stock_price, e.total_trade_amount, coalesce(names, '') AS true_indicators
+FROM ({APPEND_STREAM_SQL}) AS e
+LEFT JOIN streamed AS t ON if(origin = 'stream', origin_seq, NULL) = message_id
+LEFT JOIN (SELECT origin, origin_seq, string_agg(name, ',' ORDER BY name) AS names FROM true_names GROUP BY ALL)
+    USING (origin, origin_seq)
+"""
+
+
 def publish_encoded_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: TableStore | None = None
 ) -> DataFrame:
