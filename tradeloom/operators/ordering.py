@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.parsing import to_integer
 from tradeloom.functions.sql_text import literals, quote, row_hash
 from tradeloom.operators.joins import join_on, lookup_join
-from tradeloom.sources.scratch import materialize
+from tradeloom.sources.scratch import materialize, planned_once
 from tradeloom.sources.sizing import for_summaries
 
 _TOP_K_LIMIT = 10_000
@@ -58,7 +58,7 @@ def sorted_with_positions(df: DataFrame, order: Sequence[str], name: str) -> Dat
     # Identical rows can take each other's numbers, so their input partition may spread them over several ranges.
     keyed = df.selectExpr("*", f"{row_hash(df.columns)} AS _hash", "spark_partition_id() AS _source")
     keys = [*order, "_hash", "_source"]
-    ranges = _with_fixed_partitions(keyed.repartitionByRange(*keys))
+    ranges = planned_once(keyed.repartitionByRange(*keys))
     sizes = dict(ranges.groupBy(F.spark_partition_id()).count().collect())
     offsets = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))]
     # The lower 33 bits of a generated id count the rows of its partition.
@@ -66,13 +66,6 @@ def sorted_with_positions(df: DataFrame, order: Sequence[str], name: str) -> Dat
     return ranges.sortWithinPartitions(*keys).selectExpr(f"{position} AS {name}", *map(quote, df.columns))
 
 
-def _with_fixed_partitions(df: DataFrame) -> DataFrame:
-    """Plan ``df`` once, so that all later jobs read one shuffle, and any lost part is rebuilt with the same bounds."""
-    spark, planned = df.sparkSession, df._jdf
-    rows = planned.queryExecution().toRdd()
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, planned.schema(), False), spark)
-
-
 def rank_report(report: DataFrame, *order: Column | str) -> DataFrame:
     """Sort a report that has one row per category, and record the order as ``sort_position``."""
     return report.withColumn("sort_position", F.row_number().over(Window.orderBy(*order)))

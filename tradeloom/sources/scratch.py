@@ -50,6 +50,20 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def planned_once(df: DataFrame) -> DataFrame:
+    """The same rows with their partitions fixed: all later jobs read one shuffle, and a lost part is rebuilt alike."""
+    spark, planned = df.sparkSession, df._jdf
+    rows = planned.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, planned.schema(), False), spark)
+
+
+def materialize_and_release(df: DataFrame, purpose: str) -> DataFrame:
+    """As :func:`materialize`, and then have Spark free the shuffles behind it, which it would keep for long."""
+    stored = materialize(planned_once(df), purpose)
+    df._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 def materialize_all(spark: SparkSession, parts: Iterable[DataFrame], schema: StructType, purpose: str) -> DataFrame:
     """Write any number of parts into one table, one after the other. A union would grow a plan with each of them."""
     path = working_folder(spark, purpose)
