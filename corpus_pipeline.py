@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on everything that the stage
 before it kept. Its result is stored as Parquet in the shared checkpoint folder, so a lost executor costs only part of
 one stage. All stages accept empty tables and null values, and hand on any further columns unchanged.
+
+As a job: ``spark-submit corpus_pipeline.py <data folder> <new output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.llm.decontamination import drop_contaminated
@@ -14,7 +18,8 @@ from tradeloom.llm.pii_samples import labelled_passages
 from tradeloom.llm.quality import drop_low_quality
 from tradeloom.llm.queries import load_documents
 from tradeloom.llm.simhash import drop_near_duplicates
-from tradeloom.sources.scratch import materialize
+from tradeloom.session import build_session
+from tradeloom.sources.scratch import scratch_path, scratch_scope
 from tradeloom.sources.tables import load_table
 
 
@@ -56,5 +61,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the mixed corpus."""
     docs = load_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mixed corpus")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
