@@ -6,7 +6,8 @@ import pytest
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, documents, jumbles, prose, stored_rows, with_clashing_columns
-from tradeloom.llm import queries, substrings
+from tradeloom.llm import queries
+from tradeloom.llm.parcels import ParcelFormat
 from tradeloom.llm.substrings import remove_repeated_passages
 
 
@@ -42,11 +43,19 @@ def test_a_very_long_copy_is_found_by_several_automata(spark):
     assert rows_of(cleaned.where("doc_id = 2").select("n_removed", "text")) == [(60_000, "start end")]
 
 
-def test_parcels_give_back_their_columns():
-    matrix = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, (4, 500))
-    buckets, parcels = substrings._parcels(matrix, np.arange(500) % 3)
-    assert buckets.tolist() == [0, 1, 2]
-    assert np.array_equal(substrings._unpacked(parcels), np.hstack([matrix[:, start::3] for start in range(3)]))
+def test_a_bucket_that_arrives_in_many_batches_gives_the_same_result(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    docs = [(number * 37 % 101, f"{prose(number, 5)} {prose(0, 15)}") for number in range(101)]
+    cleaned = remove_repeated_passages(documents(spark, docs), shard_bytes=2)
+    assert_same_rows(cleaned.drop("removed"), brute_force.without_repeats(docs))
+
+
+def test_parcels_give_back_their_records():
+    ranges, rng = ((-(2**63), 2**63 - 1), (0, 0), (-300, 70_000), (5, 6)), np.random.default_rng(1)
+    records = np.stack([rng.integers(low, high, 500, endpoint=True) for low, high in ranges])
+    buckets, parcels = ParcelFormat(ranges).pack(records, np.arange(500) % 3)
+    assert buckets.tolist() == [0, 1, 2] and sum(map(len, parcels.to_pylist())) == 500 * 12
+    assert np.array_equal(ParcelFormat(ranges).unpack(parcels[1:]), np.hstack([records[:, 1::3], records[:, 2::3]]))
 
 
 def test_an_empty_table(spark):

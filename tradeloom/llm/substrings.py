@@ -10,43 +10,35 @@ hashes can hide a repeat, but can never remove a word wrongly.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm.corpus import whole_text
-from tradeloom.llm.tasks import arrow_schema, cuts_by_size, decoded, map_batches, record_batch, text_slices, utf8_text
+from tradeloom.llm.recurrence import RecurrenceFinder
+from tradeloom.llm.tasks import arrow_schema, cuts_by_size, decoded, record_batch, utf8_text
 from tradeloom.llm.words import AS_WRITTEN, Words
 from tradeloom.operators.joins import lookup_join
-from tradeloom.sources.scratch import materialize
+from tradeloom.sources.scratch import materialize, materialize_and_release
 from tradeloom.sources.sizing import MIB
 
 WINDOW_WORDS = 13
 
-# Passages are cut on this grid of the earlier document, so that near copies ask for the same pieces of it.
-_WINDOWS_PER_PASSAGE = 256
 _SHARDS_PER_BUCKET = 8
-# The part of a hash that chooses its bucket needn't be sent, and with this many buckets that is a whole byte.
-_LEAST_BUCKETS = 256
+# What a row weighs besides its text, so that a shard of empty texts is bounded too.
+_ROW_BYTES = 16
 
-_PARCELS = "bucket long, parcel binary"
-_POINTERS = "doc_id long, version long, first_id long, first_version long, start long, end long"
 _PASSAGE = ["first_id", "first_version", "start", "end"]
 _SPELLED = "first_id long, first_version long, start long, end long, passage binary"
 _RANGES = "array<struct<start long, end long>>"
 _RESULT = f"doc_id long, version long, n_words long, n_removed long, removed {_RANGES}, text string"
 
-# The lines of a matrix of windows.
-_HASH, _DOC, _VERSION, _POSITION, _RECURS = range(5)
-
 
 def remove_repeated_passages(
     docs: DataFrame, window_words: int = WINDOW_WORDS, shard_bytes: int = MIB // 2
@@ -54,28 +46,30 @@ def remove_repeated_passages(
     """Every row's ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` ranges of words, and the remaining ``text``.
 
     A word goes if it lies in ``window_words`` consecutive words that also occur, exactly so, in a document with a
-    smaller id. Windows are judged on the input, not on what is left. The words that stay are joined by single spaces.
-    A repeat within one document, or between rows of one id, removes nothing. A null id is neither smaller nor larger
-    than any other. ``shard_bytes`` sets the size of shards and automata, and never changes the result.
+    smaller id. Windows are judged on the input, not on what is left. The words that stay are joined by single spaces,
+    and a null text gives an empty one. A repeat within one document, or between rows of one id, removes nothing. A null
+    id is neither smaller nor larger than any other. ``shard_bytes`` sizes the shards, and never changes the result.
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
-    sizes = [F.count("*"), F.count_distinct("doc_id"), F.sum(F.octet_length(whole_text()) + 16)]
-    n_rows, n_ids, n_bytes = docs.agg(*sizes).first()
-    n_shards = max(1, math.ceil((n_bytes or 0) / shard_bytes))
-    # The version tells apart the texts of one id. Where ids are unique, a constant costs nothing to shuffle.
-    version = F.lit(0) if n_ids == n_rows else F.xxhash64(whole_text())
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), version.cast("long").alias("version"), utf8_text())
+    doc_id, size = F.col("doc_id").cast("long"), F.octet_length(whole_text()).cast("long") + _ROW_BYTES
+    measures = [F.count("*"), F.count_distinct(doc_id), F.min(doc_id), F.max(doc_id), F.sum(size), F.max(size)]
+    n_rows, n_ids, *ids, n_bytes, longest = (measure or 0 for measure in docs.agg(*measures).first())
+    # The version tells apart the texts of one id. Where ids are unique, a constant takes no room in a shuffle.
+    version, versions = (F.lit(0), (0, 0)) if n_ids == n_rows else (F.xxhash64(whole_text()), (-(2**63), 2**63 - 1))
+    rows = docs.select(doc_id.alias("doc_id"), version.cast("long").alias("version"), utf8_text())
+
+    finder = RecurrenceFinder(window_words, tuple(ids), versions, longest // 2, shard_bytes * _SHARDS_PER_BUCKET)
+    remove = partial(_remove, finder=finder, n_bytes=n_bytes, shard_bytes=shard_bytes)
     if n_ids == n_rows:
-        return _remove(rows, window_words, n_shards, shard_bytes).drop("version")
-    texts = materialize(rows.distinct(), "distinct-texts")
-    once = materialize(_remove(texts, window_words, n_shards, shard_bytes), "kept-words")
+        return remove(rows).drop("version")
+    once = materialize(remove(materialize(rows.distinct(), "distinct-texts")), "kept-words")
     return lookup_join(rows.drop("utf8"), once, ["doc_id", "version"], null_safe=True).drop("version")
 
 
-def _remove(texts: DataFrame, window_words: int, n_shards: int, shard_bytes: int) -> DataFrame:
+def _remove(texts: DataFrame, finder: RecurrenceFinder, n_bytes: int, shard_bytes: int) -> DataFrame:
     def shard(doc_id: str = "doc_id", version: str = "version") -> Column:
-        return F.pmod(F.xxhash64(doc_id, version), F.lit(n_shards)).alias("shard")
+        return F.pmod(F.xxhash64(doc_id, version), F.lit(max(1, math.ceil(n_bytes / shard_bytes)))).alias("shard")
 
     def with_texts(others: DataFrame, work: Callable[[pa.Table, pa.Table], Sequence], ddl: str) -> DataFrame:
         """Both calls shard the texts alike, so Spark shuffles them only once."""
@@ -84,131 +78,15 @@ def _remove(texts: DataFrame, window_words: int, n_shards: int, shard_bytes: int
         together = sharded.groupBy("shard").cogroup(others.groupBy("shard"))
         return together.applyInArrow(lambda left, right: pa.table(record_batch(work(left, right), schema)), ddl)
 
-    n_buckets, bucket_bytes = math.ceil(n_shards / _SHARDS_PER_BUCKET), shard_bytes * _SHARDS_PER_BUCKET
-    pointers = _recurring_passages(texts, window_words, n_buckets, bucket_bytes)
-    wanted = materialize(pointers.select(shard(), *_PASSAGE).distinct(), "recurring-passages")
-    requests = materialize(wanted.select(*_PASSAGE).distinct(), "distinct-passages")
-    # Spark frees a shuffle's files when it collects the plan as garbage. Those of the windows are the largest.
-    texts.sparkSession._jvm.System.gc()
-
-    spelled = with_texts(requests.select(shard("first_id", "first_version"), *_PASSAGE), _spell_passages, _SPELLED)
+    pointers = finder.passages(texts.where("doc_id IS NOT NULL"), n_bytes)
+    wanted = materialize_and_release(pointers.select(shard(), *_PASSAGE).distinct(), "recurring-passages")
+    requests = wanted.select(*_PASSAGE).distinct().select(shard("first_id", "first_version"), *_PASSAGE)
+    spelled = with_texts(requests, _spell_passages, _SPELLED)
     # A passage is wanted at most once per shard, however many documents repeat it.
     passages = wanted.join(spelled.hint("shuffle_hash"), _PASSAGE).select("shard", "first_id", "passage")
     return with_texts(passages, partial(_scan_shard, automaton_bytes=shard_bytes), _RESULT)
 
 
-def _recurring_passages(texts: DataFrame, window_words: int, n_buckets: int, bucket_bytes: int) -> DataFrame:
-    """For each document, the ranges of earlier documents' words that it repeats.
-
-    There are as many windows as words, so they travel in compressed parcels instead of one row each.
-    """
-    n_buckets = max(n_buckets, _LEAST_BUCKETS, 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-    def by_bucket(parcels: DataFrame, work: Callable[[list[bytes]], Sequence], ddl: str) -> DataFrame:
-        schema = arrow_schema(ddl)
-        grouped = parcels.groupBy("bucket")
-        return grouped.applyInArrow(lambda rows: pa.table(record_batch(work(rows["parcel"].to_pylist()), schema)), ddl)
-
-    deal = partial(_deal_windows, window_words=window_words, n_buckets=n_buckets, share_bytes=bucket_bytes)
-    windows = map_batches(texts.where("doc_id IS NOT NULL"), deal, _PARCELS)
-    matches = by_bucket(windows, partial(_match_windows, n_buckets=n_buckets), _PARCELS)
-    return by_bucket(matches, partial(_chain_matches, window_words=window_words), _POINTERS)
-
-
-def _parcels(matrix: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """The columns of a matrix, by bucket. Differences, stored byte plane by byte plane, leave little but the hashes."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
-    compress, parcels = zstandard.ZstdCompressor(level=1).compress, []
-    for start, end in pairwise([*starts, len(order)]):
-        columns = matrix.take(order[start:end], axis=1).astype("<i8", copy=False)
-        columns[1:] = np.diff(columns[1:], prepend=0)
-        # The first line is random, and would spoil the compression of the others.
-        first, others = (compress(part.view(np.uint8).reshape(-1, 8).T.tobytes()) for part in np.split(columns, [1]))
-        parcels.append(len(first).to_bytes(4) + first + others)
-    return buckets[order[starts]], parcels
-
-
-def _unpacked(parcels: Iterable[bytes]) -> np.ndarray:
-    decompress, matrices = zstandard.ZstdDecompressor().decompress, []
-    for parcel in parcels:
-        cut = 4 + int.from_bytes(parcel[:4])
-        planes = (np.frombuffer(decompress(part), np.uint8).reshape(8, -1) for part in (parcel[4:cut], parcel[cut:]))
-        first, steps = (np.stack(list(part), axis=1).view("<i8").ravel() for part in planes)
-        matrices.append(np.vstack([first, np.cumsum(steps.reshape(-1, len(first)), axis=1)]))
-    return np.hstack(matrices)
-
-
-def _earliest(windows: np.ndarray) -> np.ndarray:
-    """For each window, the index of the one with the same hash and the smallest id, version and position."""
-    groups, distinct = pd.factorize(windows[_HASH])
-    shared = np.flatnonzero(np.bincount(groups)[groups] > 1)
-    shared = shared[np.lexsort([*windows[[_POSITION, _VERSION, _DOC]][:, shared], groups[shared]])]
-    leaders = shared[np.diff(groups[shared], prepend=-1) != 0]
-    first = np.empty(len(distinct), np.int64)
-    first[groups] = np.arange(len(groups))
-    first[groups[leaders]] = leaders
-    return first[groups]
-
-
-def _shares_of_windows(batches: Iterator[pa.RecordBatch], window_words: int, share_bytes: int) -> Iterator[np.ndarray]:
-    waiting, size = [], 0
-    for (ids, versions), texts in text_slices(batches):
-        words = Words.of(texts, AS_WRITTEN)
-        hashes, owners, positions = words.shingles(window_words)
-        waiting.append([hashes, ids.to_numpy()[owners], versions.to_numpy()[owners], positions, np.zeros_like(owners)])
-        size += len(words.data)
-        if size >= share_bytes:
-            share, waiting, size = np.hstack(waiting), [], 0
-            yield share
-    if waiting:
-        yield np.hstack(waiting)
-
-
-def _deal_windows(
-    batches: Iterator[pa.RecordBatch], window_words: int, n_buckets: int, share_bytes: int
-) -> Iterator[tuple]:
-    """Send one window per hash and share of the text to the hash's bucket, so that a popular one can't flood it.
-
-    The share's later documents with that hash go to a bucket of their own, along with the window that precedes them.
-    Repeats within the earliest document aren't sent at all. The window is marked, and the automata will find them.
-    """
-    for windows in _shares_of_windows(batches, window_words, share_bytes):
-        first = _earliest(windows)
-        leading, later = first == np.arange(len(first)), windows[_DOC] > windows[_DOC, first]
-        windows[_RECURS, first[~leading & ~later]] = 1
-        sent = windows.compress(leading, axis=1)
-        sent[_HASH], buckets = np.divmod(sent[_HASH].view(np.uint64), np.uint64(n_buckets))
-        yield _parcels(sent, buckets.view(np.int64))
-        if later.any():
-            own_bucket = n_buckets + int(windows.sum()) % (1 << 62)
-            windows[_HASH] = first
-            settled = windows.take(np.union1d(np.flatnonzero(later), first[later]), axis=1)
-            yield _parcels(settled, np.full(settled.shape[1], own_bucket))
-
-
-def _match_windows(parcels: list[bytes], n_buckets: int) -> tuple:
-    """Pair each window with its earliest occurrence, if that is in an earlier document, and deal them by document."""
-    windows = _unpacked(parcels)
-    first = _earliest(windows)
-    later = np.flatnonzero(windows[_DOC] > windows[_DOC, first])
-    _, ids, versions, positions, recurs = windows[:, later]
-    _, first_ids, first_versions, starts, _ = windows[:, first[later]]
-    # Matches chain if they have the same shift. A window that recurs in its document gets one that no other has.
-    shifts = np.where(recurs, (1 << 40) + starts, positions - starts)
-    buckets = (pd.util.hash_array(ids ^ versions) % np.uint64(n_buckets)).view(np.int64)
-    return _parcels(np.stack([versions, ids, first_ids, first_versions, shifts, starts]), buckets)
-
-
-def _chain_matches(parcels: list[bytes], window_words: int) -> list[np.ndarray]:
-    matches = _unpacked(parcels)
-    matches = matches[:, np.lexsort(matches[::-1])]
-    starts = matches[-1]
-    breaks = np.diff(matches[:-1]).any(axis=0) | (np.diff(starts) > 1) | (np.diff(starts // _WINDOWS_PER_PASSAGE) != 0)
-    versions, ids, first_ids, first_versions, _, first_starts = matches[:, np.r_[True, breaks]]
-    return [ids, versions, first_ids, first_versions, first_starts, starts[np.r_[breaks, True]] + window_words]
-
-
 def _spell_passages(texts: pa.Table, requests: pa.Table) -> list:
     row_of = {key: row for row, key in enumerate(zip(texts["doc_id"].to_pylist(), texts["version"].to_pylist()))}
     first_ids, first_versions, starts, ends = columns = [requests[name].to_numpy() for name in _PASSAGE]
