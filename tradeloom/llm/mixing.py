@@ -44,7 +44,7 @@ class Mix:
 
     def draw(self, docs: DataFrame) -> DataFrame:
         """Every row as the struct ``row``, with its ``size`` and ``draws``: the source of each copy that is taken."""
-        rows = _join(docs.select(F.struct("*").alias("row"), F.inline(F.array(self.described))), self.places, ["pool"])
+        rows = _join(docs.select(F.inline(F.array(self.described)), F.struct("*").alias("row")), self.places, ["pool"])
 
         def copies(stretch: Column) -> Column:
             last_epoch = F.shiftright(stretch.last - F.col("ticket"), _TICKET_BITS)

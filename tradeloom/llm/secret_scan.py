@@ -29,7 +29,7 @@ _SHORTEST_ASSIGNED = 8
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-# The characters of the tokens that the models judge. Any other, and the start of a token, has the code 0.
+# The characters of the tokens that the models score. Any other, and the start of a token, has the code 0.
 _ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _CANDIDATE = re.compile(r"(?<![\w+/-])[A-Za-z0-9+/_-]{16,}+(?!\w)")
 _CODES = np.array([_ALPHABET.find(chr(byte)) + 1 for byte in range(256)])
