@@ -3,7 +3,8 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tradeloom import schemas
 from tradeloom.operators import integration
@@ -34,18 +35,19 @@ def split_routes(
     spark, lists = output.spark, output.as_csv()
 
     def write_route(name: str, rows: DataFrame) -> tuple[DataFrame, int]:
-        stored = publish(output, name, rows)
-        return stored, stored.count()
+        written = Observation()
+        return publish(output, name, rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
 
     with scratch_scope(spark):
         held_out, rest = split_exact(merged, fraction, seed)
-        (stream, streamed), (batch, batched), *_ = run_together(
+        (stream, streamed), (batch, batched) = run_together(
+            spark, [lambda: write_route("stream_rows", held_out), lambda: write_route("batch_rows", rest)]
+        )
+        run_together(
             spark,
             [
-                lambda: write_route("stream_rows", held_out),
-                lambda: write_route("batch_rows", rest),
-                lambda: lists.replace("batch_day_names", vocab_first_seen(rest, "day_name", "transaction_id")),
-                lambda: lists.replace("batch_tickers", vocab_sorted(rest, "stock_ticker")),
+                lambda: lists.replace("batch_day_names", vocab_first_seen(batch, "day_name", "transaction_id")),
+                lambda: lists.replace("batch_tickers", vocab_sorted(batch, "stock_ticker")),
             ],
         )
     log.info("of %d merged rows, %d go to the stream and %d to the batch", streamed + batched, streamed, batched)
