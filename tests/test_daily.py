@@ -5,6 +5,7 @@ import pytest
 from tests.helpers import assert_matches_sql, assert_same_rows, values_of
 from tradeloom import schemas
 from tradeloom.cli import main
+from tradeloom.operators.encoding import indicator_columns
 from tradeloom.operators.reports import stack_reports
 from tradeloom.operators.vocabulary import STANDARD_ORDERS
 from tradeloom.plans.daily import DailyRun
@@ -56,7 +57,8 @@ def test_a_run_that_stops_in_every_stage_still_gives_the_reports(spark, small_di
 def test_a_new_run_replaces_everything_whichever_rows_it_streams(spark, small_dir, tmp_path):
     source, output = FolderStore(spark, small_dir), FolderStore(spark, str(tmp_path))
     whole_week = STANDARD_ORDERS | {"day_name": schemas.DAY_NAMES}
-    first = DailyRun(source, output, dampen=False, label_orders=whole_week).run()
+    first = DailyRun(source, output, dampen=False, label_orders=whole_week, fitted_groups=[]).run()
+    assert [name.lower() for name in indicator_columns(output.read("encoded_trades"))] == schemas.STANDARD_INDICATORS
     assert {5, 6} <= set(values_of(first["spark_analytics_5"], "day_name"))
     assert_matches_sql(output.read("merged_trades"), small_dir, messages.STREAM_INTEGRATE_TRADES_SQL)
 

@@ -19,6 +19,7 @@ from tradeloom.plans.adhoc import RefusedQuery, SqlDesk
 from tradeloom.plans.daily import DailyRun
 from tradeloom.plans.questions import answer_questions
 from tradeloom.plans.reporting import ReportRefresher, read_reports
+from tradeloom.schemas import ONE_HOT_COLUMNS
 from tradeloom.session import build_session
 from tradeloom.sources.csv_files import exportable, write_csv
 from tradeloom.sources.stores import FolderStore, JdbcStore
@@ -44,7 +45,8 @@ def _database(spark: SparkSession, args: argparse.Namespace) -> JdbcStore | None
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     source, output = FolderStore(spark, args.data_dir), FolderStore(spark, args.output)
-    run = DailyRun(source, output, _database(spark, args), args.run_id, dampen=not args.keep_scale)
+    fitted = [group for group in ONE_HOT_COLUMNS if group not in args.standard_only]
+    run = DailyRun(source, output, _database(spark, args), args.run_id, not args.keep_scale, fitted_groups=fitted)
     return stack_reports(run.run())
 
 
@@ -92,6 +94,13 @@ def _parser() -> argparse.ArgumentParser:
     daily = command("daily", _daily, "run the whole daily job", needs_output=True)
     daily.add_argument("--run-id", help="starting again with the same id continues after the last finished stage")
     daily.add_argument("--keep-scale", action="store_true", help="take no logarithms, however many outliers there are")
+    daily.add_argument(
+        "--standard-only",
+        action="append",
+        default=[],
+        choices=ONE_HOT_COLUMNS,
+        help="give this column no indicators but the standard ones; may be repeated",
+    )
 
     refresh = command("refresh", _refresh, "add a folder's encoded trades to the ten reports", needs_output=True)
     refresh.add_argument("load_name", help="a load with a name that was applied before changes nothing")

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from tradeloom import schemas
+from tradeloom.functions.sql_text import with_expressions
 from tradeloom.operators.audits import reconcile_rows
 from tradeloom.operators.encoding import UNKNOWN_CODE, decode, encode
 from tradeloom.operators.lookups import load_vocabulary, save_vocabulary
@@ -38,6 +39,9 @@ class DailyRun:
     ``output`` always gets the merged and the encoded trades with their lookups, so it is a data folder itself. Without
     a ``target`` the reports are published there too. The held-out rows travel through ``topic``, whose other messages
     are left alone, or else through a message folder in ``output``.
+
+    Every value of the ``fitted_groups`` gets an indicator column. Leave out a group whose text is too dirty for that;
+    it then keeps just its standard indicators, which are all that the reports need.
     """
 
     source: FolderStore
@@ -49,6 +53,7 @@ class DailyRun:
     seed: int = SEED
     label_orders: Mapping[str, Sequence[str]] = field(default_factory=lambda: STANDARD_ORDERS)
     topic: Topic | None = None
+    fitted_groups: Sequence[str] = schemas.ONE_HOT_COLUMNS
 
     def __post_init__(self) -> None:
         self.spark = self.output.spark
@@ -83,11 +88,13 @@ class DailyRun:
     def split_and_encode(self) -> None:
         """Save the lookups, start the final table with the batch rows, and send the held-out rows to the topic."""
         merged = self.output.read("merged_trades")
+        unfitted = set(schemas.ONE_HOT_COLUMNS) - set(self.fitted_groups)
+        observed = with_expressions(merged, dict.fromkeys(unfitted, "string(NULL)"))
         # The vocabulary sees all rows, so that a rare category keeps its indicator even if all its rows are streamed.
         vocabulary, (held_out, batch) = run_together(
             self.spark,
             [
-                lambda: fit_vocabulary(merged, self.label_orders, always=schemas.STANDARD_CATEGORIES),
+                lambda: fit_vocabulary(observed, self.label_orders, always=schemas.STANDARD_CATEGORIES),
                 lambda: split_exact(merged, self.stream_fraction, self.seed),
             ],
         )

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom import schemas
 from tradeloom.plans.daily import DailyRun
 from tradeloom.plans.delivery import Deliveries
 from tradeloom.plans.tracing import trace

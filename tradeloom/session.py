@@ -34,10 +34,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A new session without views, whose settings are the caller's plus ``settings``."""
     session = spark.newSession()
-    defaults = session.conf.getAll
+    # Set directly, as the caller's session may hold keys that could not be set on a running one.
+    defaults, own = session.conf.getAll, session._jsparkSession.sessionState().conf()
     for key, value in {**spark.conf.getAll, **settings}.items():
         if defaults.get(key) != value:
-            session.conf.set(key, value)
+            own.setConfString(key, value)
     return session
 
 
