@@ -130,6 +130,19 @@ def test_an_empty_table_and_rows_of_nulls(spark):
             ["{}", '{"a": {"b": null}}', "7"],
             ['{"a": {}}', '{"A": 1}'],
         ),
+        ({"type": "integer", "exclusiveMinimum": 0, "exclusiveMaximum": 200}, ["1", "1e2"], ["0", "2e2", "15e-1"]),
+        ({"anyOf": [{"type": "string"}, {"type": "null"}], "default": None}, ['"a"', "null"], ["1", "[]"]),
+        ({"oneOf": [{"type": "integer"}, {"minimum": 2}]}, ["1", "2.5", '"a"'], ["3", "1.5"]),
+        ({"allOf": [{"minLength": 2}, {"not": {"const": "no"}}]}, ['"yes"', "null"], ['"a"', '"no"']),
+        ({"const": {"a": 1, "b": [None]}}, ['{"b": [null], "a": 1.0}'], ['{"a": 1}', "null"]),
+        ({"uniqueItems": True}, ['[1, "1", null]', "[]"], ["[1, 1.0]", '[{"a": 1, "b": 2}, {"b": 2, "a": 1}]']),
+        ({"prefixItems": [{"type": "null"}, True], "items": False}, ["[null]", "[null, 1]"], ["[1]", "[null, 1, 2]"]),
+        ({"minProperties": 1, "maxProperties": 1}, ['{"a": null}', "[]"], ["{}", '{"a": 1, "b": 2}']),
+        (
+            {"$defs": {"a/b": {"minimum": 1}}, "$ref": "#/$defs/a~1b", "items": {"$ref": "#/$defs/a~1b"}},
+            ["1", "[1, 2]"],
+            ["0", "[1, 0]"],
+        ),
     ],
 )
 def test_values_are_checked_against_schemas(spark, schema, valid, invalid):
@@ -142,5 +155,11 @@ def test_only_one_whole_json_value_parses_and_unknown_keywords_are_refused(spark
     texts = ["", "{", "{}]", "{}}", "{},{}", '1,"a":2', "{'a': 1}", "NaN", '{"a": 1, "a": 2}', None]
     parsed = frame(spark, "x string", [(text,) for text in texts]).where(parse_strictly(F.col("x")).isNotNull())
     assert rows_of(parsed) == []
-    with pytest.raises(ValueError, match="oneOf"):
-        conforms(F.col("x"), {"oneOf": []})
+    with pytest.raises(ValueError, match="unevaluatedItems"):
+        conforms(F.col("x"), {"anyOf": [{"unevaluatedItems": False}]})
+
+
+@pytest.mark.parametrize("pointer", ["#", "#/items", "#/$defs/absent", "other.json#/items"])
+def test_a_reference_that_cannot_be_expanded_is_refused(spark, pointer):
+    with pytest.raises(ValueError, match="reference"):
+        conforms(F.col("x"), {"items": {"$ref": pointer}})

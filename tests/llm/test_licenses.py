@@ -54,6 +54,29 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
     assert rows_of(scanned.selectExpr("array_join(licenses, ',')", "category")) == list(NOTICES.values())
 
 
+def test_no_licence_hides_behind_another_in_the_same_sentence(spark):
+    spdx = "// SPDX-License-Identifier:"
+    notices = {
+        f"{spdx} MIT AND GPL-3.0-or-later": ("GPL-3.0,MIT", "copyleft"),
+        f"{spdx} (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause": ("BSD-3-Clause,GPL-2.0", "copyleft"),
+        f"{spdx} CC0-1.0 OR MIT-0 OR AGPL-3.0": ("AGPL-3.0,CC0-1.0,MIT-0", "copyleft"),
+        "The code is under the MIT License and the data under CC BY-NC 4.0.": ("CC-BY-NC-4.0,MIT", "restricted"),
+        "Licensed under either the Apache License, Version 2.0, or the MIT license.": ("Apache-2.0,MIT", "permissive"),
+        "Released under the MIT, BSD, and GPL Licenses.": ("BSD,GPL,MIT", "copyleft"),
+        "It is no longer licensed under the MIT License, but under the AGPL.": ("AGPL-3.0", "copyleft"),
+        "It is not licensed under the MIT License or the ISC License.": ("", "unknown"),
+        "Released under the MIT License, which is shorter than the GPL.": ("MIT", "permissive"),
+        "Compare the MIT License and the GPL.": ("", "unknown"),
+        "This was never released into the public domain.": ("", "unknown"),
+        "This file is covered by the GPLv3.": ("GPL-3.0", "copyleft"),
+        "This file is not covered by the GPLv3.": ("", "unknown"),
+        "Slice the eggplant.": ("", "none"),
+        "Licensed under " + "MIT or " * 50_000 + "GPL": ("GPL,MIT", "copyleft"),
+    }
+    scanned = scan_licenses(documents(spark, list(enumerate(notices))))
+    assert rows_of(scanned.selectExpr("array_join(licenses, ',')", "category")) == list(notices.values())
+
+
 def test_every_licence_line_of_the_stored_documents_is_found(spark, medium_dir):
     marks = {"Apache License": "Apache-2.0", "CC BY-NC": "CC-BY-NC-4.0", "General Public": "GPL-3.0"}
     marks |= {"MIT License": "MIT", "All rights reserved": "Proprietary"}

@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm.corpus import bind
 
+# A schema is an object of keywords, or a boolean that accepts every value or none.
+Schema = Mapping | bool
+Check = Callable[[Column, Schema], Column]
+
 # How Spark's name for a variant's type starts, by JSON Schema's.
 _TYPE_NAMES = {
     "null": "VOID",
@@ -21,12 +25,21 @@ _TYPE_NAMES = {
     "object": "OBJECT",
 }
 _BOUNDS = {
-    "number": {"minimum": operator.ge, "maximum": operator.le},
-    "string": {"minLength": operator.ge, "maxLength": operator.le},
-    "array": {"minItems": operator.ge, "maxItems": operator.le},
+    "minimum": ("number", operator.ge),
+    "maximum": ("number", operator.le),
+    "exclusiveMinimum": ("number", operator.gt),
+    "exclusiveMaximum": ("number", operator.lt),
+    "minLength": ("string", operator.ge),
+    "maxLength": ("string", operator.le),
+    "minItems": ("array", operator.ge),
+    "maxItems": ("array", operator.le),
+    "minProperties": ("object", operator.ge),
+    "maxProperties": ("object", operator.le),
 }
-_KEYWORDS = {"type", "enum", "pattern", "items", "properties", "required", "additionalProperties"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+_OF_ITEMS = {"items", "prefixItems", "uniqueItems"}
+_OF_MEMBERS = {"properties", "required", "additionalProperties"}
+_OF_VALUES = {"type", "enum", "const", "pattern", "allOf", "anyOf", "oneOf", "not", "$ref"}
+_ANNOTATIONS = set("$schema $comment $defs definitions title description default deprecated examples format".split())
 
 
 def parse_strictly(text: Column) -> Column:
@@ -39,46 +52,123 @@ def parse_strictly(text: Column) -> Column:
     return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.value", "variant"))
 
 
-def conforms(value: Column, schema: Mapping) -> Column:
-    """Whether a variant that isn't null satisfies ``schema``. A keyword that isn't supported raises ``ValueError``."""
-    if unsupported := schema.keys() - _KEYWORDS.union(_ANNOTATIONS, *_BOUNDS.values()):
-        raise ValueError(f"unsupported JSON Schema keywords: {sorted(unsupported)}")
+def conforms(value: Column, schema: Schema) -> Column:
+    """Whether a variant that isn't null satisfies ``schema``.
+
+    ``$ref`` may point anywhere within the schema. One that points elsewhere or is recursive raises ``ValueError``, as
+    does a keyword that isn't supported, so no constraint is ever ignored.
+    """
+
+    def check(part: Column, node: Schema, followed: tuple[str, ...] = ()) -> Column:
+        if isinstance(node, bool):
+            return F.lit(node)
+        if unsupported := node.keys() - _ANNOTATIONS.union(_OF_VALUES, _OF_ITEMS, _OF_MEMBERS, _BOUNDS):
+            raise ValueError(f"unsupported JSON Schema keywords: {sorted(unsupported)}")
+        nested = _nested_checks(part, node, lambda inner, below: check(inner, below, followed))
+        checks = [*_plain_checks(part, node), *nested]
+        if (pointer := node.get("$ref")) in followed:
+            raise ValueError(f"recursive JSON Schema reference: {pointer}")
+        if pointer is not None:
+            checks.append(check(part, _resolved(pointer, schema), (*followed, pointer)))
+        return _all(checks)
+
+    return check(value, schema)
+
+
+def _resolved(pointer: str, root: Mapping) -> Schema:
+    document, *steps = (step.replace("~1", "/").replace("~0", "~") for step in pointer.split("/"))
+    try:
+        node = {"#": root}[document]
+        for step in steps:
+            node = node[int(step) if isinstance(node, list) else step]
+    except LookupError as error:
+        raise ValueError(f"JSON Schema reference not found in the schema: {pointer}") from error
+    return node
+
+
+def _all(checks: Iterable[Column]) -> Column:
+    return reduce(operator.and_, checks, F.lit(True))
+
+
+def _any(checks: Iterable[Column]) -> Column:
+    return reduce(operator.or_, checks, F.lit(False))
 
-    def is_a(*types: str) -> Column:
-        return F.schema_of_variant(value).rlike(f"^(?:{'|'.join(_TYPE_NAMES[name] for name in types)})")
 
-    def if_a(kind: str, check: Column) -> Column:
-        return F.when(is_a(kind), check).otherwise(True)
+def _is_a(value: Column, kind: str) -> Column:
+    name = F.schema_of_variant(value)
+    named_so = name.rlike(f"^(?:{_TYPE_NAMES[kind]})")
+    if kind != "integer":
+        return named_so
+    # A number with an exponent, such as 1e3, is read as a double even if it is whole.
+    return F.when(name == "DOUBLE", value.try_cast("double") % 1 == 0).otherwise(named_so)
 
-    text, items = value.try_cast("string"), value.try_cast("array<variant>")
-    measures = {"number": value.try_cast("double"), "string": F.length(text), "array": F.size(items)}
-    checks = [
-        if_a(kind, compare(measures[kind], schema[keyword]))
-        for kind, bounds in _BOUNDS.items()
-        for keyword, compare in bounds.items()
-        if keyword in schema
-    ]
-    if "type" in schema:
-        checks.append(is_a(*([schema["type"]] if isinstance(schema["type"], str) else schema["type"])))
+
+def _if_a(value: Column, kind: str, check: Column) -> Column:
+    return F.when(_is_a(value, kind), check).otherwise(True)
+
+
+def _is_among(value: Column, allowed: Iterable) -> Column:
+    return F.to_json(value).isin([F.to_json(F.parse_json(F.lit(json.dumps(option)))) for option in allowed])
+
+
+def _plain_checks(value: Column, schema: Mapping) -> Iterable[Column]:
+    """One check per keyword that holds no further schema."""
+    text = value.try_cast("string")
+    measures = {
+        "number": value.try_cast("double"),
+        "string": F.length(text),
+        "array": F.size(value.try_cast("array<variant>")),
+        "object": F.size(value.try_cast("map<string, variant>")),
+    }
+    for keyword, (kind, compare) in _BOUNDS.items():
+        if keyword in schema:
+            yield _if_a(value, kind, compare(measures[kind], schema[keyword]))
+    if kinds := schema.get("type"):
+        yield _any(_is_a(value, kind) for kind in ([kinds] if isinstance(kinds, str) else kinds))
     if "enum" in schema:
-        checks.append(F.to_json(value).isin([F.to_json(F.parse_json(F.lit(json.dumps(x)))) for x in schema["enum"]]))
+        yield _is_among(value, schema["enum"])
+    if "const" in schema:
+        yield _is_among(value, [schema["const"]])
     if "pattern" in schema:
-        checks.append(if_a("string", text.rlike(schema["pattern"])))
-    if "items" in schema:
-        checks.append(if_a("array", F.forall(items, lambda item: conforms(item, schema["items"]))))
-    if schema.keys() & {"properties", "required", "additionalProperties"}:
+        yield _if_a(value, "string", text.rlike(schema["pattern"]))
+
+
+def _nested_checks(value: Column, schema: Mapping, check: Check) -> Iterable[Column]:
+    """The checks that apply further schemas, to the value itself or to its parts."""
+    yield from (check(value, part) for part in schema.get("allOf", ()))
+    if "anyOf" in schema:
+        yield _any(check(value, option) for option in schema["anyOf"])
+    if "oneOf" in schema:
+        yield sum((check(value, option).cast("int") for option in schema["oneOf"]), F.lit(0)) == 1
+    if "not" in schema:
+        yield ~check(value, schema["not"])
+    if schema.keys() & _OF_ITEMS:
+        items = value.try_cast("array<variant>")
+        yield _if_a(value, "array", bind(items, lambda bound: _items_conform(bound, schema, check)))
+    if schema.keys() & _OF_MEMBERS:
         members = value.try_cast("map<string, variant>")
-        checks.append(if_a("object", bind(members, lambda bound: _members_conform(bound, schema))))
-    return reduce(operator.and_, checks, F.lit(True))
+        yield _if_a(value, "object", bind(members, lambda bound: _members_conform(bound, schema, check)))
+
+
+def _items_conform(items: Column, schema: Mapping, check: Check) -> Column:
+    def allowed(item: Column, index: Column) -> Column:
+        verdict = check(item, schema.get("items", True))
+        for place, declared in enumerate(schema.get("prefixItems", ())):
+            verdict = F.when(index == place, check(item, declared)).otherwise(verdict)
+        return verdict
+
+    checks = [~F.array_contains(F.transform(items, allowed), False)]
+    if schema.get("uniqueItems"):
+        checks.append(F.size(F.array_distinct(F.transform(items, lambda item: F.to_json(item)))) == F.size(items))
+    return _all(checks)
 
 
-def _members_conform(members: Column, schema: Mapping) -> Column:
+def _members_conform(members: Column, schema: Mapping, check: Check) -> Column:
     def allowed(member: Column) -> Column:
-        others = schema.get("additionalProperties", True)
-        check = F.lit(others) if isinstance(others, bool) else conforms(member["value"], others)
+        verdict = check(member["value"], schema.get("additionalProperties", True))
         for name, declared in schema.get("properties", {}).items():
-            check = F.when(member["key"] == name, conforms(member["value"], declared)).otherwise(check)
-        return check
+            verdict = F.when(member["key"] == name, check(member["value"], declared)).otherwise(verdict)
+        return verdict
 
     present = [F.map_contains_key(members, name) for name in schema.get("required", ())]
-    return reduce(operator.and_, present, F.forall(F.map_entries(members), allowed))
+    return _all([*present, F.forall(F.map_entries(members), allowed)])

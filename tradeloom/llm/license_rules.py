@@ -18,7 +18,10 @@ class LicenseRule(NamedTuple):
     sequence: str
 
 
-_UNDER = r"(?:under|subject to|governed by|covered by|license)(?: the terms(?: and conditions)? of)?(?: the| an?)?"
+_BOUND_BY = "under|subject to|governed by|covered by"
+_UNDER = rf"(?:{_BOUND_BY}|license)(?: the terms(?: and conditions)? of)?(?: either| both)?(?: the| an?)?"
+_NOT = r"(?:not|never|no longer)(?: be| been)?(?: licensed| released| distributed| available| published)?"
+_SPDX = "spdx license identifier"
 _VERSION = r"(?: as published by the free software foundation)?(?: either)?(?: version| ver)? ?v? ?"
 _GPL = r"(?:gnu general public license|(?:gnu )?gpl)"
 _COMMONS = r"(?:cc by|creative commons(?: license)? (?:attribution|by))"
@@ -36,8 +39,10 @@ _NAMED = (
     ("MPL-2.0", "copyleft", rf"(?:mozilla public license|mpl){_VERSION}2"),
     ("EPL-2.0", "copyleft", rf"(?:eclipse public license|epl){_VERSION}2"),
     ("Apache-2.0", "permissive", rf"apache(?: software)?(?: license)?{_VERSION}2"),
+    ("MIT-0", "permissive", r"mit (?:0|no attribution)"),
     ("MIT", "permissive", r"mit"),
     ("ISC", "permissive", r"isc"),
+    ("BSD-4-Clause", "permissive", r"(?:bsd 4 clause|4 clause bsd|original bsd)"),
     ("BSD-3-Clause", "permissive", r"(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)"),
     ("BSD-2-Clause", "permissive", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
     ("BSD", "permissive", r"bsd"),
@@ -55,9 +60,17 @@ _NAMED = (
     ("Unlicense", "public_domain", r"unlicense"),
 )
 
+# The parts of a phrase such as "under the MIT or GPL licenses": how it opens, a name, and the words between two names.
+OPENING = rf"\b(?:(?:{_NOT} )?{_UNDER}|{_SPDX}) "
+NAME = rf"\b(?:{'|'.join(prose for _, _, prose in _NAMED)})(?: ?[\d.]++)?\b"
+BETWEEN_NAMES = (
+    r" (?:(?:licenses?|international|only|and|or|nor|at your option|any|later|version|the|an?"
+    r"|with \w+(?: \w+)? (?:exception|note)(?: [\d.]++)?) )*+"
+)
+
 # Identifier and pattern of every known sentence. The first pattern that a sentence contains names it.
 SENTENCES = {
-    "denial": r"(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available|published) under",
+    "denial": rf"{_NOT}(?: dedicated| placed)? (?:{_BOUND_BY}|(?:in|into|to) the public domain)",
     "apache_copy": r"you may obtain a copy of the license at",
     "apache_as_is": r"software distributed under the license is distributed on an as is basis",
     "apache_see": r"see the license for the specific language governing permissions",
@@ -74,7 +87,7 @@ SENTENCES = {
     "bsd_endorsement": r"be used to endorse or promote products derived from this software",
     "as_is": r"software is provided (?:by .{1,80} )?as is",
     "unlicense_release": r"free and unencumbered software released into the public domain",
-    **{f"spdx_{name}": rf"spdx license identifier {name.lower().replace('-', ' ')}" for name, _, _ in _NAMED},
+    **{f"spdx_{name}": f"{_SPDX} {name.lower().replace('-', ' ')}" for name, _, _ in _NAMED},
     **{f"grant_{name}": f"{_UNDER} {prose}" for name, _, prose in _NAMED},
     "public_domain": r"(?:released|dedicated|placed|is) (?:in|into|to) the public domain",
     "no_copying": r"(?:unauthorized copying|may not be (?:copied|reproduced)).{0,120} (?:prohibited|permission)",
@@ -87,6 +100,7 @@ SENTENCES = {
 LEGAL_STEMS = (
     "licens",
     "licenc",
+    r"\b[al]?gpl",
     "copyright",
     "permission",
     "redistribut",

@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm.corpus import bind, whole_text
-from tradeloom.llm.license_rules import CATEGORIES, LEGAL_STEMS, RULES, SENTENCES, LicenseRule
+from tradeloom.llm.license_rules import (
+    BETWEEN_NAMES,
+    CATEGORIES,
+    LEGAL_STEMS,
+    NAME,
+    OPENING,
+    RULES,
+    SENTENCES,
+    LicenseRule,
+)
 
 UNKNOWN = "unknown"
 
@@ -30,15 +39,17 @@ def scan_licenses(
 
     ``sentences`` holds identifiers in the order of the text, with "unknown" for wording that isn't on file. If no rule
     matches them, the category is "unknown". A text without legal wording, or a null one, has the category "none".
+
+    A sentence or SPDX expression that grants or denies several licences counts as one sentence for each. The category
+    is the most restrictive one even where the text offers a choice.
     """
     legal = "|".join(stem.replace(" ", r"\W+") for stem in legal_stems)
 
     def identifiers(text: Column) -> Column:
         parts = F.split(F.regexp_replace(text, _LINE_SENTENCE, "\n\n$0\n\n"), _SENTENCE_END)
-        named = F.transform(
-            F.filter(parts, lambda part: part.rlike(legal)),
-            lambda part: bind(_normalised(part), lambda sentence: _identifier(sentence, sentences)),
-        )
+        legal_parts = F.filter(parts, lambda part: part.rlike(legal))
+        simple = F.flatten(F.transform(legal_parts, lambda part: bind(_normalised(part), _one_per_license)))
+        named = F.transform(simple, lambda sentence: _identifier(sentence, sentences))
         return F.when(text.rlike(legal), named).otherwise(F.array())
 
     def verdict(found: Column) -> Column:
@@ -58,6 +69,19 @@ def _normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(words, "licenc", "licens"))
 
 
+def _one_per_license(sentence: Column) -> Column:
+    """Restate "under mit or gpl" as "under mit" and "under gpl". A sentence with fewer names stays as it is."""
+
+    def restated(phrase: Column) -> Column:
+        names = F.regexp_extract_all(phrase, F.lit(NAME), 0)
+        opening = F.regexp_extract(phrase, OPENING, 0)
+        return bind(opening, lambda words: F.transform(names, lambda name: F.concat(words, name)))
+
+    phrases = F.regexp_extract_all(sentence, F.lit(f"{OPENING}{NAME}(?:{BETWEEN_NAMES}{NAME})*+"), 0)
+    statements = F.array_distinct(F.flatten(F.transform(phrases, restated)))
+    return bind(statements, lambda found: F.when(F.size(found) > 1, found).otherwise(F.array(sentence)))
+
+
 def _identifier(sentence: Column, sentences: Mapping[str, str]) -> Column:
     known = (F.when(sentence.rlike(rf"\b(?:{pattern})\b"), name) for name, pattern in sentences.items())
     return F.coalesce(*known, F.lit(UNKNOWN))
