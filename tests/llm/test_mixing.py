@@ -83,6 +83,21 @@ def test_the_draw_depends_on_the_seed_but_not_on_order_or_partitions(spark):
     assert drawn(docs.repartition(5), 1) == drawn(docs, 1) != drawn(docs, 2)
 
 
+@pytest.mark.parametrize("budget_share", [0.5, 1.0, 2.3])
+def test_targets_are_met_although_most_rows_are_repeats_or_have_no_id(spark, as_if_large, budget_share):
+    rows = [(7, "w " * 10, ["a", "b"])] * 400 + [(None, f"{n} " * 10, ["c"]) for n in range(400)]
+    rows += [(n, "w " * 10, ["c"]) for n in range(100, 120)]
+    docs = frame(spark, "doc_id long, text string, tags array<string>", rows)
+    weights = frame(spark, WEIGHTS, [("a", 1.0), ("b", 2.0), ("c", 4.0)])
+    mix = plan_mix(docs, weights, F.col("tags"), budget_share=budget_share)
+    drawn = Counter(rows_of(mix.corpus(docs).select("drawn_for", "text", "copy_no")))
+    taken = Counter(source for source, _, _ in drawn.elements())
+    for source, weight in rows_of(weights):
+        assert abs(10 * taken[source] - 8_200 * budget_share * weight / 7) <= 11
+    assert max(copy_no for _, _, copy_no in drawn) < 3
+    assert Counter(rows_of(mix.corpus(docs.repartition(5)).select("drawn_for", "text", "copy_no"))) == drawn
+
+
 def test_odd_rows_and_empty_tables(spark, tmp_path):
     worded = [(None, "a b", None), (1, "c", None), (1, "c", None)]
     docs = with_clashing_columns(frame(spark, SOURCED, [*worded, (2, None, None)])).withColumn("copy_no", F.lit("own"))

@@ -3,7 +3,8 @@
 Documents that belong to the same sources form a pool. A min-cost flow decides how many words each pool gives to each
 source, repeating as little as it can. A pool's documents are then laid out in a seeded order, epoch after epoch, and
 each source draws its stretch of that sequence. The plan only records where the stretches lie, so applying it needs no
-shuffle of the texts.
+shuffle of the texts. The exception is a group of twins, rows with one id and size, in which a stretch ends: they
+share a place in the order, and are numbered so that the stretch can take its share of them.
 """
 
 from dataclasses import dataclass
@@ -41,14 +42,18 @@ class Mix:
     quotas: DataFrame
     places: DataFrame
     described: Column
+    parts_twins: bool
 
     def draw(self, docs: DataFrame) -> DataFrame:
         """Every row as the struct ``row``, with its ``size`` and ``draws``: the source of each copy that is taken."""
         rows = _join(docs.select(F.inline(F.array(self.described)), F.struct("*").alias("row")), self.places, ["pool"])
+        rows = _number_parted_twins(rows) if self.parts_twins else rows.withColumn("twin", F.lit(None).cast("long"))
 
         def copies(stretch: Column) -> Column:
-            last_epoch = F.shiftright(stretch.last - F.col("ticket"), _TICKET_BITS)
-            epoch_before = F.shiftright(stretch.first - 1 - F.col("ticket"), _TICKET_BITS)
+            first = stretch.first + F.when(F.col("twin") < stretch.first_twin, 1).otherwise(0)
+            last = stretch.last - F.when(F.col("twin") > stretch.last_twin, 1).otherwise(0)
+            last_epoch = F.shiftright(last - F.col("ticket"), _TICKET_BITS)
+            epoch_before = F.shiftright(first - 1 - F.col("ticket"), _TICKET_BITS)
             return F.array_repeat(stretch.source, (last_epoch - epoch_before).cast("int"))
 
         draws = F.when(F.col("size") > 0, F.flatten(F.transform("stretches", copies)))
@@ -77,15 +82,16 @@ def plan_mix(
     than ``max_epochs`` times, so a target stops at that multiple of its source's size and the excess is shared anew.
 
     Documents are taken whole, and each end of a stretch misses its mark by at most half a document. Those without
-    words or sources are never taken. The draw depends only on ``seed``, ids and sizes, so reruns agree, and rows of a
-    pool with the same id and size are drawn together.
+    words or sources are never taken. Repeated rows and rows without an id count as documents of their own, however
+    many they are. The draw depends only on ``seed`` and the rows, not on their order, so reruns agree.
     """
     if not 0 < max_epochs < 1 << (63 - _TICKET_BITS):
         raise ValueError(f"max_epochs must be from 1 to {(1 << (63 - _TICKET_BITS)) - 1}")
     sources, size = F.array("source") if sources is None else sources, word_count() if size is None else size
     described = _described(sources, size, seed)
     rows = docs.select(F.inline(F.array(described)))
-    tickets = materialize(rows.groupBy("pool", "ticket").agg(F.sum("size").alias("size")), "tickets")
+    totals = F.sum("size").alias("size"), F.count_if(F.col("size") > 0).alias("twins")
+    tickets = materialize(rows.groupBy("pool", "ticket").agg(*totals), "tickets")
     pools = materialize(tickets.groupBy("pool").agg(F.sum("size").alias("pool_size")), "pools")
     arcs = pools.select("pool", "pool_size", F.explode("pool").alias("source"))
     budget = budget_share * (pools.agg(F.sum("pool_size")).first()[0] or 0)
@@ -94,7 +100,9 @@ def plan_mix(
 
     routed = stretches.groupBy("source").agg(F.expr("sum(end - start) AS routed"))
     quotas = _join(targets, routed, ["source"]).fillna({"routed": 0})
-    return Mix(quotas, materialize(_places(tickets, stretches, max_epochs), "places"), described)
+    places = materialize(_places(tickets, stretches, max_epochs), "places")
+    parting = places.where(F.exists("stretches", lambda s: s.first_twin.isNotNull() | s.last_twin.isNotNull()))
+    return Mix(quotas, places, described, parts_twins=not parting.isEmpty())
 
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
@@ -153,12 +161,38 @@ def _stretches(arcs: DataFrame, targets: DataFrame, max_epochs: int) -> DataFram
 
 
 def _places(tickets: DataFrame, stretches: DataFrame, max_epochs: int) -> DataFrame:
-    """Per pool, the first and last place of each source. A copy belongs to the stretch that its middle falls in."""
+    """Per pool, the first and last place of each source. A copy belongs to the stretch that its middle falls in.
+
+    Where a stretch takes only some of the twins at such a place, ``first_twin`` or ``last_twin`` says which, from 1.
+    """
+
+    def twins_before(mark: str) -> Column:
+        words, each = f"{mark} - (epoch * pool_size + reached - size)", "(size DIV twins)"
+        return F.expr(f"least(twins, greatest(0, (2 * ({words}) + {each} - 1) DIV (2 * {each})))")
+
     laid_out = running_total(tickets.where("size > 0"), ["pool"], ["ticket"], "size", "reached")
     copies = _join(laid_out, stretches, ["pool"], "inner", key_source=tickets)
     copies = copies.withColumn("epoch", F.expr(f"explode(sequence(0L, {max_epochs - 1}))"))
-    inside = copies.where("2 * (epoch * pool_size + reached) - size BETWEEN 2 * start AND 2 * end - 1")
+    skipped, reached = twins_before("start"), twins_before("end")
     place = F.shiftleft("epoch", _TICKET_BITS) + F.col("ticket")
-    bounds = inside.groupBy("pool", "source").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    of_pool = F.sort_array(F.collect_list(F.struct("first", "last", "source")))
+    opening = F.struct(place.alias("first"), F.nullif(skipped + 1, F.lit(1)).alias("first_twin"))
+    closing = F.struct(place.alias("last"), F.nullif(reached, F.col("twins")).alias("last_twin"))
+    inside = copies.where(skipped < reached)
+    bounds = inside.groupBy("pool", "source").agg(F.min(opening).alias("opening"), F.max(closing).alias("closing"))
+    of_pool = F.sort_array(F.collect_list(F.struct("opening.*", "closing.*", "source")))
     return bounds.groupBy("pool").agg(of_pool.alias("stretches"))
+
+
+def _number_parted_twins(rows: DataFrame) -> DataFrame:
+    """Add ``twin``: a row's number in a group that a stretch starts or ends in. Other rows get null, and don't move."""
+
+    def parts(stretch: Column) -> Column:
+        first, last = (F.col("ticket") == place % (1 << _TICKET_BITS) for place in (stretch.first, stretch.last))
+        return (first & stretch.first_twin.isNotNull()) | (last & stretch.last_twin.isNotNull())
+
+    is_parted = (F.col("size") > 0) & F.coalesce(F.exists("stretches", parts), F.lit(False))
+    # The serial lets many tasks share identical rows. Which of those gets which number makes no difference.
+    order = {"content": F.xxhash64(F.to_json("row")), "serial": F.monotonically_increasing_id()}
+    parted = materialize(rows.where(is_parted).withColumns(order), "parted-twins")
+    numbered = number_rows(parted, list(order), ["pool", "ticket"]).withColumnRenamed("sort_position", "twin")
+    return rows.where(~is_parted).unionByName(numbered.drop(*order), allowMissingColumns=True)
