@@ -12,6 +12,7 @@ from tests.helpers import (
     assert_same_rows,
     frame,
     message,
+    plan_of,
     small_vocabulary,
     values_of,
     write_parquet,
@@ -212,3 +213,19 @@ def test_trade_files_can_arrive_as_csv(spark, tmp_path):
     writer.start(str(tmp_path / "out")).awaitTermination()
     stored = spark.read.parquet(str(tmp_path / "out"))
     assert_same_rows(stored.drop("trade_date"), [(1, 7, "STK001", "BUY", 5, None, None)])
+
+
+def test_a_hot_ticker_is_split_when_the_fences_are_too_large_to_broadcast(spark, as_if_large, tmp_path):
+    job = monitors.OutlierAlerts(spark, str(tmp_path / "job"), broadcast_bytes=0)
+    job.fit(frame(spark, schemas.TRADES, [{"stock_ticker": f"T{n}", "quantity": 5} for n in range(600)]))
+    sent = [message(n, stock_ticker=f"T{n if n % 3 else 0}", quantity=5 + n % 2) for n in range(600)]
+    write_parquet(tmp_path / "topic" / "first.parquet", schemas.TRADE_MESSAGES, sent)
+    assert "_salt" in plan_of(job.find(spark.read.parquet(str(tmp_path / "topic"))))
+    alerts = job.catch_up(FolderTopic(spark, str(tmp_path / "topic")).stream()).read()
+    assert sorted(values_of(alerts, "message_id")) == list(range(1, 600, 2))
+
+
+def test_unseen_categories_are_found_without_broadcasting_the_vocabulary(spark, as_if_large, small_dir, monkeypatch):
+    monkeypatch.setattr("tradeloom.operators.vocabulary.SMALL_TABLE_BYTES", 0)
+    unseen = monitor_queries.stream_unseen_categories(spark, small_dir)
+    assert_matches_sql(unseen, small_dir, monitor_queries.STREAM_UNSEEN_CATEGORIES_SQL)

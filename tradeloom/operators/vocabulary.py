@@ -98,16 +98,21 @@ def label_items(spark: SparkSession, labels: Mapping[str, Labels]) -> DataFrame:
 
 
 def unseen_values(
-    df: DataFrame, vocabulary: Vocabulary, columns: Sequence[str], carried: Sequence[str] = ()
+    df: DataFrame, vocabulary: Vocabulary, columns: Sequence[str], measures: Sequence[str] = ()
 ) -> DataFrame:
-    """A row of ``column_name`` and ``unseen_value`` for each value of a table or stream that the vocabulary lacks."""
+    """One row of ``column_name`` and ``unseen_value`` per value of a table or stream that the vocabulary lacks.
+
+    ``measures`` are SQL aggregates over the other columns. Values are grouped before the join, so no key of it is hot.
+    """
     categories = {
         group: [item.name.removeprefix(f"{group}_") for item in items if item.name.startswith(f"{group}_")]
         for group, items in vocabulary.indicators.items()
     }
     known = label_items(df.sparkSession, {**vocabulary.labels, **labels_in_order(categories)})
     known = known.selectExpr("source_column AS column_name", "original_value AS unseen_value")
-    values = df.unpivot(list(carried), list(columns), *known.columns).where("unseen_value IS NOT NULL")
+    carried = [name for name in df.columns if name not in columns]
+    values = df.unpivot(carried, list(columns), *known.columns).where("unseen_value IS NOT NULL")
+    values = values.groupBy(known.columns).agg(F.expr("count(*) AS _rows"), *map(F.expr, measures)).drop("_rows")
     return lookup_join(values, known, known.columns, "left_anti", broadcast_bytes=SMALL_TABLE_BYTES)
 
 

@@ -102,15 +102,12 @@ class UnseenCategories(RunningAggregate):
     parsed_columns = ("stock_ticker", "day_name", *schemas.ONE_HOT_COLUMNS)
 
     def aggregate(self, trades: DataFrame) -> DataFrame:
-        return (
-            unseen_values(trades, self.vocabulary, self.parsed_columns, carried=["message_id"])
-            .groupBy(*self.keys)
-            .agg(
-                F.expr("count(*) AS message_count"),
-                F.expr("min(message_id) AS first_message_id"),
-                F.expr("max(message_id) AS last_message_id"),
-            )
-        )
+        measures = [
+            "count(*) AS message_count",
+            "min(message_id) AS first_message_id",
+            "max(message_id) AS last_message_id",
+        ]
+        return unseen_values(trades, self.vocabulary, self.parsed_columns, measures)
 
 
 @dataclass(frozen=True)
@@ -167,8 +164,17 @@ class ActiveCustomers(RunningAggregate):
 
 
 @dataclass(frozen=True)
-class OutlierAlerts(StreamJob):
-    """The streamed trades whose quantity lies outside their ticker's fences. Messages never move the fences."""
+class OutlierAlerts(MicroBatchJob):
+    """The streamed trades whose quantity lies outside their ticker's fences. Messages never move the fences.
+
+    Fences beyond ``broadcast_bytes`` are joined by shuffle, with the hot tickers of each micro-batch split over tasks.
+    """
+
+    broadcast_bytes: int = SMALL_TABLE_BYTES
+
+    @property
+    def alerts(self) -> LoadFolder:
+        return LoadFolder(self.spark, f"{self.path}/alerts")
 
     @property
     def fences(self) -> LoadFolder:
@@ -179,12 +185,15 @@ class OutlierAlerts(StreamJob):
         if not self.fences.has(FIRST_ROWS):
             self.fences.write(FIRST_ROWS, group_fences(trades, "stock_ticker", "quantity"))
 
-    def writer(self, source: DataFrame) -> DataStreamWriter:
+    def find(self, messages: DataFrame) -> DataFrame:
+        """The alerts that a batch of messages raises."""
         columns = ["transaction_id", "customer_id", "stock_ticker", "quantity"]
-        trades = parse_messages(source, columns=columns)
-        alerts = outside_fences(trades, self.fences.read(), "stock_ticker", "quantity", SMALL_TABLE_BYTES)
-        alerts = alerts.selectExpr("message_id", *columns, "lower_fence", "upper_fence")
-        return alerts.writeStream.format("parquet").option("path", f"{self.path}/alerts")
+        trades = parse_messages(messages, columns=columns)
+        alerts = outside_fences(trades, self.fences.read(), "stock_ticker", "quantity", self.broadcast_bytes)
+        return alerts.selectExpr("message_id", *columns, "lower_fence", "upper_fence")
+
+    def process(self, batch: DataFrame, load: int) -> None:
+        self.alerts.store(load, self.find(batch))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/alerts")
+        return self.alerts.read()
