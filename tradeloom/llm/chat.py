@@ -11,9 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.corpus import bind, broadcast_if_small, whole_text
+from tradeloom.llm.corpus import BROADCAST_BYTES, bind, whole_text
 from tradeloom.llm.json_schema import conforms, parse_strictly
-from tradeloom.operators.joins import join_on
+from tradeloom.operators.joins import join_on, lookup_join
 from tradeloom.sources.scratch import materialize
 
 TOOL_CALLS = "array<struct<id string, name string, arguments string, depends_on array<string>>>"
@@ -187,10 +187,12 @@ def _link_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
 def _in_records(entries: DataFrame, rows: DataFrame, turns_per_record: int) -> DataFrame:
     """Add ``part`` and ``piece``. Both rise with an entry's place, so calls and their results stay together."""
     part = F.expr(f"(coalesce(place.turn - pmod(place.turn, {turns_per_record}), 0)) DIV {turns_per_record}")
-    sizes = rows.groupBy("conv_id", part.alias("part")).count().where(F.col("count") > 2 * turns_per_record)
+    parts = rows.select("conv_id", part.alias("part"))
+    sizes = parts.groupBy(*parts.columns).count().where(F.col("count") > 2 * turns_per_record)
     crowded = materialize(sizes.selectExpr("conv_id", "part", f"count DIV {turns_per_record} AS ways"), "crowded-parts")
     turn = f"coalesce(pmod(place.turn, {turns_per_record}) + 1, 0)"
     piece = F.expr(f"coalesce({turn} * ways + shiftright(shiftright(place.tie, 32) * ways, 31), 0)")
     entries = entries.withColumn("part", part)
-    with_ways = join_on(entries, broadcast_if_small(crowded), ["conv_id", "part"], "left", null_safe=True)
-    return with_ways.withColumn("piece", piece)
+    return lookup_join(
+        entries, crowded, parts.columns, null_safe=True, broadcast_bytes=BROADCAST_BYTES, key_source=parts
+    ).withColumn("piece", piece)

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.joins import join_on
-from tradeloom.sources.sizing import MIB, estimated_bytes
+from tradeloom.operators.joins import lookup_join
+from tradeloom.sources.scratch import materialize
+from tradeloom.sources.sizing import MIB
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -42,20 +43,23 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcasting if its files are within ``BROADCAST_BYTES``."""
-    return F.broadcast(df) if estimated_bytes(df) <= BROADCAST_BYTES else df
+def join_rows(docs: DataFrame, keyed: DataFrame, how: str, all_keys: DataFrame) -> DataFrame:
+    """Join documents to a stored table that has each ``ROW_KEY`` once. Their columns are kept in the struct ``row``.
 
-
-def join_rows(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
-    """Join documents to a table with ``ROW_KEY``. Their own columns are kept apart, in the struct ``row``."""
-    rows = docs.select(*row_key(), F.struct("*").alias("row"))
-    return join_on(rows, broadcast_if_small(keyed), ROW_KEY, how, null_safe=True)
+    A small table is broadcast. For a larger one the texts are shuffled, and a row that is repeated very often is split
+    over tasks. Such rows are found in ``all_keys``, a narrow table with every document's key, without reading a text.
+    """
+    # The join salts by the first column after the keys, and not every type that ``row`` may hold can be hashed.
+    rows = docs.select(*row_key(), F.lit(0).alias("salted_by"), F.struct("*").alias("row"))
+    return lookup_join(
+        rows, keyed, ROW_KEY, how, null_safe=True, broadcast_bytes=BROADCAST_BYTES, key_source=all_keys
+    ).drop("salted_by")
 
 
-def without_rows(docs: DataFrame, keyed: DataFrame) -> DataFrame:
-    """The documents whose ``ROW_KEY`` is not in ``keyed``, with all their columns."""
-    return join_rows(docs, keyed.select(*ROW_KEY), "left_anti").select("row.*")
+def without_rows(docs: DataFrame, verdicts: DataFrame, rejected: Column) -> DataFrame:
+    """The documents that aren't ``rejected`` in ``verdicts``, which has each one's ``ROW_KEY``, with all columns."""
+    keys = materialize(verdicts.where(rejected).select(*ROW_KEY).distinct(), "rejected-keys")
+    return join_rows(docs, keys, "left_anti", verdicts).select("row.*")
 
 
 def sample_passages(docs: DataFrame, limit: int, seed: int) -> list[str]:

@@ -15,10 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.llm.corpus import BROADCAST_BYTES, ROW_KEY, bind, broadcast_if_small, row_key, without_rows
+from tradeloom.llm.corpus import BROADCAST_BYTES, ROW_KEY, bind, row_key, without_rows
 from tradeloom.llm.tasks import decoded, map_batches, map_texts, text_slices, utf8_text
 from tradeloom.llm.words import LOWER_CASE_UNPUNCTUATED, Words
-from tradeloom.operators.joins import join_on, lookup_join
+from tradeloom.operators.joins import lookup_join
 from tradeloom.sources.scratch import materialize
 
 WINDOW_WORDS = 13
@@ -69,8 +69,8 @@ def find_contamination(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("matches"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    found = broadcast_if_small(materialize(found, "contaminated-documents"))
-    rows = join_on(probed.drop("probes"), found, ROW_KEY, "left", null_safe=True)
+    found = materialize(found, "contaminated-documents")
+    rows = join(probed.drop("probes"), found, ROW_KEY, how="left", null_safe=True)
     rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in ("matches", "item_ids")})
     hit = F.col("n_hit")
     contaminated = (hit > 0) & (100 * hit >= contaminated_percent * F.col("n_words"))
@@ -79,8 +79,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """The rows that :func:`find_contamination` with these ``options`` finds clean enough, with all their columns."""
-    contaminated = find_contamination(docs, benchmark, **options).where("contaminated")
-    return without_rows(docs, materialize(contaminated.select(*ROW_KEY), "contaminated-keys"))
+    verdicts = find_contamination(docs, benchmark, **options).select(*ROW_KEY, "contaminated")
+    return without_rows(docs, materialize(verdicts, "contamination-verdicts"), F.col("contaminated"))
 
 
 def _windows(items: list[bytes], window_words: int) -> list[list]:

@@ -216,4 +216,4 @@ def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabilit
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
     """The rows that :func:`score_quality` keeps, with all their columns. Repeated rows stay or go together."""
-    return without_rows(docs, score_quality(docs, rules, min_probability).where("NOT kept").select(*ROW_KEY))
+    return without_rows(docs, score_quality(docs, rules, min_probability), ~F.col("kept"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tradeloom.llm.components import connected_components
-from tradeloom.llm.corpus import BROADCAST_BYTES, ROW_KEY, join_rows, row_key, without_rows
+from tradeloom.llm.corpus import BROADCAST_BYTES, ROW_KEY, join_rows, row_key
 from tradeloom.llm.tasks import map_texts
 from tradeloom.llm.trie_join import hamming_links
 from tradeloom.llm.words import LOWER_CASE, Words, ragged_range
@@ -54,7 +54,11 @@ def near_duplicate_groups(
     have fingerprint zero and are linked like any other. ``component_id`` is the group's smallest id, null only if all
     its ids are. The first row has that id; among different texts of one id, it is that with the smallest hash.
     """
-    rows = materialize(fingerprint_documents(docs, shingle_words), "fingerprints")
+    return group_fingerprints(materialize(fingerprint_documents(docs, shingle_words), "fingerprints"), max_distance)
+
+
+def group_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """As :func:`near_duplicate_groups`, from stored results of :func:`fingerprint_documents`. No text is read."""
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY)
     # Copies collapse here, before the join and mostly before the shuffle.
     distinct = rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("n_rows"))
@@ -80,11 +84,13 @@ def drop_near_duplicates(
 
     If several rows have that id and text, the one whose JSON form sorts first stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    counted = groups.groupBy(*ROW_KEY, "is_first").count()
+    rows = materialize(fingerprint_documents(docs, shingle_words), "fingerprints")
+    counted = group_fingerprints(rows, max_distance).groupBy(*ROW_KEY, "is_first").count()
     surplus = materialize(counted.where("NOT is_first OR count > 1"), "surplus-copies")
-    kept, repeated = without_rows(docs, surplus), surplus.where("is_first").select(*ROW_KEY)
+    kept = join_rows(docs, surplus.select(*ROW_KEY), "left_anti", rows).select("row.*")
+    repeated = surplus.where("is_first").select(*ROW_KEY)
     if repeated.isEmpty():
         return kept
-    once = join_rows(docs, repeated, "left_semi").groupBy(*ROW_KEY).agg(F.min_by("row", F.to_json("row")).alias("row"))
+    twins = join_rows(docs, materialize(repeated, "repeated-keys"), "left_semi", rows)
+    once = twins.groupBy(*ROW_KEY).agg(F.min_by("row", F.to_json("row")).alias("row"))
     return kept.union(once.select("row.*"))
