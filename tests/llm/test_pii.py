@@ -80,6 +80,19 @@ def test_many_bare_mentions_do_not_outvote_one_cue(model, clean_texts):
     assert [text[span.start : span.end] for span in model.find([text])[0] if span.learned] == ["Okonkwo"] * 21
 
 
+def names_among(model, clean_texts, mentions):
+    """The names found in a text that has some ordinary words after each of these mentions."""
+    fillers = [" ".join(text.lower().split()[3:30]).strip(".,") for text in clean_texts if len(text) > 500]
+    text = " ".join(f"{mention} {filler}" for mention, filler in zip(mentions, itertools.cycle(fillers)))
+    return [text[span.start : span.end] for span in model.find(["Mrs. Okonkwo", text])[1] if span.kind == "name"]
+
+
+def test_one_cue_reaches_hundreds_of_mentions_on_either_side(model, clean_texts):
+    bare = ["Okonkwo"] * 400
+    assert names_among(model, clean_texts, [*bare, "Mrs. Okonkwo", *bare]) == ["Okonkwo"] * 801
+    assert names_among(model, clean_texts, bare) == []
+
+
 @pytest.mark.parametrize(("opens", "reward", "error"), [([0, 3], 0, 1e-5), ([0], 0.5, 0.02)], ids=["chains", "loop"])
 def test_message_passing_gives_the_marginals_of_all_labellings(opens, reward, error):
     rng = np.random.default_rng(3)

@@ -6,6 +6,10 @@ messages are passed for a fixed number of sweeps, and a document's result doesn'
 The chain passes sum-product messages. Skip edges only reward agreement on a label other than the first, the background,
 and pass mean-field messages. A mention thus speaks for the label that it believes in and is otherwise silent. With
 sum-product messages there, twenty bare mentions of a name would outvote the one that has a title before it.
+
+In every sweep, skip messages run along all mentions of a word, forwards and backwards. For each label they carry the
+strongest belief met so far, so neither distance nor a doubtful mention on the way weakens a cue. A label that a mention
+holds less likely than not is no cue and is told only to its two partners, or chance would supply one in any long text.
 """
 
 from collections.abc import Sequence
@@ -23,7 +27,10 @@ _FIRST_SKIP_REWARD = 15.0
 
 
 class TokenGraph(NamedTuple):
-    """The tokens of some documents, end to end. A token has at most one earlier and one later skip partner."""
+    """The tokens of some documents, end to end.
+
+    A token has at most one earlier and one later skip partner. Edges are listed word by word, in the order of the text.
+    """
 
     features: np.ndarray  # one line per kind of feature, holding each token's row in the table of weights
     opens: np.ndarray  # the tokens that start a document
@@ -32,7 +39,7 @@ class TokenGraph(NamedTuple):
 
 
 class _Beliefs(NamedTuple):
-    """Labels by tokens. For an edge, what each of its ends believes without the message from the other."""
+    """Labels by tokens. For an edge, what each of its sides believes without the message from the other."""
 
     tokens: np.ndarray
     chain_ends: tuple[np.ndarray, np.ndarray]
@@ -44,6 +51,13 @@ def _normalised(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def _strongest_so_far(beliefs: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Each belief, or the strongest cue before it in its line. A line starts afresh wherever ``runs`` rises."""
+    # The bits of a probability sort as it does, so the run's number can go above them without any rounding.
+    keys = (beliefs * (beliefs > 0.5)).astype(np.float32, copy=False).view(np.int32) + (runs << 32)
+    return np.maximum(beliefs, np.maximum.accumulate(keys, axis=1, out=keys).astype(np.int32).view(np.float32))
+
+
 @dataclass(frozen=True)
 class SkipChainCrf:
     """Log-potentials: features by labels, and labels by labels for each of the two kinds of edge."""
@@ -61,28 +75,44 @@ class SkipChainCrf:
         local = np.exp(np.maximum(scores - scores.max(axis=0), _LEAST_LOG_POTENTIAL))
         chain = np.exp(self.chain)
         _, opens, earlier, later = graph
-        mentions = np.union1d(earlier, later)
-        head, tail = np.searchsorted(mentions, earlier), np.searchsorted(mentions, later)
-        mention_local = local[:, mentions]
+        first_edges = np.flatnonzero(earlier != np.r_[-1, later[:-1]])
+        mentions = np.insert(later, first_edges, earlier[first_edges])
+        firsts = first_edges + np.arange(len(first_edges))
+        mention_local = local.take(mentions, axis=1)
 
         from_left, from_right = np.ones_like(local), np.ones_like(local)
-        from_earlier, from_later = np.ones_like(mention_local), np.ones_like(mention_local)
         for _ in range(SWEEPS):
             from_left[:, 1:] = _normalised(chain.T @ (local * from_left))[:, :-1]
             from_right[:, :-1] = _normalised(chain @ (local * from_right))[:, 1:]
             from_left[:, opens] = from_right[:, opens - 1] = 1
-            in_context = _normalised(mention_local * from_left[:, mentions] * from_right[:, mentions])
-            # Skip edges are few, so news travels several mentions along them in each sweep.
-            for _ in range(SWEEPS):
-                at_heads = _normalised(in_context * from_earlier)[:, head]
-                at_tails = _normalised(in_context * from_later)[:, tail]
-                from_earlier[:, tail] = np.exp(self.skip.T @ at_heads)
-                from_later[:, head] = np.exp(self.skip @ at_tails)
-            local[:, mentions] = _normalised(mention_local * from_earlier * from_later)
+            in_context = _normalised(mention_local * (from_left * from_right).take(mentions, axis=1))
+            before, after = self._along_mentions(in_context, firsts)
+            local[:, mentions] = self._informed(mention_local, before, after)
         return _Beliefs(
             _normalised(local * from_left * from_right),
             ((local * from_left)[:, :-1], (local * from_right)[:, 1:]),
-            (at_heads, at_tails),
+            (np.delete(before, firsts, axis=1), np.delete(after, firsts - 1, axis=1)),
+        )
+
+    def _informed(self, beliefs: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return _normalised(beliefs * np.exp(self.skip.T @ before + self.skip @ after))
+
+    def _along_mentions(self, beliefs: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What each mention hears from its earlier and its later partner. Each word's mentions start at ``firsts``."""
+
+        def passed_on(values: np.ndarray, step: int) -> np.ndarray:
+            values = np.roll(values, step, axis=1)
+            values[:, firsts if step > 0 else firsts - 1] = 0
+            return values
+
+        runs = np.cumsum(np.bincount(firsts, minlength=beliefs.shape[1]))
+        before = passed_on(_strongest_so_far(beliefs, runs), 1)
+        after = passed_on(_strongest_so_far(beliefs[:, ::-1], -runs[::-1])[:, ::-1], -1)
+        # The partner on the far side of a cue backs it, if convinced. No mention hears the echo of its own belief.
+        convinced = self._informed(beliefs, before, after)
+        return (
+            np.maximum(before, np.minimum(passed_on(convinced, 1), after)),
+            np.maximum(after, np.minimum(passed_on(convinced, -1), before)),
         )
 
     def _gradients(self, graph: TokenGraph, labels: np.ndarray) -> list[np.ndarray]:
