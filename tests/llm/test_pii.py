@@ -93,6 +93,12 @@ def test_one_cue_reaches_hundreds_of_mentions_on_either_side(model, clean_texts)
     assert names_among(model, clean_texts, bare) == []
 
 
+@pytest.mark.parametrize("repeat", ["asked Okonkwo. But Okonkwo", "Okonkwo, Okonkwo"])
+def test_a_close_repeat_does_not_cut_later_mentions_off_from_the_cue(model, clean_texts, repeat):
+    names = names_among(model, clean_texts, ["Mrs. Okonkwo", repeat, *["Okonkwo"] * 5])
+    assert " ".join(names).count("Okonkwo") == 8
+
+
 @pytest.mark.parametrize(("opens", "reward", "error"), [([0, 3], 0, 1e-5), ([0], 0.5, 0.02)], ids=["chains", "loop"])
 def test_message_passing_gives_the_marginals_of_all_labellings(opens, reward, error):
     rng = np.random.default_rng(3)

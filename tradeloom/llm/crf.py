@@ -1,6 +1,6 @@
 """A skip-chain conditional random field, with loopy message passing over many documents at once.
 
-Besides the chain of neighbouring tokens, skip edges join distant mentions of the same word. Those close loops, so
+Besides the chain of neighbouring tokens, skip edges join the mentions of the same word. Those close loops, so
 messages are passed for a fixed number of sweeps, and a document's result doesn't depend on those batched with it.
 
 The chain passes sum-product messages. Skip edges only reward agreement on a label other than the first, the background,

@@ -131,10 +131,9 @@ class Tokens:
         return TokenGraph(features, np.flatnonzero(np.diff(self.texts, prepend=-1)), earlier, later), firsts[-1]
 
     def _skip_edges(self, eligible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Join each mention to the next distant one of its word, in any case. Edges are thus fewer than tokens."""
+        """Join each mention to the next one of its word, however near, in any case. Edges are fewer than tokens."""
         mentions = np.flatnonzero(eligible)
         mentions = mentions[np.argsort(self.words[mentions], kind="stable")]
         earlier, later = mentions[:-1], mentions[1:]
-        same = (self.words[earlier] == self.words[later]) & (self.texts[earlier] == self.texts[later])
-        linked = same & (later - earlier > 2)
+        linked = (self.words[earlier] == self.words[later]) & (self.texts[earlier] == self.texts[later])
         return earlier[linked], later[linked]
