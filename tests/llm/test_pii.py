@@ -99,6 +99,14 @@ def test_a_close_repeat_does_not_cut_later_mentions_off_from_the_cue(model, clea
     assert " ".join(names).count("Okonkwo") == 8
 
 
+@pytest.mark.parametrize(
+    ("name", "variant"), [("Wu", "Wu"), ("Okonkwo", "okonkwo"), ("Okonkwo", "Okonkwos"), ("Varkas", "Varkases")]
+)
+def test_short_lower_case_and_inflected_mentions_share_the_cue(model, clean_texts, name, variant):
+    assert names_among(model, clean_texts, [f"Dr. {name}", variant, name, variant]) == [name, variant, name, variant]
+    assert names_among(model, clean_texts, [variant, name, variant]) == []
+
+
 @pytest.mark.parametrize(("opens", "reward", "error"), [([0, 3], 0, 1e-5), ([0], 0.5, 0.02)], ids=["chains", "loop"])
 def test_message_passing_gives_the_marginals_of_all_labellings(opens, reward, error):
     rng = np.random.default_rng(3)

@@ -58,7 +58,7 @@ def _phrases(table: str) -> list[str]:
 
 
 def _word(rng: random.Random) -> str:
-    syllables = [rng.choice("bcdfghjklmnprstvwz") + rng.choice("aeiou") for _ in range(rng.randint(2, 4))]
+    syllables = [rng.choice("bcdfghjklmnprstvwz") + rng.choice("aeiou") for _ in range(rng.randint(1, 4))]
     return "".join(syllables).capitalize()
 
 
@@ -83,7 +83,8 @@ def _insertions(phrase: str, rng: random.Random) -> list[list[tuple[str, str | N
         return [[(phrase, None)]]
     kind, after = slot
     value, label = _value(kind, rng), None if kind in ("word", "number") else kind
-    forms = [value, value.split()[-1], value.split()[-1], value.upper()] if kind in ("name", "word") else [value]
+    last = value.split()[-1]
+    forms = [value, last, last, value.upper(), last.lower(), f"{last}s"] if kind in ("name", "word") else [value]
     again = 0 if kind == "email" else rng.choice([0, 0, 1, 1, 2, 4])
     return [[(before, None), (value, label), (after, None)], *([(rng.choice(forms), label)] for _ in range(again))]
 

@@ -21,7 +21,10 @@ _N_GAPS = 128
 _GAP_CHARACTERS = {" \t\xa0": _SPACE, "\n\r": _LINE_BREAK, ".!?": _STOP, ",;": _COMMA, ":=": _COLON, "-/()": _DASH}
 
 _LONGEST_NUMBER = 17
-_SHORTEST_MENTION = 3
+_LONGEST_WORD = 3  # longer ones have the same length feature
+_SHORTEST_NAME, _SHORTEST_NUMBER = 2, 3
+# Plurals and genitives. An ending after an apostrophe or a hyphen is a token of its own anyway.
+_ENDINGS = ("es", "s")
 _UNKNOWN, _OUTSIDE = 0, 1
 
 
@@ -46,6 +49,7 @@ class Tokens:
     words: np.ndarray  # hashes of the lower-case forms
     shapes: np.ndarray
     gaps: np.ndarray  # before each token, and after the last
+    stems: list[tuple[np.ndarray, np.ndarray]]  # per ending, the tokens that have it and their hashes without it
 
     @classmethod
     def of(cls, texts: Sequence[str]) -> "Tokens":
@@ -64,9 +68,15 @@ class Tokens:
         owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
         gaps = np.r_[0, gaps_after // _N_SHAPES].astype(np.int32)
         gaps[bounds] = _LINE_BREAK | _STOP
-        words = span_hashes(folded.astype("<u2").tobytes(), 2 * starts, 2 * ends)
+        letters = folded.astype("<u2").tobytes()
+        words, stems = span_hashes(letters, 2 * starts, 2 * ends), []
+        for ending in _ENDINGS:
+            inflected = np.flatnonzero(ends - starts >= _SHORTEST_NAME + len(ending))
+            for back, letter in enumerate(reversed(ending), 1):
+                inflected = inflected[folded[ends[inflected] - back] == ord(letter)]
+            stems.append((inflected, span_hashes(letters, 2 * starts[inflected], 2 * (ends[inflected] - len(ending)))))
         shapes = shapes + _STARTS_UPPER * (flags[starts] == _UPPER).astype(np.int32)
-        return cls(owners, starts - offsets[owners], ends - offsets[owners], words, shapes, gaps)
+        return cls(owners, starts - offsets[owners], ends - offsets[owners], words, shapes, gaps, stems)
 
     def labels(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
         """For each token, the label of the last of its text's spans that overlaps it."""
@@ -96,8 +106,9 @@ class Tokens:
         words = np.where(known < 0, _UNKNOWN, known + 2)
         before, after = self.gaps[:-1], self.gaps[1:]
         numeric, capitalised = shapes & _DIGIT > 0, shapes & _STARTS_UPPER > 0
-        lengths = np.minimum(self.ends - self.starts, np.where(numeric, _LONGEST_NUMBER, _SHORTEST_MENTION))
-        earlier, later = self._skip_edges((numeric | capitalised) & (lengths >= _SHORTEST_MENTION))
+        lengths = np.minimum(self.ends - self.starts, np.where(numeric, _LONGEST_NUMBER, _LONGEST_WORD))
+        eligible = capitalised & (lengths >= _SHORTEST_NAME) | numeric & (lengths >= _SHORTEST_NUMBER)
+        earlier, later = self._skip_edges(eligible)
         partners = np.zeros(len(words), np.int32)
         partners[earlier] += 1
         partners[later] += 1
@@ -123,7 +134,8 @@ class Tokens:
             (after * _N_SHAPES + shapes, _N_GAPS * _N_SHAPES),
             (capitals_around, 7),
             (echoes[:-1] + echoes[1:], 3),
-            (partners, 3),
+            # Further mentions say more about a rare word than about "the".
+            (partners * 4 + 2 * (known < 0) + eligible, 12),
             (self.labels(matched), len(LABELS)),
         ]
         firsts = np.cumsum([0, *(size for _, size in kinds)]).tolist()
@@ -131,9 +143,27 @@ class Tokens:
         return TokenGraph(features, np.flatnonzero(np.diff(self.texts, prepend=-1)), earlier, later), firsts[-1]
 
     def _skip_edges(self, eligible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Join each mention to the next one of its word, however near, in any case. Edges are fewer than tokens."""
-        mentions = np.flatnonzero(eligible)
-        mentions = mentions[np.argsort(self.words[mentions], kind="stable")]
+        """Join each mention to the next one of its word, however near. Edges are thus fewer than tokens.
+
+        A word that is eligible somewhere in a text is mentioned wherever it stands there, in any case or inflected.
+        """
+        texts = self.texts.astype(np.uint64)
+        keys = self.words + texts
+        named = pd.Index(keys[eligible]).unique()
+        as_written = named.get_indexer(keys)
+        words = as_written.copy()
+        for inflected, stems in self.stems:
+            found = named.get_indexer(stems + texts[inflected])
+            words[inflected[found >= 0]] = found[found >= 0]
+        # "Williamses" follows "Williams" also where that follows "William".
+        roots = np.arange(len(named))
+        roots[as_written[eligible]] = words[eligible]
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+
+        mentions = np.flatnonzero(words >= 0)
+        words[mentions] = roots[words[mentions]]
+        mentions = mentions[np.argsort(words[mentions], kind="stable")]
         earlier, later = mentions[:-1], mentions[1:]
-        linked = (self.words[earlier] == self.words[later]) & (self.texts[earlier] == self.texts[later])
+        linked = (words[earlier] == words[later]) & (texts[earlier] == texts[later])
         return earlier[linked], later[linked]
