@@ -5,6 +5,7 @@ import re
 from tests.helpers import assert_same_rows, plan_of, rows_of
 from tests.llm.texts import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
 from tradeloom.llm import queries
+from tradeloom.llm.license_rules import RULES
 from tradeloom.llm.licenses import scan_licenses
 
 BSD = """/* Copyright (c) 2020 Example Corp.
@@ -77,6 +78,27 @@ def test_no_licence_hides_behind_another_in_the_same_sentence(spark):
     assert rows_of(scanned.selectExpr("array_join(licenses, ',')", "category")) == list(notices.values())
 
 
+def test_known_wording_is_found_without_a_legal_stem(spark):
+    grants = [rule for rule in RULES if rule.sequence.endswith(f"grant_{rule.license}")]
+    notices = {
+        f"{opening} {rule.license}.": (rule.license, rule.category)
+        for rule in grants
+        for opening in ("Provided under", "This file is subject to the", "It is governed by", "It is covered by the")
+    }
+    notices |= {
+        "Photo shared under CC BY-NC 4.0.": ("CC-BY-NC-4.0", "restricted"),
+        "Shared under Creative Commons Attribution-ShareAlike 4.0.": ("CC-BY-SA-4.0", "copyleft"),
+        "Provided under MIT for everyone.": ("MIT", "permissive"),
+        "It may not be copied, and resale is prohibited.": ("Proprietary", "proprietary"),
+        "This software is provided as is.": ("", "unknown"),
+        "This is not under Apache 2.0.": ("", "unknown"),
+        "The Apache helicopter landed. The EPL season began. Smoking is prohibited.": ("", "none"),
+        "The Apache was not under fire.": ("", "none"),
+    }
+    scanned = scan_licenses(documents(spark, list(enumerate(notices))))
+    assert grants and rows_of(scanned.selectExpr("array_join(licenses, ',')", "category")) == list(notices.values())
+
+
 def test_every_licence_line_of_the_stored_documents_is_found(spark, medium_dir):
     marks = {"Apache License": "Apache-2.0", "CC BY-NC": "CC-BY-NC-4.0", "General Public": "GPL-3.0"}
     marks |= {"MIT License": "MIT", "All rights reserved": "Proprietary"}

@@ -96,7 +96,7 @@ SENTENCES = {
     "copyright": r"copyright (?:c|\d{4})",
 }
 
-# A sentence is legal wording if it holds one of these stems. Only such sentences are compared with the known ones.
+# A sentence is legal wording if it holds one of these stems. It counts even if it is none of the known ones.
 LEGAL_STEMS = (
     "licens",
     "licenc",
@@ -119,6 +119,24 @@ LEGAL_STEMS = (
     "reservados",
 )
 
+# How words start in the known sentences that need hold no stem. Ordinary prose has such words too, so a sentence with
+# just a hint counts only if it is a known one. "mit" is no hint where it runs on, as in "under the MIT dome".
+LEGAL_HINTS = (
+    "apache",
+    "bsd",
+    "cc by",
+    "cc0",
+    "creative commons",
+    "[em]pl",
+    "gnu",
+    "[al]?gpl",
+    "isc",
+    r"mit(?![a-z])(?!\s++(?!(?:and|or|no|terms|with|for|by|to|in|on|as|at|since|unless|except|but|only)\b)\p{L})",
+    "endorse",
+    "software is provided",
+    "prohibited",
+)
+
 # Rules are tried in this order, and each uses up the sentences that it matches, so longer variants come first.
 # An "all rights reserved" right above a licence is used up with it, and doesn't make the document proprietary.
 RULES = (

@@ -13,6 +13,7 @@ from tradeloom.llm.corpus import bind, whole_text
 from tradeloom.llm.license_rules import (
     BETWEEN_NAMES,
     CATEGORIES,
+    LEGAL_HINTS,
     LEGAL_STEMS,
     NAME,
     OPENING,
@@ -34,23 +35,31 @@ def scan_licenses(
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[LicenseRule] = RULES,
     legal_stems: Sequence[str] = LEGAL_STEMS,
+    legal_hints: Sequence[str] = LEGAL_HINTS,
 ) -> DataFrame:
     """Every row's ``doc_id``, sorted ``licenses``, their most restrictive ``category``, and its legal ``sentences``.
 
     ``sentences`` holds identifiers in the order of the text, with "unknown" for wording that isn't on file. If no rule
     matches them, the category is "unknown". A text without legal wording, or a null one, has the category "none".
+    A sentence is legal wording if it holds one of ``legal_stems``, or one of ``legal_hints`` and is on file.
 
     A sentence or SPDX expression that grants or denies several licences counts as one sentence for each. The category
     is the most restrictive one even where the text offers a choice.
     """
-    legal = "|".join(stem.replace(" ", r"\W+") for stem in legal_stems)
+    legal = _any_of(legal_stems)
+    candidate = f"{legal}|(?<![a-z])(?:{_any_of(legal_hints)})"
+
+    def identified(part: Column) -> Column:
+        def named(has_stem: Column) -> Column:
+            simple = bind(_normalised(part), _one_per_license)
+            return F.array_compact(F.transform(simple, lambda sentence: _identifier(sentence, sentences, has_stem)))
+
+        return bind(part.rlike(legal), named)
 
     def identifiers(text: Column) -> Column:
         parts = F.split(F.regexp_replace(text, _LINE_SENTENCE, "\n\n$0\n\n"), _SENTENCE_END)
-        legal_parts = F.filter(parts, lambda part: part.rlike(legal))
-        simple = F.flatten(F.transform(legal_parts, lambda part: bind(_normalised(part), _one_per_license)))
-        named = F.transform(simple, lambda sentence: _identifier(sentence, sentences))
-        return F.when(text.rlike(legal), named).otherwise(F.array())
+        named = F.flatten(F.transform(F.filter(parts, lambda part: part.rlike(candidate)), identified))
+        return F.when(text.rlike(candidate), named).otherwise(F.array())
 
     def verdict(found: Column) -> Column:
         def described(matched: Column) -> Column:
@@ -64,6 +73,10 @@ def scan_licenses(
     return docs.select("doc_id", F.inline(F.array(bind(bind(F.lower(whole_text()), identifiers), verdict))))
 
 
+def _any_of(phrases: Sequence[str]) -> str:
+    return "|".join(phrase.replace(" ", r"[\W_]+") for phrase in phrases)
+
+
 def _normalised(sentence: Column) -> Column:
     words = F.regexp_replace(F.regexp_replace(sentence, r"(?<!\d)\.|\.(?!\d)", " "), r"[^\p{L}\d.]+", " ")
     return F.trim(F.regexp_replace(words, "licenc", "licens"))
@@ -82,9 +95,14 @@ def _one_per_license(sentence: Column) -> Column:
     return bind(statements, lambda found: F.when(F.size(found) > 1, found).otherwise(F.array(sentence)))
 
 
-def _identifier(sentence: Column, sentences: Mapping[str, str]) -> Column:
+def _identifier(sentence: Column, sentences: Mapping[str, str], has_stem: Column) -> Column:
+    """Null for ordinary prose: a sentence without a legal stem that is unknown, or denies no licence by name."""
+
+    def if_legal(name: Column) -> Column:
+        return F.when(has_stem | ~name.isin(UNKNOWN, "denial") | sentence.rlike(OPENING + NAME), name)
+
     known = (F.when(sentence.rlike(rf"\b(?:{pattern})\b"), name) for name, pattern in sentences.items())
-    return F.coalesce(*known, F.lit(UNKNOWN))
+    return bind(F.coalesce(*known, F.lit(UNKNOWN)), if_legal)
 
 
 def _matching_rules(identifiers: Column, rules: Sequence[LicenseRule]) -> Column:
