@@ -100,6 +100,15 @@ def test_a_huge_conversation_is_cut_into_bounded_records_in_order(spark):
     assert sum((json.loads(record.json)["messages"] for record in records), []) == json.loads(whole.json)["messages"]
 
 
+def test_records_are_cut_by_the_number_of_messages_and_not_by_turn_values(spark):
+    def said(turns):
+        return [{"turn": turn, "role": "user", "text": str(turn)} for turn in turns]
+
+    conversations = [said([0, 1_000, 2_000]), said(range(-5, 507)) * 2, said(range(0, 600_000, 1_000))]
+    sizes = [record[:4] for record in formatted(spark, conversations)]
+    assert sizes == [(0, 0, 0, 3), (1, 0, 0, 512), (2, 0, 0, 256), (2, 1, 0, 256), (2, 2, 0, 88)]
+
+
 def test_conversations_without_tools_come_back_turn_for_turn(spark, small_dir):
     turns = with_clashing_columns(spark.read.parquet(f"{small_dir}/conversations.parquet"))
     records = format_conversations(turns.withColumns(dict.fromkeys(["id", "place", "calls", "json"], F.lit(1))), {})

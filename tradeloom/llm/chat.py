@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tradeloom.llm.corpus import BROADCAST_BYTES, bind, whole_text
 from tradeloom.llm.json_schema import conforms, parse_strictly
 from tradeloom.operators.joins import join_on, lookup_join
+from tradeloom.operators.ordering import running_total
 from tradeloom.sources.scratch import materialize
 
 TOOL_CALLS = "array<struct<id string, name string, arguments string, depends_on array<string>>>"
@@ -34,8 +35,9 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], turn
     Identical rows count once, tied turns are ordered by a hash of the message, a null turn comes first, a null text
     is empty, and rows without a ``conv_id`` form one conversation.
 
-    No task holds an unbounded conversation: a new record starts every ``turns_per_record`` turns, numbered by ``part``.
-    Should ties crowd more than twice as many rows into a part, it is cut further, in the order of ``piece``.
+    A conversation of up to twice ``turns_per_record`` messages is one record, however its turns are numbered. So that
+    no task holds an unbounded one, a longer one starts a new ``part`` with the first turn after every
+    ``turns_per_record`` messages. A single turn with more than that many is cut further, in the order of ``piece``.
     """
     rows = _prepared(messages)
     calls = rows.select("conv_id", "place", F.posexplode("calls").alias("rank", "call")).select("*", "call.*")
@@ -47,7 +49,7 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], turn
     )
     message = F.when(F.col("json").isNotNull(), F.struct("place", "rank", "json", "n_calls", "n_results"))
     records = (
-        _in_records(entries, rows, turns_per_record)
+        _in_records(entries, rows, links, turns_per_record)
         .groupBy("conv_id", "part", "piece")
         .agg(F.sort_array(F.collect_set(message)).alias("messages"), F.collect_set("problems").alias("problems"))
     )
@@ -184,15 +186,27 @@ def _link_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
     return found.union(needs.select("conv_id", "place", of_needs)).where("size(problems) > 0")
 
 
-def _in_records(entries: DataFrame, rows: DataFrame, turns_per_record: int) -> DataFrame:
+def _in_records(entries: DataFrame, rows: DataFrame, links: DataFrame, turns_per_record: int) -> DataFrame:
     """Add ``part`` and ``piece``. Both rise with an entry's place, so calls and their results stay together."""
-    part = F.expr(f"(coalesce(place.turn - pmod(place.turn, {turns_per_record}), 0)) DIV {turns_per_record}")
-    parts = rows.select("conv_id", part.alias("part"))
-    sizes = parts.groupBy(*parts.columns).count().where(F.col("count") > 2 * turns_per_record)
-    crowded = materialize(sizes.selectExpr("conv_id", "part", f"count DIV {turns_per_record} AS ways"), "crowded-parts")
-    turn = f"coalesce(pmod(place.turn, {turns_per_record}) + 1, 0)"
-    piece = F.expr(f"coalesce({turn} * ways + shiftright(shiftright(place.tie, 32) * ways, 31), 0)")
-    entries = entries.withColumn("part", part)
-    return lookup_join(
-        entries, crowded, parts.columns, null_safe=True, broadcast_bytes=BROADCAST_BYTES, key_source=parts
-    ).withColumn("piece", piece)
+    options = {"null_safe": True, "broadcast_bytes": BROADCAST_BYTES}
+
+    def too_long(messages: DataFrame) -> DataFrame:
+        sizes = messages.groupBy("conv_id").count()
+        return materialize(sizes.where(F.col("count") > 2 * turns_per_record).select("conv_id"), "long-conversations")
+
+    suspects = too_long(rows)
+    if suspects.isEmpty():
+        return entries.withColumns(dict.fromkeys(["part", "piece"], F.lit(0).cast("long")))
+
+    # Identical rows count once, and a result counts at the place of its call.
+    theirs, key = lookup_join(rows, suspects, ["conv_id"], "left_semi", **options), ["conv_id", "place"]
+    results = _result_entries(theirs.where("id IS NOT NULL"), links).select(*key, "rank")
+    plain = theirs.where("id IS NULL").select(*key, F.lit(-1))
+    messages = materialize(results.union(plain).distinct(), "message-places")
+    places = lookup_join(messages, too_long(messages), ["conv_id"], "left_semi", **options).groupBy(*key).count()
+    places = places.selectExpr(*key, "place.turn AS turn", "count AS n")
+    places = running_total(places, ["conv_id"], ["place"], "n", "in_conversation")
+    places = running_total(places, ["conv_id", "turn"], ["place"], "n", "in_turn")
+    part = f"(in_conversation - in_turn) DIV {turns_per_record} AS part"
+    cuts = materialize(places.selectExpr(*key, part, f"(in_turn - n) DIV {turns_per_record} AS piece"), "record-cuts")
+    return lookup_join(entries, cuts, key, key_source=rows, **options).fillna(0, ["part", "piece"])
