@@ -61,6 +61,15 @@ def test_a_trait_of_the_whole_corpus_does_not_condemn_it(spark):
     assert drop_low_quality(documents(spark, [(n, prose(n) + " unfinished") for n in range(300)])).count() == 300
 
 
+@pytest.mark.xfail(strict=True, reason="rules that object together are counted as independent evidence")
+def test_clean_texts_stay_when_a_third_of_them_trips_several_rules(spark):
+    clean = [(n, prose(n) if n % 3 else prose(n).title() + " Unfinished") for n in range(300)]
+    scored = score_quality(documents(spark, clean + [(-1 - n, junk(n)) for n in range(30)]))
+    verdicts = rows_of(scored.select("doc_id", "objections", "kept"))
+    assert sum(len(objections) > 1 for n, objections, _ in verdicts if n >= 0) == 100
+    assert sorted(n for n, _, kept in verdicts if kept) == list(range(300))
+
+
 def test_odd_rows_and_empty_tables(spark):
     good = [(None, prose(1)), (1, prose(2)), (1, prose(2))]
     kept = drop_low_quality(with_clashing_columns(documents(spark, [*good, (1, "short"), (None, None)])))
