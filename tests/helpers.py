@@ -3,6 +3,7 @@
 import datetime
 import json
 import math
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -91,6 +92,23 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_volume(spark, action):
+    """The rows and bytes that Spark shuffles while ``action`` runs."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def newest_first():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, jvm.java.util.ArrayList()).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last = next((stage.stageId() for stage in newest_first()), -1)
+    action()
+    own = list(takewhile(lambda stage: stage.stageId() > last, newest_first()))
+    return sum(stage.shuffleWriteRecords() for stage in own), sum(stage.shuffleWriteBytes() for stage in own)
+
+
 def small_vocabulary():
     labels = {
         "stock_ticker": ["STK001", "STK002"],

@@ -20,7 +20,7 @@ from tradeloom.plans.reporting import publish_reports, read_reports
 from tradeloom.session import run_together
 from tradeloom.sources import files
 from tradeloom.sources.scratch import scratch_scope
-from tradeloom.sources.stores import FolderStore, TableStore
+from tradeloom.sources.stores import FolderStore, TableStore, publish_copy
 from tradeloom.streaming.consumers import PublishedFinalTable
 from tradeloom.streaming.producer import publish_trades, to_messages
 from tradeloom.streaming.topics import FolderTopic, Topic, last_ids, sent_after
@@ -117,10 +117,10 @@ class DailyRun:
         vocabulary, encoded = run_together(self.spark, [self.vocabulary, lambda: self.output.read("encoded_trades")])
         jobs = [
             lambda: publish_reports(encoded, self.target),
-            lambda: self.output.as_csv().replace("display_trades", decode(encoded, vocabulary)),
+            lambda: self.output.as_csv(gzip=True).replace("display_trades", decode(encoded, vocabulary)),
         ]
         if self.target != self.output:
-            jobs.append(lambda: self.target.replace("encoded_trades", encoded))
+            jobs.append(lambda: publish_copy(self.target, "encoded_trades", encoded))
             jobs.append(lambda: save_vocabulary(self.spark, self.target, vocabulary))
         run_together(self.spark, jobs)
 

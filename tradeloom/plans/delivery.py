@@ -18,7 +18,7 @@ from tradeloom.session import run_together
 from tradeloom.sources import files
 from tradeloom.sources.loads import LoadFolder
 from tradeloom.sources.scratch import cached, materialize, scratch_scope
-from tradeloom.sources.stores import FolderStore
+from tradeloom.sources.stores import FolderStore, publish_copy
 from tradeloom.sources.tables import RawTables
 
 _TABLES = ("merged_trades", "encoded_trades")
@@ -89,9 +89,9 @@ class Deliveries:
 
         def publish(name: str) -> None:
             staged = self._staging.read(f"next_{name}")
-            run.output.replace(name, staged)
+            publish_copy(run.output, name, staged)
             if name == "merged_trades" and run.target != run.output:
-                run.target.replace(name, staged)
+                publish_copy(run.target, name, staged)
 
         with scratch_scope(run.spark):
             run_together(run.spark, [lambda name=name: publish(name) for name in _TABLES])

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tradeloom.operators.joins import lookup_join
 from tradeloom.operators.upserts import latest_per_key, untouched_rows
 from tradeloom.sources import files, months
+from tradeloom.sources.parquet_files import write_as_divided
 from tradeloom.sources.scratch import scratch_scope
 
 # The number under which a table's starting rows are kept, ahead of load 0.
@@ -72,11 +73,13 @@ class LoadFolder:
         """Overwrite the table by these starting rows. Earlier loads and the side tables go with the old rows."""
         files.check_not_read(df, self.path)
         rows = (months.with_month(df) if self.by_month else df).selectExpr("*", f"{FIRST_ROWS} AS load")
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy=["load", months.MONTH] if self.by_month else "load")
         if self.by_month:
+            write_as_divided(rows, self.path, ["load", months.MONTH])
             months.keep_columns(df, self.folder(FIRST_ROWS))
-        elif not files.exists(self.spark, self.folder(FIRST_ROWS)):
+        else:
+            writer = rows.write.option("partitionOverwriteMode", "static")
+            writer.parquet(self.path, mode="overwrite", partitionBy="load")
+        if not files.exists(self.spark, self.folder(FIRST_ROWS)):
             # A partitioned write of no rows leaves no file that would record the columns.
             self.store(FIRST_ROWS, df.limit(0))
         self._mark_complete(FIRST_ROWS)
