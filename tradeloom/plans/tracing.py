@@ -11,7 +11,7 @@ from tradeloom.functions.labels import first_true, standard_decoding
 from tradeloom.functions.missing import nan_to_null
 from tradeloom.functions.sql_text import case, literal, literals, with_expressions
 from tradeloom.operators.encoding import UNKNOWN_CODE, label_decode
-from tradeloom.operators.joins import lookup_join
+from tradeloom.operators.joins import sparse_lookup_join
 from tradeloom.operators.messages import parse_messages, trades_of
 from tradeloom.operators.vocabulary import Vocabulary
 from tradeloom.plans.daily import DailyRun
@@ -47,10 +47,13 @@ def trace(run: DailyRun, ids: Sequence[int] = ()) -> DataFrame:
     streamed = trades_of(parse_messages(run.messages(), columns=["transaction_id"])).where(followed)
     sightings = rows.select("stage", "transaction_id").union(streamed.selectExpr("'streamed'", "transaction_id"))
     tallies = (F.expr(f"count_if(stage = {literal(name)}) AS {name}_rows") for name in (*stages, "streamed"))
-    counts = materialize(sightings.groupBy("transaction_id").agg(*tallies), "rows-per-transaction")
+    # A row whose id is neither repeated nor streamed counts just itself, so only the other ids are looked up.
+    notable = " OR ".join([*(f"{name}_rows > 1" for name in stages), "streamed_rows > 0"])
+    counts = materialize(sightings.groupBy("transaction_id").agg(*tallies).where(notable), "rows-per-transaction")
     own_count = case(((f"stage = {literal(name)}", f"{name}_rows") for name in stages), "NULL")
-    counted = lookup_join(rows, counts, ["transaction_id"], null_safe=True)
-    return counted.selectExpr(*rows.columns, f"{own_count} AS stage_rows", "streamed_rows")
+    return sparse_lookup_join(rows, counts, ["transaction_id"], null_safe=True).selectExpr(
+        *rows.columns, f"coalesce({own_count}, 1) AS stage_rows", "coalesce(streamed_rows, 0) AS streamed_rows"
+    )
 
 
 def _readable(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
