@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.missing import nan_to_null
-from tradeloom.functions.sql_text import literal, quote, row_hash
+from tradeloom.functions.sql_text import literal, literals, quote, row_hash
 from tradeloom.operators import integration
 from tradeloom.operators.encoding import decode, encode
 from tradeloom.operators.vocabulary import Vocabulary
 from tradeloom.sources.tables import RawTables
 
+# Tables are compared by this many checksums, whatever their size.
+_CHECKSUM_BUCKETS = 1 << 12
+
 
 def duplicate_keys(df: DataFrame, key: str = "transaction_id", position: str = "row_seq") -> DataFrame:
     """The keys that occur more than once, with how many different versions their rows have. Nothing is removed.
@@ -73,14 +76,17 @@ def reconcile_rows(expected: DataFrame, found: DataFrame, by: Sequence[str]) ->
     """Per value of ``by``: the rows of either table, and how many whole rows ``found`` lacks or has too many.
 
     An altered row is both missing and surplus. Counting whole rows, rather than joining on a key, stays linear even
-    where a key repeats.
+    where a key repeats. Rows are dealt into buckets by their hash, and only buckets whose counts or 128-bit checksums
+    differ between the tables have their rows shuffled. Both are scanned more than once, so they should be stored.
     """
     columns = [quote(name) for name in expected.columns]
     sides = nan_to_null(expected).selectExpr(*columns, "true AS _expected")
     sides = sides.union(nan_to_null(found).selectExpr(*columns, "false AS _expected"))
-    copies = sides.groupBy(*columns).agg(
-        F.expr("count_if(_expected) AS _wanted"), F.expr("count_if(NOT _expected) AS _held")
-    )
+    hashed = sides.selectExpr("*", *(f"{row_hash(expected.columns, seed)} AS _hash_{seed}" for seed in (0, 1)))
+    differs = _in_unequal_bucket(hashed)
+    tallies = F.expr("count_if(_expected) AS _wanted"), F.expr("count_if(NOT _expected) AS _held")
+    agreeing = hashed.where(f"NOT ({differs})").groupBy(*by).agg(*tallies)
+    copies = agreeing.union(hashed.where(differs).groupBy(*columns).agg(*tallies).select(*by, "_wanted", "_held"))
     return copies.groupBy(*by).agg(
         F.expr("sum(_wanted) AS expected_rows"),
         F.expr("sum(_held) AS found_rows"),
@@ -89,6 +95,16 @@ def reconcile_rows(expected: DataFrame, found: DataFrame, by: Sequence[str]) ->
     )
 
 
+def _in_unequal_bucket(hashed: DataFrame) -> str:
+    """The condition that a row's bucket differs between the sides. Hashes are summed in halves, to avoid overflow."""
+    bucket = f"(_hash_0 & {_CHECKSUM_BUCKETS - 1})"
+    halves = [f"(shiftright(_hash_{seed}, {shift}) & {(1 << 32) - 1})" for seed in (0, 1) for shift in (0, 32)]
+    unequal = " OR ".join(f"sum(if(_expected, {term}, -{term})) != 0" for term in ("1", *halves))
+    balances = hashed.groupBy(F.expr(f"{bucket} AS _bucket")).agg(F.expr(f"{unequal} AS _unequal"))
+    buckets = sorted(row[0] for row in balances.where("_unequal").collect())
+    return f"{bucket} IN ({literals(buckets)})" if buckets else "false"
+
+
 def join_coverage(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many facts have a null key, no match, one or several. Both sides are counted per key before they meet."""
     wanted = facts.groupBy(*keys).agg(F.expr("count(*) AS facts"))
